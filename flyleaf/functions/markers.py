@@ -112,6 +112,12 @@ def window_bytes(text: Column, window: int) -> Column:
     return F.octet_length(F.substring(text, 1, window + 1))
 
 
+def tail(text: Column, n_chars: int) -> Column:
+    """The last characters of a text. No character exceeds four bytes, which shortens the walk."""
+    size = F.octet_length(text)
+    return F.right(cut(text, F.greatest(size - 4 * n_chars, F.lit(0)), size), F.lit(n_chars))
+
+
 def last_phrase_start(text: Column, limit: Column, phrase: str) -> Column:
     """Where the last occurrence of a phrase starts before byte ``limit``; negative without one."""
     size = len(phrase.encode())
@@ -138,10 +144,10 @@ def last_match(text: Column, phrase_start: Column, marker: HeaderMarker) -> Colu
     return F.when(found & (end > 0), F.struct(start.alias("start"), end.alias("end")))
 
 
-def bytes_from_marker(tail: Column, marker: FooterMarker) -> Column:
+def bytes_from_marker(ending: Column, marker: FooterMarker) -> Column:
     """The bytes from a footer marker's leftmost counting match to the end; 0 without one."""
     pattern = rf"(?s){marker.pattern}.{{0,{marker.window}}}+\z"
-    return F.octet_length(F.regexp_extract(F.right(tail, F.lit(marker.reach)), pattern, 0))
+    return F.octet_length(F.regexp_extract(F.right(ending, F.lit(marker.reach)), pattern, 0))
 
 
 def greatest(columns: Sequence[Column]) -> Column:

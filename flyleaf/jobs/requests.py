@@ -13,7 +13,7 @@ from flyleaf.functions.decisions import predict
 from flyleaf.functions.patterns import from_glob
 from flyleaf.functions.text import terms, whole_number
 from flyleaf.operators import confusion
-from flyleaf.operators.lookup import log_likelihoods, score_columns
+from flyleaf.operators.lookup import SCORES, log_likelihoods
 from flyleaf.operators.scoring import score_blocks
 from flyleaf.operators.sections import label_sections
 from flyleaf.operators.splits import split_books
@@ -27,7 +27,7 @@ _ARGUMENTS = ("input_glob", "output_dir", "num_output_files", "block_size")
 _NUMERIC_ARGUMENTS = ("num_output_files", "block_size")
 
 # One pass over the corpus serves this many requests, with three count columns per pattern.
-_REQUESTS_PER_PASS = 16
+_REQUESTS_PER_PASS = 10
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def tally_requests(
         list(models_by_size),
         {size: f"model IN ({', '.join(map(str, own))})" for size, own in models_by_size.items()},
     )
-    predictions = blocks.withColumn("predicted", predict(score_columns(), "block_size"))
+    predictions = blocks.withColumn("predicted", predict(SCORES, "block_size"))
     rows = ", ".join(f"({r.request_id}L, {globs.index(r.input_glob)}, {r.block_size})" for r in requests)
     asked = books.sparkSession.sql(f"SELECT * FROM VALUES {rows} AS asked(request_id, model, block_size)")
     run = ["model", "block_size"]

@@ -1,101 +1,60 @@
 """Find the story in a book with the word model alone, without any marker.
 
-A book is read as header tokens, then body tokens, then footer tokens. Up to a constant, the
-log-likelihood of cutting at ``i <= j`` is ``H(i) + B(j)``, where ``H`` sums how much the tokens
-before a cut prefer header to body, and ``B`` how much they prefer body to footer. Running sums
-and a running maximum of ``H`` find the best pair exactly, in linear time. The windows hold one
-book each, and the length band bounds a book.
+A book is read as header tokens, then body tokens, then footer tokens, and the two cuts are those
+under which it is likeliest. That search is a scan along the book, which window functions could
+do only by sorting a row per token. Instead, books are bundled into small shards that store their
+tokens as indexes into a shard vocabulary. Spark joins just those vocabularies to the model, and a
+NumPy scan cuts each book. The length band bounds a book, and with it a shard.
 """
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flyleaf.functions.text import normalize, term_pattern, terms
+from flyleaf.operators import cut_search
 from flyleaf.operators.lengths import within_band
-from flyleaf.operators.lookup import Lookup
+from flyleaf.operators.lookup import log_likelihoods
 from flyleaf.operators.scaling import keep, materialize
 from flyleaf.operators.sections import cut_books, explode_sections
-from flyleaf.operators.training import TermCounts, add_counts, count_terms, fit
-from flyleaf.settings import ARCHIVE, LABELS, MODEL, Archive, ModelSettings, require_positive
+from flyleaf.operators.training import TermCounts, add_counts, fit
+from flyleaf.settings import ARCHIVE, MODEL, Archive, ModelSettings, require_positive
 
-# Logarithms are summed as whole multiples of 1 / _UNITS, which makes running sums exact.
-_UNITS = 2**36
 
-# Each token tilts the cuts towards a longer body by more than its own rounding error. Products
-# that are equal as real numbers therefore go to the earliest start and then to the latest end.
-_EARLY_START_TILT = 32
-_LATE_END_TILT = 1
+def _shards(books: DataFrame, settings: ModelSettings) -> DataFrame:
+    """Tokenise lower-case books once, and store them as numbered shards."""
+    tokenized = books.select("path", terms(F.col("text"), settings.min_length).alias("tokens"))
+    shards = tokenized.mapInArrow(cut_search.encode_shards, cut_search.SHARD_SCHEMA)
+    return materialize(shards.withColumn("shard", F.monotonically_increasing_id()))
 
 
-def _numbered(books: DataFrame) -> DataFrame:
-    """Store books with a ``book`` number, which is cheaper than a path to carry on every token."""
-    return materialize(books.withColumn("book", F.monotonically_increasing_id()))
-
-
-def best_cuts(books: DataFrame, model: TermCounts, settings: ModelSettings = MODEL) -> DataFrame:
-    """``(book, n_tokens, body_from, body_to, loglik)`` for books ``(book, tokens)``."""
-    floor = round(math.log(settings.floor) * _UNITS)
-    lookup = Lookup(
-        model,
-        {f"log_{c}": f"bigint(rint(ln({model.share(c)}) * {_UNITS}))" for c in LABELS},
-        {f"units_{c}": f"coalesce(log_{c}, {floor})" for c in LABELS},
-    )
-    # A null token in front stands for the cut at 0; every other row is the cut after its token.
-    cuts = books.selectExpr("book", "posexplode(array_prepend(tokens, NULL)) AS (cut, term)")
-    so_far = "OVER (PARTITION BY book ORDER BY cut ROWS UNBOUNDED PRECEDING)"
-    best = [
-        "bigint(max(cut)) AS n_tokens",
-        "bigint(max_by(start, start_gain + end_gain)) AS body_from",
-        "bigint(max_by(cut, start_gain + end_gain)) AS body_to",
-        "max(start_gain + end_gain) + sum(units_2) AS tilted",
-    ]
-    tilt = f"{_LATE_END_TILT} * (body_to + 1) - {_EARLY_START_TILT} * (body_from + 1)"
-    return (
-        lookup.add_to(cuts)
-        .selectExpr(
-            "*",
-            f"sum(units_0 - units_1 - {_EARLY_START_TILT}) {so_far} AS header_gain",
-            f"sum(units_1 - units_2 + {_LATE_END_TILT}) {so_far} AS end_gain",
-        )
-        .selectExpr(
-            "*", f"max(header_gain) {so_far} AS start_gain", f"max_by(cut, header_gain) {so_far} AS start"
-        )
-        .groupBy("book")
-        .agg(*map(F.expr, best))
-        .selectExpr("* EXCEPT (tilted)", f"(tilted - ({tilt})) / {_UNITS} AS loglik")
-    )
-
-
-def _with_cuts(books: DataFrame, cuts: DataFrame) -> DataFrame:
-    """Join one small row to each book. Hashing the cuts spares the books a sort."""
-    return books.join(cuts.hint("shuffle_hash"), "book")
+def _cut(shards: DataFrame, model: TermCounts, settings: ModelSettings) -> DataFrame:
+    """Per shard, the ``cuts`` of its books under a model and the term ``counts`` of the three parts."""
+    vocabularies = shards.selectExpr("shard AS owner", "posexplode(vocabulary) AS (code, term)")
+    weighed = log_likelihoods(model, settings.floor).add_to(vocabularies)
+    books = shards.selectExpr("shard AS owner", "paths", "codes")
+    together = books.groupBy("owner").cogroup(weighed.groupBy("owner"))
+    return together.applyInArrow(cut_search.cut_shard, cut_search.RESULT_SCHEMA)
 
 
 def model_boundaries(
     books: DataFrame, model: TermCounts, archive: Archive = ARCHIVE, settings: ModelSettings = MODEL
 ) -> DataFrame:
-    """The likeliest cuts of each raw book of usable length, and the normalised ``body`` between them."""
-    gated = within_band(books, archive.band).select("path", F.lower("text").alias("text"))
-    numbered = _numbered(gated).repartition("book")
-    tokenized = numbered.withColumn("tokens", terms(F.col("text"), settings.min_length))
+    """The likeliest cuts of each raw book of usable length, and the normalised ``body`` between them.
+
+    ``body_from`` and ``body_to`` count tokens, and ``loglik`` is the book's score when cut there.
+    """
+    gated = materialize(within_band(books, archive.band).select("path", F.lower("text").alias("text")))
+    cuts = _cut(_shards(gated, settings), model, settings).select(F.inline("cuts"))
     token = term_pattern(settings.min_length)
     skip_then_take = rf"(?s)\A(?:.*?{token}){{%d}}+.*?(?={token})((?:.*?{token}){{%d}}+)"
     pattern = F.format_string(skip_then_take, "body_from", F.expr("body_to - body_from"))
     body = normalize(F.call_function("regexp_extract", F.col("text"), pattern, F.lit(1)))
-    return _with_cuts(numbered, best_cuts(tokenized, model, settings)).select(
-        "path", "n_tokens", "body_from", "body_to", "loglik", body.alias("body")
-    )
-
-
-def _refit(all_as_body: DataFrame, cut: DataFrame) -> TermCounts:
-    """Fit a model to cut books by moving their few header and footer tokens out of the body."""
-    edges = cut.selectExpr("stack(2, 0, header, 2, footer) AS (label, text)")
-    moved = count_terms(edges, F.col("text")).withColumn("cnt_1", F.expr("-cnt_0 - cnt_2"))
-    return TermCounts.store(add_counts(all_as_body, moved))
+    # Hashing the small rows of cuts spares the books a sort.
+    return gated.join(cuts.hint("shuffle_hash"), "path").select(*cuts.columns, body.alias("body"))
 
 
 def refine_boundaries(
@@ -104,28 +63,31 @@ def refine_boundaries(
     """Start from the marker cuts, then alternate between fitting the model and recutting the books.
 
     This stops after ``max_passes`` or once no cut moves. ``last_moved`` is the last pass in which
-    a book's cuts changed.
+    a book's cuts changed, or 1.
     """
     require_positive("max_passes", max_passes)
-    located = _numbered(keep(cut_books(books.select("path", "text"), archive), F.col("text").isNotNull()))
-    model = fit(explode_sections(located), settings)
-    tokenized = materialize(located.select("book", terms(F.col("text"), settings.min_length).alias("tokens")))
-    all_as_body = materialize(count_terms(tokenized.selectExpr("1 AS label", "tokens AS text"), F.col("text")))
-
-    by_book = tokenized.repartition("book")
-    before = located.selectExpr("book", "path", "-1L AS old_from", "-1L AS old_to", "0 AS last_moved")
-    for number in range(1, max_passes + 1):
-        recut = _with_cuts(by_book, best_cuts(by_book, model, settings).join(before, "book"))
-        cut = materialize(
-            recut.selectExpr(
-                "* EXCEPT (tokens, loglik, old_from, old_to, last_moved)",
-                f"IF(body_from = old_from AND body_to = old_to, last_moved, {number}) AS last_moved",
-                "slice(tokens, 1, int(body_from)) AS header",
-                "slice(tokens, int(body_to) + 1, int(n_tokens - body_to)) AS footer",
-            )
-        )
-        if number == max_passes or cut.where(f"last_moved = {number}").isEmpty():
+    in_band = keep(cut_books(books.select("path", "text"), archive), F.col("text").isNotNull())
+    located = materialize(in_band)
+    model, shards = fit(explode_sections(located), settings), _shards(located, settings)
+
+    passes: list[DataFrame] = []
+    while True:
+        result = materialize(_cut(shards, model, settings))
+        cuts = result.select(F.inline("cuts")).drop("loglik")
+        last = len(passes) + 1 == max_passes or (passes and cuts.exceptAll(passes[-1]).isEmpty())
+        passes.append(cuts)
+        if last:
             break
-        model = _refit(all_as_body, cut)
-        before = cut.selectExpr("book", "path", "body_from AS old_from", "body_to AS old_to", "last_moved")
-    return cut.select("path", "n_tokens", "body_from", "body_to", "last_moved")
+        model = TermCounts.store(add_counts(result.select(F.inline("counts"))))
+
+    numbered = (cuts.withColumn("number", F.lit(number)) for number, cuts in enumerate(passes, 1))
+    place = F.struct("n_tokens", "body_from", "body_to")
+    stayed = place.eqNullSafe(F.lag(place).over(Window.partitionBy("path").orderBy("number")))
+    return (
+        reduce(DataFrame.unionByName, numbered)
+        .withColumn("stayed", stayed)
+        .where("NOT stayed")
+        .groupBy("path")
+        .agg(F.max_by(place, "number").alias("place"), F.max("number").alias("last_moved"))
+        .select("path", "place.*", "last_moved")
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flyleaf.functions.decisions import clear_winner, predict
 from flyleaf.functions.text import terms
-from flyleaf.operators.lookup import log_likelihoods, score_columns
+from flyleaf.operators.lookup import SCORES, log_likelihoods
 from flyleaf.operators.scaling import grid, top_per_group
 from flyleaf.operators.scoring import count_predictions, score_texts, strip_terms, strips, with_posteriors
 from flyleaf.operators.tokens import equal_chunks
@@ -46,7 +46,7 @@ def unseen_terms_and_ties(
         f"count_if(n_tokens = {block_size} AND winner IS NULL) AS tied_blocks",
     ]
     return (
-        scored.select("actual", *counters, clear_winner(score_columns(), block_size).alias("winner"))
+        scored.select("actual", *counters, clear_winner(SCORES, block_size).alias("winner"))
         .unionByName(grid(test.sparkSession, actual=LABELS), allowMissingColumns=True)
         .groupBy("actual")
         .agg(*map(F.expr, totals))
@@ -61,7 +61,7 @@ def confident_errors(
     margin = f"{_of_class('predicted', 'loglik')} - {_of_class('actual', 'loglik')}"
     errors = (
         score_texts(test, tokens, log_likelihoods(model, settings.floor))
-        .withColumn("predicted", clear_winner(score_columns(), "n_tokens"))
+        .withColumn("predicted", clear_winner(SCORES, "n_tokens"))
         .where("predicted != actual")
         .selectExpr("*", f"{margin} AS margin", f"round({margin}, 3) AS rounded")
     )
@@ -120,7 +120,7 @@ def chunk_profile(
     chunks = equal_chunks(books.select("path", "text"), n_chunks)
     texts = chunks.selectExpr("path", "chunk_idx", "lower(chunk) AS text")
     tokens = terms(F.col("text"), settings.min_length)
-    predicted = F.when(F.col("n_tokens") > 0, predict(score_columns(), "n_tokens"))
+    predicted = F.when(F.col("n_tokens") > 0, predict(SCORES, "n_tokens"))
     classified = score_texts(texts, tokens, log_likelihoods(model, settings.floor)).select(
         "chunk_idx", "n_tokens", predicted.alias("predicted")
     )

@@ -7,7 +7,7 @@ column per model and class, and scores the test texts against that single table.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from itertools import product
 
@@ -19,7 +19,7 @@ from flyleaf.functions.decisions import predict
 from flyleaf.functions.stemming import stem
 from flyleaf.functions.text import terms
 from flyleaf.operators.confusion import matrix_rows, tally, tally_grid, two_class_rows
-from flyleaf.operators.lookup import Lookup, log_likelihoods, log_shares, own_model_log, score_columns
+from flyleaf.operators.lookup import SCORES, Lookup, log_likelihoods, log_shares_by_model, own_model_log
 from flyleaf.operators.scaling import broadcast_if_small, grid, materialize, top_per_group
 from flyleaf.operators.scoring import classify_blocks, score_blocks, sum_values
 from flyleaf.operators.sections import label_sections
@@ -33,31 +33,43 @@ def _tokens(settings: ModelSettings) -> Column:
     return terms(F.col("text"), settings.min_length)
 
 
+def _predicted(scored: DataFrame, block_size: int) -> DataFrame:
+    return scored.withColumn("predicted", predict(SCORES, block_size))
+
+
 def _matrix(scored: DataFrame, block_size: int) -> DataFrame:
-    return matrix_rows(tally(scored.withColumn("predicted", predict(score_columns(), block_size))))
+    return matrix_rows(tally(_predicted(scored, block_size)))
 
 
-def _predict_per_setting(
-    scored: DataFrame, setting: str, scores: Mapping[int, Sequence[str]]
-) -> DataFrame:
-    """Repeat each block for every value of a setting, predicted from that value's scores."""
-    pairs = [(F.lit(value), predict(own, "block_size")) for value, own in scores.items()]
-    stacked = F.stack(F.lit(len(pairs)), *(column for pair in pairs for column in pair))
-    return scored.select("*", stacked.alias(setting, "predicted"))
+def _once_per_model(test: DataFrame, tokens: Column, setting: str, values: Sequence[int]) -> DataFrame:
+    """Tokenise each text, then repeat it for every value of a setting, numbered in ``model``."""
+    each_model = F.posexplode(F.lit(list(values))).alias("model", setting)
+    return test.withColumn("text", tokens).select("*", each_model)
 
 
-def _matrix_per_model(
-    scored: DataFrame, setting: str, values: Sequence[int], size_name: str, sizes: Sequence[float]
+def _test_each_model(
+    test: DataFrame,
+    models: TermCounts,
+    setting: str,
+    values: Sequence[int],
+    settings: ModelSettings,
+    block_size: int,
 ) -> DataFrame:
-    """The matrices of models kept side by side, each row with its class's entry of ``sizes``."""
-    scores = {value: score_columns(model) for model, value in enumerate(values)}
-    matrices = matrix_rows(tally_grid(_predict_per_setting(scored, setting, scores), **{setting: values}))
+    """One matrix for each of the models that were counted side by side for the values of a setting."""
+    texts = _once_per_model(test, _tokens(settings), setting, values)
+    lookup = log_likelihoods(models, settings.floor, model_column="model")
+    scored = score_blocks(texts, F.col("text"), lookup, [block_size])
+    return matrix_rows(tally_grid(_predicted(scored, block_size), **{setting: values}))
+
+
+def _with_class_totals(matrices: DataFrame, values: Sequence[int], name: str, models: TermCounts) -> DataFrame:
+    """Put beside each matrix row the number of tokens that its model has for its class."""
+    setting, actual, *counts = matrices.columns
     cases = " ".join(
-        f"WHEN {setting} = {value} AND actual = {label} THEN {size}L"
-        for (value, label), size in zip(product(values, LABELS), sizes)
+        f"WHEN {setting} = {value} AND {actual} = {label} THEN {total}L"
+        for (value, label), total in zip(product(values, LABELS), models.totals)
     )
-    counts = matrices.columns[2:]
-    return matrices.selectExpr(setting, "actual", f"CASE {cases} END AS {size_name}", *counts)
+    return matrices.selectExpr(setting, actual, f"CASE {cases} END AS {name}", *counts)
 
 
 def two_classes(
@@ -75,7 +87,7 @@ def two_classes(
     predictions = scored.select(
         "block_size",
         F.expr(f"int(label = {BODY}) AS actual"),
-        predict(score_columns(n_classes=2), "block_size", tie_label=0).alias("predicted"),
+        predict(SCORES[:2], "block_size", tie_label=0).alias("predicted"),
     )
     return two_class_rows(tally_grid(predictions, labels=(0, 1), block_size=block_sizes))
 
@@ -96,8 +108,7 @@ def cross_validate(
     lookup = log_likelihoods(models, settings.floor, model_column="fold")
     test = sections.withColumnRenamed("label", "actual")
     scored = score_blocks(test, _tokens(settings), lookup, [block_size])
-    predictions = scored.withColumn("predicted", predict(score_columns(), block_size))
-    return matrix_rows(tally_grid(predictions, fold=folds))
+    return matrix_rows(tally_grid(_predicted(scored, block_size), fold=folds))
 
 
 def add_one_smoothing(
@@ -122,7 +133,7 @@ def without_stop_words(
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Keep tokens of any length, and drop the listed words before counting and cutting blocks."""
-    listed = broadcast_if_small(stop_words.selectExpr("lower(trim(word)) AS term"), "term")
+    listed = broadcast_if_small(stop_words.selectExpr("lower(trim(word)) AS term"))
     tokens = terms(F.col("text"), min_length=1)
     train, test = split_passages(passages, settings.holdout)
     model = TermCounts.store(count_terms(train, tokens).join(listed, "term", "left_anti"))
@@ -181,7 +192,7 @@ def learned_priors(
     model = fit(train, settings)
     weighted = [
         f"{score} + {math.log(total / sum(model.totals))!r}D" if total else "double('-inf')"
-        for score, total in zip(score_columns(), model.totals)
+        for score, total in zip(SCORES, model.totals)
     ]
     blocks = classify_blocks(test, model, settings, block_sizes).select(
         "block_size", "actual", "predicted", predict(weighted, "block_size + 1").alias("learned")
@@ -218,20 +229,17 @@ def parameter_grid(
     models = TermCounts.store(count_terms(train, tokens).selectExpr("term", *per_length))
     per_token = {}
     for label in LABELS:
-        log = own_model_log(models, "model", label)
+        log = own_model_log("model", label)
         per_token |= {f"seen_{label}": f"zeroifnull({log})", f"unseen_{label}": f"int({log} IS NULL)"}
 
-    variants = test.withColumn("text", tokens).select(
-        "*", F.posexplode(F.lit(list(min_lengths))).alias("model", "min_length")
-    )
+    variants = _once_per_model(test, tokens, "min_length", min_lengths)
     long_enough = F.expr("filter(text, token -> octet_length(token) >= min_length)")
-    lookup = Lookup(models, log_shares(models), per_token)
+    lookup = Lookup(models, log_shares_by_model(models), per_token)
     scored = score_blocks(variants, long_enough, lookup, [block_size])
-    scores = {
-        exponent: [f"seen_{c} + unseen_{c} * {math.log(10.0**exponent)!r}D" for c in LABELS]
-        for exponent in floor_exponents
-    }
-    predictions = _predict_per_setting(scored, "floor_exp", scores)
+    floored = scored.withColumn("floor_exp", F.explode(F.lit(list(floor_exponents)))).selectExpr(
+        "*", *(f"seen_{c} + unseen_{c} * floor_exp * ln(10) AS loglik_{c}" for c in LABELS)
+    )
+    predictions = _predicted(floored, block_size)
     return matrix_rows(tally_grid(predictions, min_length=min_lengths, floor_exp=floor_exponents))
 
 
@@ -245,8 +253,8 @@ def learning_curve(
     train, test = split_passages(passages, settings.holdout)
     drawn = train.withColumn("draw", keys.draw(F.col("book_id"), settings.holdout.seed, nth=1) % 100)
     models = fit(drawn, settings, [f"draw < {share} AND {own}" for share in percents for own in BY_LABEL])
-    scored = score_blocks(test, _tokens(settings), log_likelihoods(models, settings.floor), [block_size])
-    return _matrix_per_model(scored, "train_percent", percents, "train_tokens", models.totals)
+    matrices = _test_each_model(test, models, "train_percent", percents, settings, block_size)
+    return _with_class_totals(matrices, percents, "train_tokens", models)
 
 
 def pruned_models(
@@ -264,6 +272,6 @@ def pruned_models(
         for column, (limit, label) in enumerate(product(term_limits, LABELS))
     ]
     pruned = TermCounts.store(ranked.groupBy("term").agg(*map(F.expr, kept)))
-    lookup = log_likelihoods(replace(pruned, totals=full.totals * len(term_limits)), settings.floor)
-    scored = score_blocks(test, _tokens(settings), lookup, [block_size])
-    return _matrix_per_model(scored, "max_terms", term_limits, "kept_tokens", pruned.totals)
+    at_full_totals = replace(pruned, totals=full.totals * len(term_limits))
+    matrices = _test_each_model(test, at_full_totals, "max_terms", term_limits, settings, block_size)
+    return _with_class_totals(matrices, term_limits, "kept_tokens", pruned)

@@ -21,7 +21,7 @@ def classify_with_regression(
     block_size: int = BLOCK_SIZE,
     n_features: int = 1 << 15,
     penalty: float = 0.01,
-    max_steps: int = 15,
+    max_steps: int = 8,
 ) -> DataFrame:
     """Fit a multinomial regression to the training blocks and classify each held-out block.
 

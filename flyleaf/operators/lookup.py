@@ -21,6 +21,8 @@ from flyleaf.operators.scaling import ROW_OVERHEAD_BYTES, broadcast_budget
 from flyleaf.operators.training import TermCounts, count_columns
 from flyleaf.settings import LABELS, MODEL
 
+SCORES = tuple(f"loglik_{label}" for label in LABELS)
+
 
 @dataclass(frozen=True)
 class Lookup:
@@ -100,21 +102,19 @@ class Lookup:
         return settled.unionByName(completed)
 
 
-def score_columns(model: int = 0, n_classes: int = len(LABELS)) -> list[str]:
-    """The columns in which ``log_likelihoods`` puts the scores of one model's classes."""
-    return [f"loglik_{model * n_classes + label}" for label in range(n_classes)]
-
-
 def log_shares(counts: TermCounts) -> dict[str, str]:
     """``log_0``, ``log_1``, ...: a term's log-probability in each distribution that has seen it."""
     return {f"log_{i}": f"ln({counts.share(i)})" for i in range(len(counts.totals))}
 
 
-def own_model_log(counts: TermCounts, model_column: str, label: int) -> str:
-    """SQL for the ``log_*`` value of one class in the model whose number is in ``model_column``."""
-    models = range(len(counts.totals) // len(LABELS))
-    cases = " ".join(f"WHEN {model} THEN log_{model * len(LABELS) + label}" for model in models)
-    return f"CASE {model_column} {cases} END"
+def log_shares_by_model(counts: TermCounts) -> dict[str, str]:
+    """``logs``: the same values as one array, from which a row can pick those of its own model."""
+    return {"logs": f"array({', '.join(log_shares(counts).values())})"}
+
+
+def own_model_log(model_column: str, label: int) -> str:
+    """SQL for one class's entry of ``logs`` in the model whose number is in ``model_column``."""
+    return f"get(logs, {model_column} * {len(LABELS)} + {label})"
 
 
 def log_likelihoods(
@@ -122,13 +122,15 @@ def log_likelihoods(
 ) -> Lookup:
     """``loglik_0``, ``loglik_1``, ...: log-probabilities, with ``floor`` for unseen terms.
 
-    If the counts hold several models, a row is scored by all of them, or with ``model_column``
-    only by the one that it names.
+    If the counts hold several models, ``model_column`` gives the number of each row's own.
     """
-    logs = log_shares(counts)
-    chosen = [own_model_log(counts, model_column, label) for label in LABELS] if model_column else logs
-    floored = {f"loglik_{i}": f"coalesce({log}, {math.log(floor)!r}D)" for i, log in enumerate(chosen)}
-    return Lookup(counts, logs, floored)
+    if model_column:
+        per_term, logs = log_shares_by_model(counts), [own_model_log(model_column, c) for c in LABELS]
+    else:
+        per_term = log_shares(counts)
+        logs = list(per_term)
+    floored = {f"loglik_{i}": f"coalesce({log}, {math.log(floor)!r}D)" for i, log in enumerate(logs)}
+    return Lookup(counts, per_term, floored)
 
 
 def probabilities(counts: TermCounts, floor: float = MODEL.floor) -> Lookup:

@@ -30,14 +30,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(keys: DataFrame, text_column: str) -> DataFrame:
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Measure a narrow table, and mark it for broadcast if it fits the budget.
 
     A larger one is returned as it is and joins by shuffle. Measuring first, instead of leaving
     the choice to adaptive execution, spares the other side a shuffle of whole books.
     """
-    row_bytes = F.zeroifnull(F.octet_length(text_column)) * 2 + ROW_OVERHEAD_BYTES
-    size = keys.agg(F.sum(row_bytes)).first()[0] or 0
+    values = [f"zeroifnull(octet_length({name}))" if kind == "string" else "8" for name, kind in keys.dtypes]
+    size = keys.selectExpr(f"sum({ROW_OVERHEAD_BYTES} + 2L * ({' + '.join(values)}))").collect()[0][0] or 0
     return F.broadcast(keys) if size <= broadcast_budget(keys.sparkSession) else keys
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from flyleaf.functions.decisions import posteriors, predict
 from flyleaf.functions.text import terms
-from flyleaf.operators.lookup import Lookup, log_likelihoods, score_columns
+from flyleaf.operators.lookup import SCORES, Lookup, log_likelihoods
+from flyleaf.operators.scaling import keep
 from flyleaf.operators.tokens import key_columns
 from flyleaf.operators.training import TermCounts
 from flyleaf.settings import BLOCK_SIZE, LABELS, MODEL, ModelSettings, require_positive
@@ -31,7 +32,7 @@ def strip_terms(width: int) -> list[str]:
 
 
 def strips(texts: DataFrame, tokens: Column, width: int, keep_rest: bool = False) -> DataFrame:
-    """Rows ``(text_tokens, pos, term_0, ...)`` of ``width`` tokens, the first being number ``pos``.
+    """Rows ``(pos, term_0, ...)`` of ``width`` tokens, the first being number ``pos``.
 
     A shorter last strip is dropped, or with ``keep_rest`` padded with nulls.
     """
@@ -40,11 +41,9 @@ def strips(texts: DataFrame, tokens: Column, width: int, keep_rest: bool = False
     fields = [f"_window.`{nth}` AS {name}" for nth, name in enumerate(strip_terms(width))]
     return (
         texts.select(*keys, tokens.alias("_tokens"))
-        .selectExpr(
-            *keys, "size(_tokens) AS text_tokens", f"posexplode(arrays_zip({shifted})) AS (pos, _window)"
-        )
-        .where(f"pos % {width} = 0 AND pos + {1 if keep_rest else width} <= text_tokens")
-        .selectExpr(*keys, "text_tokens", "pos", *fields)
+        .selectExpr(*keys, f"posexplode(arrays_zip({shifted})) AS (pos, _window)")
+        .where(f"pos % {width} = 0 AND _window.`{0 if keep_rest else width - 1}` IS NOT NULL")
+        .selectExpr(*keys, "pos", *fields)
     )
 
 
@@ -71,7 +70,6 @@ def score_blocks(
     their lookups. ``wanted`` may give, per size, an SQL condition on the texts to cut that way.
     """
     keys = key_columns(texts)
-    wanted = wanted or dict.fromkeys(block_sizes, "true")
     by_width: dict[int, list[int]] = {}
     for size in dict.fromkeys(block_sizes):
         by_width.setdefault(_strip_width(size), []).append(size)
@@ -82,17 +80,19 @@ def score_blocks(
         texts = texts.repartition(*keys)
 
     def blocks(width: int, sizes: list[int]) -> DataFrame:
-        chosen = texts.where(" OR ".join(wanted[size] for size in sizes))
+        chosen = keep(texts, F.expr(" OR ".join(wanted[size] for size in sizes))) if wanted else texts
         scored = lookup.add_to(strips(chosen, tokens, width), strip_terms(width))
         if sizes == [width]:
             place = [f"{width} AS block_size", f"pos div {width} AS block_idx"]
             return scored.selectExpr(*keys, *place, *lookup.per_token)
-        own_sizes = ", ".join(f"IF({wanted[size]}, {size}, NULL)" for size in sizes)
+        own_sizes = ", ".join(f"IF({wanted[size]}, {size}, NULL)" if wanted else str(size) for size in sizes)
         return (
             scored.selectExpr("*", f"stack({len(sizes)}, {own_sizes}) AS block_size")
-            .where("pos < text_tokens - text_tokens % block_size")
+            .where("block_size IS NOT NULL")
             .groupBy(*keys, "block_size", F.expr("pos div block_size AS block_idx"))
-            .agg(*sum_values(lookup))
+            .agg(F.count("*").alias("n_strips"), *sum_values(lookup))
+            .where(f"n_strips * {width} = block_size")
+            .drop("n_strips")
         )
 
     return reduce(DataFrame.unionByName, (blocks(*group) for group in by_width.items()))
@@ -114,12 +114,12 @@ def classify_blocks(
     """Each full block's ``loglik_0`` to ``loglik_2`` and its ``predicted`` class, at flat priors."""
     tokens = terms(F.col("text"), settings.min_length)
     scored = score_blocks(texts, tokens, log_likelihoods(model, settings.floor), block_sizes)
-    return scored.withColumn("predicted", predict(score_columns(), "block_size"))
+    return scored.withColumn("predicted", predict(SCORES, "block_size"))
 
 
 def with_posteriors(scored: DataFrame) -> DataFrame:
     """Add ``post_0`` to ``post_2``, the three likelihoods scaled to sum to 1."""
-    return scored.withColumns({f"post_{c}": p for c, p in zip(LABELS, posteriors(score_columns()))})
+    return scored.withColumns({f"post_{c}": p for c, p in zip(LABELS, posteriors(SCORES))})
 
 
 def count_predictions(predicted: DataFrame, everything: DataFrame, *extra: Column) -> DataFrame:

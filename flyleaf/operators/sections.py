@@ -78,7 +78,7 @@ def locate_footer(
         "body_end": size - markers.greatest(cut_off),
     }
     return (
-        books.withColumn("_tail", F.right("text", F.lit(max(kind.reach for kind in kinds))))
+        books.withColumn("_tail", markers.tail(F.col("text"), max(kind.reach for kind in kinds)))
         .withColumns(found)
         .withColumns(located)
         .drop("_tail", *found)
@@ -206,7 +206,8 @@ def label_sections(books: DataFrame, archive: Archive = ARCHIVE) -> DataFrame:
     return explode_sections(cut_books(books, archive), *key_columns(books))
 
 
-def _usable(books: DataFrame, archive: Archive) -> DataFrame:
+def usable_books(books: DataFrame, archive: Archive = ARCHIVE) -> DataFrame:
+    """The rows of ``cut_books`` that have all three sections."""
     return keep(cut_books(books, archive), F.col("status") == OK)
 
 
@@ -215,7 +216,7 @@ def section_coverage(books: DataFrame, archive: Archive = ARCHIVE) -> DataFrame:
 
     The header never reaches into the body, so only the footer can overlap another section.
     """
-    offsets = _usable(books, archive).select(
+    offsets = usable_books(books, archive).select(
         "path",
         F.length("text").cast("long").alias("n_chars"),
         *_char_offsets("header_end", "body_start", "body_end", "footer_start"),
@@ -235,7 +236,7 @@ def section_coverage(books: DataFrame, archive: Archive = ARCHIVE) -> DataFrame:
 
 def marker_usage(books: DataFrame, archive: Archive = ARCHIVE) -> DataFrame:
     """Per pair of deciding markers, the usable books and the lengths of their boilerplate."""
-    sizes = _usable(books, archive).select(
+    sizes = usable_books(books, archive).select(
         "header_marker",
         "footer_marker",
         F.length(header_text()).cast("long").alias("header_chars"),

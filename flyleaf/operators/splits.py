@@ -83,5 +83,5 @@ def subtract_keys(keys: DataFrame, listed: DataFrame) -> DataFrame:
 def split_by_list(keyed: DataFrame, listed: DataFrame) -> DataFrame:
     """Add ``split``: ``test`` where the row's ``doc_key`` is listed, else ``train``."""
     test_keys = listed.select("doc_key").distinct().withColumn("split", F.lit("test"))
-    marked = keyed.join(broadcast_if_small(test_keys, "doc_key"), "doc_key", "left")
+    marked = keyed.join(broadcast_if_small(test_keys), "doc_key", "left")
     return marked.fillna({"split": "train"})

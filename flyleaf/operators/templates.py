@@ -1,69 +1,83 @@
 """Discover the templates behind the editors' headers and footers.
 
 Templates draw on one stock of legal sentences, so single words cannot tell them apart, but runs
-of words can. Each section is reduced to a MinHash signature of its runs, and the signatures are
-clustered around modes: a template is the commonest value in each slot among its members, which
-averages the editors' changes away. A section is only ever compared with the few templates, never
-with another section, and the result does not depend on how the data is partitioned.
+of words can. Rare runs hold titles, names and dates, and are ignored. Each section is reduced to
+a MinHash signature of its other runs, and the signatures are clustered around modes: a template
+is the commonest value in each slot among its members, which averages the editors' changes away.
+A section is only ever compared with the few templates, never with another section, and the result
+does not depend on how the data is partitioned.
 """
 
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from flyleaf.functions.text import terms
-from flyleaf.operators.scaling import keep, materialize, top_per_group
-from flyleaf.operators.sections import OK, cut_books, footer_text, header_text
+from flyleaf.operators.scaling import broadcast_if_small, fan_out, materialize, top_per_group
+from flyleaf.operators.sections import footer_text, header_text, usable_books
 from flyleaf.settings import ARCHIVE, Archive
 
-_WORDS_PER_RUN = 6
 _SLOTS = 64
 _SLOTS_PER_BAND = 4
-_SEED_CANDIDATES = 1000
+_SEED_CANDIDATES = 500
 _OPENING_WORDS = 12
 
 # For each kind of section, the signatures of its templates, commonest first.
 Templates = dict[str, list[list[int]]]
 
 
-def section_signatures(books: DataFrame, archive: Archive = ARCHIVE) -> DataFrame:
-    """``(path, section, marker, opening, signature)`` for both ends of every usable book."""
+@dataclass(frozen=True)
+class TemplateSearch:
+    """What counts as a template.
+
+    A run of words, like a template, has to occur in ``min_books`` books and in ``min_share`` of
+    them all. Two templates whose similarity reaches ``same_from`` are one.
+    """
+
+    words_per_run: int = 6
+    min_books: int = 3
+    min_share: float = 0.01
+    same_from: float = 0.5
+    n_passes: int = 2
+
+
+def _word_runs(books: DataFrame, archive: Archive, length: int) -> DataFrame:
+    """``(path, section, marker, opening, runs)`` for both ends of every usable book, runs hashed."""
     ends = F.stack(
         F.lit(2),
         *(F.lit("header"), "header_marker", terms(header_text(), min_length=1)),
         *(F.lit("footer"), "footer_marker", terms(footer_text(), min_length=1)),
     )
-    # A section shorter than a run is one run, so books without a footer form a template too.
-    starts = f"sequence(1, greatest(size(words) - {_WORDS_PER_RUN - 1}, 1))"
-    slots = ", ".join(f"min(xxhash64(run, {slot}))" for slot in range(_SLOTS))
+    # One run ends at each word. The first few are shorter, and capture how the section opens.
+    run = f"slice(words, greatest(last - {length - 2}, 1), least(last + 1, {length}))"
+    sections = usable_books(books, archive).select("path", ends.alias("section", "marker", "words"))
+    return sections.selectExpr(
+        "* EXCEPT (words)",
+        f"array_join(slice(words, 1, {_OPENING_WORDS}), ' ') AS opening",
+        f"array_distinct(transform(words, (word, last) -> xxhash64(section, {run}))) AS runs",
+    )
+
+
+def _signatures(sections: DataFrame, min_support: int) -> DataFrame:
+    """Replace ``runs`` by the ``signature`` of the common ones. Sections without any are all alike."""
+    counted = sections.select(F.explode("runs").alias("run")).groupBy("run").count()
+    common = materialize(counted.where(F.col("count") >= min_support).selectExpr("run AS common_run"))
+    slots = ", ".join(f"min(xxhash64(common_run, {slot}))" for slot in range(_SLOTS))
     return (
-        keep(cut_books(books, archive), F.col("status") == OK)
-        .select("path", ends.alias("section", "marker", "words"))
-        .selectExpr(
-            "* EXCEPT (words)",
-            f"array_join(slice(words, 1, {_OPENING_WORDS}), ' ') AS opening",
-            f"explode(transform({starts}, first -> xxhash64(slice(words, first, {_WORDS_PER_RUN})))) AS run",
-        )
+        fan_out(sections, "path")
+        .selectExpr("* EXCEPT (runs)", "explode_outer(runs) AS run")
+        .join(broadcast_if_small(common), F.expr("run = common_run"), "left")
         .groupBy("path", "section", "marker", "opening")
         .agg(F.expr(f"array({slots}) AS signature"))
     )
 
 
-def _distinct_templates(candidates: Iterable[Row], same_from: float, limit: int) -> Templates:
-    """Go through candidates from the commonest down, keeping those unlike every one kept so far."""
-    kept: Templates = {}
-    for row in sorted(candidates, key=lambda row: (-row.support, row.signature)):
-        others = kept.setdefault(row.section, [])
-        shared = (len(set(row.signature).intersection(other)) for other in others)
-        if len(others) < limit and max(shared, default=0) < same_from * _SLOTS:
-            others.append(row.signature)
-    return kept
-
-
 def _seed_candidates(sections: DataFrame) -> list[Row]:
     """One member each of the largest groups of sections that agree in a whole band of slots."""
     starts = f"sequence(1, {_SLOTS}, {_SLOTS_PER_BAND})"
@@ -76,13 +90,24 @@ def _seed_candidates(sections: DataFrame) -> list[Row]:
     return top_per_group(groups, ["section"], [F.desc("support")], "band", _SEED_CANDIDATES).collect()
 
 
+def _choose(candidates: Iterable[Row], min_support: int, same_from: float) -> Templates:
+    """Keep each kind's commonest candidate, and every well-supported one unlike those before it."""
+    kept: Templates = {}
+    for row in sorted(candidates, key=lambda row: (-row.support, row.signature)):
+        others = kept.setdefault(row.section, [])
+        shared = [len(set(row.signature).intersection(other)) for other in others]
+        if not others or (row.support >= min_support and max(shared) < same_from * _SLOTS):
+            others.append(row.signature)
+    return kept
+
+
 def _assign(sections: DataFrame, templates: Templates) -> DataFrame:
     """Add each section's nearest ``template``, numbered from 1, and its ``similarity`` to it."""
-    own_kind = F.from_json(F.lit(json.dumps(templates)), "map<string, array<array<bigint>>>")[F.col("section")]
-    shared = F.transform(own_kind, lambda template: F.size(F.array_intersect(template, "signature")))
+    by_kind = F.from_json(F.lit(json.dumps(templates)), "map<string, array<array<bigint>>>")
+    shared = F.transform(by_kind[F.col("section")], lambda own: F.size(F.array_intersect(own, "signature")))
     return sections.withColumn("shared", shared).selectExpr(
         *sections.columns,
-        "int(array_position(shared, array_max(shared))) AS template",
+        "int(zeroifnull(array_position(shared, array_max(shared)))) AS template",
         f"array_max(shared) / {_SLOTS} AS similarity",
     )
 
@@ -103,23 +128,23 @@ def _modes(assigned: DataFrame) -> list[Row]:
 
 
 def assign_templates(
-    books: DataFrame,
-    archive: Archive = ARCHIVE,
-    same_from: float = 0.4,
-    max_templates: int = 64,
-    n_passes: int = 2,
+    books: DataFrame, archive: Archive = ARCHIVE, search: TemplateSearch = TemplateSearch()
 ) -> DataFrame:
     """One row for the header and one for the footer of each usable book, with its template.
 
-    ``similarity`` estimates the Jaccard similarity of the section's runs of words to the
-    template's, so a low value marks a section that follows none. Two templates at least
-    ``same_from`` alike are one. ``n_books`` is the template's size, ``opening`` the first words
-    of its most typical member, and ``marker`` the one that cut this book's section.
+    ``similarity`` estimates the Jaccard similarity of the section's wording to the template's, so
+    a low value marks a section that follows none. ``n_books`` is the template's size, ``opening``
+    the first words of its most typical member, and ``marker`` the one that cut this section.
     """
-    sections = materialize(section_signatures(books, archive))
-    templates = _distinct_templates(_seed_candidates(sections), same_from, max_templates)
-    for _ in range(n_passes):
-        templates = _distinct_templates(_modes(_assign(sections, templates)), same_from, max_templates)
+    with_runs = materialize(_word_runs(books, archive, search.words_per_run))
+    n_books = with_runs.count() // 2
+    min_support = max(search.min_books, math.ceil(search.min_share * n_books))
+    sections = materialize(_signatures(with_runs, min_support))
+
+    # Only some of a template's members agree in a whole band, so seeds need less support.
+    templates = _choose(_seed_candidates(sections), max(2, min_support // 4), search.same_from)
+    for _ in range(search.n_passes):
+        templates = _choose(_modes(_assign(sections, templates)), min_support, search.same_from)
 
     assigned = _assign(sections, templates)
     described = assigned.groupBy("section", "template").agg(

@@ -75,7 +75,7 @@ def term_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out block's log-likelihood under each class."""
-    return _held_out_blocks(spark, data_dir).select("passage_id", "block_idx", *lookup.score_columns())
+    return _held_out_blocks(spark, data_dir).select("passage_id", "block_idx", *lookup.SCORES)
 
 
 def block_posterior(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ class BookStore:
         if len(folders) + has_base < 2:
             return rows
         replaced = changes.where("replaces IS NOT NULL").selectExpr("path", "replaces AS version")
-        return rows.join(broadcast_if_small(replaced, "path"), ["path", "version"], "left_anti")
+        return rows.join(broadcast_if_small(replaced), ["path", "version"], "left_anti")
 
     def version(self) -> int:
         """The number of the newest version."""
@@ -149,7 +149,7 @@ class CorpusStore(BookStore):
     def changes(self, since: int, until: int) -> DataFrame:
         """``(path, text, sign)``: -1 for the texts that left between two versions, 1 for new ones."""
         changed = self._latest_rows(self._versions.at(until)).where(f"version > {since}")
-        paths = broadcast_if_small(changed.select("path"), "path")
+        paths = broadcast_if_small(changed.select("path"))
         gone = self.read(since).join(paths, "path", "left_semi").selectExpr("path", "text", "-1 AS sign")
         return gone.unionByName(changed.where("NOT withdrawn").selectExpr("path", "text", "1 AS sign"))
 
