@@ -71,12 +71,10 @@ def refine_boundaries(
     model, shards = fit(explode_sections(located), settings), _shards(located, settings)
 
     passes: list[DataFrame] = []
-    while True:
+    for number in range(1, max_passes + 1):
         result = materialize(_cut(shards, model, settings))
-        cuts = result.select(F.inline("cuts")).drop("loglik")
-        last = len(passes) + 1 == max_passes or (passes and cuts.exceptAll(passes[-1]).isEmpty())
-        passes.append(cuts)
-        if last:
+        passes.append(result.select(F.inline("cuts")).drop("loglik"))
+        if number == max_passes or (number > 1 and passes[-1].exceptAll(passes[-2]).isEmpty()):
             break
         model = TermCounts.store(add_counts(result.select(F.inline("counts"))))
 

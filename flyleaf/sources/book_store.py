@@ -24,6 +24,12 @@ _CHANGE_SCHEMA = (
 )
 
 
+def _with_stored_types(rows: DataFrame) -> DataFrame:
+    """Give the columns that order versions the types under which they will be read back."""
+    types = {"modified_at": "timestamp_ntz", "delivery_id": "bigint"}
+    return rows.withColumns({name: F.col(name).cast(types[name]) for name in rows.columns if name in types})
+
+
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """Per path, the delivery with the latest ``modified_at``, and then the greatest id.
 
@@ -94,7 +100,7 @@ class BookStore:
             "version AS replaces",
         )
         winners = (
-            latest_deliveries(deliveries)
+            latest_deliveries(_with_stored_types(deliveries))
             .join(stored, "path", "left")
             .where("replaces IS NULL OR struct(modified_at, delivery_id) > stored_age")
             .selectExpr(
@@ -127,7 +133,7 @@ class CorpusStore(BookStore):
         """Start a corpus with its own copy of rows ``(path, shelf, modified_at, text)``."""
         store = cls._new(books.sparkSession, root)
         folder = store._versions.new_folder()
-        write_texts(books, store._versions.path(folder))
+        write_texts(_with_stored_types(books), store._versions.path(folder))
         store._versions.commit(None, base=folder, base_is_linked=False, changes=[])
         return store
 
