@@ -11,13 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flyleaf.functions.sql import greatest
 from flyleaf.settings import FOOTER
 
 
-def _greatest(scores: Sequence[str]) -> str:
-    return f"greatest({', '.join(scores)})" if len(scores) > 1 else scores[0]
-
-
 def clear_winner(scores: Sequence[str], n_tokens: int | str) -> Column:
     """The class whose score is strictly greatest; null if several share first place.
 
@@ -28,7 +25,7 @@ def clear_winner(scores: Sequence[str], n_tokens: int | str) -> Column:
     error = f"(({n_tokens}) + 4) * {2 * sys.float_info.epsilon!r}D"
     cases = []
     for label, score in enumerate(scores):
-        rivals = _greatest([*scores[:label], *scores[label + 1 :]])
+        rivals = greatest([*scores[:label], *scores[label + 1 :]])
         cases.append(f"WHEN ({score}) * (1 + {error}) - {error} > {rivals} THEN {label}")
     return F.expr(f"CASE {' '.join(cases)} END")
 
@@ -40,7 +37,7 @@ def predict(scores: Sequence[str], n_tokens: int | str, tie_label: int = FOOTER)
 
 def posteriors(scores: Sequence[str]) -> list[Column]:
     """Each class's likelihood over the sum of all, computed without underflow."""
-    scaled = [f"exp({score} - {_greatest(scores)})" for score in scores]
+    scaled = [f"exp({score} - {greatest(scores)})" for score in scores]
     return [F.expr(f"{own} / ({' + '.join(scaled)})") for own in scaled]
 
 

@@ -1,4 +1,4 @@
-"""Where the editors' markers stand in a book.
+"""The editors' markers, and SQL expressions for where they stand in a book.
 
 Positions are byte offsets into the UTF-8 text. Spark reaches the n-th character of a string by
 walking there, whereas a byte range is one copy, so the searches and cuts here cost a small part
@@ -7,12 +7,9 @@ of what normalising the book does. ``char_offset`` converts a position for displ
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from flyleaf.functions import sql
 from flyleaf.functions.patterns import literal
 from flyleaf.settings import Archive
 
@@ -33,6 +30,11 @@ class HeaderMarker:
     starts_body: bool = True
     opening_only: bool = False
 
+    @property
+    def length(self) -> int:
+        """The most characters that a match can take."""
+        return len(self.phrase) + self.sequel_length
+
 
 @dataclass(frozen=True)
 class FooterMarker:
@@ -96,60 +98,47 @@ def punctuated_footer_markers(archive: Archive) -> list[FooterMarker]:
     ]
 
 
-def cut(text: Column, start: Column | int, end: Column) -> Column:
+def cut(text: str, start: str | int, end: str) -> str:
     """The part of a text, or of its bytes, between two byte offsets."""
-    first = F.lit(start + 1) if isinstance(start, int) else start + 1
-    return text.cast("binary").substr(first, end - start).cast("string")
+    return f"string(substring(binary({text}), {start} + 1, {end} - ({start})))"
 
 
-def char_offset(text: Column, offset: Column) -> Column:
+def char_offset(text: str, offset: str) -> str:
     """A byte offset expressed in characters."""
-    return F.length(cut(text, 0, offset)).cast("long")
-
+    return f"bigint(length({cut(text, 0, offset)}))"
 
-def window_bytes(text: Column, window: int) -> Column:
-    """The byte offset that ends the window in which a header marker may start."""
-    return F.octet_length(F.substring(text, 1, window + 1))
 
-
-def tail(text: Column, n_chars: int) -> Column:
+def tail(text: str, n_chars: int) -> str:
     """The last characters of a text. No character exceeds four bytes, which shortens the walk."""
-    size = F.octet_length(text)
-    return F.right(cut(text, F.greatest(size - 4 * n_chars, F.lit(0)), size), F.lit(n_chars))
+    size = f"octet_length({text})"
+    return f"right({cut(text, f'greatest({size} - {4 * n_chars}, 0)', size)}, {n_chars})"
 
 
-def last_phrase_start(text: Column, limit: Column, phrase: str) -> Column:
+def last_phrase_start(text: str, limit: str, phrase: str) -> str:
     """Where the last occurrence of a phrase starts before byte ``limit``; negative without one."""
     size = len(phrase.encode())
-    searched = F.least(limit + (size - 1), F.octet_length(text))
-    after = F.substring_index(cut(text, 0, searched), phrase, -1)
-    return searched - F.octet_length(after) - size
-
-
-def last_match(text: Column, phrase_start: Column, marker: HeaderMarker) -> Column:
-    """``struct(start, end)`` of the marker's last match at or before ``phrase_start``, or null."""
-    found = phrase_start >= 0
-    if not marker.sequel:
-        end = phrase_start + len(marker.phrase.encode())
-        return F.when(found, F.struct(phrase_start.alias("start"), end.alias("end")))
-
-    # Exactly `length` characters are kept after the last phrase that counts, so a match that
-    # leaves fewer from its own start lies beyond the window.
-    length = len(marker.phrase) + marker.sequel_length
-    beyond = F.rpad(cut(text, phrase_start, phrase_start + 4 * length), length, " ")
-    searched = F.concat(cut(text, 0, phrase_start), beyond)
-    pattern = rf"(?s)\A(.*)(?={literal(marker.phrase)})(?=.{{{length}}})"
-    pattern += literal(marker.phrase) + marker.sequel
-    start, end = (F.octet_length(F.regexp_extract(searched, pattern, group)) for group in (1, 0))
-    return F.when(found & (end > 0), F.struct(start.alias("start"), end.alias("end")))
-
-
-def bytes_from_marker(ending: Column, marker: FooterMarker) -> Column:
+    searched = f"least({limit} + {size - 1}, octet_length({text}))"
+    after = f"substring_index({cut(text, 0, searched)}, {sql.quoted(phrase)}, -1)"
+    return f"{searched} - octet_length({after}) - {size}"
+
+
+def last_match(text: str, phrase_start: str, marker: HeaderMarker) -> str:
+    """``struct(start, stop)`` of the marker's last match at or before ``phrase_start``, or null."""
+    found = f"{phrase_start} >= 0"
+    start, stop = phrase_start, f"{phrase_start} + {len(marker.phrase.encode())}"
+    if marker.sequel:
+        # Exactly `length` characters are kept from the last phrase that counts, so a match that
+        # leaves fewer from its own start lies beyond the window.
+        phrase, length = literal(marker.phrase), marker.length
+        beyond = cut(text, phrase_start, f"{phrase_start} + {4 * length}")
+        searched = f"{cut(text, 0, phrase_start)} || rpad({beyond}, {length}, ' ')"
+        pattern = sql.quoted(rf"(?s)\A(.*)(?={phrase})(?=.{{{length}}}){phrase}{marker.sequel}")
+        start, stop = (f"octet_length(regexp_extract({searched}, {pattern}, {group}))" for group in (1, 0))
+        found += f" AND {stop} > 0"
+    return f"IF({found}, struct({start} AS start, {stop} AS stop), NULL)"
+
+
+def bytes_from_marker(ending: str, marker: FooterMarker) -> str:
     """The bytes from a footer marker's leftmost counting match to the end; 0 without one."""
-    pattern = rf"(?s){marker.pattern}.{{0,{marker.window}}}+\z"
-    return F.octet_length(F.regexp_extract(F.right(ending, F.lit(marker.reach)), pattern, 0))
-
-
-def greatest(columns: Sequence[Column]) -> Column:
-    """The greatest non-null value of one or more columns."""
-    return F.greatest(*columns) if len(columns) > 1 else columns[0]
+    pattern = sql.quoted(rf"(?s){marker.pattern}.{{0,{marker.window}}}+\z")
+    return f"octet_length(regexp_extract(right({ending}, {marker.reach}), {pattern}, 0))"

@@ -3,50 +3,45 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flyleaf.operators import confusion
-from flyleaf.operators.scaling import materialize
+from flyleaf.operators.scaling import materialize, temporary_table
 from flyleaf.operators.scoring import classify_blocks
 from flyleaf.operators.sections import OK, cut_books, explode_sections
-from flyleaf.operators.splits import split_books
+from flyleaf.operators.splits import book_is_held_out
 from flyleaf.operators.training import fit
 from flyleaf.settings import ARCHIVE, BLOCK_SIZE, MODEL, SWEEP_SIZES, Archive, ModelSettings, require_positive
-from flyleaf.sources.folders import new_output
+from flyleaf.sources.folders import Location, new_output
 from flyleaf.sources.reports import write_reports
 
 
-class Evaluation(NamedTuple):
-    """One confusion tally per block size, and ``(path, status)`` of the books that were unusable."""
-
-    tallies: DataFrame
-    rejected: DataFrame
-
-
 def evaluate_books(
     books: DataFrame,
     block_sizes: Sequence[int] = (BLOCK_SIZE,),
     archive: Archive = ARCHIVE,
     settings: ModelSettings = MODEL,
-) -> Evaluation:
-    """Train on the marker-cut sections of most books and test on those of the held-out ones.
+    rejected_dir: str | Location | None = None,
+) -> DataFrame:
+    """Train on the marker-cut sections of most books, and tally the held-out ones per block size.
 
-    Cutting is the costly step, so it is done once and stored for training, testing and the list
-    of rejects. One model serves all block sizes.
+    Cutting is the costly step, so it is done once, and training and testing each read only their
+    own part of the result. ``(path, status)`` of the unusable books goes to ``rejected_dir``.
     """
     for size in block_sizes:
         require_positive("block_size", size)
-    located = materialize(cut_books(books.select("path", "text"), archive))
-    train, test = split_books(located, archive, settings.holdout)
-    model = fit(explode_sections(train), settings)
-    sections = explode_sections(test, "path").withColumnRenamed("label", "actual")
-    blocks = classify_blocks(sections, model, settings, block_sizes)
-    return Evaluation(
-        confusion.tally_grid(blocks, block_size=block_sizes),
-        located.where(located.status != OK).select("path", "status"),
-    )
+    held_out = book_is_held_out(archive, settings.holdout)
+    role = F.when(F.col("status") != OK, "rejected").when(held_out, "test").otherwise("train")
+    located = cut_books(books.select("path", "text"), archive).withColumn("role", role)
+    with temporary_table(located, "role") as stored:
+        if rejected_dir:
+            stored.where("role = 'rejected'").select("path", "status").write.parquet(str(rejected_dir))
+        model = fit(explode_sections(stored.where("role = 'train'")), settings)
+        test = explode_sections(stored.where("role = 'test'"), "path").withColumnRenamed("label", "actual")
+        blocks = classify_blocks(test, model, settings, block_sizes)
+        return materialize(confusion.tally_grid(blocks, block_size=block_sizes))
 
 
 def train_and_evaluate(
@@ -60,9 +55,7 @@ def train_and_evaluate(
     """Write ``report`` (text) and ``rejected`` (Parquet) into a new folder; return the matrix."""
     require_positive("max_files", max_files)
     with new_output(books.sparkSession, output) as folder:
-        tallies, rejected = evaluate_books(books, [block_size], archive, settings)
-        tallies = materialize(tallies)
-        rejected.write.parquet(str(folder / "rejected"))
+        tallies = evaluate_books(books, [block_size], archive, settings, folder / "rejected")
         write_reports(tallies, folder / "report", max_files)
     return confusion.matrix_rows(tallies)
 
@@ -76,10 +69,8 @@ def sweep_block_sizes(
 ) -> DataFrame:
     """Write ``reports`` (one folder per size), ``metrics`` and ``rejected``; return the metrics."""
     with new_output(books.sparkSession, output) as folder:
-        tallies, rejected = evaluate_books(books, block_sizes, archive, settings)
-        tallies = materialize(tallies)
+        tallies = evaluate_books(books, block_sizes, archive, settings, folder / "rejected")
         curves = confusion.metrics(tallies)
-        rejected.write.parquet(str(folder / "rejected"))
         curves.write.parquet(str(folder / "metrics"))
         write_reports(tallies, folder / "reports", folder_per="block_size")
     return curves

@@ -67,8 +67,8 @@ def score_deliveries(
     spark = deliveries.sparkSession
     with new_output(spark, output) as folder:
         model = ModelStore(spark, model_dir).load()
-        books = deliveries.where("NOT withdrawn").select("delivery_id", "text").dropDuplicates(["delivery_id"])
-        lowered = books.withColumn("text", F.lower("text"))
+        books = deliveries.where("NOT withdrawn").dropDuplicates(["delivery_id"])
+        lowered = books.select("delivery_id", F.lower("text").alias("text"))
         found = stretches(classify_blocks(lowered, model.counts, model.settings, [block_size]), "delivery_id")
         found.write.parquet(str(folder))
     return read_like(found, output)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from itertools import islice
 from urllib.parse import quote
@@ -25,6 +26,7 @@ from flyleaf.sources.text_files import read_text_files
 
 _ARGUMENTS = ("input_glob", "output_dir", "num_output_files", "block_size")
 _NUMERIC_ARGUMENTS = ("num_output_files", "block_size")
+_LONGEST_NAME = 240
 
 # One pass over the corpus serves this many requests, with three count columns per pattern.
 _REQUESTS_PER_PASS = 10
@@ -47,8 +49,8 @@ def report_folder(root: Location, request: Row) -> Location:
     ``output_dir`` was typed by hand. Escaping keeps it below the root and visible to readers, and
     the last level keeps two requests that name the same folder apart.
     """
-    names = [quote(name, safe=" ") for name in request.output_dir.split("/") if name]
-    visible = [f"%{ord(name[0]):02X}{name[1:]}" if name[0] in "._" else name for name in names]
+    names = [quote(name, safe=" ")[:_LONGEST_NAME] for name in request.output_dir.split("/") if name]
+    visible = [re.sub(r"\A[._]|_\Z", lambda mark: f"%{ord(mark[0]):02X}", name) for name in names]
     return root / "/".join(["runs", *visible, f"request={request.request_id}"])
 
 
@@ -85,6 +87,7 @@ def tally_requests(
     rows = ", ".join(f"({r.request_id}L, {globs.index(r.input_glob)}, {r.block_size})" for r in requests)
     asked = books.sparkSession.sql(f"SELECT * FROM VALUES {rows} AS asked(request_id, model, block_size)")
     run = ["model", "block_size"]
+    # At most one tally per request of this pass.
     tallies = F.broadcast(confusion.tally(predictions, run))
     return asked.join(tallies, run, "left").fillna(0, confusion.CELLS).drop("model")
 

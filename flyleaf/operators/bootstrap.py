@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flyleaf.operators.prediction_log import RUN, book_errors
-from flyleaf.operators.scaling import fan_out, materialize
+from flyleaf.operators.scaling import fan_out, look_up, materialize
 from flyleaf.settings import MODEL
 
 
@@ -29,8 +29,9 @@ def accuracy_interval(
         F.count("*").alias("n_books"), F.expr("sum(n_blocks - n_wrong) / sum(n_blocks) AS accuracy")
     )
     stratum = F.expr(f"pmod(xxhash64(book_id), ceil(n_books / {books_per_stratum})) AS stratum")
+    sized = look_up(books, runs, RUN, salt_by="book_id")
     strata = (
-        fan_out(books.join(runs, list(RUN)).select("*", stratum), *RUN, "stratum")
+        fan_out(sized.select("*", stratum), *RUN, "stratum")
         .groupBy(*RUN, "stratum")
         .agg(F.expr("sort_array(collect_list(struct(n_blocks, n_wrong))) AS books"))
     )

@@ -14,11 +14,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flyleaf.functions.text import normalize, term_pattern, terms
+from flyleaf.functions import markers, sql
+from flyleaf.functions.text import could_have_words, normalize, term_pattern, terms
 from flyleaf.operators import cut_search
 from flyleaf.operators.lengths import within_band
 from flyleaf.operators.lookup import log_likelihoods
-from flyleaf.operators.scaling import keep, materialize
+from flyleaf.operators.scaling import broadcast_if_small, keep, materialize, temporary_table
 from flyleaf.operators.sections import cut_books, explode_sections
 from flyleaf.operators.training import TermCounts, add_counts, fit
 from flyleaf.settings import ARCHIVE, MODEL, Archive, ModelSettings, require_positive
@@ -40,6 +41,13 @@ def _cut(shards: DataFrame, model: TermCounts, settings: ModelSettings) -> DataF
     return together.applyInArrow(cut_search.cut_shard, cut_search.RESULT_SCHEMA)
 
 
+def _bytes_before_token(text: str, number: str, settings: ModelSettings) -> str:
+    """SQL for the byte offset at which a lower-case text's token of the given number starts."""
+    token = term_pattern(settings.min_length)
+    pattern = sql.quoted(rf"(?s)\A(?:.*?{token}){{%d}}+.*?(?={token})")
+    return f"octet_length(regexp_extract({text}, format_string({pattern}, {number}), 0))"
+
+
 def model_boundaries(
     books: DataFrame, model: TermCounts, archive: Archive = ARCHIVE, settings: ModelSettings = MODEL
 ) -> DataFrame:
@@ -47,14 +55,17 @@ def model_boundaries(
 
     ``body_from`` and ``body_to`` count tokens, and ``loglik`` is the book's score when cut there.
     """
-    gated = materialize(within_band(books, archive.band).select("path", F.lower("text").alias("text")))
-    cuts = _cut(_shards(gated, settings), model, settings).select(F.inline("cuts"))
-    token = term_pattern(settings.min_length)
-    skip_then_take = rf"(?s)\A(?:.*?{token}){{%d}}+.*?(?={token})((?:.*?{token}){{%d}}+)"
-    pattern = F.format_string(skip_then_take, "body_from", F.expr("body_to - body_from"))
-    body = normalize(F.call_function("regexp_extract", F.col("text"), pattern, F.lit(1)))
-    # Hashing the small rows of cuts spares the books a sort.
-    return gated.join(cuts.hint("shuffle_hash"), "path").select(*cuts.columns, body.alias("body"))
+    gated = within_band(books, archive.band).withColumn("text", F.lower("text"))
+    cuts = materialize(_cut(_shards(gated, settings), model, settings).select(F.inline("cuts")))
+    candidates = books.where(could_have_words(F.col("text"), archive.band.low))
+    start = _bytes_before_token("text", "body_from", settings)
+    end = f"octet_length(text) - {_bytes_before_token('reverse(text)', 'n_tokens - body_to', settings)}"
+    body = normalize(F.expr(f"IF(body_from < body_to, {markers.cut('text', start, end)}, '')"))
+    return (
+        candidates.join(broadcast_if_small(cuts), "path")
+        .withColumn("text", F.lower("text"))
+        .select(*cuts.columns, body.alias("body"))
+    )
 
 
 def refine_boundaries(
@@ -67,8 +78,8 @@ def refine_boundaries(
     """
     require_positive("max_passes", max_passes)
     in_band = keep(cut_books(books.select("path", "text"), archive), F.col("text").isNotNull())
-    located = materialize(in_band)
-    model, shards = fit(explode_sections(located), settings), _shards(located, settings)
+    with temporary_table(in_band) as located:
+        model, shards = fit(explode_sections(located), settings), _shards(located, settings)
 
     passes: list[DataFrame] = []
     for number in range(1, max_passes + 1):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flyleaf.functions.decisions import clear_winner, predict
+from flyleaf.functions.sql import of_class
 from flyleaf.functions.text import terms
 from flyleaf.operators.lookup import SCORES, log_likelihoods
 from flyleaf.operators.scaling import grid, top_per_group
@@ -17,11 +18,6 @@ from flyleaf.operators.training import TermCounts
 from flyleaf.settings import BLOCK_SIZE, BODY, CHUNKS_PER_BOOK, FOOTER, HEADER, LABELS, MODEL, ModelSettings
 
 
-def _of_class(label_column: str, prefix: str) -> str:
-    """SQL for the ``<prefix>_<label>`` column of the class that ``label_column`` names."""
-    return f"CASE {label_column} {' '.join(f'WHEN {c} THEN {prefix}_{c}' for c in LABELS)} END"
-
-
 def _step(probability: str, n_steps: int) -> str:
     """SQL for how many of ``n_steps`` equal steps a probability reaches, taken to six decimals."""
     return f"int(floor(({probability}) * 1e6 + 0.5D) * {n_steps} div 1000000)"
@@ -34,7 +30,7 @@ def unseen_terms_and_ties(
     lookup = log_likelihoods(model, settings.floor)
     counters = {
         "n_tokens": "1",
-        "unseen_own": f"int({_of_class('actual', 'log')} IS NULL)",
+        "unseen_own": f"int({of_class('actual', 'log')} IS NULL)",
         "unseen_all": f"int(coalesce({', '.join(lookup.per_term)}) IS NULL)",
     }
     rows = strips(test, terms(F.col("text"), settings.min_length), block_size, keep_rest=True)
@@ -58,7 +54,7 @@ def confident_errors(
 ) -> DataFrame:
     """For each kind of error, the passages whose label loses by the widest log-likelihood margin."""
     tokens = terms(F.col("text"), settings.min_length)
-    margin = f"{_of_class('predicted', 'loglik')} - {_of_class('actual', 'loglik')}"
+    margin = f"{of_class('predicted', 'loglik')} - {of_class('actual', 'loglik')}"
     errors = (
         score_texts(test, tokens, log_likelihoods(model, settings.floor))
         .withColumn("predicted", clear_winner(SCORES, "n_tokens"))

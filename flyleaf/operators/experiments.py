@@ -20,7 +20,7 @@ from flyleaf.functions.stemming import stem
 from flyleaf.functions.text import terms
 from flyleaf.operators.confusion import matrix_rows, tally, tally_grid, two_class_rows
 from flyleaf.operators.lookup import SCORES, Lookup, log_likelihoods, log_shares_by_model, own_model_log
-from flyleaf.operators.scaling import broadcast_if_small, grid, materialize, top_per_group
+from flyleaf.operators.scaling import grid, look_up, materialize, temporary_table, top_per_group
 from flyleaf.operators.scoring import classify_blocks, score_blocks, sum_values
 from flyleaf.operators.sections import label_sections
 from flyleaf.operators.splits import labelled, split_books, split_passages
@@ -62,7 +62,9 @@ def _test_each_model(
     return matrix_rows(tally_grid(_predicted(scored, block_size), **{setting: values}))
 
 
-def _with_class_totals(matrices: DataFrame, values: Sequence[int], name: str, models: TermCounts) -> DataFrame:
+def _with_class_totals(
+    matrices: DataFrame, values: Sequence[int], name: str, models: TermCounts
+) -> DataFrame:
     """Put beside each matrix row the number of tokens that its model has for its class."""
     setting, actual, *counts = matrices.columns
     cases = " ".join(
@@ -102,13 +104,13 @@ def cross_validate(
     """Test each fold of the books with a model of all the others. Books are cut only once."""
     key = keys.doc_key(F.col("path"), archive.path_prefix)
     folded = books.select("path", keys.fold(key, n_folds, settings.holdout.seed).alias("fold"), "text")
-    sections = materialize(label_sections(folded, archive))
     folds = range(n_folds)
-    models = fit(sections, settings, [f"fold != {fold} AND {own}" for fold in folds for own in BY_LABEL])
-    lookup = log_likelihoods(models, settings.floor, model_column="fold")
-    test = sections.withColumnRenamed("label", "actual")
-    scored = score_blocks(test, _tokens(settings), lookup, [block_size])
-    return matrix_rows(tally_grid(_predicted(scored, block_size), fold=folds))
+    conditions = [f"fold != {fold} AND {own}" for fold in folds for own in BY_LABEL]
+    with temporary_table(label_sections(folded, archive)) as sections:
+        lookup = log_likelihoods(fit(sections, settings, conditions), settings.floor, model_column="fold")
+        test = sections.withColumnRenamed("label", "actual")
+        scored = score_blocks(test, _tokens(settings), lookup, [block_size])
+        return matrix_rows(materialize(tally_grid(_predicted(scored, block_size), fold=folds)))
 
 
 def add_one_smoothing(
@@ -133,13 +135,14 @@ def without_stop_words(
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Keep tokens of any length, and drop the listed words before counting and cutting blocks."""
-    listed = broadcast_if_small(stop_words.selectExpr("lower(trim(word)) AS term"))
+    listed = stop_words.selectExpr("lower(trim(word)) AS term", "true AS listed").distinct()
     tokens = terms(F.col("text"), min_length=1)
     train, test = split_passages(passages, settings.holdout)
     model = TermCounts.store(count_terms(train, tokens).join(listed, "term", "left_anti"))
     lookup = log_likelihoods(model, settings.floor)
     place = F.row_number().over(Window.partitionBy("passage_id").orderBy("pos")) - 1
-    kept = token_rows(test.repartition("passage_id"), tokens).join(listed, "term", "left_anti")
+    rows = token_rows(test.repartition("passage_id"), tokens)
+    kept = look_up(rows, listed, ["term"], salt_by="passage_id").where("listed IS NULL")
     blocks = (
         lookup.add_to(kept)
         .withColumn("pos", place)

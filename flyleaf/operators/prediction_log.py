@@ -8,9 +8,10 @@ what ``distinct`` would. No run, book or section is ever a shuffle key for unred
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flyleaf.functions.sql import of_class
 from flyleaf.operators import confusion
 from flyleaf.operators.scaling import fan_out, materialize, top_per_group
 from flyleaf.settings import LABELS
@@ -20,7 +21,7 @@ SECTION = (*RUN, "book_id", "actual")
 MASKS = tuple(f"mask_{label}" for label in LABELS)
 
 _SCORED = f"({' | '.join(MASKS)})"
-_CORRECT = f"(CASE actual {' '.join(f'WHEN {c} THEN mask_{c}' for c in LABELS)} END)"
+_CORRECT = of_class("actual", "mask")
 _EACH_BIT = "explode(sequence(0, 63)) AS bit"
 
 
@@ -80,7 +81,7 @@ def worst_books(log: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-def _sum_before(column: str, partition: list[str], order: str):
+def _sum_before(column: str, partition: list[str], order: str) -> Column:
     return F.sum(column).over(Window.partitionBy(*partition).orderBy(order)) - F.col(column)
 
 

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flyleaf.sources.folders import shared_folder
+from flyleaf.sources.folders import Location, shared_folder, staging_folder
+from flyleaf.sources.tables import read_like, write_texts
 
 BROADCAST_SETTING = "spark.flyleaf.maxBroadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 128 << 20
@@ -16,7 +18,8 @@ _DEFAULT_BROADCAST_BYTES = 128 << 20
 # What a row of a broadcast hash table takes besides its values.
 ROW_OVERHEAD_BYTES = 64
 
-_RANKING_SHARDS = 256
+# Into how many parts a key or group is split that may hold a large share of all rows.
+_SALTS = 256
 
 
 def broadcast_budget(spark: SparkSession) -> int:
@@ -30,21 +33,62 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Measure a narrow table, and mark it for broadcast if it fits the budget.
+@contextmanager
+def temporary_table(texts: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
+    """Store rows as large as the corpus in the shared folder for the length of a ``with`` block.
 
-    A larger one is returned as it is and joins by shuffle. Measuring first, instead of leaving
-    the choice to adaptive execution, spares the other side a shuffle of whole books.
+    Unlike a checkpoint, the table lets each reader skip columns and partitions, and its space is
+    freed at once. Whatever is derived from it must be materialised inside the block.
     """
-    values = [f"zeroifnull(octet_length({name}))" if kind == "string" else "8" for name, kind in keys.dtypes]
-    size = keys.selectExpr(f"sum({ROW_OVERHEAD_BYTES} + 2L * ({' + '.join(values)}))").collect()[0][0] or 0
-    return F.broadcast(keys) if size <= broadcast_budget(keys.sparkSession) else keys
+    spark = texts.sparkSession
+    with staging_folder(Location(spark, shared_folder(spark))) as folder:
+        write_texts(texts, folder, *partition_by)
+        yield read_like(texts, folder)
+
+
+def broadcast_bytes(table: DataFrame) -> int:
+    """Measure what a narrow table of strings and numbers would take in a broadcast."""
+    values = [f"zeroifnull(octet_length({name}))" if kind == "string" else "8" for name, kind in table.dtypes]
+    ((size,),) = table.selectExpr(f"sum({ROW_OVERHEAD_BYTES} + 2L * ({' + '.join(values)}))").collect()
+    return size or 0
+
+
+def broadcast_if_small(table: DataFrame, measured_bytes: int | None = None) -> DataFrame:
+    """Mark a table for broadcast if it fits the budget; a larger one joins by shuffle.
+
+    Measuring first, instead of leaving the choice to adaptive execution, spares the other side a
+    shuffle of whole books.
+    """
+    size = broadcast_bytes(table) if measured_bytes is None else measured_bytes
+    return F.broadcast(table) if size <= broadcast_budget(table.sparkSession) else table
+
+
+def salt(*columns: str) -> Column:
+    """A repeatable small number that splits the rows of one key by their other columns."""
+    return F.pmod(F.xxhash64(*columns), F.lit(_SALTS))
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
+    """Left-join a table that has one row per key to rows in which one key may be very common.
+
+    A table that is too large to broadcast gets one copy of a row for each salt that asks for it,
+    so the rows of a common key are joined in many tasks and a rare key is not copied at all.
+    """
+    if broadcast_bytes(table) <= broadcast_budget(table.sparkSession):
+        return rows.join(F.broadcast(table), list(keys), "left")
+    salted = rows.withColumn("_salt", salt(salt_by))
+    copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
 def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Deal a scan with too few splits out to all cores. A large input is left where it is."""
+    """Deal a scan that would leave most cores idle out to all. A large input is left where it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+    busy = scan.rdd.getNumPartitions()
+    if cores // 2 < busy <= 4 * cores:
+        # A file with one huge row group has many splits but rows in only one. This reads no column.
+        busy = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores, *keys) if busy <= cores // 2 else scan
 
 
 def fan_out(rows: DataFrame, *keys: str | Column) -> DataFrame:
@@ -65,8 +109,8 @@ def keep(rows: DataFrame, condition: Column) -> DataFrame:
 
 def grid(spark: SparkSession, **values: Sequence[int]) -> DataFrame:
     """One row for each combination of the given integer settings."""
-    rows = ", ".join(f"({', '.join(map(str, row))})" for row in product(*values.values()))
-    return spark.sql(f"SELECT * FROM VALUES {rows} AS grid({', '.join(values)})").coalesce(1)
+    rows = ", ".join(f"struct({', '.join(map(str, row))})" for row in product(*values.values()))
+    return spark.sql(f"SELECT inline(array({rows})) AS ({', '.join(values)})")
 
 
 def top_per_group(
@@ -77,8 +121,7 @@ def top_per_group(
     Ties in ``order`` are settled by ascending ``unique_by``. Each group is first cut into shards
     that pick their own leaders, so the last step sees a bounded number of rows per group.
     """
-    shard = F.pmod(F.xxhash64(unique_by), F.lit(_RANKING_SHARDS))
-    for partition in ([*groups, shard], groups):
+    for partition in ([*groups, salt(unique_by)], groups):
         place = F.row_number().over(Window.partitionBy(*partition).orderBy(*order, unique_by))
         rows = rows.withColumn("place", place).where(F.col("place") <= limit)
     return rows

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flyleaf.functions import markers
+from flyleaf.functions import markers, sql
 from flyleaf.functions.markers import FooterMarker, HeaderMarker, char_offset, cut
 from flyleaf.functions.text import normalize, too_long, too_short, word_count
 from flyleaf.operators.scaling import keep
@@ -21,145 +21,120 @@ from flyleaf.settings import ARCHIVE, Archive
 
 OK = "ok"
 
+# The three sections of a row of ``cut_books``, as SQL.
+HEADER_TEXT = cut("text", 0, "header_end")
+BODY_TEXT = cut("text", "body_start", "body_end")
+FOOTER_TEXT = cut("text", "footer_start", "octet_length(text)")
+
 
 def locate_header(books: DataFrame, ranked: Sequence[HeaderMarker], window: int) -> DataFrame:
     """Add ``header_marker`` and the byte offsets ``header_end`` and ``body_start`` in ``text``."""
-    head, limit = F.col("_head"), F.col("_limit")
-    longest = max(len(marker.phrase) + marker.sequel_length for marker in ranked)
-    starts = {
-        f"_start_{rank}": markers.last_phrase_start(head, limit, marker.phrase)
-        for rank, marker in enumerate(ranked)
-    }
-    header_ends, body_starts = [], []
-    for marker, start in zip(ranked, starts):
-        match = markers.last_match(head, F.col(start), marker)
+    phrase_starts, header_ends, body_starts = [], [], []
+    for rank, marker in enumerate(ranked):
+        phrase, start = sql.quoted(marker.phrase), f"_start_{rank}"
+        phrase_starts.append(f"{markers.last_phrase_start('_head', '_limit', marker.phrase)} AS {start}")
+        match = markers.last_match("_head", start, marker)
         if marker.starts_body:
             body_starts.append(match)
         if marker.opening_only:
-            opens = F.col("text").startswith(marker.phrase)
-            header_ends.append((marker, F.when(opens, len(marker.phrase.encode()))))
+            header_ends.append((phrase, f"IF(startswith(text, {phrase}), octet_length({phrase}), NULL)"))
         elif marker.ends_header:
-            header_ends.append((marker, match["end"]))
-
-    best = [F.when(end.isNotNull(), marker.phrase) for marker, end in header_ends]
-    located = {
-        "header_marker": F.coalesce(*best),
-        "header_end": F.coalesce(*(end for _, end in header_ends)),
-        "body_start": markers.greatest(body_starts)["end"],
-    }
+            header_ends.append((phrase, f"{match}.stop"))
+
+    overhang = 4 * max(marker.length for marker in ranked)
+    best = " ".join(f"WHEN {end} IS NOT NULL THEN {phrase}" for phrase, end in header_ends)
     return (
-        books.withColumn("_limit", markers.window_bytes(F.col("text"), window))
-        .withColumn("_head", F.col("text").cast("binary").substr(F.lit(1), limit + 4 * longest))
-        .withColumns(starts)
-        .withColumns(located)
-        .drop("_limit", "_head", *starts)
+        books.selectExpr("*", f"octet_length(left(text, {window + 1})) AS _limit")
+        .selectExpr("*", f"substring(binary(text), 1, _limit + {overhang}) AS _head")
+        .selectExpr("*", *phrase_starts)
+        .selectExpr(
+            *books.columns,
+            f"CASE {best} END AS header_marker",
+            f"coalesce({', '.join(end for _, end in header_ends)}) AS header_end",
+            f"{sql.greatest(body_starts)}.stop AS body_start",
+        )
     )
 
 
-def locate_footer(
-    books: DataFrame, kinds: Sequence[FooterMarker], body_start: Column | int = 0
-) -> DataFrame:
+def locate_footer(books: DataFrame, kinds: Sequence[FooterMarker], body_start: str = "0") -> DataFrame:
     """Add ``footer_marker`` and the byte offsets ``footer_start`` and ``body_end`` in ``text``.
 
     A book without a marker has its last character for a footer. The body's end is sought from
     ``body_start`` on, the footer in the whole text.
     """
-    size, tail = F.octet_length("text"), F.col("_tail")
-    tail_size = F.octet_length(tail)
-    body_tail = cut(tail, F.greatest(tail_size - size + body_start, F.lit(0)), tail_size)
-    cut_off = [markers.bytes_from_marker(body_tail, kind) for kind in kinds if kind.ends_body]
-
-    found = {f"_found_{i}": markers.bytes_from_marker(tail, kind) for i, kind in enumerate(kinds)}
-    footer_size = F.greatest(*found, F.octet_length(F.right(tail, F.lit(1))))
-    leftmost = [F.when(F.col(name) == footer_size, kind.kind) for name, kind in zip(found, kinds)]
-    located = {
-        "footer_marker": F.when(size > 0, F.coalesce(*leftmost, F.lit("none"))),
-        "footer_start": F.when(size > 0, size - footer_size),
-        "body_end": size - markers.greatest(cut_off),
-    }
+    size, tail_size = "octet_length(text)", "octet_length(_tail)"
+    body_tail = cut("_tail", f"greatest({tail_size} - {size} + {body_start}, 0)", tail_size)
+    cut_off = sql.greatest(markers.bytes_from_marker(body_tail, kind) for kind in kinds if kind.ends_body)
+
+    found = {f"_found_{nth}": kind for nth, kind in enumerate(kinds)}
+    footer_size = sql.greatest([*found, "octet_length(right(_tail, 1))"])
+    leftmost = " ".join(f"WHEN {name} THEN '{kind.kind}'" for name, kind in found.items())
     return (
-        books.withColumn("_tail", markers.tail(F.col("text"), max(kind.reach for kind in kinds)))
-        .withColumns(found)
-        .withColumns(located)
-        .drop("_tail", *found)
+        books.selectExpr("*", f"{markers.tail('text', max(kind.reach for kind in kinds))} AS _tail")
+        .selectExpr("*", *(f"{markers.bytes_from_marker('_tail', found[name])} AS {name}" for name in found))
+        .selectExpr("*", f"IF({size} > 0, {footer_size}, NULL) AS _footer_size")
+        .selectExpr(
+            *books.columns,
+            f"IF({size} > 0, CASE _footer_size {leftmost} ELSE 'none' END, NULL) AS footer_marker",
+            f"{size} - _footer_size AS footer_start",
+            f"{size} - {cut_off} AS body_end",
+        )
     )
 
 
-def normalize_books(books: DataFrame) -> DataFrame:
-    """Replace ``text`` by its normalised form."""
+def _normalized(books: DataFrame) -> DataFrame:
     return books.withColumn("text", normalize(F.col("text")))
 
 
-def header_text() -> Column:
-    """The header of a book whose header has been located."""
-    return cut(F.col("text"), 0, F.col("header_end"))
-
-
-def body_text() -> Column:
-    """The body of a row of ``cut_books``; null unless the book is usable."""
-    return F.when(F.col("status") == OK, cut(F.col("text"), F.col("body_start"), F.col("body_end")))
-
-
-def footer_text() -> Column:
-    """The footer of a book whose footer has been located."""
-    return cut(F.col("text"), F.col("footer_start"), F.octet_length("text"))
+def _lowered(books: DataFrame) -> DataFrame:
+    return books.withColumn("text", F.lower("text"))
 
 
 def _with_header(books: DataFrame, archive: Archive) -> DataFrame:
     return locate_header(books, markers.header_markers(archive), archive.header_window)
 
 
+def _char_offsets(*names: str) -> list[str]:
+    return [f"IF(text != '', {char_offset('text', name)}, NULL) AS {name}" for name in names]
+
+
 def extract_headers(books: DataFrame, archive: Archive = ARCHIVE) -> DataFrame:
     """``(path, marker, header)``: each normalised book through its best-ranked marker."""
-    return _with_header(normalize_books(books), archive).select(
-        "path", F.col("header_marker").alias("marker"), header_text().alias("header")
-    )
+    located = _with_header(_normalized(books), archive)
+    return located.selectExpr("path", "header_marker AS marker", f"{HEADER_TEXT} AS header")
 
 
 def drop_headers(books: DataFrame, archive: Archive = ARCHIVE) -> DataFrame:
     """``(path, body_start, rest)``: each normalised book after its last header marker."""
-    text, start = F.col("text"), F.col("body_start")
-    return _with_header(normalize_books(books), archive).select(
-        "path",
-        char_offset(text, start).alias("body_start"),
-        cut(text, start, F.octet_length(text)).alias("rest"),
-    )
+    rest = cut("text", "body_start", "octet_length(text)")
+    located = _with_header(_normalized(books), archive)
+    return located.selectExpr("path", *_char_offsets("body_start"), f"{rest} AS rest")
 
 
 def extract_footers(books: DataFrame, archive: Archive = ARCHIVE) -> DataFrame:
     """``(path, marker, footer)``: each normalised book from the first marker near its end."""
-    return locate_footer(normalize_books(books), markers.footer_markers(archive)).select(
-        "path", F.col("footer_marker").alias("marker"), footer_text().alias("footer")
-    )
+    located = locate_footer(_normalized(books), markers.footer_markers(archive))
+    return located.selectExpr("path", "footer_marker AS marker", f"{FOOTER_TEXT} AS footer")
 
 
 def drop_footers(books: DataFrame, archive: Archive = ARCHIVE) -> DataFrame:
     """``(path, cut_chars, kept)``: each normalised book up to its closing marker."""
-    text, end = F.col("text"), F.col("body_end")
-    return locate_footer(normalize_books(books), markers.footer_markers(archive)).select(
-        "path",
-        F.length(cut(text, end, F.octet_length(text))).cast("long").alias("cut_chars"),
-        cut(text, 0, end).alias("kept"),
-    )
-
-
-def _char_offsets(*names: str) -> list[Column]:
-    text = F.col("text")
-    return [F.when(text != "", char_offset(text, F.col(name))).alias(name) for name in names]
+    kept, dropped = cut("text", 0, "body_end"), cut("text", "body_end", "octet_length(text)")
+    located = locate_footer(_normalized(books), markers.footer_markers(archive))
+    return located.selectExpr("path", f"bigint(length({dropped})) AS cut_chars", f"{kept} AS kept")
 
 
 def punctuated_header_cuts(books: DataFrame, archive: Archive = ARCHIVE) -> DataFrame:
     """``(path, header_end, body_start)`` in characters of the lower-cased, otherwise raw text."""
     ranked = markers.punctuated_header_markers(archive)
-    located = locate_header(books.withColumn("text", F.lower("text")), ranked, archive.header_window)
-    return located.select("path", *_char_offsets("header_end", "body_start"))
+    located = locate_header(_lowered(books), ranked, archive.header_window)
+    return located.selectExpr("path", *_char_offsets("header_end", "body_start"))
 
 
 def punctuated_footer_cuts(books: DataFrame, archive: Archive = ARCHIVE) -> DataFrame:
     """``(path, body_end, footer_start)`` in characters of the lower-cased, otherwise raw text."""
-    kinds = markers.punctuated_footer_markers(archive)
-    located = locate_footer(books.withColumn("text", F.lower("text")), kinds)
-    return located.select("path", *_char_offsets("body_end", "footer_start"))
+    located = locate_footer(_lowered(books), markers.punctuated_footer_markers(archive))
+    return located.selectExpr("path", *_char_offsets("body_end", "footer_start"))
 
 
 def cut_books(books: DataFrame, archive: Archive = ARCHIVE) -> DataFrame:
@@ -177,18 +152,18 @@ def cut_books(books: DataFrame, archive: Archive = ARCHIVE) -> DataFrame:
     )
     gated = books.withColumn("status", by_length)
     headed = _with_header(gated.withColumn("text", F.when(status.isNull(), normalize(text))), archive)
-    located = locate_footer(headed, markers.footer_markers(archive), F.col("body_start"))
-    by_markers = (
-        F.when(F.col("header_end").isNull(), "no_header")
-        .when(F.col("body_end") <= F.col("body_start"), "empty_body")
-        .otherwise(OK)
+    located = locate_footer(headed, markers.footer_markers(archive), "body_start")
+    by_markers = F.expr(
+        "CASE WHEN header_end IS NULL THEN 'no_header'"
+        f" WHEN body_end <= body_start THEN 'empty_body' ELSE '{OK}' END"
     )
     return located.withColumn("status", F.coalesce(status, by_markers))
 
 
 def strip_books(books: DataFrame, archive: Archive = ARCHIVE) -> DataFrame:
     """Replace the raw ``text`` of each book by its ``status`` and its ``body``."""
-    return cut_books(books, archive).select(*key_columns(books), "status", body_text().alias("body"))
+    body = f"IF(status = '{OK}', {BODY_TEXT}, NULL) AS body"
+    return cut_books(books, archive).selectExpr(*key_columns(books), "status", body)
 
 
 def explode_sections(located: DataFrame, *columns: str, keep_rejected: bool = False) -> DataFrame:
@@ -196,7 +171,7 @@ def explode_sections(located: DataFrame, *columns: str, keep_rejected: bool = Fa
 
     With ``keep_rejected`` every other book gives one row with a null label and text.
     """
-    texts = F.when(F.col("status") == OK, F.array(header_text(), body_text(), footer_text()))
+    texts = F.expr(f"IF(status = '{OK}', array({HEADER_TEXT}, {BODY_TEXT}, {FOOTER_TEXT}), NULL)")
     explode = F.posexplode_outer if keep_rejected else F.posexplode
     return located.select(*columns, explode(texts).alias("label", "text"))
 
@@ -216,9 +191,9 @@ def section_coverage(books: DataFrame, archive: Archive = ARCHIVE) -> DataFrame:
 
     The header never reaches into the body, so only the footer can overlap another section.
     """
-    offsets = usable_books(books, archive).select(
+    offsets = usable_books(books, archive).selectExpr(
         "path",
-        F.length("text").cast("long").alias("n_chars"),
+        "bigint(length(text)) AS n_chars",
         *_char_offsets("header_end", "body_start", "body_end", "footer_start"),
     )
     sizes = offsets.selectExpr(
@@ -236,11 +211,11 @@ def section_coverage(books: DataFrame, archive: Archive = ARCHIVE) -> DataFrame:
 
 def marker_usage(books: DataFrame, archive: Archive = ARCHIVE) -> DataFrame:
     """Per pair of deciding markers, the usable books and the lengths of their boilerplate."""
-    sizes = usable_books(books, archive).select(
+    sizes = usable_books(books, archive).selectExpr(
         "header_marker",
         "footer_marker",
-        F.length(header_text()).cast("long").alias("header_chars"),
-        F.length(footer_text()).cast("long").alias("footer_chars"),
+        f"bigint(length({HEADER_TEXT})) AS header_chars",
+        f"bigint(length({FOOTER_TEXT})) AS footer_chars",
     )
     return sizes.groupBy("header_marker", "footer_marker").agg(
         F.count("*").alias("n_files"),

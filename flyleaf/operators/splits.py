@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flyleaf.functions.keys import doc_key, is_held_out
-from flyleaf.operators.scaling import broadcast_if_small, fan_out
+from flyleaf.operators.scaling import fan_out, look_up, salt
 from flyleaf.settings import ARCHIVE, LABELS, MODEL, Archive, Holdout
 
 _REPEATS_PER_ROW = 100_000
@@ -57,10 +57,13 @@ def split_passages(passages: DataFrame, holdout: Holdout = MODEL.holdout) -> Spl
 def count_key_sharers(keyed: DataFrame) -> DataFrame:
     """Add ``n_paths``, the number of rows with the same ``doc_key``.
 
-    Only keys that repeat are joined back. They are few even when one of them is very common.
+    Rows are counted and joined per key and salt, so a very common key is shared among many tasks.
     """
-    counts = keyed.groupBy("doc_key").agg(F.count("*").alias("n_paths"))
-    return keyed.join(counts.where("n_paths > 1"), "doc_key", "left").fillna({"n_paths": 1})
+    salted = keyed.withColumn("salt", salt("path"))
+    counts = salted.groupBy("doc_key", "salt").count()
+    totals = counts.selectExpr("doc_key", "salt", "sum(count) OVER (PARTITION BY doc_key) AS n_paths")
+    shared = salted.join(totals.where("n_paths > 1"), ["doc_key", "salt"], "left")
+    return shared.drop("salt").fillna({"n_paths": 1})
 
 
 def subtract_keys(keys: DataFrame, listed: DataFrame) -> DataFrame:
@@ -83,5 +86,4 @@ def subtract_keys(keys: DataFrame, listed: DataFrame) -> DataFrame:
 def split_by_list(keyed: DataFrame, listed: DataFrame) -> DataFrame:
     """Add ``split``: ``test`` where the row's ``doc_key`` is listed, else ``train``."""
     test_keys = listed.select("doc_key").distinct().withColumn("split", F.lit("test"))
-    marked = keyed.join(broadcast_if_small(test_keys), "doc_key", "left")
-    return marked.fillna({"split": "train"})
+    return look_up(keyed, test_keys, ["doc_key"], salt_by="path").fillna({"split": "train"})

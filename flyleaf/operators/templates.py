@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from flyleaf.functions.text import terms
-from flyleaf.operators.scaling import broadcast_if_small, fan_out, materialize, top_per_group
-from flyleaf.operators.sections import footer_text, header_text, usable_books
+from flyleaf.operators.scaling import fan_out, look_up, materialize, top_per_group
+from flyleaf.operators.sections import FOOTER_TEXT, HEADER_TEXT, usable_books
 from flyleaf.settings import ARCHIVE, Archive
 
 _SLOTS = 64
@@ -51,8 +51,8 @@ def _word_runs(books: DataFrame, archive: Archive, length: int) -> DataFrame:
     """``(path, section, marker, opening, runs)`` for both ends of every usable book, runs hashed."""
     ends = F.stack(
         F.lit(2),
-        *(F.lit("header"), "header_marker", terms(header_text(), min_length=1)),
-        *(F.lit("footer"), "footer_marker", terms(footer_text(), min_length=1)),
+        *(F.lit("header"), "header_marker", terms(F.expr(HEADER_TEXT), min_length=1)),
+        *(F.lit("footer"), "footer_marker", terms(F.expr(FOOTER_TEXT), min_length=1)),
     )
     # One run ends at each word. The first few are shorter, and capture how the section opens.
     run = f"slice(words, greatest(last - {length - 2}, 1), least(last + 1, {length}))"
@@ -67,12 +67,11 @@ def _word_runs(books: DataFrame, archive: Archive, length: int) -> DataFrame:
 def _signatures(sections: DataFrame, min_support: int) -> DataFrame:
     """Replace ``runs`` by the ``signature`` of the common ones. Sections without any are all alike."""
     counted = sections.select(F.explode("runs").alias("run")).groupBy("run").count()
-    common = materialize(counted.where(F.col("count") >= min_support).selectExpr("run AS common_run"))
-    slots = ", ".join(f"min(xxhash64(common_run, {slot}))" for slot in range(_SLOTS))
+    common = materialize(counted.where(F.col("count") >= min_support).selectExpr("run", "run AS common"))
+    slots = ", ".join(f"min(xxhash64(common, {slot}))" for slot in range(_SLOTS))
+    runs = fan_out(sections, "path").selectExpr("* EXCEPT (runs)", "explode_outer(runs) AS run")
     return (
-        fan_out(sections, "path")
-        .selectExpr("* EXCEPT (runs)", "explode_outer(runs) AS run")
-        .join(broadcast_if_small(common), F.expr("run = common_run"), "left")
+        look_up(runs, common, ["run"], salt_by="path")
         .groupBy("path", "section", "marker", "opening")
         .agg(F.expr(f"array({slots}) AS signature"))
     )
@@ -147,6 +146,7 @@ def assign_templates(
         templates = _choose(_modes(_assign(sections, templates)), min_support, search.same_from)
 
     assigned = _assign(sections, templates)
+    # One row per template, and each template has at least `min_share` of the books.
     described = assigned.groupBy("section", "template").agg(
         F.count("*").alias("n_books"), F.expr("max(struct(similarity, opening)).opening AS opening")
     )

@@ -12,9 +12,9 @@ from flyleaf.sources.folders import scratch_path
 from flyleaf.sources.tables import BOOK_DELIVERIES, BOOK_FILES, RUN_REQUESTS
 
 
-def boilerplate_pipeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def held_out_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw books to the confusion matrix of held-out blocks of three, without writing a report."""
-    return confusion.matrix_rows(evaluation.evaluate_books(inputs.books(spark, data_dir)).tallies)
+    return confusion.matrix_rows(evaluation.evaluate_books(inputs.books(spark, data_dir)))
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:

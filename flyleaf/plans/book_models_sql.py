@@ -67,7 +67,8 @@ model AS (
     SELECT label % 2 AS label, term, count(*) / sum(count(*)) OVER (PARTITION BY label % 2) AS prob
     FROM tokens WHERE NOT held_out GROUP BY label % 2, term),
 {probabilities()}, {blocks(SIZES)},
-pooled AS (SELECT block_size, actual % 2 AS actual, (loglik_1 > loglik_0 + 1e-10)::INT AS predicted FROM blocks),
+pooled AS (
+    SELECT block_size, actual % 2 AS actual, (loglik_1 > loglik_0 + 1e-10)::INT AS predicted FROM blocks),
 matrix AS (
     SELECT block_size, actual, count(*) FILTER (predicted = 0) AS pred_0,
         count(*) FILTER (predicted = 1) AS pred_1, count(*) FILTER (predicted = actual) AS correct
@@ -106,7 +107,8 @@ CHUNK_CLASS_PROFILE_SQL = f"""
 WITH {passage_tokens()}, {model("true")},
 gated AS (SELECT path FROM ({LENGTH_GATE_CLASSIFY_SQL})),
 chunk_tokens AS (
-    SELECT path, chunk_idx, unnest({tokens("chunk")}) AS term FROM ({EQUAL_CHUNKS_SQL}) JOIN gated USING (path)),
+    SELECT path, chunk_idx, unnest({tokens("chunk")}) AS term
+    FROM ({EQUAL_CHUNKS_SQL}) JOIN gated USING (path)),
 {probabilities("chunk_tokens")},
 chunks AS (
     SELECT chunk_idx, {PREDICTED} AS predicted FROM (

@@ -6,21 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flyleaf.jobs import reporting
 from flyleaf.operators import lengths
+from flyleaf.plans import inputs
 from flyleaf.sources.folders import scratch_path
 from flyleaf.sources.length_dumps import parse_length_dumps
-from flyleaf.sources.tables import LENGTH_DUMPS
 
 
 def length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of lengths, the books in the accepted band, and their mean page count."""
-    return reporting.profile_lengths(LENGTH_DUMPS.load(spark, data_dir), scratch_path(spark, "profile"))
+    return reporting.profile_lengths(inputs.length_dumps(spark, data_dir), scratch_path(spark, "profile"))
 
 
 def length_histogram_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histograms of 500 bins, overall and within four overlapping bands."""
-    return lengths.histograms(parse_length_dumps(LENGTH_DUMPS.load(spark, data_dir)))
+    return lengths.histograms(parse_length_dumps(inputs.length_dumps(spark, data_dir)))
 
 
 def approx_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine percentiles of book length, to choose the bounds of the length gate."""
-    return lengths.percentiles(parse_length_dumps(LENGTH_DUMPS.load(spark, data_dir)))
+    return lengths.percentiles(parse_length_dumps(inputs.length_dumps(spark, data_dir)))

@@ -5,8 +5,8 @@ from flyleaf.plans.shared_sql import histogram
 DUMPED_LENGTHS_SQL = r"""
 SELECT CASE WHEN regexp_full_match(entry, '[0-9]{1,9}') THEN entry::BIGINT END AS n_words
 FROM (
-    SELECT trim(unnest(string_split(replace(replace(content, e'\r\n\r\n', ','), e'\r\n', ''), ',')), ' ') AS entry
-    FROM length_dumps)
+    SELECT trim(unnest(string_split(listed, ',')), ' ') AS entry
+    FROM (SELECT replace(replace(content, e'\r\n\r\n', ','), e'\r\n', '') AS listed FROM length_dumps))
 WHERE entry <> ''"""
 
 LENGTH_PROFILE_SQL = f"""

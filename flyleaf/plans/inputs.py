@@ -1,11 +1,11 @@
-"""The two text tables, ready for work that is heavy per row."""
+"""The text tables, ready for work that is heavy per row."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flyleaf.operators.scaling import spread
-from flyleaf.sources.tables import BOOK_FILES, PASSAGES
+from flyleaf.sources.tables import BOOK_FILES, LENGTH_DUMPS, PASSAGES
 
 
 def books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,3 +16,8 @@ def books(spark: SparkSession, data_dir: str) -> DataFrame:
 def passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-labelled excerpts, spread over all cores."""
     return spread(PASSAGES.load(spark, data_dir), "passage_id")
+
+
+def length_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word-count dumps, spread over all cores."""
+    return spread(LENGTH_DUMPS.load(spark, data_dir), "path")

@@ -30,13 +30,15 @@ FROM {_WORDS} GROUP BY ALL HAVING count(*) = 3"""
 
 HELD_OUT_BAGS_SQL = f"""
 WITH {_CLASSIFIED}
-SELECT id AS passage_id, pos // 3 AS block_idx, term, label, count(*) AS tf FROM {_IN_FULL_BLOCKS} GROUP BY ALL"""
+SELECT id AS passage_id, pos // 3 AS block_idx, term, label, count(*) AS tf
+FROM {_IN_FULL_BLOCKS} GROUP BY ALL"""
 
 CLASS_TOTALS_SQL = f"""
 WITH {_CLASSIFIED}
 SELECT actual AS label,
     (SELECT count(*) FROM passages p WHERE p.label = actual AND NOT {held_out("book_id")}) AS n_passages,
-    coalesce(sum(cnt), 0)::BIGINT AS n_tokens, count(term) AS n_terms, count(*) FILTER (cnt = 1) AS n_singletons
+    coalesce(sum(cnt), 0)::BIGINT AS n_tokens, count(term) AS n_terms,
+    count(*) FILTER (cnt = 1) AS n_singletons
 FROM {CLASSES} LEFT JOIN model ON model.label = actual GROUP BY actual"""
 
 CLASS_TERM_COUNTS_SQL = f"WITH {_CLASSIFIED} SELECT label, term, cnt FROM model"
@@ -75,7 +77,8 @@ triples AS (
     FROM scored LEFT JOIN model own USING (label, term) GROUP BY id, label, pos // 3)
 SELECT actual, coalesce(sum(n), 0)::BIGINT AS n_tokens, coalesce(sum(own_misses), 0)::BIGINT AS unseen_own,
     coalesce(sum(misses), 0)::BIGINT AS unseen_all, count(*) FILTER (n = 3) AS n_blocks,
-    count(*) FILTER (misses = 3) AS blind_blocks, count(*) FILTER (n = 3 AND {winner()} IS NULL) AS tied_blocks
+    count(*) FILTER (misses = 3) AS blind_blocks,
+    count(*) FILTER (n = 3 AND {winner()} IS NULL) AS tied_blocks
 FROM {CLASSES} LEFT JOIN triples USING (actual) GROUP BY actual"""
 
 CONFIDENT_ERRORS_SQL = f"""

@@ -29,7 +29,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five report lines of each run and block size, which are also written as text."""
-    return reporting.write_run_reports(BLOCK_PREDICTIONS.load(spark, data_dir), scratch_path(spark, "reports"))
+    log = BLOCK_PREDICTIONS.load(spark, data_dir)
+    return reporting.write_run_reports(log, scratch_path(spark, "reports"))
 
 
 def report_files(spark: SparkSession, data_dir: str) -> DataFrame:

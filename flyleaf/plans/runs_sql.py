@@ -38,7 +38,8 @@ MAJORITY_BASELINE_SQL = f"""
 WITH {USABLE_LOG},
 per_class AS (
     SELECT run_id, block_size, c, count(*) FILTER (actual = c) AS n_actual,
-        count(*) FILTER (predicted = c) AS n_predicted, count(*) FILTER (actual = c AND predicted = c) AS n_right,
+        count(*) FILTER (predicted = c) AS n_predicted,
+        count(*) FILTER (actual = c AND predicted = c) AS n_right,
         count(*) FILTER (actual = c AND actual % 2 = predicted % 2) AS n_right_side
     FROM usable, range(3) labels(c) GROUP BY ALL)
 SELECT run_id, block_size, sum(n_actual)::BIGINT AS n_blocks, sum(n_right) / n_blocks AS accuracy,
@@ -51,7 +52,8 @@ WORST_BOOKS_SQL = f"""
 WITH {USABLE_LOG}
 SELECT run_id, block_size, row_number() OVER (run ORDER BY n_wrong DESC, book_id)::INT AS place,
     book_id, n_blocks, n_wrong, n_wrong / sum(n_wrong) OVER run AS error_share
-FROM (SELECT run_id, block_size, book_id, count(*) AS n_blocks, count(*) FILTER (predicted <> actual) AS n_wrong
+FROM (SELECT run_id, block_size, book_id, count(*) AS n_blocks,
+        count(*) FILTER (predicted <> actual) AS n_wrong
     FROM usable GROUP BY ALL)
 WHERE n_wrong > 0 WINDOW run AS (PARTITION BY run_id, block_size) QUALIFY place <= 10"""
 
@@ -88,8 +90,10 @@ files AS (
 runs AS MATERIALIZED (
     SELECT path, lines, try_cast(lines[1][16:] AS BIGINT) AS block_size FROM files
     WHERE len(lines) = 5 AND regexp_full_match(lines[1], 'n-gram length: [0-9]{{1,15}}')
-        AND list_bool_and([regexp_full_match(lines[c + 3], c || ':( [0-9]{{1,15}}){{3}}') FOR c IN range(3)])),
+        AND list_bool_and(
+            [regexp_full_match(lines[c + 3], c || ':( [0-9]{{1,15}}){{3}}') FOR c IN range(3)])),
 cells AS (
-    SELECT path, block_size, actual, predicted, string_split(lines[actual + 3], ' ')[predicted + 2]::BIGINT AS n
+    SELECT path, block_size, actual, predicted,
+        string_split(lines[actual + 3], ' ')[predicted + 2]::BIGINT AS n
     FROM runs, {CLASSES}, range(3) guesses(predicted))
 SELECT path, metric, class_name, block_size, value FROM ({metrics("runs", "cells", "path, block_size")})"""

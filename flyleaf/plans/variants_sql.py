@@ -36,7 +36,8 @@ SELECT {percent} AS train_percent, actual, {_class_tokens("model")} AS train_tok
 
 def _one_limit(max_terms: int) -> str:
     return f"""(
-WITH kept AS (FROM model QUALIFY row_number() OVER (PARTITION BY label ORDER BY cnt DESC, term) <= {max_terms}),
+WITH kept AS (
+    FROM model QUALIFY row_number() OVER (PARTITION BY label ORDER BY cnt DESC, term) <= {max_terms}),
 {probabilities(source="kept")}, {blocks()}
 SELECT {max_terms} AS max_terms, actual, {_class_tokens("kept")} AS kept_tokens, {_MATRIX})"""
 
@@ -57,7 +58,8 @@ weights_{number} AS MATERIALIZED (
 EVALUATE_LAPLACE_SQL = f"""
 WITH {passage_tokens()}, {model()},
 totals AS (
-    SELECT {per_class("greatest(coalesce(sum(cnt) FILTER (label = #), 0) + count(DISTINCT term), 1) AS all_#")}
+    SELECT
+        {per_class("greatest(coalesce(sum(cnt) FILTER (label = #), 0) + count(DISTINCT term), 1) AS all_#")}
     FROM model),
 counts AS (SELECT term, {per_class("sum(cnt) FILTER (label = #) AS cnt_#")} FROM model GROUP BY term),
 scored AS (
@@ -103,4 +105,5 @@ loose AS MATERIALIZED (
     QUALIFY count(*) OVER (PARTITION BY id, block_idx) = 3),
 weights_0 AS (SELECT DISTINCT id, block_idx, {per_class("0::DOUBLE AS w_#")} FROM loose),
 {", ".join(map(_one_pass, range(1, 6)))}
-SELECT id AS passage_id, count(*) AS n_blocks, {per_class("avg(w_#) AS share_#")} FROM weights_5 GROUP BY id"""
+SELECT id AS passage_id, count(*) AS n_blocks, {per_class("avg(w_#) AS share_#")}
+FROM weights_5 GROUP BY id"""

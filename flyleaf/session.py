@@ -11,6 +11,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job needs no class loader of its own, and generated code compiles faster without.
+    "spark.sql.artifact.isolation.enabled": "false",
     # A row is a whole book, so the default batch of 4,096 rows could take gigabytes per task.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
 }

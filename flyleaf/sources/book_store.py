@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flyleaf.operators.scaling import broadcast_if_small
+from flyleaf.operators.scaling import broadcast_bytes, broadcast_if_small
 from flyleaf.operators.sections import strip_books
 from flyleaf.settings import ARCHIVE, Archive
 from flyleaf.sources.folders import Location
@@ -22,6 +22,7 @@ _CHANGE_SCHEMA = (
     "path string, modified_at timestamp_ntz, delivery_id bigint, withdrawn boolean, "
     "outcome string, version int, replaces int"
 )
+_NO_CHANGES = {"changes": [], "key_bytes": 0}
 
 
 def _with_stored_types(rows: DataFrame) -> DataFrame:
@@ -57,6 +58,10 @@ class BookStore:
         reader = self.spark.read.schema(f"{_CHANGE_SCHEMA}, {self.payload_schema}")
         return reader.parquet(*map(self._versions.path, folders))
 
+    def _key_bytes(self, folder: str) -> int:
+        """The broadcast size of a folder's keys. Manifests keep the sum, so readers need not measure."""
+        return broadcast_bytes(self._read_changes([folder]).select("path", "version"))
+
     def _latest_rows(self, manifest: Manifest | None) -> DataFrame:
         """The last word on each path, withdrawals included."""
         folders = manifest["changes"] if manifest else []
@@ -71,12 +76,16 @@ class BookStore:
         if len(folders) + has_base < 2:
             return rows
         replaced = changes.where("replaces IS NOT NULL").selectExpr("path", "replaces AS version")
-        return rows.join(broadcast_if_small(replaced), ["path", "version"], "left_anti")
+        return rows.join(broadcast_if_small(replaced, manifest["key_bytes"]), replaced.columns, "left_anti")
 
     def version(self) -> int:
         """The number of the newest version."""
         return self._versions.require_latest()["version"]
 
+    def n_change_folders(self) -> int:
+        """How many folders of changes a reader has to open."""
+        return len((self._versions.latest() or _NO_CHANGES)["changes"])
+
     def read(self, version: int | None = None) -> DataFrame:
         """The files that are not withdrawn, in the newest version or in an earlier one.
 
@@ -112,15 +121,18 @@ class BookStore:
         folder = self._versions.new_folder()
         columns = self._read_changes([]).columns
         write_texts(self._payload(winners).select(*columns), self._versions.path(folder))
-        if not self._read_changes([folder]).isEmpty():
-            self._versions.commit(manifest, changes=[*(manifest["changes"] if manifest else []), folder])
+        if key_bytes := self._key_bytes(folder):
+            earlier = manifest or _NO_CHANGES
+            self._versions.commit(
+                manifest, changes=[*earlier["changes"], folder], key_bytes=earlier["key_bytes"] + key_bytes
+            )
 
     def compact(self) -> None:
         """Rewrite the table into one folder, so that readers have nothing to leave out."""
         manifest, folder = self._versions.require_latest(), self._versions.new_folder()
         rows = self._latest_rows(manifest).withColumn("replaces", F.lit(None).cast("int"))
         write_texts(rows, self._versions.path(folder))
-        self._versions.commit(manifest, base=None, changes=[folder])
+        self._versions.commit(manifest, base=None, changes=[folder], key_bytes=0)
 
 
 class CorpusStore(BookStore):
@@ -134,7 +146,7 @@ class CorpusStore(BookStore):
         store = cls._new(books.sparkSession, root)
         folder = store._versions.new_folder()
         write_texts(_with_stored_types(books), store._versions.path(folder))
-        store._versions.commit(None, base=folder, base_is_linked=False, changes=[])
+        store._versions.commit(None, base=folder, base_is_linked=False, **_NO_CHANGES)
         return store
 
     @classmethod
@@ -142,7 +154,7 @@ class CorpusStore(BookStore):
         """Start a corpus on top of an existing table of books, which is read but never changed."""
         store = cls._new(spark, root)
         base = str(Location(spark, table_path).absolute())
-        store._versions.commit(None, base=base, base_is_linked=True, changes=[])
+        store._versions.commit(None, base=base, base_is_linked=True, **_NO_CHANGES)
         return store
 
     @classmethod

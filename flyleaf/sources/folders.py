@@ -122,12 +122,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     It is the one named in ``spark.checkpoint.dir``. Only a local session may leave that unset.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+    context, configured = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    in_use = context.getCheckpointDir() or ""
+    if configured:
+        if not in_use.startswith(f"{Location(spark, configured).absolute()}/"):
+            context.setCheckpointDir(configured)
+    elif not in_use:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="flyleaf-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="flyleaf-"))
     return context.getCheckpointDir()
 
 

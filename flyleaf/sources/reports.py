@@ -47,7 +47,7 @@ def write_reports(
     require_positive("max_files", max_files)
     folders = [folder_per] if folder_per else []
     file_no = F.pmod(F.xxhash64("block_size"), F.lit(max_files))
-    dealt = fan_out(tallies, *folders, file_no) if folders else tallies.repartition(file_no).coalesce(max_files)
+    dealt = fan_out(tallies, *folders, file_no) if folders else tallies.coalesce(max_files)
     in_order = dealt.sortWithinPartitions(*folders, "block_size")
     reports = in_order.select(*folders, F.array_join(_lines(), "\n").alias("report"))
     reports.write.partitionBy(*folders).text(str(folder))

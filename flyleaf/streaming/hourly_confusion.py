@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flyleaf.operators.prediction_log import MASKS, SECTION, pack, unpack_counts
+from flyleaf.operators.scaling import broadcast_if_small, materialize
 from flyleaf.sources.folders import Location
 from flyleaf.sources.versions import Manifest, Versions
 from flyleaf.streaming import batches
 
 _HOUR = ("scored_date", "scored_hour")
 _CELL = (*_HOUR, "block_size", "actual", "predicted")
-_COUNTS_SCHEMA = "scored_date date, scored_hour int, block_size int, actual int, predicted int, n_blocks bigint"
+_COUNTS_SCHEMA = (
+    "scored_date date, scored_hour int, block_size int, actual int, predicted int, n_blocks bigint"
+)
 _SEEN_SCHEMA = (
     "scored_date date, scored_hour int, run_id bigint, block_size int, book_id bigint, actual int, "
     f"word bigint, {', '.join(f'{mask} bigint' for mask in MASKS)}, batch_id bigint, week int"
@@ -37,33 +40,31 @@ class HourlyConfusionStream:
         folders = [self._versions.path(manifest["counts"])] if manifest else []
         return self._root.spark.read.schema(_COUNTS_SCHEMA).parquet(*folders)
 
-    def _record(self, log: DataFrame, batch_id: int) -> DataFrame:
-        """Note a batch's blocks as seen, and return the masks of those that no earlier batch had.
-
-        A repeated batch appends its masks again, which sets no new bit.
-        """
-        timed = log.selectExpr(
-            "*",
-            "to_date(scored_at) AS scored_date",
-            "hour(scored_at) AS scored_hour",
-            "int(unix_date(to_date(scored_at)) div 7) AS week",
+    def _without_repeats(self, packed: DataFrame, batch_id: int) -> DataFrame:
+        """Clear the bits that earlier batches have set. Only the batch's own sections are shuffled."""
+        weeks = [row.week for row in packed.select("week").distinct().collect()]
+        sections = broadcast_if_small(packed.select(*SECTION).distinct())
+        earlier = (
+            batches.read_if_present(self._seen, _SEEN_SCHEMA)
+            .where(F.col("week").isin(weeks) & (F.col("batch_id") < batch_id))
+            .join(sections, list(SECTION), "left_semi")
         )
-        packed = pack(timed, "week", *_HOUR).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        packed.hint("rebalance", "week").write.partitionBy("week").mode("append").parquet(str(self._seen))
-
-        weeks = [row.week for row in timed.select("week").distinct().collect()]
-        fresh = [
-            f"bit_or({mask}) & ~bit_or(IF(batch_id < {batch_id}, {mask}, 0)) AS {mask}" for mask in MASKS
-        ]
-        seen = batches.read_if_present(self._seen, _SEEN_SCHEMA).where(F.col("week").isin(weeks))
-        return seen.groupBy(*_HOUR, *SECTION, "word").agg(*map(F.expr, fresh))
+        new = [f"bit_or({mask}) & ~bit_or(IF(batch_id < {batch_id}, {mask}, 0)) AS {mask}" for mask in MASKS]
+        return packed.unionByName(earlier).groupBy(*_HOUR, *SECTION, "word").agg(*map(F.expr, new))
 
     def apply(self, log: DataFrame, batch_id: int) -> None:
         """Add one batch to the counts of its hours, unless the table already records it."""
         manifest = self._versions.latest()
         if manifest and manifest["batch_id"] >= batch_id:
             return
-        added = unpack_counts(self._record(log, batch_id)).select(*_CELL, "n_blocks")
+        timed = log.selectExpr("*", "to_date(scored_at) AS scored_date", "hour(scored_at) AS scored_hour")
+        origin = [f"{batch_id}L AS batch_id", "int(unix_date(scored_date) div 7) AS week"]
+        packed = materialize(pack(timed, *_HOUR).selectExpr("*", *origin))
+        # A batch that is repeated after a stop appends its masks again, which sets no new bit.
+        packed.hint("rebalance", "week").write.partitionBy("week").mode("append").parquet(str(self._seen))
+
+        new = self._without_repeats(packed, batch_id) if manifest else packed
+        added = unpack_counts(new).select(*_CELL, "n_blocks")
         counts = added.unionByName(self._counts(manifest)).groupBy(*_CELL)
         folder = self._versions.new_folder()
         counts.agg(F.sum("n_blocks").alias("n_blocks")).write.parquet(self._versions.path(folder))

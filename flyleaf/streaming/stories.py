@@ -15,16 +15,22 @@ class StoryStream:
     """The stories of delivered books.
 
     The stored table is the only state, and a merge ignores whatever is not newer than it. So no
-    delivery is too late, and neither repeats nor the order of arrival matter.
+    delivery is too late, and neither repeats nor the order of arrival matter. Each batch adds a
+    folder, and the table is compacted once it has ``max_folders``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, archive: Archive = ARCHIVE) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, archive: Archive = ARCHIVE, max_folders: int = 1000
+    ) -> None:
+        self._max_folders = max_folders
         self._root = Location(spark, root)
         self.store = StoryStore(spark, self._root / "stories", archive)
 
     def apply(self, deliveries: DataFrame, _batch_id: int) -> None:
         """Merge one batch of deliveries."""
         self.store.merge(deliveries)
+        if self.store.n_change_folders() >= self._max_folders:
+            self.store.compact()
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
         return batches.start(deliveries.drop("shelf", "received_at"), self._root, self.apply, every)

@@ -19,7 +19,7 @@ _SCHEMA = "label int, term string, cnt bigint, n_passages bigint"
 
 
 def _add_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("label", "term").agg(F.sum("cnt").alias("cnt"), F.sum("n_passages").alias("n_passages"))
+    return counts.groupBy("label", "term").agg(*(F.sum(name).alias(name) for name in ("cnt", "n_passages")))
 
 
 class TermCountStream:
@@ -73,8 +73,8 @@ class TermCountStream:
         """``(label, term, cnt, n_passages, prob)`` as of the last complete batch."""
         manifest = self._versions.latest()
         parts = self._read_parts(manifest["parts"] if manifest else [])
-        per_label = F.broadcast(parts.groupBy("label").agg(F.sum("cnt").alias("total")))
-        return _add_up(parts).join(per_label, "label").selectExpr(*parts.columns, "cnt / total AS prob")
+        three_totals = F.broadcast(parts.groupBy("label").agg(F.sum("cnt").alias("total")))
+        return _add_up(parts).join(three_totals, "label").selectExpr(*parts.columns, "cnt / total AS prob")
 
     def rejected(self) -> DataFrame:
         """The passages whose label is neither null nor one of the classes."""

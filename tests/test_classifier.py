@@ -24,7 +24,8 @@ TINY = ["legal legal terms ebook", "whale whale ocean ebook", "legal terms terms
 def classify(spark, examples, block):
     model = training.fit(frame(spark, "label int, text string", list(enumerate(examples))))
     text = frame(spark, "id int, text string", [(0, block)])
-    (row,) = scoring.with_posteriors(scoring.classify_blocks(text, model, block_sizes=[len(block.split())])).collect()
+    blocks = scoring.classify_blocks(text, model, block_sizes=[len(block.split())])
+    (row,) = scoring.with_posteriors(blocks).collect()
     return row.predicted, [row.post_0, row.post_1, row.post_2]
 
 
@@ -60,7 +61,7 @@ def test_evaluation_equals_exact_arithmetic_whatever_is_broadcast(spark, configu
         sides[brute_force.held_out(path, SHORT_BOOKS)].extend(own)
     model = brute_force.fit(sides[False])
     with configured({BROADCAST_SETTING: budget}):
-        tallies = evaluate_books(frame(spark, BOOK_FILES, books), sizes, SHORT_BOOKS).tallies
+        tallies = evaluate_books(frame(spark, BOOK_FILES, books), sizes, SHORT_BOOKS)
     wanted = [(size, *row) for size in sizes for row in brute_force.matrix(model, sides[True], size)]
     assert_rows(confusion.matrix_rows(tallies), wanted)
 
@@ -83,11 +84,14 @@ def test_metrics_by_hand(spark):
 def test_stemmed_evaluation_equals_stemming_every_token(spark):
     table = frame(spark, PASSAGES, made_up.passages(random.Random(2), 200))
     train, test = (
-        [(row[-2], brute_force.tokens(row[-1])) for row in rows_of(side)] for side in splits.split_passages(table)
+        [(row[-2], brute_force.tokens(row[-1])) for row in rows_of(side)]
+        for side in splits.split_passages(table)
     )
     words = frame(spark, "term string", [(term,) for _, own in train + test for term in own])
     stems = dict(rows_of(words.select("term", stem(F.col("term")))))
-    stemmed_train, stemmed_test = ([(c, [stems[t] for t in own]) for c, own in side] for side in (train, test))
+    stemmed_train, stemmed_test = (
+        [(label, [stems[term] for term in own]) for label, own in side] for side in (train, test)
+    )
     plain, stemmed = brute_force.fit(train), brute_force.fit(stemmed_train)
     wanted = [
         (label, sum(counts), len(plain[label]), len(stemmed[label]), *counts)

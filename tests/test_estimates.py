@@ -54,7 +54,8 @@ def assert_intervals(rows, log):
     assert sorted(row[:2] for row in rows) == sorted(books)
     for run_id, size, n_books, accuracy, low, high in rows:
         own = np.array(list(books[run_id, size].values()))
-        correct, total = (np.random.default_rng(0).multinomial(len(own), [1 / len(own)] * len(own), 20_000) @ own).T
+        draws = np.random.default_rng(0).multinomial(len(own), [1 / len(own)] * len(own), 20_000)
+        correct, total = (draws @ own).T
         limits = np.quantile(correct / total, [0.005, 0.06, 0.94, 0.995])
         assert (n_books, accuracy) == (len(own), own[:, 0].sum() / own[:, 1].sum())
         assert limits[0] <= low <= limits[1] and limits[2] <= high <= limits[3]

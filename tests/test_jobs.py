@@ -27,7 +27,11 @@ def stored(folder, *columns):
 
 def test_text_files_come_back_unchanged(spark, tmp_path):
     # Made-up contents with the line ends and marks that a careless reader would alter.
-    texts = {"A b+c%20é.TXT": "\N{BYTE ORDER MARK}one\r\ntwo\r", "deep/x=1/no suffix": "\x00😀\n\n", "a.gz": "x"}
+    texts = {
+        "A b+c%20é.TXT": "\N{BYTE ORDER MARK}one\r\ntwo\r",
+        "deep/x=1/no suffix": "\x00😀\n\n",
+        "a.gz": "x",
+    }
     for name, text in {**texts, "empty": "", "_hidden": "x"}.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(text.encode())

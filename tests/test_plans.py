@@ -38,7 +38,9 @@ def examples(spark, odd_tables):
     return PASSAGES.load(spark, odd_tables).select("passage_id", "label", F.lower("text").alias("text"))
 
 
-@pytest.mark.parametrize("operator", [sections.label_sections, sections.strip_books, sections.section_coverage])
+@pytest.mark.parametrize(
+    "operator", [sections.label_sections, sections.strip_books, sections.section_coverage]
+)
 def test_books_are_cut_in_one_pass_without_a_shuffle(spark, odd_tables, final_plan, operator):
     plan = final_plan(operator(BOOK_FILES.load(spark, odd_tables)))
     assert (plan.count("FileScan"), plan.count("regexp_replace"), plan.count("Exchange")) == (1, 1, 0)
@@ -88,7 +90,13 @@ def test_only_a_measured_small_table_is_broadcast(spark, configured, final_plan,
 
 @pytest.mark.parametrize(
     "name",
-    ["cross_validate", "evaluate_learned_priors", "learning_curve", "parameter_grid", "unseen_terms_and_ties"],
+    [
+        "cross_validate",
+        "evaluate_learned_priors",
+        "learning_curve",
+        "parameter_grid",
+        "unseen_terms_and_ties",
+    ],
 )
 def test_the_widest_scoring_loops_can_be_compiled(spark, odd_tables, final_plan, name):
     code = final_plan(QUERIES[name](spark, odd_tables), "codegen")

@@ -33,7 +33,7 @@ STATEMENTS = {
     book_models.evaluate_two_class: book_models_sql.EVALUATE_TWO_CLASS_SQL,
     book_models.cross_validate: book_models_sql.CROSS_VALIDATE_SQL,
     book_models.chunk_class_profile: book_models_sql.CHUNK_CLASS_PROFILE_SQL,
-    book_models.boilerplate_pipeline: book_models_sql.HELD_OUT_CONFUSION_SQL,
+    book_models.held_out_confusion: book_models_sql.HELD_OUT_CONFUSION_SQL,
     sections.extract_body: sections_sql.EXTRACT_BODY_SQL,
     sections.extract_header: sections_sql.EXTRACT_HEADER_SQL,
     sections.extract_footer: sections_sql.EXTRACT_FOOTER_SQL,

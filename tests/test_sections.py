@@ -14,8 +14,9 @@ TIGHT = Archive(header_window=30, footer_window=20, notice_window=28, band=Lengt
 
 # Made-up scraps of markers and noise, from which garbled books are put together.
 SCRAPS = [
-    *("Project Quillmere", "project quillmere ", "End", "legend of ", "eBook", "etext file", "Produced\r\nby"),
-    *("Online Distributed Proofreading Team", "distributed proofreaders", "*** START ", " ***", "*"),
+    *("Project Quillmere", "project quillmere ", "End", "legend of ", "eBook", "etext file"),
+    *("Online Distributed Proofreading Team", "distributed proofreaders", "Produced\r\nby"),
+    *("*** START ", " ***", "*"),
     *("*END THE SMALL PRINT ", "for public domain", "*ver.1*end*", "*end*", ".txt", ".zip"),
     *("This file should be named ", "*** start of project quillmere ebook ***", "end of project quillmere"),
     *("*end the small print etext*ver*end*", "this file should be named x.txt"),
@@ -87,9 +88,9 @@ def test_punctuated_cuts_of_garbled_books(spark, garbled):
 @pytest.mark.parametrize("filler", ["xx", "éx", "😀x", "😀😀"])
 def test_full_size_windows_count_code_points(spark, filler):
     banner = "*** start project quillmere x***"
-    heads = books(spark, [filler * 20_000 + extra + marker for marker in ("ebook", banner) for extra in ("", "x")])
+    heads = [filler * 20_000 + extra + marker for marker in ("ebook", banner) for extra in ("", "x")]
     wanted = [("0", 40_005, 40_005), ("1", None, None), ("2", 40_032, 40_032), ("3", None, None)]
-    assert_rows(sections.punctuated_header_cuts(heads), wanted)
+    assert_rows(sections.punctuated_header_cuts(books(spark, heads)), wanted)
 
     tails = [filler * 50_000 + "end project quillmere" + filler * 10_000 + extra for extra in ("", "x")]
     assert_rows(sections.drop_footers(books(spark, tails)).drop("kept"), [("0", 20_021), ("1", 0)])

@@ -61,7 +61,8 @@ def test_normalize_is_right_and_idempotent(spark, jumbles):
 
 def test_doc_key_removes_every_prefix_and_suffix_once(spark):
     paths = ["file:/Corpus/A.TXT.txt", "file:/corpus/x.t.txtxt", "other/file:/corpus/É +%20"]
-    assert apply(spark, lambda path: keys.doc_key(path, "file:/corpus/"), paths) == ["a", "x.txt", "other/é +%20"]
+    found = apply(spark, lambda path: keys.doc_key(path, "file:/corpus/"), paths)
+    assert found == ["a", "x.txt", "other/é +%20"]
 
 
 @pytest.mark.parametrize("fraction", [0.0, 0.3, 1.0])
