@@ -34,7 +34,8 @@ def unseen_terms_and_ties(
         "unseen_all": f"int(coalesce({', '.join(lookup.per_term)}) IS NULL)",
     }
     rows = strips(test, terms(F.col("text"), settings.min_length), block_size, keep_rest=True)
-    scored = replace(lookup, per_token={**lookup.per_token, **counters}).add_to(rows, strip_terms(block_size))
+    counting = replace(lookup, per_token={**lookup.per_token, **counters})
+    scored = counting.add_to(rows, strip_terms(block_size), keep_terms=False)
     totals = [
         *(f"zeroifnull(sum({name})) AS {name}" for name in counters),
         f"count_if(n_tokens = {block_size}) AS n_blocks",

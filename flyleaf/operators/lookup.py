@@ -63,43 +63,47 @@ class Lookup:
         values = [f"{sql} AS {name}" for name, sql in self.per_term.items()]
         return self.counts.table.where(condition).selectExpr("term AS _entry", *values)
 
-    def _add_broadcast(self, rows: DataFrame, terms: Sequence[str], partial: bool) -> DataFrame:
-        """Sum what the broadcast terms give. With ``partial``, note the others as ``_missed_*``."""
-        entries = F.broadcast(self._entries(self._is_common if partial else "true"))
-        carried = rows.columns
+    def _add_broadcast(self, rows: DataFrame, terms: Sequence[str]) -> DataFrame:
+        """Sum what the broadcast terms give. If those are not all, note the others as ``_missed_*``."""
+        entries = F.broadcast(self._entries("true" if self.fits_broadcast else self._is_common))
+        carried, so_far = list(rows.columns), dict.fromkeys(self.per_token, "")
         for nth, term in enumerate(terms):
-            counted = f"{'_entry' if partial else term} IS NOT NULL"
+            counted = term if self.fits_broadcast else "_entry"
             sums = [
-                f"{f'{name} + ' if nth else ''}IF({counted}, {sql}, 0) AS {name}"
+                f"{so_far[name]}IF({counted} IS NULL, 0, {sql}) AS {name}"
                 for name, sql in self.per_token.items()
             ]
-            missed = [f"IF(_entry IS NULL, {term}, NULL) AS _missed_{nth}"] if partial else []
             rows = rows.join(entries, F.expr(f"{term} = _entry"), "left")
-            rows = rows.selectExpr(*carried, *missed, *sums)
-            carried = [*carried, f"_missed_{nth}"] if partial else carried
+            rows = rows.selectExpr(*carried, f"IF(_entry IS NULL, {term}, NULL) AS _missed_{nth}", *sums)
+            carried.append(f"_missed_{nth}")
+            so_far = {name: f"{name} + " for name in self.per_token}
         return rows
 
-    def add_to(self, rows: DataFrame, terms: Sequence[str] = ("term",)) -> DataFrame:
+    def _add_rare(self, probed: DataFrame, keys: Sequence[str], missed: Sequence[str]) -> DataFrame:
+        """Complete the rows that missed the broadcast, by a shuffle join of just those tokens."""
+        joined = (
+            probed.selectExpr(*keys, *self.per_token, f"explode(array({', '.join(missed)})) AS _rare")
+            .where("_rare IS NOT NULL")
+            .join(self._entries(f"NOT ({self._is_common})"), F.expr("_rare = _entry"), "left")
+        )
+        values = self.per_token.items()
+        if len(missed) == 1:
+            return joined.selectExpr(*keys, *(f"{sql} AS {name}" for name, sql in values))
+        sums = [F.expr(f"min({name}) + sum({sql}) AS {name}") for name, sql in values]
+        return joined.groupBy(*keys).agg(*sums)
+
+    def add_to(self, rows: DataFrame, terms: Sequence[str] = ("term",), keep_terms: bool = True) -> DataFrame:
         """Add each ``per_token`` value, summed over the row's non-null ``terms`` columns.
 
-        No two rows may be equal.
+        No two rows may be equal in the columns that are kept.
         """
+        keys = [name for name in rows.columns if keep_terms or name not in terms]
+        probed = self._add_broadcast(rows, terms)
         if self.fits_broadcast:
-            return self._add_broadcast(rows, terms, partial=False)
-
-        columns = [*rows.columns, *self.per_token]
-        missed = ", ".join(f"_missed_{nth}" for nth in range(len(terms)))
-        probed = self._add_broadcast(rows, terms, partial=True)
-        settled = probed.where(f"coalesce({missed}) IS NULL").select(*columns)
-        sums = [f"min({name}) + sum({sql}) AS {name}" for name, sql in self.per_token.items()]
-        completed = (
-            probed.selectExpr(*columns, f"explode(array({missed})) AS _rare")
-            .where("_rare IS NOT NULL")
-            .join(self._entries(f"NOT ({self._is_common})"), F.expr("_rare = _entry"), "left")
-            .groupBy(*rows.columns)
-            .agg(*map(F.expr, sums))
-        )
-        return settled.unionByName(completed)
+            return probed.select(*keys, *self.per_token)
+        missed = [f"_missed_{nth}" for nth in range(len(terms))]
+        settled = probed.where(f"coalesce({', '.join(missed)}) IS NULL").select(*keys, *self.per_token)
+        return settled.unionByName(self._add_rare(probed, keys, missed))
 
 
 def log_shares(counts: TermCounts) -> dict[str, str]:

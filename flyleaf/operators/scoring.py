@@ -81,7 +81,7 @@ def score_blocks(
 
     def blocks(width: int, sizes: list[int]) -> DataFrame:
         chosen = keep(texts, F.expr(" OR ".join(wanted[size] for size in sizes))) if wanted else texts
-        scored = lookup.add_to(strips(chosen, tokens, width), strip_terms(width))
+        scored = lookup.add_to(strips(chosen, tokens, width), strip_terms(width), keep_terms=False)
         if sizes == [width]:
             place = [f"{width} AS block_size", f"pos div {width} AS block_idx"]
             return scored.selectExpr(*keys, *place, *lookup.per_token)
