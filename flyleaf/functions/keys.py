@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flyleaf.functions.text import lower_case
 from flyleaf.settings import ARCHIVE, MODEL, Holdout
 
 _DRAW_DIGITS = 8
@@ -14,7 +15,7 @@ _DRAW_DIGITS = 8
 
 def doc_key(path: Column, prefix: str = ARCHIVE.path_prefix) -> Column:
     """A book's key: its lower-cased path without the archive's prefix and without any ``.txt``."""
-    return F.replace(F.replace(F.lower(path), F.lit(prefix.lower())), F.lit(".txt"))
+    return F.replace(F.replace(lower_case(path), F.lit(prefix.lower())), F.lit(".txt"))
 
 
 def draw(key: Column, seed: int, nth: int = 0) -> Column:

@@ -61,12 +61,17 @@ def in_band(n_words: Column, band: LengthBand) -> Column:
     return n_words >= band.low if band.high is None else n_words.between(band.low, band.high)
 
 
+def lower_case(text: Column | str) -> Column:
+    """Unicode lower case, whatever the JVM's locale. Plain ``lower`` gives a dotless i in Turkey."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")
+
+
 def normalize(text: Column) -> Column:
     """Lower-case a text and turn each run of ASCII white space and punctuation into one space.
 
     Apostrophes stay and nothing is trimmed. A lone space is right already and is not matched.
     """
-    return F.regexp_replace(F.lower(text), f"{_SEPARATOR}(?:{_SEPARATOR}+|(?<! ))", " ")
+    return F.regexp_replace(lower_case(text), f"{_SEPARATOR}(?:{_SEPARATOR}+|(?<! ))", " ")
 
 
 def words(text: Column, min_length: int = 1) -> Column:

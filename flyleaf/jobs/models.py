@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from flyleaf.functions.text import lower_case
 from flyleaf.operators.scaling import materialize
 from flyleaf.operators.scoring import classify_blocks, stretches
 from flyleaf.operators.training import add_counts, count_book_terms
@@ -68,7 +68,7 @@ def score_deliveries(
     with new_output(spark, output) as folder:
         model = ModelStore(spark, model_dir).load()
         books = deliveries.where("NOT withdrawn").dropDuplicates(["delivery_id"])
-        lowered = books.select("delivery_id", F.lower("text").alias("text"))
+        lowered = books.select("delivery_id", lower_case("text").alias("text"))
         found = stretches(classify_blocks(lowered, model.counts, model.settings, [block_size]), "delivery_id")
         found.write.parquet(str(folder))
     return read_like(found, output)

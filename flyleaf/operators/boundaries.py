@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flyleaf.functions import markers, sql
-from flyleaf.functions.text import could_have_words, normalize, term_pattern, terms
+from flyleaf.functions.text import could_have_words, lower_case, normalize, term_pattern, terms
 from flyleaf.operators import cut_search
 from flyleaf.operators.lengths import within_band
 from flyleaf.operators.lookup import log_likelihoods
 from flyleaf.operators.scaling import broadcast_if_small, keep, materialize, temporary_table
-from flyleaf.operators.sections import cut_books, explode_sections
+from flyleaf.operators.sections import OK, cut_books, explode_sections
 from flyleaf.operators.training import TermCounts, add_counts, fit
 from flyleaf.settings import ARCHIVE, MODEL, Archive, ModelSettings, require_positive
 
@@ -55,7 +55,7 @@ def model_boundaries(
 
     ``body_from`` and ``body_to`` count tokens, and ``loglik`` is the book's score when cut there.
     """
-    gated = within_band(books, archive.band).withColumn("text", F.lower("text"))
+    gated = within_band(books, archive.band).withColumn("text", lower_case("text"))
     cuts = materialize(_cut(_shards(gated, settings), model, settings).select(F.inline("cuts")))
     candidates = books.where(could_have_words(F.col("text"), archive.band.low))
     start = _bytes_before_token("text", "body_from", settings)
@@ -63,11 +63,51 @@ def model_boundaries(
     body = normalize(F.expr(f"IF(body_from < body_to, {markers.cut('text', start, end)}, '')"))
     return (
         candidates.join(broadcast_if_small(cuts), "path")
-        .withColumn("text", F.lower("text"))
+        .withColumn("text", lower_case("text"))
         .select(*cuts.columns, body.alias("body"))
     )
 
 
+def _cut_at_markers(books: DataFrame, archive: Archive) -> DataFrame:
+    """The rows of ``cut_books`` for all books of usable length, with or without markers."""
+    return keep(cut_books(books.select("path", "text"), archive), F.col("text").isNotNull())
+
+
+def marker_errors(
+    books: DataFrame, model: TermCounts, archive: Archive = ARCHIVE, settings: ModelSettings = MODEL
+) -> DataFrame:
+    """Per book of usable length, the tokens on which the markers disagree with the model.
+
+    ``story_lost`` lie in the model's body but not in the markers', as when "pretext" in a first
+    chapter is taken for a marker, or the book is rejected. ``boilerplate_kept`` is the reverse.
+    """
+    token = sql.quoted(term_pattern(settings.min_length))
+    outside = {
+        "before": markers.cut("text", 0, "body_start"),
+        "after": markers.cut("text", "body_end", "octet_length(text)"),
+    }
+    with temporary_table(_cut_at_markers(books, archive)) as located:
+        counts = [f"regexp_count({text}, {token}) AS {name}" for name, text in outside.items()]
+        by_markers = materialize(located.selectExpr("path", "status", *counts))
+        by_model = _cut(_shards(located, settings), model, settings).select(F.inline("cuts"))
+    return (
+        by_model.join(by_markers, "path")
+        .selectExpr(
+            "*",
+            f"IF(status = '{OK}', before, 0) AS marked_from",
+            f"IF(status = '{OK}', greatest(n_tokens - after, before), 0) AS marked_to",
+            "greatest(least(body_to, marked_to) - greatest(body_from, marked_from), 0) AS agreed",
+        )
+        .selectExpr(
+            "path",
+            "status",
+            "n_tokens",
+            "body_to - body_from - agreed AS story_lost",
+            "marked_to - marked_from - agreed AS boilerplate_kept",
+        )
+    )
+
+
 def refine_boundaries(
     books: DataFrame, archive: Archive = ARCHIVE, settings: ModelSettings = MODEL, max_passes: int = 5
 ) -> DataFrame:
@@ -77,8 +117,7 @@ def refine_boundaries(
     a book's cuts changed, or 1.
     """
     require_positive("max_passes", max_passes)
-    in_band = keep(cut_books(books.select("path", "text"), archive), F.col("text").isNotNull())
-    with temporary_table(in_band) as located:
+    with temporary_table(_cut_at_markers(books, archive)) as located:
         model, shards = fit(explode_sections(located), settings), _shards(located, settings)
 
     passes: list[DataFrame] = []

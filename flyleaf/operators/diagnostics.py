@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flyleaf.functions.decisions import clear_winner, predict
 from flyleaf.functions.sql import of_class
-from flyleaf.functions.text import terms
+from flyleaf.functions.text import lower_case, terms
 from flyleaf.operators.lookup import SCORES, log_likelihoods
 from flyleaf.operators.scaling import grid, top_per_group
 from flyleaf.operators.scoring import count_predictions, score_texts, strip_terms, strips, with_posteriors
@@ -115,7 +115,7 @@ def chunk_profile(
 ) -> DataFrame:
     """Per position in a book, how many books' chunks read as each class or have no tokens."""
     chunks = equal_chunks(books.select("path", "text"), n_chunks)
-    texts = chunks.selectExpr("path", "chunk_idx", "lower(chunk) AS text")
+    texts = chunks.select("path", "chunk_idx", lower_case("chunk").alias("text"))
     tokens = terms(F.col("text"), settings.min_length)
     predicted = F.when(F.col("n_tokens") > 0, predict(SCORES, "n_tokens"))
     classified = score_texts(texts, tokens, log_likelihoods(model, settings.floor)).select(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flyleaf.functions import keys
 from flyleaf.functions.decisions import predict
 from flyleaf.functions.stemming import stem
-from flyleaf.functions.text import terms
+from flyleaf.functions.text import lower_case, terms
 from flyleaf.operators.confusion import matrix_rows, tally, tally_grid, two_class_rows
 from flyleaf.operators.lookup import SCORES, Lookup, log_likelihoods, log_shares_by_model, own_model_log
 from flyleaf.operators.scaling import grid, look_up, materialize, temporary_table, top_per_group
@@ -135,7 +135,8 @@ def without_stop_words(
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Keep tokens of any length, and drop the listed words before counting and cutting blocks."""
-    listed = stop_words.selectExpr("lower(trim(word)) AS term", "true AS listed").distinct()
+    words = stop_words.select(lower_case(F.trim("word")).alias("term"))
+    listed = words.distinct().withColumn("listed", F.lit(True))
     tokens = terms(F.col("text"), min_length=1)
     train, test = split_passages(passages, settings.holdout)
     model = TermCounts.store(count_terms(train, tokens).join(listed, "term", "left_anti"))

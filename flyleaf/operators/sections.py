@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flyleaf.functions import markers, sql
 from flyleaf.functions.markers import FooterMarker, HeaderMarker, char_offset, cut
-from flyleaf.functions.text import normalize, too_long, too_short, word_count
+from flyleaf.functions.text import lower_case, normalize, too_long, too_short, word_count
 from flyleaf.operators.scaling import keep
 from flyleaf.operators.tokens import key_columns
 from flyleaf.settings import ARCHIVE, Archive
@@ -87,7 +87,7 @@ def _normalized(books: DataFrame) -> DataFrame:
 
 
 def _lowered(books: DataFrame) -> DataFrame:
-    return books.withColumn("text", F.lower("text"))
+    return books.withColumn("text", lower_case("text"))
 
 
 def _with_header(books: DataFrame, archive: Archive) -> DataFrame:

@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flyleaf.functions.text import terms
+from flyleaf.functions.text import lower_case, terms
 from flyleaf.operators.lookup import Lookup, log_shares
 from flyleaf.operators.scaling import materialize
 from flyleaf.operators.scoring import strip_terms, strips, with_posteriors
@@ -22,7 +22,7 @@ def _base_counts(passages: DataFrame, settings: ModelSettings) -> TermCounts:
     Terms that no unlabelled passage uses matter only through the class totals. They are pooled in
     one row with a null term, so that later passes neither shuffle nor broadcast them.
     """
-    tokens = terms(F.lower("text"), settings.min_length)
+    tokens = terms(lower_case("text"), settings.min_length)
     counts = count_terms(passages, tokens, [*BY_LABEL, "label IS NULL"])
     *by_label, in_unlabelled = counts.columns[1:]
     pooled = counts.selectExpr(f"IF({in_unlabelled} > 0, term, NULL) AS term", *by_label)

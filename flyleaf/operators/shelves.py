@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flyleaf.functions.text import terms
+from flyleaf.functions.text import lower_case, terms
 from flyleaf.settings import MODEL
 
 
@@ -29,7 +29,7 @@ def estimate_vocabulary(
     Only HyperLogLog sketches are shuffled, never terms. With 15 bits a sketch takes at most 32 kB
     and has a standard error of 0.6%.
     """
-    tokens = books.select("shelf", F.explode_outer(terms(F.lower("text"), min_length)).alias("term"))
+    tokens = books.select("shelf", F.explode_outer(terms(lower_case("text"), min_length)).alias("term"))
     shelves = tokens.groupBy("shelf").agg(
         F.count("term").alias("n_tokens"), F.hll_sketch_agg("term", sketch_bits).alias("sketch")
     )

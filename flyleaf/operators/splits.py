@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flyleaf.functions.keys import doc_key, is_held_out
+from flyleaf.functions.text import lower_case
 from flyleaf.operators.scaling import fan_out, look_up, salt
 from flyleaf.settings import ARCHIVE, LABELS, MODEL, Archive, Holdout
 
@@ -39,12 +40,12 @@ def split_books(books: DataFrame, archive: Archive = ARCHIVE, holdout: Holdout =
 
 def labelled(passages: DataFrame) -> DataFrame:
     """The passages that carry one of the three labels, in lower case."""
-    return passages.where(F.col("label").isin(*LABELS)).withColumn("text", F.lower("text"))
+    return passages.where(F.col("label").isin(*LABELS)).withColumn("text", lower_case("text"))
 
 
 def unlabelled(passages: DataFrame) -> DataFrame:
     """``(passage_id, text)`` of the passages that have no label yet, in lower case."""
-    return passages.where(F.col("label").isNull()).select("passage_id", F.lower("text").alias("text"))
+    return passages.where(F.col("label").isNull()).select("passage_id", lower_case("text").alias("text"))
 
 
 def split_passages(passages: DataFrame, holdout: Holdout = MODEL.holdout) -> Split:

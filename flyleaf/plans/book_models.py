@@ -78,6 +78,12 @@ def model_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return stripping.strip_with_model(books, passages, scratch_path(spark, "bodies"))
 
 
+def marker_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per book, the story that the markers lose and the boilerplate that they keep, by the model."""
+    model = training.fit(splits.labelled(inputs.passages(spark, data_dir)))
+    return boundaries.marker_errors(inputs.books(spark, data_dir), model)
+
+
 def refine_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marker cuts, improved without hand labels by alternately fitting and recutting."""
     return boundaries.refine_boundaries(inputs.books(spark, data_dir))

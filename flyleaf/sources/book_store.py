@@ -164,6 +164,11 @@ class CorpusStore(BookStore):
             raise FileExistsError(f"{root} already holds a corpus")
         return store
 
+    def merge(self, deliveries: DataFrame) -> None:
+        """Merge into a corpus that exists, so that a mistyped folder does not quietly start one."""
+        self._versions.require_latest()
+        super().merge(deliveries)
+
     def changes(self, since: int, until: int) -> DataFrame:
         """``(path, text, sign)``: -1 for the texts that left between two versions, 1 for new ones."""
         changed = self._latest_rows(self._versions.at(until)).where(f"version > {since}")

@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
             "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
-            # Far from UTC, so that a result that depends on the zone shows up.
+            # An unusual zone and locale, so that a result that depends on either shows up.
+            "spark.driver.extraJavaOptions": "-Duser.language=tr -Duser.country=TR",
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
     )

@@ -8,8 +8,9 @@ import pytest
 
 from flyleaf.jobs.stripping import strip_with_model
 from flyleaf.operators import cut_search
-from flyleaf.operators.boundaries import refine_boundaries
+from flyleaf.operators.boundaries import marker_errors, refine_boundaries
 from flyleaf.operators.scaling import BROADCAST_SETTING
+from flyleaf.operators.training import fit
 from flyleaf.plans import book_models
 from flyleaf.sources.tables import BOOK_FILES, PASSAGES
 from tests import brute_force, made_up
@@ -53,6 +54,29 @@ def test_model_boundaries(spark, configured, tmp_path, books, budget):
         assert_rows(strip_with_model(*tables, str(tmp_path / "bodies"), SHORT_BOOKS), wanted)
 
 
+def test_marker_errors_by_hand(spark, empty_tables):
+    examples = ["licence ebook", "whale pretext", "project quillmere refund"]
+    model = fit(frame(spark, "label int, text string", list(enumerate(examples))))
+    story, closing = "whale " * 30, "End of Project Quillmere refund"
+    texts = {
+        "clean": f"licence eBook {story}{closing}",
+        "misled": f"licence eBook whale whale pretext {story}{closing}",
+        "early and open": f"eBook licence licence {story}refund",
+        "unmarked": f"licence {story}refund",
+        "short": "eBook whale",
+        "null": None,
+    }
+    wanted = [
+        ("clean", "ok", 35, 0, 0),
+        ("misled", "ok", 38, 3, 0),
+        ("early and open", "ok", 34, 0, 3),
+        ("unmarked", "no_header", 32, 30, 0),
+    ]
+    table = frame(spark, "path string, text string", list(texts.items()))
+    assert_rows(marker_errors(table, model, SHORT_BOOKS), wanted)
+    assert_rows(book_models.marker_errors(spark, empty_tables), [])
+
+
 def blurred_books(n_books):
     """Books whose parts use the same words at different rates, so that cuts keep moving."""
     rng, words = random.Random(2), made_up.HEADER_WORDS

@@ -75,6 +75,11 @@ def test_a_corpus_is_not_started_twice(spark, corpus, tmp_path):
         CorpusStore.link(spark, "elsewhere", str(tmp_path / "corpus"))
 
 
+def test_a_merge_needs_a_corpus(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        merge(CorpusStore(spark, str(tmp_path / "mistyped")), DELIVERIES)
+
+
 def test_a_second_writer_of_the_same_version_is_refused(spark, tmp_path):
     versions = Versions(spark, str(tmp_path))
     first = versions.commit(None, value="a")

@@ -53,7 +53,7 @@ def test_both_gates_keep_exactly_the_band(spark, jumbles, band):
 
 
 def test_normalize_is_right_and_idempotent(spark, jumbles):
-    assert apply(spark, text.normalize, ["A_b, Don't!", "", None]) == ["a b don't ", "", None]
+    assert apply(spark, text.normalize, ["A_b, Don't!", "IÉ", "", None]) == ["a b don't ", "ié", "", None]
     once = apply(spark, text.normalize, jumbles)
     assert once == list(map(brute_force.normalize, jumbles))
     assert apply(spark, text.normalize, once) == once
