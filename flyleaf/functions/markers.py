@@ -141,4 +141,4 @@ def last_match(text: str, phrase_start: str, marker: HeaderMarker) -> str:
 def bytes_from_marker(ending: str, marker: FooterMarker) -> str:
     """The bytes from a footer marker's leftmost counting match to the end; 0 without one."""
     pattern = sql.quoted(rf"(?s){marker.pattern}.{{0,{marker.window}}}+\z")
-    return f"octet_length(regexp_extract(right({ending}, {marker.reach}), {pattern}, 0))"
+    return f"octet_length(regexp_extract({ending}, {pattern}, 0))"

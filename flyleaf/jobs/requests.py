@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from itertools import count, islice
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row
@@ -130,7 +130,8 @@ def run_requests(
     checked = validate_requests(requests)
     with staging_folder(root) as stage:
         checked.where("problem IS NOT NULL").select("request_id", "problem").write.parquet(str(stage))
-        stage.publish_as(root / f"invalid/attempt={root.count('invalid/attempt=*') + 1}")
+        attempts = (root / f"invalid/attempt={number}" for number in count(1))
+        stage.publish_as(next(folder for folder in attempts if not folder.exists()))
 
     for batch in _unfinished(checked, root):
         with staging_folder(root) as stage:

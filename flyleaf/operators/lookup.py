@@ -23,13 +23,16 @@ from flyleaf.settings import LABELS, MODEL
 
 SCORES = tuple(f"loglik_{label}" for label in LABELS)
 
+_ARRAY_HEADER_BYTES = 24
+
 
 @dataclass(frozen=True)
 class Lookup:
     """What to fetch for each token.
 
-    ``per_term`` names SQL over the counts that is evaluated once per term. ``per_token`` names
-    SQL over those values, which are null for an unknown term, and over the token's own row.
+    ``per_term`` names SQL over the counts that is evaluated once per term, and gives one number
+    per distribution. ``per_token`` names SQL over those values, which are null for an unknown
+    term, and over the token's own row.
     """
 
     counts: TermCounts
@@ -38,7 +41,8 @@ class Lookup:
 
     @property
     def _row_bytes(self) -> int:
-        return ROW_OVERHEAD_BYTES + 8 * len(self.per_term)
+        """What a term's entry takes besides the term: a number per distribution, maybe as an array."""
+        return ROW_OVERHEAD_BYTES + _ARRAY_HEADER_BYTES + 8 * len(self.counts.totals)
 
     @cached_property
     def fits_broadcast(self) -> bool:

@@ -8,12 +8,13 @@ what ``distinct`` would. No run, book or section is ever a shuffle key for unred
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flyleaf.functions.sql import of_class
 from flyleaf.operators import confusion
 from flyleaf.operators.scaling import fan_out, materialize, top_per_group
+from flyleaf.operators.sequences import neighbours, running_totals
 from flyleaf.settings import LABELS
 
 RUN = ("run_id", "block_size")
@@ -81,54 +82,33 @@ def worst_books(log: DataFrame, limit: int = 10) -> DataFrame:
     )
 
 
-def _sum_before(column: str, partition: list[str], order: str) -> Column:
-    return F.sum(column).over(Window.partitionBy(*partition).orderBy(order)) - F.col(column)
-
-
 def errors_by_position(log: DataFrame) -> DataFrame:
-    """The error rate in each tenth of a section, per block size and class, over all runs.
-
-    A block's rank in its section is a running count taken in two steps, first within pages of
-    4,096 words and then over a section's pages, so a huge section is never sorted by one task.
-    """
-    section, page = list(SECTION), [*SECTION, "page"]
-    words = materialize(
-        pack(log).selectExpr(
-            *section,
-            "shiftright(word, 12) AS page",
-            "word",
-            f"{_SCORED} AS scored",
-            f"{_CORRECT} AS correct",
-            f"bit_count({_SCORED}) AS in_word",
-        )
-    )
-    pages = words.groupBy(*page).agg(F.sum("in_word").alias("in_page"))
-    pages = pages.select(
-        *page,
-        _sum_before("in_page", section, "page").alias("before_page"),
-        F.sum("in_page").over(Window.partitionBy(*section)).alias("in_section"),
+    """The error rate in each tenth of a section, per block size and class, over all runs."""
+    words = pack(log).selectExpr(
+        *SECTION, "word", f"{_SCORED} AS scored", f"{_CORRECT} AS correct", f"bit_count({_SCORED}) AS in_word"
     )
-    rank = "before_page + before_word + bit_count(scored & ~shiftleft(-1L, bit))"
+    counted = running_totals(materialize(words), SECTION, "word", "in_word")
+    rank = "before + bit_count(scored & ~shiftleft(-1L, bit))"
     return (
-        fan_out(words, *page)
-        .withColumn("before_word", _sum_before("in_word", page, "word"))
-        .join(pages, page)
+        fan_out(counted, *SECTION, "word")
         .selectExpr("*", _EACH_BIT)
         .where("getbit(scored, bit) = 1")
-        .groupBy("block_size", "actual", F.expr(f"int(10 * ({rank}) div in_section) AS tenth"))
+        .groupBy("block_size", "actual", F.expr(f"int(10 * ({rank}) div total) AS tenth"))
         .agg(F.count("*").alias("n_blocks"), F.expr("count_if(getbit(correct, bit) = 0) AS n_wrong"))
         .withColumn("error_rate", F.expr("n_wrong / n_blocks"))
     )
 
 
 def compare_runs(log: DataFrame) -> DataFrame:
-    """Pair each run with the next one that scored the same block, and count who was right.
-
-    The window covers one single block, so it holds at most one row per run.
-    """
+    """Pair each run with the next one that scored the same block, and count who was right."""
     place = ["block_size", "book_id", "actual", "word"]
     cases = " ".join(f"WHEN getbit({mask}, bit) = 1 THEN {c}" for c, mask in zip(LABELS, MASKS))
-    by_run = Window.partitionBy(*place, "bit").orderBy("run_b")
+    blocks = (
+        fan_out(pack(log), *place)
+        .selectExpr("*", _EACH_BIT)
+        .withColumn("predicted", F.expr(f"CASE {cases} END"))
+        .where("predicted IS NOT NULL")
+    )
     outcomes = [
         "count_if(a = actual AND b = actual) AS both_right",
         "count_if(a = actual AND b != actual) AS only_a_right",
@@ -137,12 +117,8 @@ def compare_runs(log: DataFrame) -> DataFrame:
         "count_if(a != b) AS n_changed",
     ]
     return (
-        fan_out(pack(log), *place)
-        .selectExpr("*", _EACH_BIT)
-        .selectExpr(*place, "bit", "run_id AS run_b", f"CASE {cases} END AS b")
-        .where("b IS NOT NULL")
-        .withColumns({"run_a": F.lag("run_b").over(by_run), "a": F.lag("b").over(by_run)})
-        .where("run_a IS NOT NULL")
-        .groupBy("run_a", "run_b", "block_size")
+        neighbours(blocks, [*place, "bit"], "run_id", "predicted", positions=log)
+        .selectExpr("*", "earlier.predicted AS a", "later.predicted AS b")
+        .groupBy(F.expr("earlier.run_id AS run_a"), F.expr("later.run_id AS run_b"), "block_size")
         .agg(*map(F.expr, outcomes))
     )

@@ -31,6 +31,7 @@ class BatchTable:
         self._schema = schema
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Write a batch's rows, unless that batch is in the table already."""
         target = self._folder / f"batch={batch_id}"
         if not target.is_finished():
             with new_output(target.spark, target) as stage:

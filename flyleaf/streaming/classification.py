@@ -49,6 +49,7 @@ class ClassificationStream:
         self._results.add(votes, batch_id)
 
     def start(self, passages: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of passages, until it has caught up or at the interval ``every``."""
         return batches.start(passages.where("label IS NULL"), self._root, self.apply, every)
 
     def read(self) -> DataFrame:

@@ -71,6 +71,7 @@ class HourlyConfusionStream:
         self._versions.commit(manifest, counts=folder, batch_id=batch_id)
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of log rows, until it has caught up or at the interval ``every``."""
         return batches.start(log, self._root, self.apply, every)
 
     def read(self) -> DataFrame:

@@ -33,6 +33,7 @@ class StoryStream:
             self.store.compact()
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of deliveries, until it has caught up or at the interval ``every``."""
         return batches.start(deliveries.drop("shelf", "received_at"), self._root, self.apply, every)
 
     def read(self) -> DataFrame:

@@ -67,6 +67,7 @@ class TermCountStream:
         self._versions.commit(manifest, parts=[*parts, part], batch_id=batch_id)
 
     def start(self, passages: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Follow a stream of passages, until it has caught up or at the interval ``every``."""
         return batches.start(passages, self._root, self.apply, every)
 
     def read(self) -> DataFrame:

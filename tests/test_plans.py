@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from flyleaf.cli import QUERIES
 from flyleaf.operators import lengths, scoring, sections, training
+from flyleaf.operators.lookup import log_likelihoods
 from flyleaf.operators.scaling import BROADCAST_SETTING, ROW_OVERHEAD_BYTES, broadcast_if_small
 from flyleaf.plans import corpus, runs
 from flyleaf.settings import SWEEP_SIZES
@@ -81,6 +82,14 @@ def test_a_term_that_floods_only_the_scored_texts_is_split(spark, configured, ex
         assert "skew=true" in final_plan(scoring.classify_blocks(flood, training.fit(examples)))
 
 
+@pytest.mark.parametrize(("n_models", "fits"), [(1, True), (10, False)])
+def test_every_model_in_a_vocabulary_counts_against_the_budget(configured, examples, n_models, fits):
+    models = training.fit(examples, conditions=training.BY_LABEL * n_models)
+    numbers_of_ten_models = models.n_terms * 10 * 3 * 8
+    with configured({BROADCAST_SETTING: numbers_of_ten_models}):
+        assert log_likelihoods(models, model_column="model").fits_broadcast == fits
+
+
 @pytest.mark.parametrize(("n_keys", "is_broadcast"), [(5, True), (50, False)])
 def test_only_a_measured_small_table_is_broadcast(spark, configured, final_plan, n_keys, is_broadcast):
     with configured({BROADCAST_SETTING: 10 * ROW_OVERHEAD_BYTES, **NO_AUTOMATIC_BROADCAST}):
