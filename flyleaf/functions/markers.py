@@ -9,91 +9,93 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from flyleaf.functions import sql
-from flyleaf.functions.patterns import literal
-from flyleaf.settings import Archive
+from flyleaf.functions import patterns, sql
+from flyleaf.settings import NAME, Archive
+
+# The editors' banners, file-name notices and closing line, as regular expressions.
+SMALL_PRINT_ENDS_HEADER = r"\*end the small print.{0,30}\*ver.{0,10}\*end\*"
+SMALL_PRINT_STARTS_BODY = r"\*end the small print (for public domain)?.{0,10}\*ver.{0,10}\*end\*"
+START_BANNER = r"\*\*\* start .{0,8}?<name> .{1,70}\*\*\*"
+TXT_NOTICE = r"this file should be named .{0,10}\.txt"
+ZIP_NOTICE = r"this file should be named .{0,10}\.zip"
+CLOSING_LINE = r"end.{1,10}<name>"
 
 
 @dataclass(frozen=True)
 class HeaderMarker:
-    """A phrase near the beginning of a book.
+    """A phrase near the beginning of a book, or a ``pattern`` whose matches begin with the phrase.
 
-    ``sequel`` is a pattern of at most ``sequel_length`` characters that must follow the phrase.
     A marker may end the header, start the body, or both. With ``opening_only`` it ends the header
     only where it opens the book.
     """
 
     phrase: str
-    sequel: str = ""
-    sequel_length: int = 0
+    pattern: str | None = None
     ends_header: bool = True
     starts_body: bool = True
     opening_only: bool = False
 
     @property
     def length(self) -> int:
-        """The most characters that a match can take."""
-        return len(self.phrase) + self.sequel_length
+        """A bound on the characters that a match can take."""
+        return patterns.length_bound(self.pattern) if self.pattern else len(self.phrase)
 
 
 @dataclass(frozen=True)
 class FooterMarker:
-    """A pattern of at most ``length`` characters with at most ``window`` characters after it.
-
-    Every footer marker opens the footer; some also end the body.
-    """
+    """A pattern with at most ``window`` characters after it. It opens the footer and may end the body."""
 
     kind: str
     pattern: str
-    length: int
     window: int
     ends_body: bool = True
 
     @property
     def reach(self) -> int:
-        """How far from the end of a book the marker can start."""
-        return self.length + self.window
+        """A bound on how far from the end of a book a match can start."""
+        return patterns.length_bound(self.pattern) + self.window
+
+
+def _named(pattern: str, archive: Archive) -> str:
+    return pattern.replace(NAME, patterns.literal(archive.name))
 
 
 def header_markers(archive: Archive) -> list[HeaderMarker]:
     """The header markers of normalised text, best first."""
     return [
-        *map(HeaderMarker, archive.credit_phrases),
-        HeaderMarker(archive.name, opening_only=True),
-        *map(HeaderMarker, archive.format_phrases),
+        HeaderMarker(phrase.replace(NAME, archive.name), opening_only=phrase == NAME)
+        for phrase in archive.header_phrases
     ]
 
 
 def punctuated_header_markers(archive: Archive) -> list[HeaderMarker]:
     """The header markers of text that keeps its punctuation, best first."""
-    # The editors' starred banners: two readings of the end of the small print, and the start line.
-    small_print = "*end the small print"
-    version = r"\*ver.{0,10}\*end\*"
-    start = rf".{{0,8}}?{literal(archive.name)} .{{1,70}}\*\*\*"
+
+    def banner(pattern: str, **roles: bool) -> HeaderMarker:
+        return HeaderMarker(patterns.fixed_start(pattern), _named(pattern, archive), **roles)
+
     return [
-        HeaderMarker(small_print, r".{0,30}" + version, 49, starts_body=False),
-        HeaderMarker(small_print, r" (?:for public domain)?.{0,10}" + version, 47, ends_header=False),
-        HeaderMarker("*** start ", start, len(archive.name) + 82),
+        banner(SMALL_PRINT_ENDS_HEADER, starts_body=False),
+        banner(SMALL_PRINT_STARTS_BODY, ends_header=False),
+        banner(START_BANNER),
         *header_markers(archive),
     ]
 
 
 def footer_markers(archive: Archive) -> list[FooterMarker]:
     """The footer markers of normalised text: the closing line, and the archive's bare name."""
-    name, length = literal(archive.name), len(archive.name)
     return [
-        FooterMarker("closing", r"end.{1,10}" + name, length + 13, archive.footer_window),
-        FooterMarker("name", name, length, archive.footer_window, ends_body=False),
+        FooterMarker("closing", _named(CLOSING_LINE, archive), archive.footer_window),
+        FooterMarker("name", _named(NAME, archive), archive.footer_window, ends_body=False),
     ]
 
 
 def punctuated_footer_markers(archive: Archive) -> list[FooterMarker]:
     """The footer markers of text that keeps its punctuation."""
-    # The editors' notice of a book's file name.
-    notice = r"this file should be named .{0,10}\."
     return [
-        FooterMarker("notice", notice + "txt", 40, archive.notice_window, ends_body=False),
-        FooterMarker("notice", notice + "(?:txt|zip)", 40, archive.footer_window),
+        FooterMarker("notice", TXT_NOTICE, archive.notice_window, ends_body=False),
+        FooterMarker("notice", TXT_NOTICE, archive.footer_window),
+        FooterMarker("notice", ZIP_NOTICE, archive.footer_window),
         *footer_markers(archive),
     ]
 
@@ -126,13 +128,13 @@ def last_match(text: str, phrase_start: str, marker: HeaderMarker) -> str:
     """``struct(start, stop)`` of the marker's last match at or before ``phrase_start``, or null."""
     found = f"{phrase_start} >= 0"
     start, stop = phrase_start, f"{phrase_start} + {len(marker.phrase.encode())}"
-    if marker.sequel:
+    if marker.pattern:
         # Exactly `length` characters are kept from the last phrase that counts, so a match that
         # leaves fewer from its own start lies beyond the window.
-        phrase, length = literal(marker.phrase), marker.length
+        phrase, length = patterns.literal(marker.phrase), marker.length
         beyond = cut(text, phrase_start, f"{phrase_start} + {4 * length}")
         searched = f"{cut(text, 0, phrase_start)} || rpad({beyond}, {length}, ' ')"
-        pattern = sql.quoted(rf"(?s)\A(.*)(?={phrase})(?=.{{{length}}}){phrase}{marker.sequel}")
+        pattern = sql.quoted(rf"(?s)\A(.*)(?={phrase})(?=.{{{length}}}){marker.pattern}")
         start, stop = (f"octet_length(regexp_extract({searched}, {pattern}, {group}))" for group in (1, 0))
         found += f" AND {stop} > 0"
     return f"IF({found}, struct({start} AS start, {stop} AS stop), NULL)"

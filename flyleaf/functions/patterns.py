@@ -19,6 +19,16 @@ def one_of(characters: str) -> str:
     return f"[{literal(characters)}]"
 
 
+def fixed_start(pattern: str) -> str:
+    """The plain text before a pattern's first wildcard or group."""
+    return re.sub(r"\\(.)", r"\1", re.match(r"(?:\\.|[^.(\[])*", pattern)[0])
+
+
+def length_bound(pattern: str) -> int:
+    """A bound on the length of a match, for a pattern that repeats nothing but ``.{m,n}``."""
+    return len(pattern) + sum(map(int, re.findall(r"\.\{\d+,(\d+)\}", pattern)))
+
+
 def from_glob(glob: str) -> str:
     """A pattern for whole paths in which ``*`` is any run and ``?`` any one of non-slashes.
 

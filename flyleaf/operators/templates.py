@@ -49,11 +49,9 @@ class TemplateSearch:
 
 def _word_runs(books: DataFrame, archive: Archive, length: int) -> DataFrame:
     """``(path, section, marker, opening, runs)`` for both ends of every usable book, runs hashed."""
-    ends = F.stack(
-        F.lit(2),
-        *(F.lit("header"), "header_marker", terms(F.expr(HEADER_TEXT), min_length=1)),
-        *(F.lit("footer"), "footer_marker", terms(F.expr(FOOTER_TEXT), min_length=1)),
-    )
+    header = [F.lit("header"), "header_marker", terms(F.expr(HEADER_TEXT), min_length=1)]
+    footer = [F.lit("footer"), "footer_marker", terms(F.expr(FOOTER_TEXT), min_length=1)]
+    ends = F.stack(F.lit(2), *header, *footer)
     # One run ends at each word. The first few are shorter, and capture how the section opens.
     run = f"slice(words, greatest(last - {length - 2}, 1), least(last + 1, {length}))"
     sections = usable_books(books, archive).select("path", ends.alias("section", "marker", "words"))

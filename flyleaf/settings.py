@@ -46,6 +46,20 @@ HISTOGRAM_BANDS = {
     "over_150000_to_1000000": LengthBand(150_001, 1_000_000),
 }
 
+# Stands for the archive's name in a marker.
+NAME = "<name>"
+
+# The phrases with which editors close a header, best first.
+HEADER_PHRASES = (
+    "online distributed proofreading team",
+    "distributed proofreaders",
+    "produced by",
+    NAME,
+    "ebook",
+    "etext",
+    "text file",
+)
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -59,13 +73,7 @@ class Archive:
 
     name: str = "project quillmere"
     path_prefix: str = "hdfs://archive.example:8020/corpus/"
-    # Phrases that close a header, best first. The archive's name ranks between the two lists.
-    credit_phrases: tuple[str, ...] = (
-        "online distributed proofreading team",
-        "distributed proofreaders",
-        "produced by",
-    )
-    format_phrases: tuple[str, ...] = ("ebook", "etext", "text file")
+    header_phrases: tuple[str, ...] = HEADER_PHRASES
     header_window: int = 40_000
     footer_window: int = 20_000
     notice_window: int = 25_000

@@ -49,7 +49,7 @@ def header_cuts(text: str, archive: Archive, punctuated: bool = False) -> tuple[
         matches = (re.compile(pattern, re.DOTALL).match(text, start) for start in range(window + 1))
         return [match.span() for match in matches if match]
 
-    phrases = [*archive.credit_phrases, NAME, *archive.format_phrases]
+    phrases = [phrase.replace("<name>", NAME) for phrase in archive.header_phrases]
     ranked = [SMALL_PRINT_ENDS_HEADER, START_BANNER] * punctuated + phrases
     by_rank = [spans(pattern, 0 if pattern == NAME else archive.header_window) for pattern in ranked]
     any_rank = [SMALL_PRINT_STARTS_BODY, START_BANNER] * punctuated + phrases

@@ -14,13 +14,40 @@ TIGHT = Archive(header_window=30, footer_window=20, notice_window=28, band=Lengt
 
 # Made-up scraps of markers and noise, from which garbled books are put together.
 SCRAPS = [
-    *("Project Quillmere", "project quillmere ", "End", "legend of ", "eBook", "etext file"),
-    *("Online Distributed Proofreading Team", "distributed proofreaders", "Produced\r\nby"),
-    *("*** START ", " ***", "*"),
-    *("*END THE SMALL PRINT ", "for public domain", "*ver.1*end*", "*end*", ".txt", ".zip"),
-    *("This file should be named ", "*** start of project quillmere ebook ***", "end of project quillmere"),
-    *("*end the small print etext*ver*end*", "this file should be named x.txt"),
-    *(" ", " ", "x", "é", "😀😀", "\n", "\x85", "İ", "story", "...", "жжжжж"),
+    "Project Quillmere",
+    "project quillmere ",
+    "End",
+    "legend of ",
+    "eBook",
+    "etext file",
+    "Online Distributed Proofreading Team",
+    "distributed proofreaders",
+    "Produced\r\nby",
+    "*** START ",
+    " ***",
+    "*",
+    "*END THE SMALL PRINT ",
+    "for public domain",
+    "*ver.1*end*",
+    "*end*",
+    ".txt",
+    ".zip",
+    "This file should be named ",
+    "*** start of project quillmere ebook ***",
+    "end of project quillmere",
+    "*end the small print etext*ver*end*",
+    "this file should be named x.txt",
+    " ",
+    " ",
+    "x",
+    "é",
+    "😀😀",
+    "\n",
+    "\x85",
+    "İ",
+    "story",
+    "...",
+    "жжжжж",
 ]
 
 
@@ -97,7 +124,7 @@ def test_full_size_windows_count_code_points(spark, filler):
 
 
 def test_another_archive_has_its_own_markers(spark):
-    archive = Archive(name="bücherei (nord)", credit_phrases=("typed by",), header_window=5)
+    archive = Archive(name="bücherei (nord)", header_phrases=("typed by",), header_window=5)
     book = books(spark, ["Typed by X. Story. End of Bücherei (Nord)."])
     assert_rows(sections.punctuated_header_cuts(book, archive), [("0", 8, 8)])
     assert_rows(sections.punctuated_footer_cuts(book, archive), [("0", 19, 19)])

@@ -91,7 +91,7 @@ def test_a_second_writer_of_the_same_version_is_refused(spark, tmp_path):
 
 def test_a_model_keeps_its_settings_and_survives_a_stopped_save(spark, tmp_path):
     books, settings = frame(spark, BOOK_FILES, BOOKS), ModelSettings(7, 1e-5, Holdout(1, 0.5))
-    archive = replace(SHORT_BOOKS, format_phrases=("e-book",))
+    archive = replace(SHORT_BOOKS, header_phrases=("produced by", "e-book"))
     saved = rows_of(models.train_and_save(books, str(tmp_path), archive, settings).counts.distributions())
     with stopped_at(Versions, "commit"):
         models.train_and_save(books, str(tmp_path), SHORT_BOOKS)
