@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flyleaf.operators.confusion import CELLS, cell, run_columns
-from flyleaf.operators.scaling import fan_out
 from flyleaf.settings import LABELS, require_positive
 from flyleaf.sources.folders import Location
 
@@ -47,7 +46,8 @@ def write_reports(
     require_positive("max_files", max_files)
     folders = [folder_per] if folder_per else []
     file_no = F.pmod(F.xxhash64("block_size"), F.lit(max_files))
-    dealt = fan_out(tallies, *folders, file_no) if folders else tallies.coalesce(max_files)
+    writers = tallies.sparkSession.sparkContext.defaultParallelism
+    dealt = tallies.repartition(writers, *folders, file_no) if folders else tallies.coalesce(max_files)
     in_order = dealt.sortWithinPartitions(*folders, "block_size")
     reports = in_order.select(*folders, F.array_join(_lines(), "\n").alias("report"))
     reports.write.partitionBy(*folders).text(str(folder))

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same result as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from flyleaf.operators.scaling import BROADCAST_SETTING
@@ -121,11 +123,23 @@ JOINING_QUERIES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """Run the selected comparisons side by side, since on such small tables they mostly plan."""
+
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+
+    items = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    cases = [(item.callspec.params["query"], item.callspec.params["tables"]) for item in items]
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(compare, case[0], request.getfixturevalue(case[1])) for case in cases}
+
+
 @pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "empty_tables"])
 @pytest.mark.parametrize("query", list(STATEMENTS))
-def test_query_matches_its_statement(spark, request, query, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+def test_query_matches_its_statement(comparisons, query, tables):
+    comparisons[query, tables].result()
 
 
 @pytest.mark.parametrize("query", JOINING_QUERIES)
