@@ -41,6 +41,8 @@ def test_a_folder_of_books_is_evaluated_once(spark, tmp_path, capsys):
     assert report.startswith("n-gram length: 3\n") and "1: 0 0 0" not in report
     assert evaluate("books", "folder") == 1
     assert "already exists" in capsys.readouterr().err
+    assert evaluate("missing", "never") == 1
+    assert "does not exist" in capsys.readouterr().err and not (tmp_path / "never").exists()
 
 
 @pytest.mark.parametrize(
