@@ -47,8 +47,14 @@ def temporary_table(texts: DataFrame, *partition_by: str) -> Iterator[DataFrame]
 
 
 def broadcast_bytes(table: DataFrame) -> int:
-    """Measure what a narrow table of strings and numbers would take in a broadcast."""
-    values = [f"zeroifnull(octet_length({name}))" if kind == "string" else "8" for name, kind in table.dtypes]
+    """Measure what a table would take in a broadcast. Nested values count as their JSON."""
+
+    def value_bytes(name: str, kind: str) -> str:
+        if kind in ("string", "binary"):
+            return f"zeroifnull(octet_length(`{name}`))"
+        return f"zeroifnull(octet_length(to_json(`{name}`)))" if "<" in kind else "8"
+
+    values = [value_bytes(*column) for column in table.dtypes]
     ((size,),) = table.selectExpr(f"sum({ROW_OVERHEAD_BYTES} + 2L * ({' + '.join(values)}))").collect()
     return size or 0
 
