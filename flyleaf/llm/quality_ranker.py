@@ -24,7 +24,7 @@ _LONGEST_WORD = 16
 _LENGTH_SCALES = 2.0 ** np.arange(1, 12)
 
 _PAIRS_PER_ROW = 4
-_RIDGE = 1e-3
+_RIDGE = 1e-4
 _TOLERANCE = 1e-12
 
 # The histogram of merits has at most 2 * _MERIT_LIMIT * _BINS_PER_MERIT + 1 bins.
