@@ -59,14 +59,18 @@ def broadcast_bytes(table: DataFrame) -> int:
     return size or 0
 
 
+def _fits_broadcast(table: DataFrame, measured_bytes: int | None) -> bool:
+    size = broadcast_bytes(table) if measured_bytes is None else measured_bytes
+    return size <= broadcast_budget(table.sparkSession)
+
+
 def broadcast_if_small(table: DataFrame, measured_bytes: int | None = None) -> DataFrame:
     """Mark a table for broadcast if it fits the budget; a larger one joins by shuffle.
 
     Measuring first, instead of leaving the choice to adaptive execution, spares the other side a
     shuffle of whole books.
     """
-    size = broadcast_bytes(table) if measured_bytes is None else measured_bytes
-    return F.broadcast(table) if size <= broadcast_budget(table.sparkSession) else table
+    return F.broadcast(table) if _fits_broadcast(table, measured_bytes) else table
 
 
 def salt(*columns: str) -> Column:
@@ -74,15 +78,25 @@ def salt(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(_SALTS))
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str) -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: str, measured_bytes: int | None = None
+) -> DataFrame:
     """Left-join a table that has one row per key to rows in which one key may be very common.
 
-    A table that is too large to broadcast gets one copy of a row for each salt that asks for it,
-    so the rows of a common key are joined in many tasks and a rare key is not copied at all.
+    The table is measured, and broadcast if it fits the budget. Otherwise the join is salted.
     """
-    if broadcast_bytes(table) <= broadcast_budget(table.sparkSession):
+    if _fits_broadcast(table, measured_bytes):
         return rows.join(F.broadcast(table), list(keys), "left")
-    salted = rows.withColumn("_salt", salt(salt_by))
+    return salted_look_up(rows, table, keys, [salt_by])
+
+
+def salted_look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequence[str]) -> DataFrame:
+    """``look_up`` for a table of any size. It reads ``rows`` twice.
+
+    The table gets one copy of a row for each salt that asks for it, so the rows of a common key
+    are joined in many tasks and a rare key is not copied at all.
+    """
+    salted = rows.withColumn("_salt", salt(*salt_by))
     copies = salted.select(*keys, "_salt").distinct().join(table, list(keys))
     return salted.join(copies, [*keys, "_salt"], "left").drop("_salt")
 

@@ -19,7 +19,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
+def rows_of(table: DataFrame | pa.Table | list[tuple]) -> list[tuple]:
+    if isinstance(table, list):
+        return table
     table = table.toArrow() if isinstance(table, DataFrame) else table
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
@@ -34,7 +36,7 @@ def _close(left: object, right: object) -> bool:
     return left == right
 
 
-def assert_rows(actual: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
+def assert_rows(actual: DataFrame | pa.Table | list[tuple], expected: Iterable[tuple]) -> None:
     """The rows are the same in any order; floats may differ in their last digits."""
     found, wanted = sorted(rows_of(actual), key=_order), sorted(map(tuple, expected), key=_order)
     for left, right in zip(found, wanted):
