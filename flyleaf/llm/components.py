@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flyleaf.operators.scaling import look_up, materialize
+from flyleaf.operators.scaling import broadcast_bytes, look_up, materialize, temporary_table
 
-_LINKS_PER_TASK = 500_000
+_BYTES_PER_TASK = 32 << 20
 
 # Under one order a star collapses in two steps; a fresh order now and then shortens any chain.
 _STEPS_PER_ORDER = 4
@@ -22,31 +23,35 @@ def connected_groups(links: DataFrame) -> DataFrame:
     and links within one name vanish. The graph shrinks by a constant factor on average, whatever its
     shape. Each step is stored in the shared folder, and lookups are salted where they are not broadcast.
     """
-    links = materialize(links.where("a != b").select("a", "b"))
-    renamings = []
-    while n_links := links.count():
-        n_tasks = math.ceil(n_links / _LINKS_PER_TASK)
-        links = links.coalesce(n_tasks)
-        names = materialize(_lowest_neighbours(links, len(renamings) // _STEPS_PER_ORDER).coalesce(n_tasks))
-        renamings.append(names)
-        links = materialize(links_between(links, names).coalesce(n_tasks))
-
-    groups = renamings.pop() if renamings else links.toDF("node", "group")
-    for names in reversed(renamings):
-        groups = materialize(rename(names, "group", groups, "node"))
+    links, renamings = links.where("a != b").select("a", "b"), []
+    # A checkpoint would hand on its estimated size, whose digits triple with each step. A table has a real one.
+    with ExitStack() as tables:
+        while link_bytes := broadcast_bytes(links := tables.enter_context(temporary_table(links))):
+            # There are at most two nodes per link, and a row of names is as wide as a link.
+            n_tasks, name_bytes = math.ceil(link_bytes / _BYTES_PER_TASK), 2 * link_bytes
+            names = materialize(_lowest_neighbours(links, len(renamings) // _STEPS_PER_ORDER).coalesce(n_tasks))
+            renamings.append((names, name_bytes))
+            links = links_between(links, names, name_bytes).coalesce(n_tasks)
+
+    groups, group_bytes = renamings.pop() if renamings else (links.toDF("node", "group").limit(0), 0)
+    for names, name_bytes in reversed(renamings):
+        groups, group_bytes = materialize(rename(names, "group", groups, "node", group_bytes)), name_bytes
     return groups
 
 
-def rename(rows: DataFrame, column: str, groups: DataFrame, salt_by: str) -> DataFrame:
+def rename(
+    rows: DataFrame, column: str, groups: DataFrame, salt_by: str, measured_bytes: int | None = None
+) -> DataFrame:
     """Replace the nodes in a column by their groups. A node without a group stands for itself."""
-    found = look_up(rows, groups.toDF(column, "_group"), [column], salt_by)
+    found = look_up(rows, groups.toDF(column, "_group"), [column], salt_by, measured_bytes)
     return found.withColumn(column, F.coalesce("_group", column)).select(*rows.columns)
 
 
-def links_between(links: DataFrame, groups: DataFrame) -> DataFrame:
+def links_between(links: DataFrame, groups: DataFrame, measured_bytes: int | None = None) -> DataFrame:
     """Turn links between nodes into one link for each pair of different groups."""
-    renamed = rename(rename(links, "a", groups, "b"), "b", groups, "a").where("a != b")
-    return renamed.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    for end, other in ("ab", "ba"):
+        links = rename(links, end, groups, other, measured_bytes)
+    return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:

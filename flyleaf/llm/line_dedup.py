@@ -15,7 +15,12 @@ from flyleaf.llm.documents import apply_findings, document_key, let
 from flyleaf.llm.linking import similar_groups, with_values
 from flyleaf.operators.scaling import broadcast_if_small, look_up, materialize
 
-_WORD = r"[a-z\p{L}\p{M}\p{N}]+"
+_WORD = r"[\p{LD}\p{M}]+"
+
+# Eight votes in the top nibble would overflow a signed integer.
+_WORDS_PER_ROW = 7
+_EACH_NIBBLE = 0x1111111111111111
+_BOTH_HALVES = 1 << 32 | 1
 
 # Code points from here on are all valid, and there are 2**20 of them.
 _FIRST_SYMBOL, _N_SYMBOLS = 0x10000, 1 << 20
@@ -73,17 +78,10 @@ def distinct_lines(texts: DataFrame) -> DataFrame:
         F.array_distinct("words").alias("words"),
     )
     place = [name for name in hashed.columns if name != "words"]
-    votes = hashed.select(*place, F.explode("words").alias("word")).withColumn("hash", F.xxhash64("word"))
-
-    # Each sum counts two bits, in its two halves. Grouping by task keeps them from overflowing.
-    sums = [F.expr(f"sum(shiftright(hash, {bit}) & {1 << 32 | 1}) AS ones_{bit}") for bit in range(32)]
-    majorities = (
-        f"if(2 * (shiftright(ones_{bit % 32}, {bit // 32 * 32}) & {2**32 - 1}) > n, shiftleft(1L, {bit}), 0)"
-        for bit in range(64)
-    )
-    counted = votes.groupBy(*place).agg(F.count("*").alias("n"), *sums)
+    counted = _count_votes(hashed, place)
     node = F.struct(F.struct("id", "version").alias("doc"), "line")
-    copies = counted.groupBy("digest_0", "digest_1", "n_words", F.expr(" | ".join(majorities)).alias("fingerprint"))
+    voted = counted.withColumn("fingerprint", _majority_bits(F.col("sums"), F.col("n_votes")))
+    copies = voted.groupBy("digest_0", "digest_1", "n_words", "fingerprint")
     return copies.agg(F.min(node).alias("node")).drop("digest_0", "digest_1")
 
 
@@ -97,12 +95,11 @@ def pigeonhole_masks(max_distance: int, n_blocks: int) -> list[int]:
 def word_edits(a: Column, b: Column, limit: Column) -> Column:
     """The edit distance between two arrays of words, or -1 if it is above ``limit``.
 
-    Each word is spelled as one character, for its first place in ``a``. Words that ``a`` lacks can
-    share a character, since an alignment compares them only with words of ``a``.
+    Each word is spelled as one character, by a 20-bit hash, so one edit in a million goes unseen.
     """
 
     def symbol(word: Column) -> Column:
-        return F.lpad(F.hex(_FIRST_SYMBOL + F.array_position(a, word) % _N_SYMBOLS), 8, "0")
+        return F.lpad(F.hex(_FIRST_SYMBOL + F.hash(word).bitwiseAND(_N_SYMBOLS - 1)), 8, "0")
 
     def spelled(words: Column) -> Column:
         return F.decode(F.unhex(F.concat_ws("", F.transform(words, symbol))), "UTF-32")
@@ -110,6 +107,35 @@ def word_edits(a: Column, b: Column, limit: Column) -> Column:
     return F.call_function("levenshtein", spelled(a), spelled(b), limit)
 
 
+def _count_votes(lines: DataFrame, place: list[str]) -> DataFrame:
+    """Per line, ``n_votes`` words and 32 ``sums``: in each half of one, how many word hashes have a bit set.
+
+    A few hashes are first added up within their row, 16 bits at a time in the nibbles of an integer.
+    ``place`` includes the task, so that not even a much repeated row makes a sum overflow.
+    """
+    hashes = {f"hash_{n}": f"if(first + {n} < size(words), xxhash64(get(words, first + {n})), 0L)" for n in range(_WORDS_PER_ROW)}
+    nibbles = [" + ".join(f"(shiftright({name}, {shift}) & {_EACH_NIBBLE})" for name in hashes) for shift in range(4)]
+    rows = (
+        lines.where("size(words) > 0")
+        .selectExpr("*", f"explode(sequence(0, size(words) - 1, {_WORDS_PER_ROW})) AS first")
+        .selectExpr("*", f"least(size(words) - first, {_WORDS_PER_ROW}) AS n_votes")
+        .selectExpr(*place, "n_votes", *(f"{sql} AS {name}" for name, sql in hashes.items()))
+        .selectExpr(*place, "n_votes", *(f"{sql} AS nibbles_{shift}" for shift, sql in enumerate(nibbles)))
+    )
+    sums = (f"sum(shiftright(nibbles_{bit % 4}, {bit - bit % 4}) & {15 * _BOTH_HALVES})" for bit in range(31, -1, -1))
+    return rows.groupBy(*place).agg(F.sum("n_votes").alias("n_votes"), F.expr(f"array({', '.join(sums)}) AS sums"))
+
+
+def _majority_bits(sums: Column, n_votes: Column) -> Column:
+    """The bits that most votes have set. A bias makes a count above half carry into bit 30 of its half."""
+    bias = (2**30 - 1 - F.shiftright(n_votes, 1)) * _BOTH_HALVES
+
+    def append(bits: Column, ones: Column) -> Column:
+        return F.shiftleft(bits, 1).bitwiseOR(F.shiftright(ones + bias, 30).bitwiseAND(_BOTH_HALVES))
+
+    return F.aggregate(sums, F.lit(0).cast("long"), append)
+
+
 def _normalised(line: Column) -> Column:
     return F.regexp_extract_all(lower_case(line), F.lit(_WORD), 0)
 

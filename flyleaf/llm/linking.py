@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flyleaf.llm.components import connected_groups, links_between, rename
-from flyleaf.operators.scaling import look_up, materialize, salt
+from flyleaf.operators.scaling import broadcast_bytes, look_up, materialize, salt
 
 # A large bucket is worked on in tiles of about this many items a side.
 _TILE = 256
@@ -34,13 +34,14 @@ def similar_groups(
     exact whatever the first pass found.
     """
     rough = connected_groups(verify(materialize(_likely_pairs(postings, may_link, n_tries))))
-    grouped = rename(postings.withColumn("group", F.col("item.node")), "group", rough, "bucket")
+    rough_bytes = broadcast_bytes(rough)
+    grouped = rename(postings.withColumn("group", F.col("item.node")), "group", rough, "bucket", rough_bytes)
     bridges = materialize(verify(materialize(_pairs_across_groups(grouped, may_link))))
-    merged = connected_groups(links_between(bridges, rough))
+    merged = connected_groups(links_between(bridges, rough, rough_bytes))
 
     groups = materialize(rename(rough, "group", merged, "node").unionByName(merged).distinct())
-    firsts = materialize(groups.groupBy("group").agg(F.min("node").alias("first")))
-    return rename(groups, "group", firsts, "node").withColumnRenamed("group", "first")
+    firsts = groups.groupBy("group").agg(F.min("node").alias("first"))
+    return look_up(groups, firsts, ["group"], "node", broadcast_bytes(groups)).select("node", "first")
 
 
 def with_values(pairs: DataFrame, values: DataFrame, *parts: str) -> DataFrame:
@@ -71,9 +72,19 @@ def _all_tiles(n_items: str) -> Column:
 
 
 def _likely_pairs(postings: DataFrame, may_link: Filter, n_tries: int) -> DataFrame:
-    """Offer each item the leader of its tile and its predecessor there, and take the best-ranked offers."""
-    tile = Window.partitionBy("bucket", _own_tile("bucket_size")).orderBy("item.rank", "item.node")
-    neighbours = postings.select("item", F.array(F.first("item").over(tile), F.lag("item").over(tile)).alias("others"))
+    """Offer each item the leader of its tile and its predecessor there, and take the best-ranked offers.
+
+    The leaders of a bucket's tiles are offered to each other in the same way.
+    """
+
+    def offer(items: DataFrame, *keys: Column | str) -> DataFrame:
+        ranked = Window.partitionBy(*keys).orderBy("item.rank", "item.node")
+        return items.withColumn("others", F.array(F.first("item").over(ranked), F.lag("item").over(ranked)))
+
+    tiled = postings.withColumn("tile", _own_tile("bucket_size"))
+    large = tiled.where(F.col("bucket_size") > _TILE)
+    leaders = offer(large, "bucket", "tile").where("others[1] IS NULL")
+    neighbours = offer(tiled, "bucket", "tile").unionByName(offer(leaders, "bucket"))
     offers = neighbours.select("item", F.explode("others").alias("other"))
     plausible = offers.where((F.col("item.node") != F.col("other.node")) & may_link(F.col("item"), F.col("other")))
     best = F.slice(F.sort_array(F.collect_set(F.struct("other.rank", "other.node"))), 1, n_tries)
