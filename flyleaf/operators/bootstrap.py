@@ -2,47 +2,44 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flyleaf.operators import resampling
 from flyleaf.operators.prediction_log import RUN, book_errors
-from flyleaf.operators.scaling import fan_out, look_up, materialize
+from flyleaf.operators.scaling import fan_out, materialize
+from flyleaf.operators.sequences import running_totals
 from flyleaf.settings import MODEL
 
 
 def accuracy_interval(
-    log: DataFrame,
-    confidence: float = 0.95,
-    n_resamples: int = 1000,
-    books_per_stratum: int = 512,
-    seed: int = MODEL.holdout.seed,
+    log: DataFrame, confidence: float = 0.95, n_resamples: int = 1000, seed: int = MODEL.holdout.seed
 ) -> DataFrame:
     """Per run and block size: ``n_books``, ``accuracy`` and a percentile interval around it.
 
-    Each resample draws as many books as the run has, with replacement. A large run is dealt into
-    random strata that each redraw their own number of books; with hundreds of books per stratum
-    that changes the spread by a fraction of a percent, and no task holds a whole run. Every draw
-    is a hash of its coordinates, so the same log always gives the same interval.
+    Each resample draws as many books as the run has, uniformly and with replacement, at any size.
+    The books are numbered and cut into pages. A multinomial draw says how often each page is hit,
+    and each page then draws its own books, so no task holds a whole run. All draws are seeded by
+    their place, and the same log always gives the same interval.
     """
     books = materialize(book_errors(log))
     runs = books.groupBy(*RUN).agg(
         F.count("*").alias("n_books"), F.expr("sum(n_blocks - n_wrong) / sum(n_blocks) AS accuracy")
     )
-    stratum = F.expr(f"pmod(xxhash64(book_id), ceil(n_books / {books_per_stratum})) AS stratum")
-    sized = look_up(books, runs, RUN, salt_by="book_id")
-    strata = (
-        fan_out(sized.select("*", stratum), *RUN, "stratum")
-        .groupBy(*RUN, "stratum")
+    numbered = running_totals(books.withColumn("one", F.lit(1)), RUN, "book_id", "one")
+    paged = numbered.withColumn("page", F.expr(f"before div {resampling.BOOKS_PER_PAGE}"))
+    pages = (
+        fan_out(paged, *RUN, "page")
+        .groupBy(*RUN, "page", F.col("total").alias("n_books"))
         .agg(F.expr("sort_array(collect_list(struct(n_blocks, n_wrong))) AS books"))
+        .withColumn("stream", F.shiftrightunsigned(F.xxhash64(F.lit(seed), *RUN), 1))
     )
-    coordinates = f"{seed}, {', '.join(RUN)}, stratum, resample"
     resamples = (
-        strata.selectExpr("*", f"explode(sequence(1, {n_resamples})) AS resample")
-        .selectExpr("*", f"xxhash64({coordinates}) AS stream")
-        .selectExpr("*", "explode(sequence(1, size(books))) AS draw")
-        .selectExpr(*RUN, "resample", "books[int(pmod(xxhash64(stream, draw), size(books)))] AS book")
+        pages.mapInArrow(partial(resampling.resample_pages, n_resamples), resampling.SUMS_SCHEMA)
         .groupBy(*RUN, "resample")
-        .agg(F.expr("sum(book.n_blocks - book.n_wrong) / sum(book.n_blocks) AS accuracy"))
+        .agg(F.expr("sum(n_blocks - n_wrong) / sum(n_blocks) AS accuracy"))
     )
     in_each_tail = max(1, round(n_resamples * (1 - confidence) / 2))
     bounds = (

@@ -124,6 +124,13 @@ def drop_footers(books: DataFrame, archive: Archive = ARCHIVE) -> DataFrame:
     return located.selectExpr("path", f"bigint(length({dropped})) AS cut_chars", f"{kept} AS kept")
 
 
+def found_markers(books: DataFrame, archive: Archive = ARCHIVE) -> DataFrame:
+    """``(path, section, marker)`` for the header and the footer of every book; null where it has none."""
+    located = locate_footer(_with_header(_normalized(books), archive), markers.footer_markers(archive))
+    both = "stack(2, 'header', header_marker, 'footer', nullif(footer_marker, 'none')) AS (section, marker)"
+    return located.selectExpr("path", both)
+
+
 def punctuated_header_cuts(books: DataFrame, archive: Archive = ARCHIVE) -> DataFrame:
     """``(path, header_end, body_start)`` in characters of the lower-cased, otherwise raw text."""
     ranked = markers.punctuated_header_markers(archive)

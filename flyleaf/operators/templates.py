@@ -1,35 +1,34 @@
-"""Discover the templates behind the editors' headers and footers.
+"""Discover the templates behind the editors' headers and footers, without relying on any marker.
 
 Templates draw on one stock of legal sentences, so single words cannot tell them apart, but runs
-of words can. Rare runs hold titles, names and dates, and are ignored. Each section is reduced to
-a MinHash signature of its other runs, and the signatures are clustered around modes: a template
-is the commonest value in each slot among its members, which averages the editors' changes away.
-A section is only ever compared with the few templates, never with another section, and the result
-does not depend on how the data is partitioned.
+of words can. Boilerplate is what many books share: a book's header and footer are the stretches at
+its two ends that are dense with common runs. Each is reduced to a MinHash signature of those runs,
+and the signatures are clustered around modes: a template is the commonest value in each slot among
+its members, which averages the editors' changes away. A section is only ever compared with the few
+templates, never with another section, and the result does not depend on how the data is partitioned.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from flyleaf.functions.text import terms
-from flyleaf.operators.scaling import fan_out, look_up, materialize, top_per_group
-from flyleaf.operators.sections import FOOTER_TEXT, HEADER_TEXT, usable_books
+from flyleaf.functions.text import lower_case, terms
+from flyleaf.operators.scaling import fan_out, keep, look_up, materialize
+from flyleaf.operators.sections import found_markers
 from flyleaf.settings import ARCHIVE, Archive
 
 _SLOTS = 64
 _SLOTS_PER_BAND = 4
-_SEED_CANDIDATES = 500
-_OPENING_WORDS = 12
 
 # For each kind of section, the signatures of its templates, commonest first.
-Templates = dict[str, list[list[int]]]
+Templates = dict[str, list[tuple[int, ...]]]
 
 
 @dataclass(frozen=True)
@@ -37,83 +36,117 @@ class TemplateSearch:
     """What counts as a template.
 
     A run of words, like a template, has to occur in ``min_books`` books and in ``min_share`` of
-    them all. Two templates whose similarity reaches ``same_from`` are one.
+    them all. Fewer than ``min_story`` words without a common run are a title or an edit, not a story.
+    Two templates whose similarity reaches ``same_from`` are one, and a section whose similarity to
+    every template is below ``member_from`` follows none.
     """
 
     words_per_run: int = 6
     min_books: int = 3
     min_share: float = 0.01
+    min_story: int = 25
     same_from: float = 0.5
-    n_passes: int = 2
-
-
-def _word_runs(books: DataFrame, archive: Archive, length: int) -> DataFrame:
-    """``(path, section, marker, opening, runs)`` for both ends of every usable book, runs hashed."""
-    header = [F.lit("header"), "header_marker", terms(F.expr(HEADER_TEXT), min_length=1)]
-    footer = [F.lit("footer"), "footer_marker", terms(F.expr(FOOTER_TEXT), min_length=1)]
-    ends = F.stack(F.lit(2), *header, *footer)
-    # One run ends at each word. The first few are shorter, and capture how the section opens.
-    run = f"slice(words, greatest(last - {length - 2}, 1), least(last + 1, {length}))"
-    sections = usable_books(books, archive).select("path", ends.alias("section", "marker", "words"))
-    return sections.selectExpr(
-        "* EXCEPT (words)",
-        f"array_join(slice(words, 1, {_OPENING_WORDS}), ' ') AS opening",
-        f"array_distinct(transform(words, (word, last) -> xxhash64(section, {run}))) AS runs",
-    )
+    member_from: float = 0.25
 
 
-def _signatures(sections: DataFrame, min_support: int) -> DataFrame:
-    """Replace ``runs`` by the ``signature`` of the common ones. Sections without any are all alike."""
-    counted = sections.select(F.explode("runs").alias("run")).groupBy("run").count()
-    common = materialize(counted.where(F.col("count") >= min_support).selectExpr("run", "run AS common"))
-    slots = ", ".join(f"min(xxhash64(common, {slot}))" for slot in range(_SLOTS))
-    runs = fan_out(sections, "path").selectExpr("* EXCEPT (runs)", "explode_outer(runs) AS run")
-    return (
-        look_up(runs, common, ["run"], salt_by="path")
-        .groupBy("path", "section", "marker", "opening")
-        .agg(F.expr(f"array({slots}) AS signature"))
+def _common_runs(books: DataFrame, length: int, min_support: int) -> DataFrame:
+    """``(path, n_runs, pos, run, words)`` for each place in a book where a common run of words starts."""
+    worded = books.select("path", terms(lower_case("text"), min_length=1).alias("words"))
+    n_runs = F.greatest(F.array_size("words") - length + 1, F.lit(0))
+    windows = F.arrays_zip(*(F.slice("words", first + 1, n_runs) for first in range(length)))
+
+    own_runs = F.array_distinct(F.transform(windows, lambda window: F.xxhash64(window)))
+    counted = worded.select(F.explode(own_runs).alias("run")).groupBy("run").count()
+    common = materialize(counted.where(F.col("count") >= min_support))
+
+    places = worded.select("path", n_runs.alias("n_runs"), F.posexplode(windows).alias("pos", "window"))
+    found = look_up(places.withColumn("run", F.xxhash64("window")), common, ["run"], salt_by="path")
+    words = F.concat_ws(" ", *(F.col("window")[str(nth)] for nth in range(length)))
+    return found.where("count IS NOT NULL").select("path", "n_runs", "pos", "run", words.alias("words"))
+
+
+def _sections(runs: DataFrame, min_story: int) -> DataFrame:
+    """``(path, section, signature, border)``, where ``border`` is the run next to the story.
+
+    The longest stretch without a common run divides a book. From each end towards it, a section
+    reaches as far as gives the best score: a common run counts 2 and any other run -1.
+    """
+    book, in_order = Window.partitionBy("path"), Window.partitionBy("path").orderBy("pos")
+    pos, n_runs = F.col("pos"), F.col("n_runs")
+
+    def gap(size, divide):
+        return F.struct(size.alias("size"), divide.alias("divide"))
+
+    before = gap(pos - F.lag("pos", default=0).over(in_order), pos)
+    after = gap(F.coalesce(F.lead("pos").over(in_order), n_runs) - pos, pos + 1)
+    gaps = fan_out(runs, "path").withColumn("gap", F.greatest(before, after))
+    longest = F.max("gap").over(book)
+    in_header = pos < F.when(longest["size"] >= min_story, longest["divide"]).otherwise(n_runs / 2)
+    sided = gaps.withColumns(
+        {
+            "section": F.when(in_header, "header").otherwise("footer"),
+            "depth": F.when(in_header, pos + 1).otherwise(n_runs - pos),
+        }
+    )
+
+    side = Window.partitionBy("path", "section")
+    scored = sided.withColumn("score", 3 * F.row_number().over(side.orderBy("depth")) - F.col("depth"))
+    reached = scored.withColumn("best", F.max(F.struct("score", "depth")).over(side))
+    inside = reached.where(f"depth <= best.depth AND best.score > {-min_story}")
+    slots = ", ".join(f"min(xxhash64(run, {slot}))" for slot in range(_SLOTS))
+    return inside.groupBy("path", "section").agg(
+        F.expr(f"array({slots}) AS signature"), F.max_by("words", "depth").alias("border")
     )
 
 
-def _seed_candidates(sections: DataFrame) -> list[Row]:
-    """One member each of the largest groups of sections that agree in a whole band of slots."""
+def _seeds(sections: DataFrame, min_support: int) -> list[Row]:
+    """One member of each group of ``min_support`` sections that agree in a whole band of slots.
+
+    That threshold is a share of all books, so the number of groups does not grow with them.
+    """
     starts = f"sequence(1, {_SLOTS}, {_SLOTS_PER_BAND})"
     bands = f"transform({starts}, first -> xxhash64(slice(signature, first, {_SLOTS_PER_BAND})))"
-    groups = (
+    return (
         sections.selectExpr("section", "signature", f"explode({bands}) AS band")
         .groupBy("section", "band")
         .agg(F.count("*").alias("support"), F.min("signature").alias("signature"))
+        .where(F.col("support") >= min_support)
+        .groupBy("section", "signature")
+        .agg(F.max("support").alias("support"))
+        .collect()
     )
-    return top_per_group(groups, ["section"], [F.desc("support")], "band", _SEED_CANDIDATES).collect()
 
 
 def _choose(candidates: Iterable[Row], min_support: int, same_from: float) -> Templates:
-    """Keep each kind's commonest candidate, and every well-supported one unlike those before it."""
-    kept: Templates = {}
+    """Let each candidate yield to a commoner one that is like it, and keep those with enough support."""
+    support: dict[str, Counter] = {}
     for row in sorted(candidates, key=lambda row: (-row.support, row.signature)):
-        others = kept.setdefault(row.section, [])
-        shared = [len(set(row.signature).intersection(other)) for other in others]
-        if not others or (row.support >= min_support and max(shared) < same_from * _SLOTS):
-            others.append(row.signature)
-    return kept
+        kept, own = support.setdefault(row.section, Counter()), set(row.signature)
+        alike = (other for other in kept if len(own.intersection(other)) >= same_from * _SLOTS)
+        kept[next(alike, tuple(row.signature))] += row.support
+    return {
+        section: [signature for signature, n_books in kept.most_common() if n_books >= min_support]
+        for section, kept in support.items()
+    }
 
 
-def _assign(sections: DataFrame, templates: Templates) -> DataFrame:
-    """Add each section's nearest ``template``, numbered from 1, and its ``similarity`` to it."""
+def _assign(sections: DataFrame, templates: Templates, member_from: float) -> DataFrame:
+    """The sections that follow a template, with its number from 1 and their ``similarity`` to it."""
     by_kind = F.from_json(F.lit(json.dumps(templates)), "map<string, array<array<bigint>>>")
     shared = F.transform(by_kind[F.col("section")], lambda own: F.size(F.array_intersect(own, "signature")))
-    return sections.withColumn("shared", shared).selectExpr(
+    nearest = sections.withColumn("shared", shared).selectExpr(
         *sections.columns,
-        "int(zeroifnull(array_position(shared, array_max(shared)))) AS template",
+        "int(array_position(shared, array_max(shared))) AS template",
         f"array_max(shared) / {_SLOTS} AS similarity",
     )
+    return keep(nearest, F.col("similarity") >= member_from)
 
 
-def _modes(assigned: DataFrame) -> list[Row]:
+def _modes(members: DataFrame) -> list[Row]:
     """For each template, its number of members and their commonest value in each slot."""
     template = ["section", "template"]
     return (
-        assigned.select(*template, F.posexplode("signature").alias("slot", "value"))
+        members.select(*template, F.posexplode("signature").alias("slot", "value"))
         .groupBy(*template, "slot", "value")
         .count()
         .groupBy(*template, "slot")
@@ -127,29 +160,33 @@ def _modes(assigned: DataFrame) -> list[Row]:
 def assign_templates(
     books: DataFrame, archive: Archive = ARCHIVE, search: TemplateSearch = TemplateSearch()
 ) -> DataFrame:
-    """One row for the header and one for the footer of each usable book, with its template.
+    """One row for the header and one for the footer of every book, with its ``template`` or null.
 
-    ``similarity`` estimates the Jaccard similarity of the section's wording to the template's, so
-    a low value marks a section that follows none. ``n_books`` is the template's size, ``opening``
-    the first words of its most typical member, and ``marker`` the one that cut this section.
+    ``similarity`` estimates the Jaccard similarity of the section's wording to the template's, and
+    ``n_books`` is the template's size. ``marker`` is the known marker that the book has for this
+    section, if any, and ``border`` the words with which the template most often meets the story.
+    A large template whose books lack a marker calls for a new one, and its border is the candidate.
     """
-    with_runs = materialize(_word_runs(books, archive, search.words_per_run))
-    n_books = with_runs.count() // 2
-    min_support = max(search.min_books, math.ceil(search.min_share * n_books))
-    sections = materialize(_signatures(with_runs, min_support))
+    min_support = max(search.min_books, math.ceil(search.min_share * books.count()))
+    sections = materialize(_sections(_common_runs(books, search.words_per_run, min_support), search.min_story))
 
     # Only some of a template's members agree in a whole band, so seeds need less support.
-    templates = _choose(_seed_candidates(sections), max(2, min_support // 4), search.same_from)
-    for _ in range(search.n_passes):
-        templates = _choose(_modes(_assign(sections, templates)), min_support, search.same_from)
-
-    assigned = _assign(sections, templates)
+    templates = _choose(_seeds(sections, max(2, min_support // 4)), 0, search.same_from)
+    tried = []
+    while templates not in tried:
+        tried.append(templates)
+        members = _assign(sections, templates, search.member_from)
+        templates = _choose(_modes(members), min_support, search.same_from)
+
+    members = _assign(sections, templates, search.member_from)
+    borders = members.groupBy("section", "template", "border").count()
     # One row per template, and each template has at least `min_share` of the books.
-    described = assigned.groupBy("section", "template").agg(
-        F.count("*").alias("n_books"), F.expr("max(struct(similarity, opening)).opening AS opening")
+    described = borders.groupBy("section", "template").agg(
+        F.sum("count").alias("n_books"), F.expr("max(struct(count, border)).border AS border")
     )
     return (
-        assigned.drop("opening")
-        .join(F.broadcast(described), ["section", "template"])
-        .select("path", "section", "template", "similarity", "marker", "n_books", "opening")
+        found_markers(books, archive)
+        .join(members.drop("border"), ["path", "section"], "left")
+        .join(F.broadcast(described), ["section", "template"], "left")
+        .select("path", "section", "template", "similarity", "marker", "n_books", "border")
     )

@@ -73,14 +73,14 @@ def shelf_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def header_templates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The template that each usable book's header and footer follow, beside the marker that cut it."""
+    """The template that each book's header and footer follow, if any, beside the marker that they have."""
     return templates.assign_templates(inputs.books(spark, data_dir))
 
 
 def frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that make up at least 0.1% of all headers, bodies or footers.
 
-    Counting is pre-aggregated and costs no more than a sketch would, so ``est_cnt`` is exact.
+    ``est_cnt`` is exact. The price is that of fitting a model: the whole vocabulary is shuffled and stored.
     """
     model = training.fit(sections.label_sections(inputs.books(spark, data_dir)))
     return training.frequent_terms(model).withColumnRenamed("cnt", "est_cnt")

@@ -6,11 +6,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from flyleaf.operators import resampling
 from flyleaf.operators.bootstrap import accuracy_interval
 from flyleaf.operators.templates import assign_templates
 from flyleaf.plans import corpus, dumps, runs, sections
 from flyleaf.plans.dumps_sql import DUMPED_LENGTHS_SQL
-from flyleaf.settings import Archive, LengthBand
 from flyleaf.sources.tables import BLOCK_PREDICTIONS, BOOK_FILES
 from tests import brute_force, made_up
 from tests.comparing import assert_rows, rows_of, run_sql
@@ -68,7 +68,7 @@ def test_interval_agrees_with_a_long_plain_bootstrap(spark, request, tables):
     assert_intervals(rows_of(runs.accuracy_interval(spark, data_dir)), log)
 
 
-def test_interval_of_a_run_in_several_strata_is_right_and_repeatable(spark):
+def test_interval_of_a_run_on_several_pages_is_right_and_repeatable(spark):
     rng = random.Random(9)
     log = [
         (1, 3, book_id, 1, block, int(rng.random() < quality), made_up.START)
@@ -81,9 +81,39 @@ def test_interval_of_a_run_in_several_strata_is_right_and_repeatable(spark):
     assert rows_of(accuracy_interval(table.repartition(7))) == rows
 
 
-def test_templates_are_recovered_from_edited_copies(spark):
+@pytest.mark.parametrize("predicted", ["pmod(xxhash64(id), 2)", "id div 512"])
+def test_interval_keeps_the_variance_between_pages(spark, predicted):
+    rows = spark.range(513).selectExpr("id", "1L AS run").union(spark.range(1024).selectExpr("id", "2L"))
+    outcomes = rows_of(rows.selectExpr("run", "id", predicted))
+    log = [(run, 3, book_id, 1, 0, outcome, made_up.START) for run, book_id, outcome in outcomes]
+    assert_intervals(rows_of(accuracy_interval(frame(spark, BLOCK_PREDICTIONS, log))), log)
+
+
+def test_pages_agree_on_one_multinomial_draw():
+    counts = np.array([resampling.draws_on_page(5, 2100, page, 4000) for page in range(5)])
+    shares = np.array([512, 512, 512, 512, 52]) / 2100
+    assert set(counts.sum(axis=0)) == {2100}
+    assert counts.mean(axis=1) == pytest.approx(2100 * shares, rel=0.01)
+    assert counts.var(axis=1) == pytest.approx(2100 * shares * (1 - shares), rel=0.1)
+
+
+def assert_templates(rows, truth):
+    """Each section has a row, and the templates found are the planted ones under other numbers."""
+    assert sorted(row[:2] for row in rows) == sorted(truth)
+    assert all((row[2] is None) == (truth[row[:2]] is None) for row in rows)
+    found = Counter(row[1:3] for row in rows)
+    planted = {(section, template) for (_, section), template in truth.items()}
+    assert len(found) == len({(*row[1:3], truth[row[:2]]) for row in rows}) == len(planted)
+    assert all(row[5] == (row[2] and found[row[1:3]]) for row in rows)
+
+
+def random_words(rng, n_words, n_choices=5000):
+    return " ".join(f"w{rng.randrange(n_choices)}" for _ in range(n_words))
+
+
+def test_templates_are_recovered_from_edited_copies_with_or_without_a_marker(spark):
     rng = random.Random(6)
-    stock = [" ".join(f"w{rng.randrange(80)}" for _ in range(9)) for _ in range(30)]
+    stock = [random_words(rng, 9, 80) for _ in range(30)]
     headers, footers = ([rng.sample(stock, 12) for _ in range(n)] for n in (4, 2))
 
     def edited(sentences):
@@ -92,25 +122,34 @@ def test_templates_are_recovered_from_edited_copies(spark):
 
     truth, books = {}, []
     for number in range(90):
-        header, footer = rng.choices(range(4), [6, 2, 1, 1])[0], rng.randrange(3)
-        ending = f"End of Project Quillmere {edited(footers[footer])}" if footer < 2 else ""
-        books.append((str(number), f"{edited(headers[header])} Produced by {'story ' * 200}{ending}"))
+        header, footer = rng.choices([0, 1, 2, 3, None], [6, 2, 1, 1, 1])[0], rng.choice([0, 1, None])
+        credit = "Here the tale begins at last" if header == 1 else "Produced by"
+        opening = "" if header is None else f"{edited(headers[header])} {credit}"
+        ending = "" if footer is None else f"End of Project Quillmere {edited(footers[footer])}"
+        books.append((str(number), f"{opening} {random_words(rng, rng.choice([40, 900]))} {ending}"))
         truth |= {(str(number), "header"): header, (str(number), "footer"): footer}
 
-    archive = Archive(header_window=900, footer_window=900, band=LengthBand(20, 2000))
-    table = frame(spark, "path string, text string", [*books, ("unusable", None)])
-    rows = rows_of(assign_templates(table, archive))
-    assert sorted(row[:2] for row in rows) == sorted(truth)
-    found = Counter(row[1:3] for row in rows)
-    assert len(found) == len({(*row[1:3], truth[row[:2]]) for row in rows}) == 4 + 3
-    assert all(row[5] == found[row[1:3]] for row in rows)
-    assert_rows(assign_templates(table.repartition(3), archive), rows)
+    table = frame(spark, "path string, text string", books)
+    rows = rows_of(assign_templates(table))
+    assert_templates(rows, truth)
+    unmarked = {(row[4], row[6]) for row in rows if row[1] == "header" and truth[row[:2]] == 1}
+    assert unmarked == {(None, "here the tale begins at last")}
+    assert_rows(assign_templates(table.repartition(3)), rows)
+
+
+def test_every_template_with_enough_books_is_found(spark):
+    rng = random.Random(7)
+    headers = [random_words(rng, 60) for _ in range(50)]
+    planted = [*list(range(35)) * 11, *list(range(35, 50)) * 8]
+    books = [(str(number), f"{headers[own]} {random_words(rng, 80)}") for number, own in enumerate(planted)]
+    truth = {(path, "header"): own for (path, _), own in zip(books, planted)}
+    truth |= {(path, "footer"): None for path, _ in books}
+    assert_templates(rows_of(assign_templates(frame(spark, "path string, text string", books))), truth)
 
 
 @pytest.mark.parametrize("tables", ["odd_tables", "empty_tables"])
-def test_every_usable_book_gets_two_templates(spark, request, tables):
+def test_every_book_gets_a_row_for_each_end(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    usable = rows_of(sections.section_gaps_overlaps(spark, data_dir).select("path"))
-    assigned = sections.header_templates(spark, data_dir).where("template >= 1 AND similarity <= 1")
-    wanted = [(path, section) for (path,) in usable for section in ("header", "footer")]
-    assert_rows(assigned.select("path", "section"), wanted)
+    paths = rows_of(BOOK_FILES.load(spark, data_dir).select("path"))
+    wanted = [(path, section) for (path,) in paths for section in ("header", "footer")]
+    assert_rows(sections.header_templates(spark, data_dir).select("path", "section"), wanted)
