@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -14,31 +15,32 @@ from flyleaf.operators.splits import split_passages
 from flyleaf.operators.tokens import token_blocks
 from flyleaf.settings import BLOCK_SIZE, LABELS, MODEL, ModelSettings
 
+_NO_STEP_LIMIT = 2**31 - 1
 
-def classify_with_regression(
-    passages: DataFrame,
-    settings: ModelSettings = MODEL,
-    block_size: int = BLOCK_SIZE,
-    n_features: int = 1 << 15,
-    penalty: float = 0.01,
-    max_steps: int = 8,
-) -> DataFrame:
-    """Fit a multinomial regression to the training blocks and classify each held-out block.
+
+def fit_regression(
+    blocks: DataFrame, n_features: int = 1 << 15, penalty: float = 0.01, tolerance: float = 1e-6
+) -> PipelineModel:
+    """Fit a multinomial regression to blocks ``(label, tokens)``, for as many steps as it takes to converge.
 
     Term counts are hashed into ``n_features`` slots, so the coefficients that every step sends
-    around have a fixed size however large the vocabulary grows.
+    around have a fixed size however large the vocabulary grows. Terms in one slot share a weight.
     """
-    train, test = split_passages(passages, settings.holdout)
-    tokens = terms(F.col("text"), settings.min_length)
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=n_features)
-
+    regression = LogisticRegression(family="multinomial", regParam=penalty, tol=tolerance, maxIter=_NO_STEP_LIMIT)
     # One empty block per class keeps all three in the model even if a class has no examples.
-    empty_blocks = grid(passages.sparkSession, label=LABELS).selectExpr("label", "array() AS tokens")
-    blocks = token_blocks(train.select("label", "text"), tokens, block_size).drop("block_idx")
-    regression = LogisticRegression(family="multinomial", regParam=penalty, maxIter=max_steps)
-    model = regression.fit(hashing.transform(materialize(blocks.unionByName(empty_blocks))))
+    empty_blocks = grid(blocks.sparkSession, label=LABELS).selectExpr("label", "array() AS tokens")
+    examples = materialize(blocks.select("label", "tokens").unionByName(empty_blocks))
+    return Pipeline(stages=[hashing, regression]).fit(examples)
 
-    scored = model.transform(hashing.transform(token_blocks(test, tokens, block_size)))
+
+def classify_with_regression(
+    passages: DataFrame, settings: ModelSettings = MODEL, block_size: int = BLOCK_SIZE, **fit_options: float
+) -> DataFrame:
+    """Fit a regression to the training blocks, as ``fit_regression`` does, and classify each held-out block."""
+    tokens = terms(F.col("text"), settings.min_length)
+    train, test = (token_blocks(side, tokens, block_size) for side in split_passages(passages, settings.holdout))
+    scored = fit_regression(train, **fit_options).transform(test)
     return scored.withColumn("probability", vector_to_array(F.col("probability"))).selectExpr(
         "passage_id",
         "block_idx",

@@ -9,7 +9,7 @@ from flyleaf.functions.stemming import stem
 from flyleaf.functions.text import terms
 from flyleaf.jobs.evaluation import evaluate_books
 from flyleaf.operators import confusion, experiments, scoring, splits, training
-from flyleaf.operators.logistic import classify_with_regression
+from flyleaf.operators.logistic import classify_with_regression, fit_regression
 from flyleaf.operators.scaling import BROADCAST_SETTING
 from flyleaf.operators.tokens import token_blocks
 from flyleaf.plans import passages, variants
@@ -112,6 +112,14 @@ def test_stems_and_regression_are_about_as_accurate_as_the_plain_model(spark, la
     assert accuracy(variants.logistic_block_classifier(spark, larger_tables)) > plain - 0.02
 
 
+def test_regression_stops_because_its_loss_has_settled(spark, odd_tables):
+    train = splits.split_passages(PASSAGES.load(spark, odd_tables)).train
+    regression = fit_regression(token_blocks(train, terms(F.col("text")), 3)).stages[-1]
+    *_, before_last, last = regression.summary.objectiveHistory
+    assert regression.summary.totalIterations < regression.getMaxIter()
+    assert before_last == pytest.approx(last, rel=1e-6)
+
+
 def test_regression_gives_equal_bags_equal_probabilities(spark, odd_tables):
     test = splits.split_passages(PASSAGES.load(spark, odd_tables)).test.drop("actual")
     bags = {row[:2]: tuple(sorted(row[2])) for row in rows_of(token_blocks(test, terms(F.col("text")), 3))}
