@@ -7,9 +7,11 @@ of what normalising the book does. ``char_offset`` converts a position for displ
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from flyleaf.functions import patterns, sql
+from flyleaf.functions.text import normalize_phrase
 from flyleaf.settings import NAME, Archive
 
 # The editors' banners, file-name notices and closing line, as regular expressions.
@@ -56,38 +58,52 @@ class FooterMarker:
         return patterns.length_bound(self.pattern) + self.window
 
 
-def _named(pattern: str, archive: Archive) -> str:
-    return pattern.replace(NAME, patterns.literal(archive.name))
+def _named(pattern: str, name: str) -> str:
+    return pattern.replace(NAME, patterns.literal(name))
 
 
-def header_markers(archive: Archive) -> list[HeaderMarker]:
-    """The header markers of normalised text, best first."""
+def _phrase_markers(archive: Archive, spell: Callable[[str], str]) -> list[HeaderMarker]:
     return [
-        HeaderMarker(phrase.replace(NAME, archive.name), opening_only=phrase == NAME)
+        HeaderMarker(spell(phrase.replace(NAME, archive.name)), opening_only=phrase == NAME)
         for phrase in archive.header_phrases
     ]
 
 
+def _name_markers(archive: Archive, name: str) -> list[FooterMarker]:
+    return [
+        FooterMarker("closing", _named(CLOSING_LINE, name), archive.footer_window),
+        FooterMarker("name", _named(NAME, name), archive.footer_window, ends_body=False),
+    ]
+
+
+def _normalized(phrase: str) -> str:
+    if spelled := normalize_phrase(phrase):
+        return spelled
+    raise ValueError(f"nothing is left of the marker {phrase!r} in normalised text")
+
+
+def header_markers(archive: Archive) -> list[HeaderMarker]:
+    """The header markers of normalised text, best first. They are normalised like the text."""
+    return _phrase_markers(archive, _normalized)
+
+
 def punctuated_header_markers(archive: Archive) -> list[HeaderMarker]:
     """The header markers of text that keeps its punctuation, best first."""
 
     def banner(pattern: str, **roles: bool) -> HeaderMarker:
-        return HeaderMarker(patterns.fixed_start(pattern), _named(pattern, archive), **roles)
+        return HeaderMarker(patterns.fixed_start(pattern), _named(pattern, archive.name.lower()), **roles)
 
     return [
         banner(SMALL_PRINT_ENDS_HEADER, starts_body=False),
         banner(SMALL_PRINT_STARTS_BODY, ends_header=False),
         banner(START_BANNER),
-        *header_markers(archive),
+        *_phrase_markers(archive, str.lower),
     ]
 
 
 def footer_markers(archive: Archive) -> list[FooterMarker]:
     """The footer markers of normalised text: the closing line, and the archive's bare name."""
-    return [
-        FooterMarker("closing", _named(CLOSING_LINE, archive), archive.footer_window),
-        FooterMarker("name", _named(NAME, archive), archive.footer_window, ends_body=False),
-    ]
+    return _name_markers(archive, _normalized(archive.name))
 
 
 def punctuated_footer_markers(archive: Archive) -> list[FooterMarker]:
@@ -96,7 +112,7 @@ def punctuated_footer_markers(archive: Archive) -> list[FooterMarker]:
         FooterMarker("notice", TXT_NOTICE, archive.notice_window, ends_body=False),
         FooterMarker("notice", TXT_NOTICE, archive.footer_window),
         FooterMarker("notice", ZIP_NOTICE, archive.footer_window),
-        *footer_markers(archive),
+        *_name_markers(archive, archive.name.lower()),
     ]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import string
 
 from pyspark.sql import Column
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from flyleaf.functions.patterns import one_of
 from flyleaf.settings import MODEL, LengthBand, require_positive
 
-_SEPARATOR = one_of(string.whitespace + string.punctuation.replace("'", ""))
+_SEPARATORS = string.whitespace + string.punctuation.replace("'", "")
+_SEPARATOR = one_of(_SEPARATORS)
 _TERM_CHARACTER = one_of(string.ascii_lowercase + string.digits)
 _WORDS_PER_PIECE = 256
 
@@ -74,6 +76,11 @@ def normalize(text: Column) -> Column:
     return F.regexp_replace(lower_case(text), f"{_SEPARATOR}(?:{_SEPARATOR}+|(?<! ))", " ")
 
 
+def normalize_phrase(phrase: str) -> str:
+    """A phrase as it stands in a normalised text, without spaces at its ends."""
+    return re.sub(f"[{re.escape(_SEPARATORS)}]+", " ", phrase.lower()).strip(" ")
+
+
 def words(text: Column, min_length: int = 1) -> Column:
     """The runs of ASCII letters, digits and underscores in a raw text, in order, case kept."""
     require_positive("min_length", min_length)

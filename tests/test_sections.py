@@ -128,3 +128,12 @@ def test_another_archive_has_its_own_markers(spark):
     book = books(spark, ["Typed by X. Story. End of Bücherei (Nord)."])
     assert_rows(sections.punctuated_header_cuts(book, archive), [("0", 8, 8)])
     assert_rows(sections.punctuated_footer_cuts(book, archive), [("0", 19, 19)])
+
+
+def test_markers_with_capitals_and_punctuation_match_normalised_text(spark):
+    archive = Archive(name="Open-Shelf Library", header_phrases=("E-Book:",))
+    book = books(spark, ["An e-book: Story. End of the Open-Shelf Library"])
+    assert_rows(sections.extract_headers(book, archive), [("0", "e book", "an e book")])
+    assert_rows(sections.extract_footers(book, archive), [("0", "closing", "end of the open shelf library")])
+    with pytest.raises(ValueError, match="nothing is left"):
+        sections.extract_headers(book, Archive(header_phrases=("***",)))
