@@ -50,10 +50,27 @@ class Location:
         """Whether this is an output folder that was written to the end."""
         return (self / FINISHED_MARKER).exists()
 
-    def count(self, glob: str) -> int:
-        """How many entries of this folder match the glob."""
+    def last(self, glob: str) -> Location | None:
+        """The entry of this folder with the greatest name among those that match the glob."""
         file_system, pattern = (self / glob)._resolve()
-        return len(file_system.globStatus(pattern) or ())
+        in_order = file_system.globStatus(pattern)
+        return self / in_order[len(in_order) - 1].getPath().getName() if in_order else None
+
+    def unread_files(self) -> Iterator[tuple[str, int]]:
+        """Path and size of the files in this folder tree or glob that Spark's readers pass over.
+
+        Those are the empty ones, and those with ``_`` or ``.`` in front of their name or a folder's.
+        """
+        file_system, pattern = self._resolve()
+        waiting = [(entry, False) for entry in file_system.globStatus(pattern) or ()]
+        while waiting:
+            entry, is_hidden = waiting.pop()
+            path = entry.getPath()
+            is_hidden = is_hidden or (path.getName().startswith(("_", ".")) and not path.equals(pattern))
+            if entry.isDirectory():
+                waiting += [(child, is_hidden) for child in file_system.listStatus(path)]
+            elif (is_hidden or not entry.getLen()) and path.getName() != FINISHED_MARKER:
+                yield path.toString(), entry.getLen()
 
     def read_text(self) -> str:
         file_system, path = self._resolve()
@@ -85,6 +102,11 @@ class Location:
         if not file_system.rename(source, destination):
             raise OSError(f"could not move {self} to {target}")
 
+    def remove(self) -> None:
+        """Delete this folder with all in it. Only for folders that the running job has made."""
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+
     def publish_as(self, target: Location) -> None:
         """Mark this folder as finished and move it into place."""
         if not self.is_finished():
@@ -99,8 +121,7 @@ def staging_folder(parent: Location) -> Iterator[Location]:
     try:
         yield hidden / "output"
     finally:
-        file_system, path = hidden._resolve()
-        file_system.delete(path, True)
+        hidden.remove()
 
 
 @contextmanager

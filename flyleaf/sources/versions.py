@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import deque
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -18,13 +19,18 @@ class Versions:
 
     A writer fills new data folders and then commits by adding the next manifest, a single small
     file. Until then readers see the version before, and a writer that stops leaves only folders
-    that no manifest names. Old versions stay readable. There must be one writer at a time.
+    that no manifest names. There must be one writer at a time.
+
+    Old versions stay readable, unless ``n_kept`` is given. The writer then removes the folders that
+    it has made itself once none of its last ``n_kept`` manifests names them.
     """
 
-    def __init__(self, spark: SparkSession, root: str | Location) -> None:
+    def __init__(self, spark: SparkSession, root: str | Location, n_kept: int | None = None) -> None:
         self.spark = spark
         self.root = Location(spark, root)
         self._manifests = self.root / "manifests"
+        self._own_folders: set[str] = set()
+        self._kept: deque[str] = deque(maxlen=n_kept or 0)
 
     def _manifest_file(self, version: int) -> Location:
         return self._manifests / f"{version:010d}.json"
@@ -34,9 +40,9 @@ class Versions:
         return json.loads(self._manifest_file(version).read_text())
 
     def latest(self) -> Manifest | None:
-        """The newest manifest, if there is one."""
-        n_versions = self._manifests.count("*.json")
-        return self.at(n_versions) if n_versions else None
+        """The manifest with the greatest number, if there is one. Older ones may have been pruned."""
+        newest = self._manifests.last("*.json")
+        return json.loads(newest.read_text()) if newest else None
 
     def require_latest(self) -> Manifest:
         manifest = self.latest()
@@ -46,7 +52,9 @@ class Versions:
 
     def new_folder(self) -> str:
         """The name of an unused data folder."""
-        return f"data/{uuid.uuid4().hex}"
+        folder = f"data/{uuid.uuid4().hex}"
+        self._own_folders.add(folder)
+        return folder
 
     def path(self, folder: str) -> str:
         """Where a data folder lies. Manifests hold relative names, so the root can be moved."""
@@ -58,8 +66,16 @@ class Versions:
         draft = self._manifests / f"{uuid.uuid4().hex}.draft"
         draft.write_text(json.dumps(manifest, indent=2))
         draft.move_to(self._manifest_file(manifest["version"]))
+        if self._kept.maxlen:
+            self._expire(manifest)
         return manifest
 
+    def _expire(self, newest: Manifest) -> None:
+        self._kept.append(json.dumps(newest))
+        for folder in [own for own in self._own_folders if not any(own in text for text in self._kept)]:
+            (self.root / folder).remove()
+            self._own_folders.remove(folder)
+
 
 def next_version(previous: Manifest | None) -> int:
     """The number of the version that follows ``previous``. Versions count from 1."""

@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flyleaf.sources.folders import Location, new_output
 
+# A reader of a stream's table has this many batches to finish in.
+KEPT_VERSIONS = 8
+
 
 def start(
     stream: DataFrame, root: Location, apply: Callable[[DataFrame, int], None], every: str | None

@@ -19,8 +19,9 @@ _COUNTS_SCHEMA = (
 )
 _SEEN_SCHEMA = (
     "scored_date date, scored_hour int, run_id bigint, block_size int, book_id bigint, actual int, "
-    f"word bigint, {', '.join(f'{mask} bigint' for mask in MASKS)}, batch_id bigint, week int"
+    f"word bigint, {', '.join(f'{mask} bigint' for mask in MASKS)}"
 )
+_WEEK = "string(zeroifnull(unix_date(scored_date)) div 7) AS week"
 
 
 class HourlyConfusionStream:
@@ -29,28 +30,39 @@ class HourlyConfusionStream:
     Rows and their repeats may arrive any time later, so no watermark could ever clear a state
     store. The blocks seen so far are kept on disk instead, as bit masks partitioned by week. A
     repeat carries the time of its original, so a batch needs only the weeks that it touches.
+    A week's parts are folded into one once there are ``max_parts``, and a running stream removes
+    the folders of its own that its last ``n_kept`` versions no longer need.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, max_parts: int = 32, n_kept: int = batches.KEPT_VERSIONS
+    ) -> None:
         self._root = Location(spark, root)
-        self._seen = self._root / "seen"
-        self._versions = Versions(spark, self._root / "counts")
+        self._versions = Versions(spark, self._root / "counts", n_kept)
+        self._max_parts = max_parts
 
     def _counts(self, manifest: Manifest | None) -> DataFrame:
         folders = [self._versions.path(manifest["counts"])] if manifest else []
         return self._root.spark.read.schema(_COUNTS_SCHEMA).parquet(*folders)
 
-    def _without_repeats(self, packed: DataFrame, batch_id: int) -> DataFrame:
+    def _masks(self, parts: dict[str, list[str]]) -> DataFrame:
+        folders = [self._versions.path(f"{part}/week={week}") for week, own in parts.items() for part in own]
+        return self._root.spark.read.schema(_SEEN_SCHEMA).parquet(*folders)
+
+    def _without_repeats(self, packed: DataFrame, seen: DataFrame) -> DataFrame:
         """Clear the bits that earlier batches have set. Only the batch's own sections are shuffled."""
-        weeks = [row.week for row in packed.select("week").distinct().collect()]
-        sections = broadcast_if_small(packed.select(*SECTION).distinct())
-        earlier = (
-            batches.read_if_present(self._seen, _SEEN_SCHEMA)
-            .where(F.col("week").isin(weeks) & (F.col("batch_id") < batch_id))
-            .join(sections, list(SECTION), "left_semi")
-        )
-        new = [f"bit_or({mask}) & ~bit_or(IF(batch_id < {batch_id}, {mask}, 0)) AS {mask}" for mask in MASKS]
-        return packed.unionByName(earlier).groupBy(*_HOUR, *SECTION, "word").agg(*map(F.expr, new))
+        earlier = seen.join(broadcast_if_small(packed.select(*SECTION).distinct()), list(SECTION), "left_semi")
+        both = packed.withColumn("is_old", F.lit(False)).unionByName(earlier.withColumn("is_old", F.lit(True)))
+        new = [f"bit_or({mask}) & ~bit_or(IF(is_old, {mask}, 0)) AS {mask}" for mask in MASKS]
+        return both.groupBy(*_HOUR, *SECTION, "word").agg(*map(F.expr, new))
+
+    def _remember(self, packed: DataFrame, touched: dict[str, list[str]]) -> dict[str, list[str]]:
+        """Store a batch's masks, with the earlier ones of its crowded weeks; return each week's parts."""
+        crowded = {week: parts for week, parts in touched.items() if len(parts) >= self._max_parts}
+        masks = packed.unionByName(self._masks(crowded)).selectExpr("*", _WEEK)
+        folder = self._versions.new_folder()
+        masks.hint("rebalance", "week").write.partitionBy("week").parquet(self._versions.path(folder))
+        return {week: [folder] if week in crowded else [*parts, folder] for week, parts in touched.items()}
 
     def apply(self, log: DataFrame, batch_id: int) -> None:
         """Add one batch to the counts of its hours, unless the table already records it."""
@@ -58,17 +70,16 @@ class HourlyConfusionStream:
         if manifest and manifest["batch_id"] >= batch_id:
             return
         timed = log.selectExpr("*", "to_date(scored_at) AS scored_date", "hour(scored_at) AS scored_hour")
-        origin = [f"{batch_id}L AS batch_id", "int(unix_date(scored_date) div 7) AS week"]
-        packed = materialize(pack(timed, *_HOUR).selectExpr("*", *origin))
-        # A batch that is repeated after a stop appends its masks again, which sets no new bit.
-        packed.hint("rebalance", "week").write.partitionBy("week").mode("append").parquet(str(self._seen))
+        packed = materialize(pack(timed, *_HOUR))
+        seen = manifest["seen"] if manifest else {}
+        touched = {week: seen.get(week, []) for (week,) in packed.selectExpr(_WEEK).distinct().collect()}
 
-        new = self._without_repeats(packed, batch_id) if manifest else packed
+        new = self._without_repeats(packed, self._masks(touched)) if manifest else packed
         added = unpack_counts(new).select(*_CELL, "n_blocks")
         counts = added.unionByName(self._counts(manifest)).groupBy(*_CELL)
         folder = self._versions.new_folder()
         counts.agg(F.sum("n_blocks").alias("n_blocks")).write.parquet(self._versions.path(folder))
-        self._versions.commit(manifest, counts=folder, batch_id=batch_id)
+        self._versions.commit(manifest, counts=folder, seen=seen | self._remember(packed, touched), batch_id=batch_id)
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of log rows, until it has caught up or at the interval ``every``."""

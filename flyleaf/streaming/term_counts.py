@@ -33,7 +33,7 @@ class TermCountStream:
         self, spark: SparkSession, root: str, settings: ModelSettings = MODEL, max_parts: int = 32
     ) -> None:
         self._root = Location(spark, root)
-        self._versions = Versions(spark, self._root / "counts")
+        self._versions = Versions(spark, self._root / "counts", batches.KEPT_VERSIONS)
         self._rejected = batches.BatchTable(self._root / "rejected", PASSAGES.schema)
         self._settings = settings
         self._max_parts = max_parts

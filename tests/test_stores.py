@@ -124,3 +124,11 @@ def test_repeated_and_stopped_refreshes_end_at_a_fresh_fit(spark, corpus, tmp_pa
     assert {row[1] for row in first} - {row[0] for row in rows_of(fresh.table)}, "no term fell to zero"
     assert_rows(refreshed.table, rows_of(fresh.table))
     assert refreshed.totals == fresh.totals
+
+
+def test_the_newest_version_is_found_after_old_manifests_are_pruned(spark, tmp_path):
+    versions = Versions(spark, str(tmp_path))
+    for _ in range(12):
+        versions.commit(versions.latest())
+    min(tmp_path.glob("manifests/0*.json")).unlink()
+    assert versions.latest() == {"version": 12}
