@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 
 def literal(text: str) -> str:
     """A pattern that matches exactly ``text``."""
@@ -29,13 +32,17 @@ def length_bound(pattern: str) -> int:
     return len(pattern) + sum(map(int, re.findall(r"\.\{\d+,(\d+)\}", pattern)))
 
 
-def from_glob(glob: str) -> str:
+def from_glob(glob: Column) -> Column:
     """A pattern for whole paths in which ``*`` is any run and ``?`` any one of non-slashes.
 
     Every piece between two stars is pinned to its first fit, which loses no match and keeps a
     pattern with many stars from backtracking.
     """
-    first, *rest = ("[^/]".join(map(literal, piece.split("?"))) for piece in re.split(r"\*+", glob))
-    middle = "".join(f"(?>[^/]*?{piece})" for piece in rest[:-1])
-    last = f"[^/]*{rest[-1]}" if rest else ""
-    return rf"\A{first}{middle}{last}\z"
+    escaped = F.regexp_replace(glob, r"[\p{Punct}&&[^*?]]", r"\\$0")
+    pieces = F.split(F.replace(escaped, F.lit("?"), F.lit("[^/]")), r"\*+")
+
+    def placed(piece: Column, number: Column) -> Column:
+        form = F.when(number == 0, "%s").when(number == F.size(pieces) - 1, "[^/]*%s").otherwise("(?>[^/]*?%s)")
+        return F.printf(form, piece)
+
+    return F.concat(F.lit(r"\A"), F.array_join(F.transform(pieces, placed), ""), F.lit(r"\z"))

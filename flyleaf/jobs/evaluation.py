@@ -7,12 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flyleaf.functions.decisions import predict
+from flyleaf.functions.text import terms
 from flyleaf.operators import confusion
+from flyleaf.operators.lookup import SCORES, log_likelihoods
 from flyleaf.operators.scaling import materialize, temporary_table
-from flyleaf.operators.scoring import classify_blocks
-from flyleaf.operators.sections import OK, cut_books, explode_sections
-from flyleaf.operators.splits import book_is_held_out
-from flyleaf.operators.training import fit
+from flyleaf.operators.scoring import score_blocks
+from flyleaf.operators.sections import cut_books, explode_sections
+from flyleaf.operators.splits import split_books
+from flyleaf.operators.training import TermCounts, count_terms
 from flyleaf.settings import ARCHIVE, BLOCK_SIZE, MODEL, SWEEP_SIZES, Archive, ModelSettings, require_positive
 from flyleaf.sources.folders import Location, new_output
 from flyleaf.sources.reports import write_reports
@@ -27,21 +30,46 @@ def evaluate_books(
 ) -> DataFrame:
     """Train on the marker-cut sections of most books, and tally the held-out ones per block size.
 
-    Cutting is the costly step, so it is done once, and training and testing each read only their
-    own part of the result. ``(path, status)`` of the unusable books goes to ``rejected_dir``.
+    Each book is cut once, straight from the scan. Training stores only counts. The test side's
+    tokens are stored only if they have several readers: more than one size, or the list
+    ``(path, status)`` of unusable books, which goes to ``rejected_dir``.
     """
     for size in block_sizes:
         require_positive("block_size", size)
-    held_out = book_is_held_out(archive, settings.holdout)
-    role = F.when(F.col("status") != OK, "rejected").when(held_out, "test").otherwise("train")
-    located = cut_books(books.select("path", "text"), archive).withColumn("role", role)
-    with temporary_table(located, "role") as stored:
+    sides = split_books(books.select("path", "text"), archive, settings.holdout)
+    train, test = (_tokenised_sections(side, archive, settings) for side in sides)
+    model, rejected = _fit_and_list_rejected(train)
+
+    def tally(sections: DataFrame, is_stored: bool) -> DataFrame:
+        texts = sections.selectExpr("path", "label AS actual", "text")
+        blocks = score_blocks(texts, F.col("text"), log_likelihoods(model, settings.floor), block_sizes, is_stored)
+        predictions = blocks.withColumn("predicted", predict(SCORES, "block_size"))
+        return materialize(confusion.tally_grid(predictions, block_size=block_sizes))
+
+    if len(block_sizes) == 1 and not rejected_dir:
+        return tally(test, is_stored=False)
+    with temporary_table(test) as stored:
         if rejected_dir:
-            stored.where("role = 'rejected'").select("path", "status").write.parquet(str(rejected_dir))
-        model = fit(explode_sections(stored.where("role = 'train'")), settings)
-        test = explode_sections(stored.where("role = 'test'"), "path").withColumnRenamed("label", "actual")
-        blocks = classify_blocks(test, model, settings, block_sizes)
-        return materialize(confusion.tally_grid(blocks, block_size=block_sizes))
+            rejected.union(stored.where("label IS NULL").select("path", "status")).write.parquet(str(rejected_dir))
+        return tally(stored, is_stored=True)
+
+
+def _tokenised_sections(books: DataFrame, archive: Archive, settings: ModelSettings) -> DataFrame:
+    """``(path, status, label, text)`` with tokens for a text. An unusable book has one row, with a null label."""
+    sections = explode_sections(cut_books(books, archive), "path", "status", keep_rejected=True)
+    return sections.withColumn("text", terms(F.col("text"), settings.min_length))
+
+
+def _fit_and_list_rejected(sections: DataFrame) -> tuple[TermCounts, DataFrame]:
+    """Fit a model, and carry each unusable book through the same pass as a note ``<status> <path>``.
+
+    A note is counted like a token. No real token holds a space, which tells the two apart again.
+    """
+    tokens = F.when(F.col("label").isNull(), F.array(F.concat_ws(" ", "status", "path"))).otherwise(F.col("text"))
+    counts = materialize(count_terms(sections, tokens))
+    is_note, note = F.col("term").contains(" "), F.split("term", " ", 2)
+    rejected = counts.where(is_note).select(note[1].alias("path"), note[0].alias("status"))
+    return TermCounts.measure(counts.where(~is_note)), rejected
 
 
 def train_and_evaluate(

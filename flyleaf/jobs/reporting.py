@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flyleaf.operators import confusion, lengths
 from flyleaf.operators.prediction_log import run_tallies
-from flyleaf.operators.scaling import materialize
+from flyleaf.operators.scaling import materialize, temporary_table
 from flyleaf.settings import require_positive
 from flyleaf.sources.folders import new_output
 from flyleaf.sources.length_dumps import parse_length_dumps
@@ -35,11 +36,15 @@ def summarize_reports(files: DataFrame, output: str) -> DataFrame:
 
 
 def profile_lengths(dumps: DataFrame, output: str) -> DataFrame:
-    """Write ``lengths`` (CSV), ``rejected`` and ``histograms``; return the one-row profile."""
-    with new_output(dumps.sparkSession, output) as folder:
-        entries = parse_length_dumps(dumps)
+    """Write ``lengths`` (CSV), ``rejected`` and ``histograms``; return the one-row profile.
+
+    The dumps are parsed once, into a column of numbers and a column of rejected entries.
+    """
+    rejected = F.when(F.col("n_words").isNull(), F.struct("path", "entry")).alias("rejected")
+    parsed = parse_length_dumps(dumps).select("n_words", rejected)
+    with new_output(dumps.sparkSession, output) as folder, temporary_table(parsed) as entries:
         accepted = entries.where("n_words IS NOT NULL").select("n_words")
         accepted.write.csv(str(folder / "lengths"), header=True)
-        entries.where("n_words IS NULL").select("path", "entry").write.parquet(str(folder / "rejected"))
+        entries.where("n_words IS NULL").select("rejected.*").write.parquet(str(folder / "rejected"))
         lengths.histograms(accepted).write.parquet(str(folder / "histograms"))
-    return lengths.profile(entries)
+        return materialize(lengths.profile(entries))

@@ -1,35 +1,37 @@
-"""Work through a list of requested evaluations, each with its own books and block size."""
+"""Work through a list of requested evaluations, each with its own books and block size.
+
+Patterns and block sizes travel as data, so any number of requests takes the same few Spark jobs
+and cuts each book once.
+"""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Sequence
-from itertools import count, islice
-from urllib.parse import quote
+from dataclasses import replace
+from itertools import count
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flyleaf.functions.decisions import predict
 from flyleaf.functions.patterns import from_glob
 from flyleaf.functions.text import terms, whole_number
 from flyleaf.operators import confusion
-from flyleaf.operators.lookup import SCORES, log_likelihoods
-from flyleaf.operators.scoring import score_blocks
+from flyleaf.operators.lookup import SCORES, Lookup, log_likelihoods
+from flyleaf.operators.scaling import broadcast_if_small, look_up, materialize
 from flyleaf.operators.sections import label_sections
 from flyleaf.operators.splits import split_books
-from flyleaf.operators.training import BY_LABEL, TermCounts, count_book_terms
-from flyleaf.settings import ARCHIVE, MODEL, Archive, ModelSettings
+from flyleaf.operators.training import TermCounts
+from flyleaf.settings import ARCHIVE, LABELS, MODEL, Archive, ModelSettings
 from flyleaf.sources.folders import Location, staging_folder
-from flyleaf.sources.reports import parse_reports, write_reports
+from flyleaf.sources.reports import add_reports, parse_reports
 from flyleaf.sources.text_files import read_text_files
 
 _ARGUMENTS = ("input_glob", "output_dir", "num_output_files", "block_size")
 _NUMERIC_ARGUMENTS = ("num_output_files", "block_size")
-_LONGEST_NAME = 240
+_FOLDERS = ["output_dir", "request_id"]
 
-# One pass over the corpus serves this many requests, with three count columns per pattern.
-_REQUESTS_PER_PASS = 10
+# File systems allow names of 255 bytes.
+_LONGEST_ESCAPED_NAME = 240
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
@@ -43,74 +45,91 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     return requests.withColumns({"problem": F.coalesce(*missing, *malformed), **numbers})
 
 
-def report_folder(root: Location, request: Row) -> Location:
-    """Where a request's report belongs: ``runs/<output_dir>/request=<id>`` under ``root``.
+def folder_name(typed: Column) -> Column:
+    """A hand-typed folder as a partition value, which Spark escapes so that it stays below the root.
 
-    ``output_dir`` was typed by hand. Escaping keeps it below the root and visible to readers, and
-    the last level keeps two requests that name the same folder apart.
+    A name that is too long or not printable ASCII becomes its opening, ``~`` and a digest of all of it.
     """
-    names = [quote(name, safe=" ")[:_LONGEST_NAME] for name in request.output_dir.split("/") if name]
-    visible = [re.sub(r"\A[._]|_\Z", lambda mark: f"%{ord(mark[0]):02X}", name) for name in names]
-    return root / "/".join(["runs", *visible, f"request={request.request_id}"])
+    escaped_length = F.length(typed) + 2 * F.regexp_count(typed, F.lit(r"\W"))
+    is_plain = (escaped_length <= _LONGEST_ESCAPED_NAME) & ~typed.rlike(r"[^ -~]|\._COPYING_\z")
+    opening = F.regexp_replace(F.substring(typed, 1, 64), r"\W", "_")
+    return F.when(is_plain, typed).otherwise(F.concat(opening, F.lit("~"), F.sha2(typed, 256)))
 
 
 def tally_requests(
-    books: DataFrame, requests: Sequence[Row], archive: Archive = ARCHIVE, settings: ModelSettings = MODEL
+    books: DataFrame, requests: DataFrame, archive: Archive = ARCHIVE, settings: ModelSettings = MODEL
 ) -> DataFrame:
-    """The tallies ``(request_id, block_size, ...)`` of a few valid requests, cutting each book once.
+    """Add its tally to each valid request.
 
     Every distinct pattern gets its own model, and every distinct pair of pattern and block size
     is tested once.
     """
-    globs = sorted({request.input_glob for request in requests})
-    models_by_size: dict[int, set[int]] = {}
-    for request in requests:
-        models_by_size.setdefault(request.block_size, set()).add(globs.index(request.input_glob))
-
-    matches = {f"in_{model}": F.col("path").rlike(from_glob(glob)) for model, glob in enumerate(globs)}
-    matched = books.select("path", "text").withColumns(matches).where(" OR ".join(matches))
-    conditions = [f"{match} AND {own}" for match in matches for own in BY_LABEL]
-    models = TermCounts.store(count_book_terms(matched, archive, settings, conditions))
-
-    own_models = ", ".join(f"IF({match}, {model}, NULL)" for model, match in enumerate(matches))
-    test = label_sections(split_books(matched, archive, settings.holdout).test, archive).selectExpr(
-        "path", "label AS actual", "text", f"explode(array_compact(array({own_models}))) AS model"
-    )
-    blocks = score_blocks(
-        test,
-        terms(F.col("text"), settings.min_length),
-        log_likelihoods(models, settings.floor, model_column="model"),
-        list(models_by_size),
-        {size: f"model IN ({', '.join(map(str, own))})" for size, own in models_by_size.items()},
+    by_pattern = requests.groupBy("input_glob").agg(F.collect_set("block_size").alias("block_sizes"))
+    patterns = materialize(
+        by_pattern.withColumns({"model": F.monotonically_increasing_id(), "regex": from_glob(F.col("input_glob"))})
     )
-    predictions = blocks.withColumn("predicted", predict(SCORES, "block_size"))
-    rows = ", ".join(f"({r.request_id}L, {globs.index(r.input_glob)}, {r.block_size})" for r in requests)
-    asked = books.sparkSession.sql(f"SELECT * FROM VALUES {rows} AS asked(request_id, model, block_size)")
+    sides = split_books(books.select("path", "text"), archive, settings.holdout)
+    measured = broadcast_if_small(patterns)
+    train, test = (_tokens_per_model(side, measured, archive, settings) for side in sides)
+
     run = ["model", "block_size"]
-    # At most one tally per request of this pass.
-    tallies = F.broadcast(confusion.tally(predictions, run))
-    return asked.join(tallies, run, "left").fillna(0, confusion.CELLS).drop("model")
-
-
-def _unfinished(checked: DataFrame, root: Location) -> Iterator[list[Row]]:
-    """The valid requests that have no finished report, a pass's worth at a time."""
-    valid = checked.where("problem IS NULL").sortWithinPartitions("input_glob", "request_id")
-    waiting = (row for row in valid.toLocalIterator() if not report_folder(root, row).is_finished())
-    while batch := list(islice(waiting, _REQUESTS_PER_PASS)):
-        yield batch
-
-
-def _with_reported_counts(checked: DataFrame, root: Location) -> DataFrame:
-    """``(request_id, valid)`` with the cells of each valid request's report, as found on disk."""
-    outcomes = checked.selectExpr("request_id", "problem IS NULL AS valid")
-    if not (root / "runs").exists():
-        return outcomes.withColumns({name: F.lit(None).cast("long") for name in confusion.CELLS})
-    files = read_text_files(root.spark, str(root / "runs")).withColumnRenamed("text", "content")
-    request_id = F.regexp_extract("path", r"/request=(-?[0-9]+)/[^/]*\z", 1).try_cast("long")
-    reported = parse_reports(files).select(
-        request_id.alias("request_id"), F.lit(True).alias("valid"), *confusion.CELLS
+    blocks = (
+        _fit_models(train, settings.floor)
+        .add_to(test.withColumn("term", _model_term()), keep_terms=False)
+        .withColumn("block_size", F.explode("block_sizes"))
+        .groupBy(*run, "path", F.col("label").alias("actual"), F.expr("pos div block_size"))
+        .agg(F.count("*").alias("n_tokens"), *(F.sum(score).alias(score) for score in SCORES))
+        .where("n_tokens = block_size")
+    )
+    tallies = confusion.tally(blocks.withColumn("predicted", predict(SCORES, "block_size")), run)
+    named = materialize(tallies.join(patterns.select("model", "input_glob"), "model").drop("model"))
+    return look_up(requests, named, ["input_glob", "block_size"], "request_id").fillna(0, confusion.CELLS)
+
+
+def _tokens_per_model(books: DataFrame, patterns: DataFrame, archive: Archive, settings: ModelSettings) -> DataFrame:
+    """Cut and tokenise the books that any pattern matches, and list their tokens for each that does."""
+
+    def depth(column: str) -> Column:
+        return F.regexp_count(column, F.lit("/"))
+
+    # No wildcard stands for a slash, so a path is only held against the patterns of its own depth.
+    matches = (depth("path") == depth("input_glob")) & F.rlike("path", F.col("regex"))
+    sections = label_sections(books.join(patterns, matches, "left_semi"), archive)
+    tokenised = sections.select("path", "label", terms(F.col("text"), settings.min_length).alias("tokens"))
+    tokens = F.posexplode_outer("tokens").alias("pos", "term")
+    listed = tokenised.join(patterns, matches).select("path", "label", "model", "block_sizes", tokens)
+    return listed.where("term IS NOT NULL")
+
+
+def _model_term() -> Column:
+    return F.concat_ws(" ", "model", "term")
+
+
+def _fit_models(tokens: DataFrame, floor: float) -> Lookup:
+    """One vocabulary for all models, in which each term is prefixed with its model."""
+    counted = [F.count_if(F.col("label") == c).alias(f"cnt_{c}") for c in LABELS]
+    counts = materialize(tokens.groupBy("model", "term").agg(*counted).withColumn("term", _model_term()))
+    totals = materialize(counts.groupBy("model").agg(*(F.sum(f"cnt_{c}").alias(f"total_{c}") for c in LABELS)))
+    models = replace(TermCounts.measure(counts), table=look_up(counts, totals, ["model"], salt_by="term"))
+    own_logs = {f"log_{c}": f"ln(try_divide(nullif(cnt_{c}, 0), total_{c}))" for c in LABELS}
+    return replace(log_likelihoods(models, floor), per_term=own_logs)
+
+
+def _reports_on_disk(requests: DataFrame, runs: Location) -> DataFrame:
+    """Add to each request the cells of the report in its own folder; null if there is none."""
+    if not runs.exists():
+        return requests.withColumns({name: F.lit(None).cast("long") for name in confusion.CELLS})
+    reports = parse_reports(read_text_files(runs.spark, str(runs)).withColumnRenamed("text", "content"))
+    name, number = (
+        F.regexp_extract("path", r"/output_dir=([^/]*)/request_id=([^/]*)/[^/]*\z", group) for group in (1, 2)
     )
-    return outcomes.join(reported, ["request_id", "valid"], "left")
+    placed = reports.select(
+        F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("output_dir"),
+        number.try_cast("long").alias("request_id"),
+        F.lit(True).alias("valid"),
+        *confusion.CELLS,
+    )
+    return requests.join(placed, [*_FOLDERS, "valid"], "left")
 
 
 def run_requests(
@@ -122,22 +141,25 @@ def run_requests(
 ) -> DataFrame:
     """Give every valid request its report under ``output``, and return all matrices.
 
-    A finished report is never touched, so after a stop the same call does only what is left. A
-    report is one file, which meets any ``num_output_files``. Invalid requests get null counts,
-    and each call lists them with their reasons in a new folder ``invalid/attempt=<n>``.
+    A report is one file, which meets any ``num_output_files``, in the request's own folder
+    ``runs/output_dir=<name>/request_id=<id>``. A finished report is never touched, so after a stop
+    the same call does only what is left. Invalid requests get null counts, and each call lists them
+    with their reasons in a new folder ``invalid/attempt=<n>``.
     """
     root = Location(books.sparkSession, output)
-    checked = validate_requests(requests)
+    checked = validate_requests(requests).withColumns(
+        {"valid": F.col("problem").isNull(), "output_dir": folder_name(F.col("output_dir"))}
+    )
     with staging_folder(root) as stage:
-        checked.where("problem IS NOT NULL").select("request_id", "problem").write.parquet(str(stage))
+        checked.where("NOT valid").select("request_id", "problem").write.parquet(str(stage))
         attempts = (root / f"invalid/attempt={number}" for number in count(1))
         stage.publish_as(next(folder for folder in attempts if not folder.exists()))
 
-    for batch in _unfinished(checked, root):
-        with staging_folder(root) as stage:
-            write_reports(tally_requests(books, batch, archive, settings), stage, folder_per="request_id")
-            for request in batch:
-                (stage / f"request_id={request.request_id}").publish_as(report_folder(root, request))
+    unreported = _reports_on_disk(checked, root / "runs").where(f"valid AND {confusion.CELLS[0]} IS NULL")
+    waiting = materialize(unreported.select(*_FOLDERS, "input_glob", "block_size"))
+    if not waiting.isEmpty():
+        add_reports(tally_requests(books, waiting, archive, settings), root / "runs", _FOLDERS)
 
-    matrices = confusion.matrix_rows(_with_reported_counts(checked, root))
+    reported = _reports_on_disk(checked, root / "runs").select("request_id", "valid", *confusion.CELLS)
+    matrices = confusion.matrix_rows(reported)
     return matrices.select("request_id", "actual", "valid", *matrices.columns[3:])

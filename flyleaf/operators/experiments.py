@@ -261,6 +261,25 @@ def learning_curve(
     return _with_class_totals(matrices, percents, "train_tokens", models)
 
 
+def _places_by_count(model: TermCounts, limits: Sequence[int]) -> DataFrame:
+    """``(label, term, cnt, place)`` of the commonest terms, with a place on the right side of each limit.
+
+    A histogram of the counts gives the range of places that the terms of each count share. Only the
+    terms of a range that a limit cuts are ranked one by one. A class of n tokens has fewer than
+    the square root of 2n different counts, which bounds the histogram's window and its broadcast.
+    """
+    counts = model.distributions().drop("prob")
+    last = F.sum("count").over(Window.partitionBy("label").orderBy(F.desc("cnt")))
+    ranges = counts.groupBy("label", "cnt").count().select(
+        "label", "cnt", (last - F.col("count")).alias("ahead"), last.alias("last")
+    )
+    reached = counts.join(F.broadcast(ranges.where(F.col("ahead") < max(limits))), ["label", "cnt"])
+    is_cut = F.expr(" OR ".join(f"(ahead < {limit} AND {limit} < last)" for limit in limits))
+    tied = top_per_group(reached.where(is_cut), ["label", "cnt"], [], "term", max(limits))
+    whole = reached.where(~is_cut).withColumn("place", F.col("last"))
+    return whole.unionByName(tied.withColumn("place", F.col("ahead") + F.col("place")))
+
+
 def pruned_models(
     passages: DataFrame,
     settings: ModelSettings = MODEL,
@@ -270,7 +289,7 @@ def pruned_models(
     """One matrix for each limit on a class's terms. The commonest stay and keep their probability."""
     train, test = split_passages(passages, settings.holdout)
     full = fit(train, settings)
-    ranked = top_per_group(full.distributions(), ["label"], [F.desc("cnt")], "term", max(term_limits))
+    ranked = _places_by_count(full, term_limits)
     kept = [
         f"sum(IF(label = {label} AND place <= {limit}, cnt, 0)) AS cnt_{column}"
         for column, (limit, label) in enumerate(product(term_limits, LABELS))

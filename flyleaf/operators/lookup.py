@@ -2,9 +2,8 @@
 
 A vocabulary keeps growing with the corpus, while most tokens are repeats of a few terms. So the
 vocabulary is measured, and broadcast whole if it fits the budget. Otherwise only its commonest
-terms are, and just the tokens that miss them travel to a shuffle join with the rest. No term that
-is common in training can then crowd a task. One that is common only in the scored texts is left
-to the skew handling of adaptive execution, which splits its partition.
+terms are, and just the tokens that miss them travel to a shuffle join with the rest. That join is
+salted, so not even a term that floods only the scored texts can crowd a task.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flyleaf.operators.scaling import ROW_OVERHEAD_BYTES, broadcast_budget
+from flyleaf.operators.scaling import ROW_OVERHEAD_BYTES, broadcast_budget, materialize, salted_look_up
 from flyleaf.operators.training import TermCounts, count_columns
 from flyleaf.settings import LABELS, MODEL
 
@@ -84,12 +83,10 @@ class Lookup:
         return rows
 
     def _add_rare(self, probed: DataFrame, keys: Sequence[str], missed: Sequence[str]) -> DataFrame:
-        """Complete the rows that missed the broadcast, by a shuffle join of just those tokens."""
-        joined = (
-            probed.selectExpr(*keys, *self.per_token, f"explode(array({', '.join(missed)})) AS _rare")
-            .where("_rare IS NOT NULL")
-            .join(self._entries(f"NOT ({self._is_common})"), F.expr("_rare = _entry"), "left")
-        )
+        """Complete the rows that missed the broadcast, by a salted join of just those tokens."""
+        tokens = probed.selectExpr(*keys, *self.per_token, f"explode(array({', '.join(missed)})) AS _entry")
+        rare_entries = self._entries(f"NOT ({self._is_common})")
+        joined = salted_look_up(tokens.where("_entry IS NOT NULL"), rare_entries, ["_entry"], salt_by=keys)
         values = self.per_token.items()
         if len(missed) == 1:
             return joined.selectExpr(*keys, *(f"{sql} AS {name}" for name, sql in values))
@@ -106,6 +103,8 @@ class Lookup:
         if self.fits_broadcast:
             return probed.select(*keys, *self.per_token)
         missed = [f"_missed_{nth}" for nth in range(len(terms))]
+        # Several branches read these rows, and none of them may tokenise or probe again.
+        probed = materialize(probed.select(*keys, *missed, *self.per_token))
         settled = probed.where(f"coalesce({', '.join(missed)}) IS NULL").select(*keys, *self.per_token)
         return settled.unionByName(self._add_rare(probed, keys, missed))
 

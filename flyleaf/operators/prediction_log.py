@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from flyleaf.functions.sql import of_class
 from flyleaf.operators import confusion
 from flyleaf.operators.scaling import fan_out, materialize, top_per_group
-from flyleaf.operators.sequences import neighbours, running_totals
+from flyleaf.operators.sequences import n_paged_levels, neighbours, page_keys, running_totals
 from flyleaf.settings import LABELS
 
 RUN = ("run_id", "block_size")
@@ -103,8 +103,9 @@ def compare_runs(log: DataFrame) -> DataFrame:
     """Pair each run with the next one that scored the same block, and count who was right."""
     place = ["block_size", "book_id", "actual", "word"]
     cases = " ".join(f"WHEN getbit({mask}, bit) = 1 THEN {c}" for c, mask in zip(LABELS, MASKS))
+    n_levels = n_paged_levels(log, "run_id")
     blocks = (
-        fan_out(pack(log), *place)
+        fan_out(pack(log), *place, *page_keys("run_id", n_levels))
         .selectExpr("*", _EACH_BIT)
         .withColumn("predicted", F.expr(f"CASE {cases} END"))
         .where("predicted IS NOT NULL")
@@ -117,7 +118,7 @@ def compare_runs(log: DataFrame) -> DataFrame:
         "count_if(a != b) AS n_changed",
     ]
     return (
-        neighbours(blocks, [*place, "bit"], "run_id", "predicted", positions=log)
+        neighbours(blocks, [*place, "bit"], "run_id", "predicted", n_levels)
         .selectExpr("*", "earlier.predicted AS a", "later.predicted AS b")
         .groupBy(F.expr("earlier.run_id AS run_a"), F.expr("later.run_id AS run_b"), "block_size")
         .agg(*map(F.expr, outcomes))

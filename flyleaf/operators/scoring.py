@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from flyleaf.functions.decisions import posteriors, predict
 from flyleaf.functions.text import terms
 from flyleaf.operators.lookup import SCORES, Lookup, log_likelihoods
-from flyleaf.operators.scaling import keep
+from flyleaf.operators.scaling import materialize
 from flyleaf.operators.tokens import key_columns
 from flyleaf.operators.training import TermCounts
 from flyleaf.settings import BLOCK_SIZE, LABELS, MODEL, ModelSettings, require_positive
@@ -37,14 +37,11 @@ def strips(texts: DataFrame, tokens: Column, width: int, keep_rest: bool = False
     A shorter last strip is dropped, or with ``keep_rest`` padded with nulls.
     """
     keys = key_columns(texts)
-    shifted = ", ".join(f"slice(_tokens, {nth + 1}, size(_tokens))" for nth in range(width))
-    fields = [f"_window.`{nth}` AS {name}" for nth, name in enumerate(strip_terms(width))]
-    return (
-        texts.select(*keys, tokens.alias("_tokens"))
-        .selectExpr(*keys, f"posexplode(arrays_zip({shifted})) AS (pos, _window)")
-        .where(f"pos % {width} = 0 AND _window.`{0 if keep_rest else width - 1}` IS NOT NULL")
-        .selectExpr(*keys, "pos", *fields)
-    )
+    last_start = f"size(_tokens) - {1 if keep_rest else width}"
+    fields = ", ".join(f"get(_tokens, pos + {nth}) AS {name}" for nth, name in enumerate(strip_terms(width)))
+    starts = f"IF({last_start} < 0, NULL, sequence(0, {last_start}, {width}))"
+    tokenised = texts.select(*keys, tokens.alias("_tokens"))
+    return tokenised.selectExpr(*keys, f"inline(transform({starts}, pos -> struct(pos AS pos, {fields})))")
 
 
 def _strip_width(block_size: int) -> int:
@@ -62,40 +59,40 @@ def score_blocks(
     tokens: Column,
     lookup: Lookup,
     block_sizes: Sequence[int] = (BLOCK_SIZE,),
-    wanted: dict[int, str] | None = None,
+    is_stored: bool = False,
 ) -> DataFrame:
     """One row per full block, ``(block_size, block_idx)``, with the sums of the lookup's values.
 
-    Each size cuts a text anew from its first token, and sizes with the same strip width share
-    their lookups. ``wanted`` may give, per size, an SQL condition on the texts to cut that way.
+    Each size cuts a text anew from its first token. The strips of a long block are summed in their
+    own task, before any shuffle, and long sizes with the same strip width share their lookups.
+    Sizes that cannot share them read the texts separately. Unless ``is_stored`` says that this is
+    cheap, the texts are then prepared once for all of them.
     """
     keys = key_columns(texts)
-    by_width: dict[int, list[int]] = {}
+    branches: dict[tuple[int, bool], list[int]] = {}
     for size in dict.fromkeys(block_sizes):
-        by_width.setdefault(_strip_width(size), []).append(size)
+        branches.setdefault((_strip_width(size), size > _MAX_STRIP_WIDTH), []).append(size)
 
-    if len(block_sizes) > 1 or block_sizes[0] > _MAX_STRIP_WIDTH or not lookup.fits_broadcast:
-        # Texts are smaller than their strips. Moving them once lets blocks be summed in place,
-        # and lets every branch below read the same shuffle instead of preparing the texts again.
-        texts = texts.repartition(*keys)
+    if len(branches) > 1 and not is_stored:
+        if lookup.fits_broadcast:
+            texts = texts.repartition(*keys)
+        else:
+            texts, tokens = materialize(texts.withColumn("text", tokens)), F.col("text")
 
     def blocks(width: int, sizes: list[int]) -> DataFrame:
-        chosen = keep(texts, F.expr(" OR ".join(wanted[size] for size in sizes))) if wanted else texts
-        scored = lookup.add_to(strips(chosen, tokens, width), strip_terms(width), keep_terms=False)
+        scored = lookup.add_to(strips(texts, tokens, width), strip_terms(width), keep_terms=False)
         if sizes == [width]:
             place = [f"{width} AS block_size", f"pos div {width} AS block_idx"]
             return scored.selectExpr(*keys, *place, *lookup.per_token)
-        own_sizes = ", ".join(f"IF({wanted[size]}, {size}, NULL)" if wanted else str(size) for size in sizes)
         return (
-            scored.selectExpr("*", f"stack({len(sizes)}, {own_sizes}) AS block_size")
-            .where("block_size IS NOT NULL")
+            scored.selectExpr("*", f"stack({len(sizes)}, {', '.join(map(str, sizes))}) AS block_size")
             .groupBy(*keys, "block_size", F.expr("pos div block_size AS block_idx"))
             .agg(F.count("*").alias("n_strips"), *sum_values(lookup))
             .where(f"n_strips * {width} = block_size")
             .drop("n_strips")
         )
 
-    return reduce(DataFrame.unionByName, (blocks(*group) for group in by_width.items()))
+    return reduce(DataFrame.unionByName, (blocks(width, sizes) for (width, _), sizes in branches.items()))
 
 
 def score_texts(texts: DataFrame, tokens: Column, lookup: Lookup) -> DataFrame:

@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 _PAGE_BITS = 16
 
 
-def _n_paged_levels(rows: DataFrame, position: str) -> int:
+def n_paged_levels(rows: DataFrame, position: str) -> int:
     """How often positions must be folded into pages until those of a group fit into one."""
     ((low, high),) = rows.select(F.min(position), F.max(position)).collect()
     span = 0 if low is None else high - low
     return max(span.bit_length() - 1, 0) // _PAGE_BITS
 
 
+def page_keys(position: str, n_levels: int) -> list[Column]:
+    """What a shuffle ahead of ``neighbours`` must add to its keys, lest it gather a whole group."""
+    return [F.shiftright(position, _PAGE_BITS)] if n_levels else []
+
+
 def running_totals(rows: DataFrame, group: Sequence[str], position: str, value: str) -> DataFrame:
     """Add the sum of ``value`` over the group's earlier rows as ``before``, and over all as ``total``."""
 
@@ -37,22 +42,22 @@ def running_totals(rows: DataFrame, group: Sequence[str], position: str, value:
         joined = paged.join(pages.drop(value), [*group, page])
         return joined.withColumn("before", F.col("before") + before).drop(page)
 
-    return add(rows, position, _n_paged_levels(rows, position))
+    return add(rows, position, n_paged_levels(rows, position))
 
 
 def neighbours(
-    rows: DataFrame, group: Sequence[str], position: str, value: str, positions: DataFrame | None = None
+    rows: DataFrame, group: Sequence[str], position: str, value: str, n_levels: int | None = None
 ) -> DataFrame:
     """One row for each two successive rows of a group, as structs ``earlier`` and ``later``.
 
-    ``positions`` may be a table with the same ``position`` values that is cheaper to measure.
+    ``n_levels`` may be measured on any cheaper table with the same ``position`` values.
     """
-    n_levels = _n_paged_levels(rows if positions is None else positions, position)
+    n_levels = n_paged_levels(rows, position) if n_levels is None else n_levels
     own = F.struct(position, value)
     level = rows.select(*group, F.col(position).alias("place"), own.alias("first"), own.alias("last"))
     pairs = []
     for remaining in range(n_levels, -1, -1):
-        page = [F.shiftright("place", _PAGE_BITS)] if remaining else []
+        page = page_keys("place", remaining)
         earlier = F.lag("last").over(Window.partitionBy(*group, *page).orderBy("place"))
         pairs.append(level.select(*group, earlier.alias("earlier"), F.col("first").alias("later")))
         if remaining:

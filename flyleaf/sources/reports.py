@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +55,17 @@ def write_reports(
     reports.write.partitionBy(*folders).text(str(folder))
 
 
+def add_reports(tallies: DataFrame, root: str | Location, folders: Sequence[str]) -> None:
+    """Add one file under ``root`` for each tally, in the folder that its ``folders`` columns name.
+
+    Each task moves its own finished files into place. A file that can be seen is therefore whole,
+    and nothing that a stopped job leaves behind is ever published by a later one.
+    """
+    reports = tallies.repartition(*folders).select(*folders, F.array_join(_lines(), "\n").alias("report"))
+    writer = reports.write.option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    writer.partitionBy(*folders).mode("append").text(str(root))
+
+
 def parse_reports(files: DataFrame) -> DataFrame:
     """Turn files ``(path, content)`` into tallies ``(path, block_size, ...)`` with a ``problem``.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flyleaf.sources.folders import Location
 from flyleaf.sources.tables import BOOK_FILES, Table
 
 
@@ -25,11 +26,15 @@ def read_files(
 ) -> DataFrame:
     """The path and content of each file, from a Parquet ``table`` of files or from the files.
 
-    Without a ``source_format``, a source whose name ends in ``.parquet`` is a table.
+    Without a ``source_format``, a source whose name ends in ``.parquet`` is a table. A file
+    that Spark does not read still gets a row, so that jobs list it among their rejects: an empty
+    one with empty content, and a hidden one with null.
     """
     if source_format is None:
         source_format = "parquet" if source.rstrip("/").endswith(".parquet") else "text"
     content = "text" if table is BOOK_FILES else "content"
     if source_format == "parquet":
         return table.read(spark, source).select("path", content)
-    return read_text_files(spark, source).select("path", F.col("text").alias(content))
+    files = read_text_files(spark, source).select("path", F.col("text").alias(content))
+    unread = [(path, None if n_bytes else "") for path, n_bytes in Location(spark, source).unread_files()]
+    return files.union(spark.createDataFrame(unread, "path string, content string")) if unread else files

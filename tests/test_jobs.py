@@ -1,15 +1,20 @@
 """What the batch jobs leave on disk, also when they are stopped and run again."""
 
+from contextlib import contextmanager
+
 import pyarrow.parquet as pq
 import pytest
 
+from flyleaf.functions.text import terms
 from flyleaf.jobs import evaluation, reporting, requests, stripping
 from flyleaf.plans import dumps
 from flyleaf.sources import tables
 from flyleaf.sources.folders import Location
 from flyleaf.sources.text_files import read_files, read_text_files
 from tests import made_up
+from tests.brute_force import held_out
 from tests.comparing import assert_rows, rows_of
+from tests.counting import counted
 from tests.made_up import PREFIX, SHORT_BOOKS, frame
 from tests.stopping import stopped_at
 
@@ -89,8 +94,8 @@ def test_requests_resume_without_touching_finished_reports(spark, books, tmp_pat
     rows = [(i, f"{PREFIX}shelf{i % 2}/*", f"dir{i}", "1", "3") for i in range(12)]
     rows += [(12, "*", "../../escape", "1", "3"), (13, "*", "x", "1", "2.5"), (14, "", "x", "1", "3")]
     asked, output = frame(spark, tables.RUN_REQUESTS, rows), tmp_path / "out"
-    with stopped_at(Location, "publish_as", call=3, afterwards=True):
-        requests.run_requests(asked, books, str(output), SHORT_BOOKS)
+    with stopped_at(requests, "add_reports", afterwards=True):
+        requests.run_requests(asked.where("request_id < 3"), books, str(output), SHORT_BOOKS)
     finished = {file: file.stat().st_mtime_ns for file in output.glob("runs/**/part-*")}
     assert 0 < len(finished) < 13
 
@@ -103,6 +108,65 @@ def test_requests_resume_without_touching_finished_reports(spark, books, tmp_pat
     assert_rows(resumed, rows_of(requests.run_requests(asked, books, str(tmp_path / "once"), SHORT_BOOKS)))
 
 
+def test_forty_requests_cut_each_book_once(spark, books, tmp_path, monkeypatch):
+    noted, n_sections = counted(spark, "text")
+    monkeypatch.setattr(requests, "terms", lambda text, length: terms(noted, length))
+    rows = [(i, f"{PREFIX}*/{'*' * (1 + i // 2)}", "out", "1", str(1 + i % 4)) for i in range(40)]
+    matrices = requests.run_requests(frame(spark, tables.RUN_REQUESTS, rows), books, str(tmp_path), SHORT_BOOKS)
+    assert (matrices.count(), n_sections.value) == (40 * 3, 12 * 3)
+
+
+def test_any_output_folder_gets_its_report_and_a_changed_one_counts_once(spark, books, tmp_path):
+    def run(names):
+        rows = [(i, f"{PREFIX}*/*", name, "1", "3") for i, name in enumerate(names)]
+        asked = frame(spark, tables.RUN_REQUESTS, rows)
+        return rows_of(requests.run_requests(asked, books, str(tmp_path), SHORT_BOOKS))
+
+    names = ["x" * 5000, "x" * 5001, "d/" * 2500, "é\x00", "a+b %2F=*?", "..", "x._COPYING_", "good"]
+    first = run(names)
+    assert len(first) == 3 * len(names) and all(None not in row for row in first)
+    assert len(list(tmp_path.glob("runs/output_dir=*"))) == len(names)
+    assert_rows(run([*names[:-1], "corrected"]), first)
+    assert list(tmp_path.glob("runs/output_dir=corrected/request_id=7/part-*"))
+
+
+@pytest.mark.parametrize(("sizes", "lists_rejects"), [([3], False), ([3], True), ([3, 5, 10], True)])
+def test_evaluation_cuts_each_book_once_and_stores_no_training_text(
+    spark, books, tmp_path, monkeypatch, sizes, lists_rejects
+):
+    noted, n_cut = counted(spark, "text")
+    stored_paths, store = [], evaluation.temporary_table
+
+    @contextmanager
+    def store_and_note(rows):
+        with store(rows) as table:
+            stored_paths.extend(path for (path,) in rows_of(table.select("path")))
+            yield table
+
+    monkeypatch.setattr(evaluation, "temporary_table", store_and_note)
+    rejected_dir = str(tmp_path / "rejected") if lists_rejects else None
+    evaluation.evaluate_books(books.withColumn("text", noted), sizes, SHORT_BOOKS, rejected_dir=rejected_dir)
+    assert n_cut.value == books.count()
+    assert bool(stored_paths) == lists_rejects and all(held_out(path, SHORT_BOOKS) for path in stored_paths)
+
+
+def test_files_that_spark_passes_over_reach_the_quarantine(spark, tmp_path):
+    folder = tmp_path / "books"
+    for name, text in {"a.txt": "An eBook", "empty.txt": "", "_preface.txt": "x", ".old/b.txt": "x"}.items():
+        (folder / name).parent.mkdir(exist_ok=True)
+        (folder / name).write_text(text)
+    stripping.strip_corpus(read_files(spark, str(folder)), str(tmp_path / "out"))
+    wanted = {"a.txt": "too_short", "empty.txt": "too_short", "_preface.txt": "no_text", ".old/b.txt": "no_text"}
+    found = stored(tmp_path / "out/quarantine", "path", "status")
+    assert_rows(found, [(f"file:{folder / name}", status) for name, status in wanted.items()])
+
+
+def test_length_profile_parses_each_dump_once(spark, odd_tables, tmp_path):
+    files, (noted, n_parsed) = tables.LENGTH_DUMPS.load(spark, odd_tables), counted(spark, "content")
+    reporting.profile_lengths(files.withColumn("content", noted), str(tmp_path / "out")).collect()
+    assert n_parsed.value == files.count()
+
+
 @pytest.mark.parametrize("max_files", [1, 2])
 def test_run_reports_stay_whole_within_the_file_limit(spark, tmp_path, max_files):
     rows = [(run, size, 0, 1, 0, 2, made_up.START) for run in (1, 2) for size in range(1, 12)]

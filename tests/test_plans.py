@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 from flyleaf.cli import QUERIES
 from flyleaf.operators import lengths, scoring, sections, training
 from flyleaf.operators.lookup import log_likelihoods
+from flyleaf.operators.prediction_log import compare_runs
 from flyleaf.operators.scaling import BROADCAST_SETTING, ROW_OVERHEAD_BYTES, broadcast_if_small
+from flyleaf.operators.tokens import token_rows
 from flyleaf.plans import corpus, runs
 from flyleaf.settings import SWEEP_SIZES
 from flyleaf.sources.folders import shared_folder
-from flyleaf.sources.tables import BOOK_FILES, PASSAGES
+from flyleaf.sources.tables import BLOCK_PREDICTIONS, BOOK_FILES, PASSAGES
+from tests.counting import counted
+from tests.made_up import frame
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -64,22 +68,33 @@ def test_short_blocks_are_scored_without_a_shuffle(examples, final_plan):
 
 
 @pytest.mark.parametrize("budget", [1 << 20, 1500])
-def test_all_block_sizes_share_one_scan(configured, examples, final_plan, budget):
+def test_all_block_sizes_share_one_scan(spark, configured, examples, budget):
+    noted, n_read = counted(spark, "text")
     with configured({BROADCAST_SETTING: budget, **NO_AUTOMATIC_BROADCAST}):
-        blocks = scoring.classify_blocks(examples, training.fit(examples), block_sizes=SWEEP_SIZES)
-        assert final_plan(blocks.groupBy("label", "predicted").count()).count("FileScan") == 1
-
-
-def test_a_term_that_floods_only_the_scored_texts_is_split(spark, configured, examples, final_plan):
-    flood = spark.range(0, 4000, 1, 8).selectExpr("id", "repeat('flood ', 30) || 'other' || id AS text")
-    # A partition is split along the tasks that wrote it, so this tiny input must not become one task.
-    small_limits = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-    }
-    with configured({BROADCAST_SETTING: 1500, **NO_AUTOMATIC_BROADCAST, **small_limits}):
-        assert "skew=true" in final_plan(scoring.classify_blocks(flood, training.fit(examples)))
+        texts = examples.withColumn("text", noted)
+        blocks = scoring.classify_blocks(texts, training.fit(examples), block_sizes=SWEEP_SIZES)
+        blocks.groupBy("label", "predicted").count().collect()
+    assert n_read.value == examples.count()
+
+
+def test_long_blocks_are_summed_before_any_shuffle(examples, final_plan):
+    plan = final_plan(scoring.classify_blocks(examples, training.fit(examples), block_sizes=[15]))
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1 and "REPARTITION" not in plan
+
+
+def test_a_large_vocabulary_tokenises_once_and_shares_a_flooding_term_among_tasks(spark, configured, examples):
+    flood = spark.range(0, 1000, 1, 8).selectExpr("id", "repeat('flood ', 30) || 'other' || id AS text")
+    tokens, n_tokenised = counted(spark, F.split("text", " "), "array<string>")
+    with configured({BROADCAST_SETTING: 1500, "spark.sql.adaptive.enabled": "false", **NO_AUTOMATIC_BROADCAST}):
+        scored = log_likelihoods(training.fit(examples)).add_to(token_rows(flood, tokens))
+        per_task = [row["count"] for row in scored.groupBy(F.spark_partition_id()).count().collect()]
+    assert n_tokenised.value == 1000
+    assert sum(per_task) == 31_000 and max(per_task) < 31_000 / 3
+
+
+def test_the_runs_of_one_block_are_shuffled_by_page(spark, final_plan):
+    log = frame(spark, BLOCK_PREDICTIONS, [(run, 3, 7, 1, 0, 1, None) for run in range(0, 400_000, 1000)])
+    assert re.search(r"Exchange hashpartitioning\(.*run_id#\d+L(, | >> )16.*REPARTITION", final_plan(compare_runs(log)))
 
 
 @pytest.mark.parametrize(("n_models", "fits"), [(1, True), (10, False)])
