@@ -14,6 +14,7 @@ from flyleaf.sources.tables import read_like, write_texts
 
 BROADCAST_SETTING = "spark.flyleaf.maxBroadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 128 << 20
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # What a row of a broadcast hash table takes besides its values.
 ROW_OVERHEAD_BYTES = 64
@@ -33,6 +34,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_free(rows: DataFrame) -> DataFrame:
+    """``materialize``, and have Spark drop the shuffles behind the rows now, not at its next garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES_SETTING)
+    settings.set(_FREE_SHUFFLES_SETTING, "true")
+    try:
+        # The setting is read when a DataFrame is made.
+        marked = rows.select("*")
+    finally:
+        settings.set(_FREE_SHUFFLES_SETTING, before)
+    return materialize(marked)
+
+
 @contextmanager
 def temporary_table(texts: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Store rows as large as the corpus in the shared folder for the length of a ``with`` block.
