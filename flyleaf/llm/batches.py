@@ -17,11 +17,11 @@ Kernel = Callable[[pa.Array], pa.Array]
 
 SPACE = ord(" ")
 
-# Tokenizers work on the distinct words of a batch, and a large batch has fewer of them per byte.
-WORD_BATCH_BYTES = 48 << 20
+_TEXTS_AT_A_TIME = 256
 
-# The first bytes of all Unicode white space in UTF-8.
-_MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
+# All bytes but those that open any Unicode white space in UTF-8, or the tag of a special token.
+_OPENS_WORD = ~np.isin(np.arange(256), [*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3, ord("<")])
+_IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 def slices(values: pa.Array, max_bytes: int) -> Iterator[pa.Array]:
@@ -99,6 +99,15 @@ class Words(NamedTuple):
         lists = per_word.take(self.index)
         return pa.ListArray.from_arrays(lists.offsets.take(self.bounds), lists.values)
 
+    def packed_ids(self, per_word: pa.ListArray) -> pa.Array:
+        """``concatenate`` for 32-bit ids, as bytes. A few texts at a time keep the working memory small."""
+        parts = []
+        for first in range(0, len(self.bounds) - 1, _TEXTS_AT_A_TIME):
+            bounds = self.bounds[first : first + _TEXTS_AT_A_TIME + 1]
+            ids = Words(self.distinct, self.index[bounds[0] : bounds[-1]], bounds - bounds[0]).concatenate(per_word)
+            parts.append(cut_bytes(ids.values.to_numpy(), ids.offsets.to_numpy(), pa.binary()))
+        return pa.concat_arrays(parts)
+
 
 def split_words(texts: pa.Array, find_cuts: Callable[[np.ndarray], np.ndarray]) -> Words:
     """Cut texts before the bytes that ``find_cuts`` marks. No byte is dropped."""
@@ -110,8 +119,13 @@ def split_words(texts: pa.Array, find_cuts: Callable[[np.ndarray], np.ndarray])
     return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(cuts, text_bounds))
 
 
-def spaces_before_words(data: np.ndarray) -> np.ndarray:
-    """Mark spaces that no white space follows. No byte-level token reaches back over one."""
+def word_openings(data: np.ndarray) -> np.ndarray:
+    """Mark bytes at which the byte-level split pattern is sure to start a match.
+
+    Those are a space right before a word, and a full stop or comma after an ASCII letter.
+    """
     is_cut = data == SPACE
-    is_cut[:-1] &= (~_MAY_OPEN_SPACE)[data[1:]]
+    is_cut[:-1] &= _OPENS_WORD[data[1:]]
+    marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[marks + 1] = _IS_ASCII_LETTER[data[marks]]
     return is_cut

@@ -157,13 +157,12 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Texts to ids. What stands between two spaces is encoded once per batch."""
-        stretches = batches.split_words(texts, batches.spaces_before_words)
+        stretches = batches.split_words(texts, batches.word_openings)
         encoded = [pa.array([], pa.list_(pa.int32()))]
         for part in batches.slices(stretches.distinct, _QUERY_BYTES):
             words = self._matches(part)
             encoded.append(words.concatenate(self._encode_words(words.distinct)))
-        ids = stretches.concatenate(pa.concat_arrays(encoded))
-        return batches.cut_bytes(ids.values.to_numpy(), ids.offsets.to_numpy(), pa.binary())
+        return stretches.packed_ids(pa.concat_arrays(encoded))
 
     def _matches(self, texts: pa.Array) -> batches.Words:
         found = map(self.pattern.findall, texts.to_numpy(zero_copy_only=False))

@@ -7,9 +7,10 @@ little-endian unsigned 32-bit integers.
 
 from __future__ import annotations
 
+import codecs
 import json
 import math
-import os
+import re
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
@@ -21,14 +22,22 @@ from tokenizers import Tokenizer
 
 from flyleaf.llm import batches
 from flyleaf.llm.documents import unused_name, with_fields
-from flyleaf.operators.scaling import fan_out, materialize
+from flyleaf.operators.scaling import broadcast_if_small, fan_out, materialize
 from flyleaf.settings import require_positive
 
 CAPACITY = 1024
 END_ID = 2
 
+# A larger batch has fewer distinct words per byte, but takes about eight times its size in memory.
+_BATCH_BYTES = 20 << 20
+
 _ID_BYTES = 4
-_CALL_BYTES = 1 << 12
+_ID_LISTS = pa.list_(pa.int32())
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
+# Byte-level vocabularies spell a visible byte as its Latin-1 character, and the others from U+0100 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SYMBOLS = "".join(chr(0x100 + _INVISIBLE_BYTES.index(b) if b in _INVISIBLE_BYTES else b) for b in range(256))
 
 
 def cut_pieces(
@@ -45,7 +54,7 @@ def cut_pieces(
     """
     require_positive("capacity", capacity)
     definition = docs.sparkSession.sparkContext.broadcast(_read_tokenizer(tokenizer_file))
-    ids = batches.map_texts(lambda: _Encoder(definition.value).encode, "binary", batches.WORD_BATCH_BYTES)
+    ids = batches.map_texts(lambda: _Encoder(definition.value).encode, "binary", _BATCH_BYTES)
     ended = docs.select("doc_id", F.concat(ids, F.lit(end_id.to_bytes(_ID_BYTES, "little"))).alias("ids"))
 
     last = (F.length("ids") / _ID_BYTES).cast("long") - 1
@@ -79,7 +88,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_size: int = 1 << 17)
     shards = fan_out(numbered.select(shard, F.col(number).alias("row"), "length"), "shard").groupBy("shard")
     places = shards.applyInArrow(pack_shard, "row long, sequence_id long, offset long")
 
-    place = unused_name(numbered)
+    place, places = unused_name(numbered), broadcast_if_small(materialize(places))
     places = places.select(F.col("row").alias(number), F.struct("sequence_id", "offset").alias(place))
     return with_fields(numbered.join(places, number), F.col(place)).drop(number, place)
 
@@ -169,9 +178,12 @@ def _read_tokenizer(tokenizer_file: str | Path) -> str:
     definition = Path(tokenizer_file).read_text("utf-8")
     parts = json.loads(definition)
     splitter = parts["pre_tokenizer"] or {}
-    plain_splitter = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    takes_spaces = any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in parts["added_tokens"])
-    if parts["normalizer"] or takes_spaces or not plain_splitter.items() <= splitter.items():
+    is_plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}.items() <= splitter.items()
+    adds_only_tags = all(
+        re.fullmatch("<[^ .,]+>", token["content"]) and not (token["lstrip"] or token["rstrip"])
+        for token in parts["added_tokens"]
+    )
+    if parts["normalizer"] or not is_plain or not adds_only_tags:
         raise ValueError(f"{tokenizer_file} is not a plain byte-level tokenizer")
     return definition
 
@@ -180,30 +192,20 @@ class _Encoder:
     """Gives the library each distinct word of a batch once."""
 
     def __init__(self, definition: str) -> None:
-        # A task has one core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        vocabulary = self.tokenizer.get_vocab()
-        self.n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        for token_id, token in self.tokenizer.get_added_tokens_decoder().items():
-            self.n_bytes[token_id] = len(token.content.encode())
+        self.merge = self.tokenizer.model.tokenize
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        words = batches.split_words(texts, batches.spaces_before_words)
-        encoded = map(self._encode_words, batches.slices(words.distinct, _CALL_BYTES))
-        ids = words.concatenate(pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *encoded]))
-        return batches.cut_bytes(ids.values.to_numpy(), ids.offsets.to_numpy(), pa.binary())
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Words that open with a lone space are encoded in one string, and told apart by token sizes."""
-        data, bounds = batches.flat_bytes(words)
-        runs_on = batches.spaces_before_words(data)[bounds[:-1]] & (np.diff(bounds) > 1)
-        runs_on[0] = False
-        strings = batches.cut_bytes(data, bounds[np.append(~runs_on, True)], pa.string()).to_pylist()
-        encodings = self.tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        ids = np.concatenate([encoding.ids for encoding in encodings], dtype=np.int32)
-        offsets = np.searchsorted(np.cumsum(self.n_bytes[ids]), bounds, "right")
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+        words = batches.split_words(texts, batches.word_openings)
+        encoded = [pa.array([], _ID_LISTS)]
+        for part in batches.slices(words.distinct, 1 << 16):
+            encoded.append(pa.array(map(self._encode_word, part.to_numpy(zero_copy_only=False)), _ID_LISTS))
+        return words.packed_ids(pa.concat_arrays(encoded))
+
+    def _encode_word(self, word: str) -> list[int]:
+        """Splitting takes most of the library's time, and a word of plain letters needs none."""
+        if _PLAIN_WORD.fullmatch(word):
+            return [token.id for token in self.merge(codecs.charmap_decode(word.encode(), "strict", _BYTE_SYMBOLS)[0])]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids

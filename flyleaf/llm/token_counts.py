@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from flyleaf.llm.batches import SPACE, WORD_BATCH_BYTES, map_texts, split_words
+from flyleaf.llm.batches import SPACE, map_texts, split_words
 from flyleaf.llm.documents import whole_text
 
 _ESCAPED_SPACE = "▁"
 
+# Only the distinct words of a batch are merged, and a large batch has fewer of them per byte.
+_BATCH_BYTES = 48 << 20
+
 
 def count_tokens(docs: DataFrame, model_file: str | Path, limit: int = 4096) -> DataFrame:
     """Add ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens).
@@ -27,7 +30,7 @@ def count_tokens(docs: DataFrame, model_file: str | Path, limit: int = 4096) ->
     Each row is counted on its own, in one pass without a shuffle.
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
-    n_tokens = map_texts(lambda: MergeCounter(model.value).count_texts, "long", WORD_BATCH_BYTES)
+    n_tokens = map_texts(lambda: MergeCounter(model.value).count_texts, "long", _BATCH_BYTES)
     counted = docs.withColumns({"n_bytes": F.octet_length(whole_text()).cast("long"), "n_tokens": n_tokens})
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
 
