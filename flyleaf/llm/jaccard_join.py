@@ -23,8 +23,8 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from flyleaf.llm import batches
 from flyleaf.llm.documents import apply_findings, document_key, unused_name
-from flyleaf.llm.linking import similar_groups, with_values
-from flyleaf.operators.scaling import broadcast_if_small, look_up, materialize, temporary_table
+from flyleaf.llm.linking import nodes_of, similar_groups, with_values
+from flyleaf.operators.scaling import broadcast_if_small, look_up, materialize, materialize_and_free, temporary_table
 
 _N_FRAGMENTS = 10
 _FRAGMENT_BOUNDS = np.array([(i << 64) // _N_FRAGMENTS for i in range(1, _N_FRAGMENTS)], np.uint64)
@@ -35,6 +35,8 @@ _SET_TYPE = "digest binary, size long, fragments array<array<long>>, bitmap arra
 # The first filter reads this many times the share of n-grams that a set may lack in its partner.
 _SCREEN_MARGIN = 1.5
 
+_SAMPLE_ONE_IN = 32
+
 
 def find_groups(docs: DataFrame, width: int = 5, min_percent: int = 80) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``.
@@ -94,12 +96,13 @@ def _members(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
         rows = materialize(leading.drop("fragments"))
         copies = rows.where("size > 0").groupBy("digest", "size")
         nodes = materialize(copies.agg(F.min(own).alias("node"), F.count("*").alias("n_rows")))
-        suspects = materialize(_not_ruled_out(nodes, leading, min_percent))
+        suspects = materialize_and_free(_not_ruled_out(nodes, leading, min_percent))
 
     chosen = texts.join(broadcast_if_small(suspects), "doc")
-    sets = materialize(_sets(chosen, width, _N_FRAGMENTS).select(own.alias("node"), "size", "fragments", "bitmap").distinct())
+    whole = _sets(chosen, width, _N_FRAGMENTS).select(own.alias("node"), "size", "fragments", "bitmap")
+    sets = materialize_and_free(whole.distinct().withColumn("number", F.monotonically_increasing_id()))
     groups = similar_groups(
-        materialize(_prefix_postings(sets, min_percent)),
+        materialize_and_free(_prefix_postings(sets, min_percent)),
         partial(_may_link, min_percent),
         partial(_verify, sets, min_percent),
         n_tries=2,
@@ -142,26 +145,45 @@ def _not_ruled_out(nodes: DataFrame, leading: DataFrame, min_percent: int) -> Da
     return counted.where(100 * F.zeroifnull("count") <= (100 - min_percent) * F.col("size")).select("doc")
 
 
+def _with_holders(sets: DataFrame) -> DataFrame:
+    """A row per set and shingle, with the count ``bucket_size`` and the hash ``bucket`` of the sets that hold it.
+
+    A sample names the shingles that would fill over a quarter of a task, of which there are at most four per task.
+    They are summed up by partial aggregates and broadcast. Only the rows of the others are gathered by shingle.
+    """
+    shingle = F.explode(F.flatten("fragments")).alias("shingle")
+    sample = sets.where(F.pmod(F.xxhash64("node"), F.lit(_SAMPLE_ONE_IN)) == 0)
+    n_tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    too_many = (sample.agg(F.sum("size")).first()[0] or 0) / (4 * n_tasks)
+    common = sample.select(shingle).groupBy("shingle").count().where(F.col("count") > too_many)
+
+    postings = sets.select("number", shingle)
+    holders = {"bucket_size": F.count("*"), "bucket": F.bit_xor(F.xxhash64("number"))}
+    of_common = postings.join(F.broadcast(common), "shingle", "left_semi").groupBy("shingle")
+    totals = of_common.agg(*(total.alias(name) for name, total in holders.items()))
+    marked = postings.join(F.broadcast(totals), "shingle", "left")
+    together = Window.partitionBy("shingle", "apart")
+    return marked.withColumn("apart", F.when(F.col("bucket").isNotNull(), F.col("number"))).select(
+        "number", *(F.coalesce(name, total.over(together)).alias(name) for name, total in holders.items())
+    )
+
+
 def _prefix_postings(sets: DataFrame, min_percent: int) -> DataFrame:
     """Post each set under its rarest shared shingles: as many as any partner must have one of.
 
     Shingles that occur in exactly the same sets form one bucket, so a shared passage is posted once.
     ``rest`` counts the set's shingles from a bucket on, and the most typical sets rank first.
     """
-    postings = sets.select("node", F.explode(F.flatten("fragments")).alias("shingle"))
-    holders = postings.groupBy("shingle").agg(
-        F.count("*").alias("bucket_size"), F.bit_xor(F.xxhash64("node")).alias("bucket")
-    )
-    shared = look_up(postings, materialize(holders.where("bucket_size > 1")), ["shingle"], "node")
-    buckets = shared.where("bucket_size > 1").groupBy("node", "bucket_size", "bucket").count()
+    shared = _with_holders(sets).where("bucket_size > 1")
+    buckets = shared.groupBy("number", "bucket_size", "bucket").count()
 
-    own = Window.partitionBy("node")
+    own = Window.partitionBy("number")
     placed = buckets.withColumns(
         {
             "rest": F.sum("count").over(own.orderBy(F.desc("bucket_size"), F.desc("bucket"))),
             "company": F.sum(F.col("count") * F.col("bucket_size")).over(own),
         }
-    ).join(sets.select("node", "size", "bitmap"), "node")
+    ).join(sets.drop("fragments"), "number")
     item = F.struct("node", (-F.col("company") / F.col("size")).alias("rank"), "size", "rest", "bitmap")
     prefixes = placed.where(100 * F.col("rest") >= min_percent * F.col("size"))
     return prefixes.select("bucket", "bucket_size", item.alias("item"))
@@ -181,7 +203,8 @@ def _may_link(min_percent: int, a: Column, b: Column) -> Column:
 
 def _verify(sets: DataFrame, min_percent: int, pairs: DataFrame) -> DataFrame:
     """Count each pair's overlap fragment by fragment, add the parts up, and keep the pairs that link."""
-    segments = sets.select("node", F.posexplode("fragments").alias("fragment", "value"))
+    needed = sets.join(broadcast_if_small(nodes_of(pairs)), "node", "left_semi")
+    segments = needed.select("node", F.posexplode("fragments").alias("fragment", "value"))
     totals = with_values(pairs, segments, "fragment").groupBy("a", "b").agg(
         F.sum(F.size(F.array_intersect("a_value", "b_value"))).alias("overlap"),
         F.sum(F.size("a_value") + F.size("b_value")).alias("total_size"),

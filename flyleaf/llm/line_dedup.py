@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flyleaf.functions.text import lower_case
 from flyleaf.llm.documents import apply_findings, document_key, let
-from flyleaf.llm.linking import similar_groups, with_values
+from flyleaf.llm.linking import nodes_of, similar_groups, with_values
 from flyleaf.operators.scaling import broadcast_if_small, look_up, materialize
 
 _WORD = r"[\p{LD}\p{M}]+"
@@ -53,10 +53,9 @@ def remove_repeated_lines(
         return close & (100 * F.least(*lengths) >= min_percent * F.greatest(*lengths))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        nodes = materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
         a, b = F.col("a_value"), F.col("b_value")
         allowed = F.greatest(F.size(a), F.size(b)).cast("long") * (100 - min_percent) / 100
-        worded = with_values(pairs, materialize(_words_at(texts, nodes)))
+        worded = with_values(pairs, materialize(_words_at(texts, nodes_of(pairs))))
         return worded.where(word_edits(a, b, allowed.cast("int")) >= 0).select("a", "b")
 
     followers = similar_groups(postings, may_link, verify, n_tries=16).where("node != first")

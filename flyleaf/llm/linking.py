@@ -44,6 +44,11 @@ def similar_groups(
     return look_up(groups, firsts, ["group"], "node", broadcast_bytes(groups)).select("node", "first")
 
 
+def nodes_of(pairs: DataFrame) -> DataFrame:
+    """Store each ``node`` that occurs in pairs ``(a, b)``."""
+    return materialize(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+
+
 def with_values(pairs: DataFrame, values: DataFrame, *parts: str) -> DataFrame:
     """Give pairs ``(a, b)`` the ``value`` of each node, as ``a_value`` and ``b_value``.
 
