@@ -17,6 +17,8 @@ from flyleaf.operators.scaling import broadcast_if_small, look_up, materialize
 
 _WORD = r"[\p{LD}\p{M}]+"
 
+_N_BLOCKS = 8
+
 # Eight votes in the top nibble would overflow a signed integer.
 _WORDS_PER_ROW = 7
 _EACH_NIBBLE = 0x1111111111111111
@@ -27,25 +29,24 @@ _FIRST_SYMBOL, _N_SYMBOLS = 0x10000, 1 << 20
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_percent: int = 80, max_distance: int = 3, n_blocks: int = 6
+    docs: DataFrame, min_percent: int = 80, max_distance: int = 3, key_blocks: int = 4
 ) -> DataFrame:
     """Keep, in the whole corpus, only the first occurrence of each group of similar lines.
 
     A line ends at a line feed, and is normalised to its lower-case runs of letters and digits. Two
     lines link if the 64-bit SimHashes of their distinct words differ in at most ``max_distance`` bits
     and their edit similarity, 1 - word edits / words of the longer, is at least ``min_percent``.
-    Links are followed through. More ``n_blocks`` give more and smaller buckets for a larger
-    corpus, and the same result.
+    Links are followed through. Lines meet where ``key_blocks`` bytes of their fingerprints agree;
+    more of them give a larger corpus more and smaller buckets, and the same result.
 
     Replaces ``text`` and adds ``n_lines`` and ``n_lines_removed``. Lines without a letter or digit
     always stay. Every row stays, even if no line does. A null text stays null and has no lines.
     Rows equal in id and text are one document, and each gets its result.
     """
-    if not 0 <= max_distance < n_blocks <= 64:
-        raise ValueError("n_blocks must be above max_distance and at most 64")
+    masks = pigeonhole_masks(max_distance, key_blocks)
     texts = docs.select(document_key().alias("doc"), "text")
     lines = materialize(distinct_lines(texts))
-    postings = materialize(_shared_buckets(lines, pigeonhole_masks(max_distance, n_blocks)))
+    postings = materialize(_shared_buckets(lines, masks))
 
     def may_link(a: Column, b: Column) -> Column:
         lengths = a["n_words"], b["n_words"]
@@ -65,7 +66,10 @@ def remove_repeated_lines(
 
 
 def distinct_lines(texts: DataFrame) -> DataFrame:
-    """Each normalised line of ``(doc, text)`` rows: ``node`` (its first place), ``n_words`` and ``fingerprint``."""
+    """Each normalised line of ``(doc, text)`` rows: ``node`` (its first place), ``n_words`` and ``fingerprint``.
+
+    Lines count as equal if they agree in those two and in a 64-bit digest of their words.
+    """
     lines = texts.select("doc.*", F.posexplode(F.split("text", "\n")).alias("line", "words"))
     hashed = lines.withColumn("words", _normalised(F.col("words"))).select(
         "id",
@@ -73,22 +77,28 @@ def distinct_lines(texts: DataFrame) -> DataFrame:
         "line",
         F.spark_partition_id().alias("task"),
         F.size("words").cast("long").alias("n_words"),
-        *(F.xxhash64(F.lit(half), "words").alias(f"digest_{half}") for half in (0, 1)),
+        F.xxhash64("words").alias("digest"),
         F.array_distinct("words").alias("words"),
     )
-    place = [name for name in hashed.columns if name != "words"]
-    counted = _count_votes(hashed, place)
-    node = F.struct(F.struct("id", "version").alias("doc"), "line")
-    voted = counted.withColumn("fingerprint", _majority_bits(F.col("sums"), F.col("n_votes")))
-    copies = voted.groupBy("digest_0", "digest_1", "n_words", "fingerprint")
-    return copies.agg(F.min(node).alias("node")).drop("digest_0", "digest_1")
+    copies = _with_fingerprints(hashed).groupBy("digest", "n_words", "fingerprint")
+    return copies.agg(F.min(F.struct(F.struct("id", "version").alias("doc"), "line")).alias("node")).drop("digest")
 
 
-def pigeonhole_masks(max_distance: int, n_blocks: int) -> list[int]:
-    """Signed 64-bit masks such that fingerprints within ``max_distance`` agree under at least one."""
-    blocks = [(1 << 64 * (i + 1) // n_blocks) - (1 << 64 * i // n_blocks) for i in range(n_blocks)]
-    masks = map(sum, combinations(blocks, n_blocks - max_distance))
-    return [mask - (mask >> 63 << 64) for mask in masks]
+def pigeonhole_masks(max_distance: int, key_blocks: int) -> list[int]:
+    """Signed masks of ``key_blocks`` bytes, such that fingerprints within ``max_distance`` agree under one.
+
+    The differing bits spoil at most ``max_distance`` of the eight bytes. Masks are chosen greedily
+    until every such choice of bytes leaves one untouched: 14 masks of four bytes for three bits.
+    """
+    if max_distance < 0 or not 1 <= key_blocks <= _N_BLOCKS - max_distance:
+        raise ValueError(f"key_blocks must be from 1 to {_N_BLOCKS} - max_distance")
+    candidates = [set(blocks) for blocks in combinations(range(_N_BLOCKS), key_blocks)]
+    uncovered, masks = list(combinations(range(_N_BLOCKS), max_distance)), []
+    while uncovered:
+        key = max(candidates, key=lambda blocks: sum(map(blocks.isdisjoint, uncovered)))
+        uncovered = [spoiled for spoiled in uncovered if not key.isdisjoint(spoiled)]
+        masks.append(int.from_bytes([0xFF * (block in key) for block in range(_N_BLOCKS)], signed=True))
+    return masks
 
 
 def word_edits(a: Column, b: Column, limit: Column) -> Column:
@@ -106,33 +116,34 @@ def word_edits(a: Column, b: Column, limit: Column) -> Column:
     return F.call_function("levenshtein", spelled(a), spelled(b), limit)
 
 
-def _count_votes(lines: DataFrame, place: list[str]) -> DataFrame:
-    """Per line, ``n_votes`` words and 32 ``sums``: in each half of one, how many word hashes have a bit set.
+def _with_fingerprints(lines: DataFrame) -> DataFrame:
+    """Replace ``words`` by the ``fingerprint`` of the bits that most of their hashes have set.
 
-    A few hashes are first added up within their row, 16 bits at a time in the nibbles of an integer.
-    ``place`` includes the task, so that not even a much repeated row makes a sum overflow.
+    Counters are packed into integers. A few hashes are added up within a row, in nibbles. Then
+    32 sums per line count two bits each, in their halves. Last, a bias makes a count above half
+    carry into bit 30 of its half. ``lines`` names the task, so a much repeated row cannot overflow a sum.
     """
-    hashes = {f"hash_{n}": f"if(first + {n} < size(words), xxhash64(get(words, first + {n})), 0L)" for n in range(_WORDS_PER_ROW)}
-    nibbles = [" + ".join(f"(shiftright({name}, {shift}) & {_EACH_NIBBLE})" for name in hashes) for shift in range(4)]
-    rows = (
+    place, slots = [name for name in lines.columns if name != "words"], range(_WORDS_PER_ROW)
+    hashes = [f"if({n} < n_votes, xxhash64(get(words, first + {n})), 0L) AS hash_{n}" for n in slots]
+    nibbles = [
+        " + ".join(f"(shiftright(hash_{n}, {shift}) & {_EACH_NIBBLE})" for n in slots) + f" AS nibbles_{shift}"
+        for shift in range(4)
+    ]
+    sums = [
+        f"sum(shiftright(nibbles_{bit % 4}, {bit - bit % 4}) & {15 * _BOTH_HALVES}) AS ones_{bit}" for bit in range(32)
+    ]
+    bias = f"({2**30 - 1} - sum(n_votes) div 2) * {_BOTH_HALVES} AS bias"
+    majorities = (f"shiftleft(shiftright(ones_{bit} + bias, 30) & {_BOTH_HALVES}, {bit})" for bit in range(32))
+    return (
         lines.where("size(words) > 0")
         .selectExpr("*", f"explode(sequence(0, size(words) - 1, {_WORDS_PER_ROW})) AS first")
         .selectExpr("*", f"least(size(words) - first, {_WORDS_PER_ROW}) AS n_votes")
-        .selectExpr(*place, "n_votes", *(f"{sql} AS {name}" for name, sql in hashes.items()))
-        .selectExpr(*place, "n_votes", *(f"{sql} AS nibbles_{shift}" for shift, sql in enumerate(nibbles)))
+        .selectExpr(*place, "n_votes", *hashes)
+        .selectExpr(*place, "n_votes", *nibbles)
+        .groupBy(*place)
+        .agg(*map(F.expr, [bias, *sums]))
+        .selectExpr(*place, " | ".join(majorities) + " AS fingerprint")
     )
-    sums = (f"sum(shiftright(nibbles_{bit % 4}, {bit - bit % 4}) & {15 * _BOTH_HALVES})" for bit in range(31, -1, -1))
-    return rows.groupBy(*place).agg(F.sum("n_votes").alias("n_votes"), F.expr(f"array({', '.join(sums)}) AS sums"))
-
-
-def _majority_bits(sums: Column, n_votes: Column) -> Column:
-    """The bits that most votes have set. A bias makes a count above half carry into bit 30 of its half."""
-    bias = (2**30 - 1 - F.shiftright(n_votes, 1)) * _BOTH_HALVES
-
-    def append(bits: Column, ones: Column) -> Column:
-        return F.shiftleft(bits, 1).bitwiseOR(F.shiftright(ones + bias, 30).bitwiseAND(_BOTH_HALVES))
-
-    return F.aggregate(sums, F.lit(0).cast("long"), append)
 
 
 def _normalised(line: Column) -> Column:

@@ -38,7 +38,8 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark):
 
 
 def test_a_dense_bucket_is_joined_up_with_a_linear_number_of_pairs(spark):
-    postings = spark.range(2000).selectExpr("0L AS bucket", "2000 AS bucket_size", "struct(id AS node, id AS rank) AS item")
+    item = "struct(id AS node, id AS rank) AS item"
+    postings = spark.range(2000).selectExpr("0L AS bucket", "2000 AS bucket_size", item)
     n_verified = []
 
     def verify(pairs):
@@ -69,9 +70,10 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(made_up.rows_beside_extras(kept, "doc_id", "text"), firsts)
 
 
-@pytest.mark.parametrize(("distance", "n_blocks"), [(0, 1), (2, 3), (3, 6)])
-def test_fingerprints_within_the_distance_share_a_mask(distance, n_blocks):
-    masks = line_dedup.pigeonhole_masks(distance, n_blocks)
+@pytest.mark.parametrize(("distance", "key_blocks", "n_masks"), [(0, 8, 1), (2, 4, 6), (3, 4, 14), (3, 5, 56)])
+def test_fingerprints_within_the_distance_share_a_mask(distance, key_blocks, n_masks):
+    masks = line_dedup.pigeonhole_masks(distance, key_blocks)
+    assert len(masks) == n_masks
     for bits in combinations(range(64), distance):
         difference = sum(1 << bit for bit in bits)
         assert any(not difference & mask for mask in masks)
@@ -86,15 +88,15 @@ def test_word_edits_equal_the_plain_table(spark):
     assert found == [(distance if distance <= 5 else -1,) for distance in distances]
 
 
-@pytest.mark.parametrize(("n_blocks", "settings"), [(6, {}), (4, made_up.NO_BROADCAST)])
-def test_lines_kept_equal_those_of_all_pairs(spark, configured, monkeypatch, n_blocks, settings):
+@pytest.mark.parametrize(("key_blocks", "settings"), [(4, {}), (2, made_up.NO_BROADCAST)])
+def test_lines_kept_equal_those_of_all_pairs(spark, configured, monkeypatch, key_blocks, settings):
     monkeypatch.setattr(linking, "_TILE", 16)
     reordered = ["red green blue black white", "White, black; blue green red", "RED green blue black white!\n--\n"]
-    rows = families(n_blocks, 90, "\n") + list(enumerate(reordered, 1000))
+    rows = families(key_blocks + 2, 90, "\n") + list(enumerate(reordered, 1000))
     wanted = brute_force.without_repeated_lines(rows)
     assert wanted[-2:] == [(1001, reordered[1], 1, 0), (1002, "--\n", 3, 1)]
     only_exact = brute_force.without_repeated_lines(rows, percent=100, distance=0)
     assert sum(row[3] for row in wanted) > 50 + sum(row[3] for row in only_exact)
     with configured(settings):
-        cleaned = line_dedup.remove_repeated_lines(made_up.corpus(spark, rows), n_blocks=n_blocks)
+        cleaned = line_dedup.remove_repeated_lines(made_up.corpus(spark, rows), key_blocks=key_blocks)
         assert_rows(made_up.rows_beside_extras(cleaned, "doc_id", "text", "n_lines", "n_lines_removed"), wanted)
