@@ -45,7 +45,7 @@ def _fold(n_folds: int) -> Column:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the lines that occur, exactly or nearly, earlier in the corpus."""
-    cleaned = line_dedup.remove_repeated_lines(_texts(spark, data_dir))
+    cleaned = line_dedup.remove_repeated_lines(read_table(spark, data_dir))
     return cleaned.select("doc_id", "n_lines", "n_lines_removed", "text")
 
 
@@ -97,7 +97,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of each text, whether the quality rules keep it, and the rules that it fails."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = quality_rules.apply_rules(_texts(spark, data_dir))
+    judged = quality_rules.apply_rules(read_table(spark, data_dir))
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules")
 
 

@@ -57,9 +57,9 @@ def odd_texts() -> list[tuple[int | None, str | None]]:
         "x",
         "X",
         "12 345 !!! <> #*$%&|",
-        "It's  they'll   we've\n\n\n don't      a 　 \x85b\x1c \x00 ▁ ▁▁x",
+        "It's  they'll   we've\n\n\n don't   \u00a0 \u2003a \u3000 \x85b\x1c \x00 ▁ ▁▁x",
         "<s> </s> <unk> <0x41> <|endoftext|> a<|endoftext|>b  <|endoftext|>",
-        "İSTANBUL ΟΔΟΣ ǅ ﬁ é 日本語のテキスト 😀👩‍👩‍👧 \U0010ffff नमस्ते ٣",
+        "İSTANBUL ΟΔΟΣ ǅ ﬁ é 日本語のテキスト 😀👩\u200d👩\u200d👧 \U0010ffff नमस्ते ٣",
         "one two three one two three one\nline\n \nline\nline\r\n",
         story,
         story,

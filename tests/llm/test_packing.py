@@ -57,7 +57,7 @@ def test_a_length_that_fits_no_bin_is_an_error(length):
 
 def test_pieces_hold_the_library_ids_and_only_a_first_one_is_short(spark):
     rng, file = random.Random(4), tokenizer_file("byte_bpe_50k.json")
-    awkward = ["".join(rng.choices(" \n  'sa1.é’", k=30)) for _ in range(300)]
+    awkward = ["".join(rng.choices(" \n\u00a0\u2003'sa1.é’", k=30)) for _ in range(300)]
     rows = [*made_up.odd_texts(), *enumerate([" a" * n for n in (62, 63, 64, 127, 128)] + awkward, 100)]
     library, wanted = Tokenizer.from_file(str(file)), []
     for doc_id, text in rows:

@@ -56,7 +56,8 @@ def test_odd_rows_equal_a_sequential_pass(spark, configured, settings):
 
 def test_every_later_copy_of_fifty_words_is_cut_and_nothing_else(spark):
     rng = random.Random(8)
-    passages = [made_up.words(rng, 50) for _ in range(100)] + [rng.choices("abcdefghijklmnop", k=50) for _ in range(100)]
+    passages = [made_up.words(rng, 50) for _ in range(100)]
+    passages += [rng.choices("abcdefghijklmnop", k=50) for _ in range(100)]
     phrase = made_up.words(rng, 20)
     planted = [(rng.randrange(40), own) for own in passages * 3 + [phrase] * 20]
     texts = [" ".join([*made_up.words(rng, at), *own, *made_up.words(rng, rng.randrange(40))]) for at, own in planted]
