@@ -7,6 +7,8 @@ until the near-duplicate stage keeps one of them. An empty table passes through
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,8 @@ from flyleaf.llm import jaccard_join, language_id, line_dedup, packing, substrin
 from flyleaf.llm.documents import rewrite_texts
 from flyleaf.llm.queries import read_table, tokenizer_file
 from flyleaf.operators.scaling import spread
-from flyleaf.sources.folders import scratch_path
+from flyleaf.session import build_session
+from flyleaf.sources.folders import new_output, scratch_path
 from flyleaf.sources.tables import read_like, write_texts
 
 
@@ -25,22 +28,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of similar lines, and drop documents that have no word left."""
-    return rewrite_texts(spread(docs, "doc_id"), line_dedup.remove_repeated_lines)
+    return rewrite_texts(docs, line_dedup.remove_repeated_lines)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id in each group of exact and near copies."""
-    return jaccard_join.drop_near_duplicates(spread(docs, "doc_id"))
+    return jaccard_join.drop_near_duplicates(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first copy of each long passage, and drop documents that have no word left."""
-    return rewrite_texts(spread(docs, "doc_id"), substring_dedup.remove_repeats)
+    return rewrite_texts(docs, substring_dedup.remove_repeats)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence of 1,024."""
-    pieces = packing.cut_pieces(spread(docs, "doc_id"), tokenizer_file("byte_bpe_50k.json"))
+    pieces = packing.cut_pieces(docs, tokenizer_file("byte_bpe_50k.json"))
     packed = packing.pack(pieces).withColumn("ids_crc32", F.crc32("ids"))
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
@@ -63,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         write_texts(docs, f"{folder}/{name}")
         docs = read_like(docs, f"{folder}/{name}")
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = ArgumentParser(description="Turn a table of documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the new folder for the sequences")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("flyleaf corpus pipeline")
+    with new_output(spark, args.output) as folder:
+        write_texts(packing.assemble(run(spark, args.data_dir)), folder)
+
+
+if __name__ == "__main__":
+    main()
