@@ -16,7 +16,7 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from flyleaf.functions.text import lower_case, terms
@@ -35,8 +35,8 @@ Templates = dict[str, list[tuple[int, ...]]]
 class TemplateSearch:
     """What counts as a template.
 
-    A run of words, like a template, has to occur in ``min_books`` books and in ``min_share`` of
-    them all. Fewer than ``min_story`` words without a common run are a title or an edit, not a story.
+    A template needs ``min_books`` books and ``min_share`` of them all, and a common run of words as
+    many occurrences. Fewer than ``min_story`` words without a common run are a title or an edit, not a story.
     Two templates whose similarity reaches ``same_from`` are one, and a section whose similarity to
     every template is below ``member_from`` follows none.
     """
@@ -45,43 +45,55 @@ class TemplateSearch:
     min_books: int = 3
     min_share: float = 0.01
     min_story: int = 25
-    same_from: float = 0.5
+    same_from: float = 0.3
     member_from: float = 0.25
 
 
-def _common_runs(books: DataFrame, length: int, min_support: int) -> DataFrame:
-    """``(path, n_runs, pos, run, words)`` for each place in a book where a common run of words starts."""
-    worded = books.select("path", terms(lower_case("text"), min_length=1).alias("words"))
+def _common_runs(books: DataFrame, archive: Archive, length: int, min_support: int) -> DataFrame:
+    """``(path, n_runs, pos, run, words)`` for each place in a book where a common run of words starts.
+
+    Stories have their stock phrases too. Those are known by how often they stand farther from both
+    ends of a book than any header or footer reaches, and are left out.
+    """
+    all_words = terms(lower_case("text"), min_length=1).alias("words")
     n_runs = F.greatest(F.array_size("words") - length + 1, F.lit(0))
     windows = F.arrays_zip(*(F.slice("words", first + 1, n_runs) for first in range(length)))
+    places = (
+        books.select("path", F.xxhash64("path").alias("book"), F.length("text").alias("n_chars"), all_words)
+        .withColumn("n_runs", n_runs)
+        .select("path", "book", "n_chars", "n_runs", F.posexplode(windows).alias("pos", "window"))
+        .withColumn("run", F.xxhash64("window"))
+    )
 
-    own_runs = F.array_distinct(F.transform(windows, lambda window: F.xxhash64(window)))
-    counted = worded.select(F.explode(own_runs).alias("run")).groupBy("run").count()
-    common = materialize(counted.where(F.col("count") >= min_support))
-
-    places = worded.select("path", n_runs.alias("n_runs"), F.posexplode(windows).alias("pos", "window"))
-    found = look_up(places.withColumn("run", F.xxhash64("window")), common, ["run"], salt_by="path")
-    words = F.concat_ws(" ", *(F.col("window")[str(nth)] for nth in range(length)))
-    return found.where("count IS NOT NULL").select("path", "n_runs", "pos", "run", words.alias("words"))
+    offset = F.col("pos") / F.col("n_runs") * F.col("n_chars")
+    is_deep = (offset > archive.header_window) & (F.col("n_chars") - offset > archive.footer_window)
+    is_common = (F.count("*") >= min_support) & (F.min("book") != F.max("book"))
+    judged = places.groupBy("run").agg((is_common & (10 * F.count_if(is_deep) < F.count("*"))).alias("is_common"))
+    found = look_up(places, materialize(judged.where("is_common")), ["run"], salt_by="path")
+    words = F.array(*(F.col("window")[str(nth)] for nth in range(length)))
+    # One word over and over is filler, not wording.
+    worthy = keep(found.where("is_common"), F.array_min(words) != F.array_max(words))
+    return worthy.select("path", "n_runs", "pos", "run", F.array_join(words, " ").alias("words"))
 
 
 def _sections(runs: DataFrame, min_story: int) -> DataFrame:
     """``(path, section, signature, border)``, where ``border`` is the run next to the story.
 
-    The longest stretch without a common run divides a book. From each end towards it, a section
-    reaches as far as gives the best score: a common run counts 2 and any other run -1.
+    The longest stretch without a common run divides a book; one without a story is all header. From
+    each end inwards a common run scores 2 and any other run -1. A section reaches to the best score
+    before the first fall that only a story can explain.
     """
     book, in_order = Window.partitionBy("path"), Window.partitionBy("path").orderBy("pos")
     pos, n_runs = F.col("pos"), F.col("n_runs")
 
-    def gap(size, divide):
+    def gap(size: Column, divide: Column) -> Column:
         return F.struct(size.alias("size"), divide.alias("divide"))
 
     before = gap(pos - F.lag("pos", default=0).over(in_order), pos)
     after = gap(F.coalesce(F.lead("pos").over(in_order), n_runs) - pos, pos + 1)
     gaps = fan_out(runs, "path").withColumn("gap", F.greatest(before, after))
     longest = F.max("gap").over(book)
-    in_header = pos < F.when(longest["size"] >= min_story, longest["divide"]).otherwise(n_runs / 2)
+    in_header = (pos < longest["divide"]) | (longest["size"] < min_story)
     sided = gaps.withColumns(
         {
             "section": F.when(in_header, "header").otherwise("footer"),
@@ -90,8 +102,11 @@ def _sections(runs: DataFrame, min_story: int) -> DataFrame:
     )
 
     side = Window.partitionBy("path", "section")
-    scored = sided.withColumn("score", 3 * F.row_number().over(side.orderBy("depth")) - F.col("depth"))
-    reached = scored.withColumn("best", F.max(F.struct("score", "depth")).over(side))
+    inwards = side.orderBy("depth")
+    scored = sided.withColumn("score", 3 * F.row_number().over(inwards) - F.col("depth"))
+    fallen = scored.withColumn("fall", F.max("score").over(inwards) - F.col("score"))
+    unbroken = fallen.withColumn("fall", F.max("fall").over(inwards)).where(F.col("fall") < 3 * min_story)
+    reached = unbroken.withColumn("best", F.max(F.struct("score", "depth")).over(side))
     inside = reached.where(f"depth <= best.depth AND best.score > {-min_story}")
     slots = ", ".join(f"min(xxhash64(run, {slot}))" for slot in range(_SLOTS))
     return inside.groupBy("path", "section").agg(
@@ -168,7 +183,8 @@ def assign_templates(
     A large template whose books lack a marker calls for a new one, and its border is the candidate.
     """
     min_support = max(search.min_books, math.ceil(search.min_share * books.count()))
-    sections = materialize(_sections(_common_runs(books, search.words_per_run, min_support), search.min_story))
+    runs = _common_runs(books, archive, search.words_per_run, min_support)
+    sections = materialize(_sections(runs, search.min_story))
 
     # Only some of a template's members agree in a whole band, so seeds need less support.
     templates = _choose(_seeds(sections, max(2, min_support // 4)), 0, search.same_from)
