@@ -23,15 +23,16 @@ def connected_groups(links: DataFrame) -> DataFrame:
     and links within one name vanish. The graph shrinks by a constant factor on average, whatever its
     shape. Each step is stored in the shared folder, and lookups are salted where they are not broadcast.
     """
-    links, renamings = links.where("a != b").select("a", "b"), []
+    renamings = []
     # A checkpoint would hand on its estimated size, whose digits triple with each step. A table has a real one.
     with ExitStack() as tables:
-        while link_bytes := broadcast_bytes(links := tables.enter_context(temporary_table(links))):
+        links = tables.enter_context(temporary_table(links.where("a != b").select("a", "b")))
+        while link_bytes := broadcast_bytes(links):
             # There are at most two nodes per link, and a row of names is as wide as a link.
             n_tasks, name_bytes = math.ceil(link_bytes / _BYTES_PER_TASK), 2 * link_bytes
             names = materialize(_lowest_neighbours(links, len(renamings) // _STEPS_PER_ORDER).coalesce(n_tasks))
             renamings.append((names, name_bytes))
-            links = links_between(links, names, name_bytes).coalesce(n_tasks)
+            links = tables.enter_context(temporary_table(links_between(links, names, name_bytes).coalesce(n_tasks)))
 
     groups, group_bytes = renamings.pop() if renamings else (links.toDF("node", "group").limit(0), 0)
     for names, name_bytes in reversed(renamings):
@@ -49,8 +50,10 @@ def rename(
 
 def links_between(links: DataFrame, groups: DataFrame, measured_bytes: int | None = None) -> DataFrame:
     """Turn links between nodes into one link for each pair of different groups."""
-    for end, other in ("ab", "ba"):
-        links = rename(links, end, groups, other, measured_bytes)
+    # Renaming one end can make all the links of a hub alike, so the salt is taken beforehand.
+    links = links.withColumn("link", F.xxhash64("a", "b"))
+    for end in "ab":
+        links = rename(links, end, groups, "link", measured_bytes)
     return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 

@@ -88,7 +88,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
         stages.append(spark.read.parquet(folder))
 
     monkeypatch.setattr(corpus_pipeline, "write_texts", write_and_note)
-    pieces = corpus_pipeline.run(spark, made_up.write_corpus(tmp_path, documents))
+    corpus_pipeline.main([made_up.write_corpus(tmp_path, documents), str(tmp_path / "sequences")])
 
     for stage in stages[:4]:
         assert stage.dtypes == queries.read_table(spark, tmp_path).dtypes
@@ -98,4 +98,6 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
     assert (lined[100], lined[101]) == (planted[100], own) and 12 in known and 12 not in lined
     assert 102 in lined and 102 not in distinct and stages[2].count() == stages[2].distinct().count()
     assert cut[103] == planted[103] and cut[104].startswith(other) and len(cut[104].split()) <= 125
-    assert_rows(pieces.where("piece = 0").select("doc_id"), rows_of(stages[3].select("doc_id")))
+    assert_rows(stages[4].where("piece = 0").select("doc_id"), rows_of(stages[3].select("doc_id")))
+    lengths = spark.read.parquet(str(tmp_path / "sequences")).selectExpr("sequence_id", "length(ids) div 4")
+    assert_rows(lengths, rows_of(stages[4].groupBy("sequence_id").sum("length")))
