@@ -85,12 +85,13 @@ def test_globs_match_like_their_plain_translation(spark):
     paths = ["".join(rng.choices("aab/.[\n😀", k=rng.randrange(6))) for _ in range(60)]
     plain = {"*": "[^/]*", "?": "[^/]"}
     rows = [
-        (path, patterns.from_glob(glob), bool(re.fullmatch(pattern, path)))
+        (path, glob, bool(re.fullmatch(pattern, path)))
         for glob in globs
         for pattern in ["".join(plain.get(c, re.escape(c)) for c in glob)]
         for path in paths
     ]
-    pairs = frame(spark, "path string, pattern string, matches boolean", rows)
+    pairs = frame(spark, "path string, glob string, matches boolean", rows)
+    pairs = pairs.withColumn("pattern", patterns.from_glob(F.col("glob")))
     assert sum(row[2] for row in rows) > 100
     assert_rows(pairs.where("(path RLIKE pattern) != matches"), [])
 
