@@ -85,7 +85,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
 
     def write_and_note(docs, folder):
         write(docs, folder)
-        stages.append(spark.read.parquet(folder))
+        stages.append(spark.read.parquet(str(folder)))
 
     monkeypatch.setattr(corpus_pipeline, "write_texts", write_and_note)
     corpus_pipeline.main([made_up.write_corpus(tmp_path, documents), str(tmp_path / "sequences")])
