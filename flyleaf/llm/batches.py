@@ -43,6 +43,9 @@ def map_values(values: Column, make_kernel: Callable[[], Kernel], result_type: s
         for batch in batches:
             kernel = kernel or make_kernel()
             yield from map(kernel, slices(batch, batch_bytes))
+        # The worker outlives the task, and should not sit on its memory while other stages run.
+        kernel = batch = None
+        pa.default_memory_pool().release_unused()
 
     # The mark keeps Catalyst from running the kernel a second time for a filter on its result.
     return F.arrow_udf(run, result_type).asNondeterministic()(values)
