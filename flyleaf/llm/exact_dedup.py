@@ -47,11 +47,12 @@ def _sliced(texts: DataFrame) -> DataFrame:
     """Add the splitter columns. ``slice`` is null unless a text's copies would crowd a range.
 
     The sample only balances the sort. It yields at most twice ``n_slices`` slices in all, which
-    bounds both broadcasts of this module.
+    bounds both broadcasts of this module. Copies are sliced by id and input partition, which also
+    splits those that share an id or have none, and which a repeated task does in the same way.
     """
     n_slices = _SLICES_PER_RANGE * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     content_hash = F.xxhash64("content").alias("content_hash")
-    sample = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(_SAMPLE_ONE_IN)) == 0)
+    sample = texts.sample(fraction=1 / _SAMPLE_ONE_IN, seed=0)
     weight = F.sum(F.length("content") + ROW_OVERHEAD_BYTES).alias("weight")
     groups = materialize(sample.groupBy(content_hash).agg(weight, F.count("*").alias("n_rows")))
     total = groups.agg(F.sum("weight")).first()[0] or 1
@@ -60,7 +61,7 @@ def _sliced(texts: DataFrame) -> DataFrame:
 
     keyed = texts.select("*", content_hash, F.substring("content", 1, _SPLITTER_BYTES).alias("opening"))
     joined = keyed.join(F.broadcast(crowded), "content_hash", "left")
-    return joined.withColumn("slice", F.pmod(F.hash("doc_id"), F.col("n_slices")))
+    return joined.withColumn("slice", F.pmod(F.hash("doc_id", F.spark_partition_id()), F.col("n_slices")))
 
 
 def _sorted_runs(sliced: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from flyleaf.llm import exact_dedup
@@ -36,6 +37,19 @@ def test_a_group_with_most_rows_is_shared_among_tasks(spark, configured):
         assert max(row["count"] for row in copies.groupBy(F.spark_partition_id()).count().collect()) < 3000
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_copies_under_one_id_are_shared_among_tasks_too(spark, configured, hot_id):
+    is_copy = F.col("id") % 4 > 0
+    docs = spark.range(6000, numPartitions=24).select(
+        F.when(is_copy, F.lit(hot_id)).otherwise(F.col("id")).alias("doc_id"),
+        F.when(is_copy, "same text").otherwise(F.format_string("text %d", "id")).alias("text"),
+    )
+    with configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        copies = exact_dedup.find_copies(docs)
+        assert_rows(copies, expected(docs.collect()))
+        assert max(row["count"] for row in copies.groupBy(F.spark_partition_id()).count().collect()) < 3000
+
+
 def test_texts_are_told_apart_even_if_all_hashes_collide(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup.F, "xxhash64", lambda column: F.lit(0).cast("long"))
     rows = [(i, "a long common opening " * 9 + str(i % 3)) for i in range(60)]
