@@ -26,6 +26,7 @@ _BOTH_HALVES = 1 << 32 | 1
 
 # Code points from here on are all valid, and there are 2**20 of them.
 _FIRST_SYMBOL, _N_SYMBOLS = 0x10000, 1 << 20
+_STRETCH_BYTES = 4 * 512
 
 
 def remove_repeated_lines(
@@ -57,7 +58,7 @@ def remove_repeated_lines(
         a, b = F.col("a_value"), F.col("b_value")
         allowed = F.greatest(F.size(a), F.size(b)).cast("long") * (100 - min_percent) / 100
         worded = with_values(pairs, materialize(_words_at(texts, nodes_of(pairs))))
-        return worded.where(word_edits(a, b, allowed.cast("int")) >= 0).select("a", "b")
+        return worded.where(within_edits(a, b, allowed.cast("int"))).select("a", "b")
 
     followers = similar_groups(postings, may_link, verify, n_tries=16).where("node != first")
     keepers = lines.join(broadcast_if_small(materialize(followers.select("node"))), "node", "left_anti")
@@ -106,14 +107,35 @@ def word_edits(a: Column, b: Column, limit: Column) -> Column:
 
     Each word is spelled as one character, by a 20-bit hash, so one edit in a million goes unseen.
     """
+    return F.call_function("levenshtein", *(F.decode(_spelled(words), "UTF-32") for words in (a, b)), limit)
+
+
+def within_edits(a: Column, b: Column, limit: Column) -> Column:
+    """Whether ``word_edits`` is at most ``limit``, without its quadratic cost for long near copies.
+
+    Editing two lines stretch by stretch is one way to edit them, so that sum bounds their distance
+    from above, in linear time. Only where it exceeds the limit are they compared as a whole.
+    """
+
+    def by_stretches(both: Column) -> Column:
+        def add_edits(total: Column, start: Column) -> Column:
+            stretches = (F.decode(F.substring(both[side], start, _STRETCH_BYTES), "UTF-32") for side in (0, 1))
+            return total + F.levenshtein(*stretches)
+
+        return F.aggregate(F.sequence(F.lit(1), n_bytes, F.lit(_STRETCH_BYTES)), F.lit(0), add_edits)
+
+    n_bytes = 4 * F.greatest(F.size(a), F.size(b))
+    bound = F.when(n_bytes > _STRETCH_BYTES, let(F.array(_spelled(a), _spelled(b)), by_stretches))
+    return F.when(bound <= limit, True).otherwise(word_edits(a, b, limit) >= 0)
+
+
+def _spelled(words: Column) -> Column:
+    """One character for each word, in UTF-32."""
 
     def symbol(word: Column) -> Column:
         return F.lpad(F.hex(_FIRST_SYMBOL + F.hash(word).bitwiseAND(_N_SYMBOLS - 1)), 8, "0")
 
-    def spelled(words: Column) -> Column:
-        return F.decode(F.unhex(F.concat_ws("", F.transform(words, symbol))), "UTF-32")
-
-    return F.call_function("levenshtein", spelled(a), spelled(b), limit)
+    return F.unhex(F.concat_ws("", F.transform(words, symbol)))
 
 
 def _with_fingerprints(lines: DataFrame) -> DataFrame:

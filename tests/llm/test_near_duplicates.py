@@ -88,6 +88,25 @@ def test_word_edits_equal_the_plain_table(spark):
     assert found == [(distance if distance <= 5 else -1,) for distance in distances]
 
 
+def test_comparing_by_stretches_never_changes_a_verdict(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_STRETCH_BYTES", 4 * 5)
+    rng = random.Random(17)
+    lines = [made_up.prose(rng, rng.randint(12, 40)) for _ in range(300)]
+    pairs = [[line.split(), made_up.edited(rng, line, rng.randrange(10)).split()] for line in lines]
+    pairs += [[[], []], [[], ["a"] * 6], [["a"] * 6, ["a"] * 2]]
+    table = spark.createDataFrame(pairs, "a array<string>, b array<string>")
+    found = rows_of(table.select(line_dedup.within_edits(F.col("a"), F.col("b"), F.lit(4))))
+    assert found == [(brute_force.edit_distance(*pair) <= 4,) for pair in pairs]
+
+
+def test_near_copies_of_a_very_long_line_are_not_compared_as_a_whole(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "word_edits", lambda a, b, limit: F.lit(-1))
+    rng = random.Random(18)
+    line = made_up.prose(rng, 200_000)
+    cleaned = line_dedup.remove_repeated_lines(made_up.corpus(spark, [(1, line), (2, made_up.edited(rng, line, 9))]))
+    assert_rows(cleaned.select("doc_id", "n_lines_removed"), [(1, 0), (2, 1)])
+
+
 @pytest.mark.parametrize(("key_blocks", "settings"), [(4, {}), (2, made_up.NO_BROADCAST)])
 def test_lines_kept_equal_those_of_all_pairs(spark, configured, monkeypatch, key_blocks, settings):
     monkeypatch.setattr(linking, "_TILE", 16)
