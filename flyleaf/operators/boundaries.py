@@ -19,7 +19,7 @@ from flyleaf.functions.text import could_have_words, lower_case, normalize, term
 from flyleaf.operators import cut_search
 from flyleaf.operators.lengths import within_band
 from flyleaf.operators.lookup import log_likelihoods
-from flyleaf.operators.scaling import broadcast_if_small, keep, materialize, temporary_table
+from flyleaf.operators.scaling import broadcast_if_small, keep, materialize, materialize_by, temporary_table
 from flyleaf.operators.sections import OK, cut_books, explode_sections
 from flyleaf.operators.training import TermCounts, add_counts, fit
 from flyleaf.settings import ARCHIVE, MODEL, Archive, ModelSettings, require_positive
@@ -114,11 +114,12 @@ def refine_boundaries(
     """Start from the marker cuts, then alternate between fitting the model and recutting the books.
 
     This stops after ``max_passes`` or once no cut moves. ``last_moved`` is the last pass in which
-    a book's cuts changed, or 1.
+    a book's cuts changed, or 1. The encoded books are shuffled once; a pass moves only vocabularies.
     """
     require_positive("max_passes", max_passes)
     with temporary_table(_cut_at_markers(books, archive)) as located:
         model, shards = fit(explode_sections(located), settings), _shards(located, settings)
+    shards = materialize_by(shards, "shard")
 
     passes: list[DataFrame] = []
     for number in range(1, max_passes + 1):

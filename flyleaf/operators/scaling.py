@@ -34,19 +34,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def materialize_and_free(rows: DataFrame) -> DataFrame:
     """``materialize``, and have Spark drop the shuffles behind the rows now, not at its next garbage collection."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES_SETTING)
-    settings.set(_FREE_SHUFFLES_SETTING, "true")
-    try:
-        # The setting is read when a DataFrame is made.
+    # The setting is read when a DataFrame is made.
+    with _setting(rows.sparkSession, _FREE_SHUFFLES_SETTING, "true"):
         marked = rows.select("*")
-    finally:
-        settings.set(_FREE_SHUFFLES_SETTING, before)
     return materialize(marked)
 
 
+def materialize_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """``materialize``, dealt out and sorted by ``keys``, so that no later grouping on them moves the rows."""
+    # A checkpoint remembers the layout of its rows only if its plan is not adaptive.
+    with _setting(rows.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        return materialize(fan_out(rows, *keys).sortWithinPartitions(*keys))
+
+
 @contextmanager
 def temporary_table(texts: DataFrame, *partition_by: str) -> Iterator[DataFrame]:
     """Store rows as large as the corpus in the shared folder for the length of a ``with`` block.

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from flyleaf.jobs.stripping import strip_with_model
-from flyleaf.operators import cut_search
+from flyleaf.operators import boundaries, cut_search
 from flyleaf.operators.boundaries import marker_errors, refine_boundaries
 from flyleaf.operators.scaling import BROADCAST_SETTING
 from flyleaf.operators.training import fit
@@ -113,6 +113,23 @@ def test_refine_boundaries(spark, books, blurred, max_passes):
     assert_rows(refined, [(path, len(own), *cuts[path], last_moved[path]) for path, own in tokens.items()])
 
 
+def test_no_pass_of_the_refinement_shuffles_the_books(spark, configured, monkeypatch, capsys, books):
+    cut, results = boundaries._cut, []
+
+    def cut_and_explain(*arguments):
+        result = cut(*arguments)
+        result.explain("formatted")
+        return result
+
+    monkeypatch.setattr(boundaries, "_cut", cut_and_explain)
+    for budget in (1 << 20, 0):
+        with configured({BROADCAST_SETTING: budget}):
+            results.append(rows_of(refine_boundaries(frame(spark, BOOK_FILES, books), SHORT_BOOKS, max_passes=2)))
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert shuffled and not any("codes#" in columns for columns in shuffled)
+    assert_rows(*results)
+
+
 def test_a_partition_of_many_books_is_cut_in_several_shards(spark, tmp_path):
     n_books = 2 * cut_search.BOOKS_PER_SHARD + 1
     rows = [(str(n), "licence " * n + "whale " * 20 + "refund") for n in range(n_books)]
