@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flyleaf.functions.text import terms
-from flyleaf.operators.scaling import materialize, top_per_group
+from flyleaf.operators.scaling import materialize, salt, top_per_group
 from flyleaf.operators.sections import label_sections
 from flyleaf.operators.splits import split_books
 from flyleaf.operators.tokens import key_columns
@@ -18,6 +18,8 @@ from flyleaf.settings import ARCHIVE, LABELS, MODEL, Archive, ModelSettings
 
 BY_LABEL = tuple(f"label = {label}" for label in LABELS)
 
+_COUNTERS_PER_FREQUENT_TERM = 20
+
 
 def count_columns(table: DataFrame) -> list[str]:
     """The ``cnt_0``, ``cnt_1``, ... columns of a table of term counts."""
@@ -133,11 +135,22 @@ def distinctive_terms(model: TermCounts, floor: float = MODEL.floor, limit: int
     return leaders.select("label", "place", "term", "cnt", "ratio")
 
 
-def frequent_terms(model: TermCounts, one_in: int = 1000) -> DataFrame:
-    """The terms that make up at least one in ``one_in`` of their class's tokens."""
-    return (
-        model.distributions()
-        .withColumn("class_tokens", F.lit(list(model.totals))[F.col("label")].cast("long"))
-        .where(f"cnt * {one_in} >= class_tokens")
-        .drop("prob")
+def frequent_terms(examples: DataFrame, settings: ModelSettings = MODEL, one_in: int = 1000) -> DataFrame:
+    """The terms that make up at least one in ``one_in`` of their class's tokens, from sketches of fixed size.
+
+    No such term is missed. ``est_cnt`` is never too low, and too high by less than a fifth of that
+    share, so a term just short of it may be listed too. The vocabulary is neither shuffled nor stored:
+    each task hands on one sketch per class, and those are merged in two steps.
+    """
+    n_counters = _COUNTERS_PER_FREQUENT_TERM * one_in
+    tokens = examples.withColumn("task", F.spark_partition_id()).select(
+        "label", salt("task").alias("shard"), F.explode(terms(F.col("text"), settings.min_length)).alias("term")
+    )
+    shards = tokens.groupBy("label", "shard").agg(
+        F.expr(f"approx_top_k_accumulate(term, {n_counters}) AS sketch"), F.count("*").alias("n_tokens")
+    )
+    classes = shards.groupBy("label").agg(
+        F.expr(f"approx_top_k_combine(sketch, {n_counters}) AS sketch"), F.sum("n_tokens").alias("class_tokens")
     )
+    leaders = f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (term, est_cnt)"
+    return classes.selectExpr("label", leaders, "class_tokens").where(f"est_cnt * {one_in} >= class_tokens")

@@ -80,7 +80,6 @@ def header_templates(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms that make up at least 0.1% of all headers, bodies or footers.
 
-    ``est_cnt`` is exact. The price is that of fitting a model: the whole vocabulary is shuffled and stored.
+    ``est_cnt`` exceeds the true count by less than 0.02% of ``class_tokens``, which is exact.
     """
-    model = training.fit(sections.label_sections(inputs.books(spark, data_dir)))
-    return training.frequent_terms(model).withColumnRenamed("cnt", "est_cnt")
+    return training.frequent_terms(sections.label_sections(inputs.books(spark, data_dir)))

@@ -9,6 +9,7 @@ import pytest
 from flyleaf.operators import resampling
 from flyleaf.operators.bootstrap import accuracy_interval
 from flyleaf.operators.templates import assign_templates
+from flyleaf.operators.training import frequent_terms
 from flyleaf.plans import corpus, dumps, runs, sections
 from flyleaf.plans.dumps_sql import DUMPED_LENGTHS_SQL
 from flyleaf.sources.tables import BLOCK_PREDICTIONS, BOOK_FILES
@@ -153,3 +154,19 @@ def test_every_book_gets_a_row_for_each_end(spark, request, tables):
     paths = rows_of(BOOK_FILES.load(spark, data_dir).select("path"))
     wanted = [(path, section) for (path,) in paths for section in ("header", "footer")]
     assert_rows(sections.header_templates(spark, data_dir).select("path", "section"), wanted)
+
+
+def test_frequent_terms_keep_their_bounds_when_the_vocabulary_outgrows_the_sketch(spark):
+    rng, one_in = random.Random(19), 100
+    texts = [(row % 2, [f"term{int(1e6 ** rng.random())}" for _ in range(500)]) for row in range(396)]
+    # A term that only a few tasks see is overestimated by what the other sketches have dropped.
+    texts += [(row % 2, ["burst"] * 500) for row in range(4)]
+    counts = Counter((label, term) for label, tokens in texts for term in tokens)
+    examples = frame(spark, "label int, text string", [(label, " ".join(tokens)) for label, tokens in texts])
+    found = rows_of(frequent_terms(examples.repartition(8), one_in=one_in))
+
+    least = 100_000 / one_in
+    excess = {(label, term): estimate - counts[label, term] for label, term, estimate, _ in found}
+    assert {row[-1] for row in found} == {100_000}
+    assert {key for key, count in counts.items() if count >= least} <= excess.keys()
+    assert 0 <= min(excess.values()) and 0 < max(excess.values()) < least / 5
