@@ -112,13 +112,15 @@ class Words(NamedTuple):
         return pa.concat_arrays(parts)
 
 
-def split_words(texts: pa.Array, find_cuts: Callable[[np.ndarray], np.ndarray]) -> Words:
-    """Cut texts before the bytes that ``find_cuts`` marks. No byte is dropped."""
+def split_words(
+    texts: pa.Array, find_cuts: Callable[[np.ndarray], np.ndarray], kind: pa.DataType = pa.string()
+) -> Words:
+    """Cut texts before the bytes that ``find_cuts`` marks, into strings or bytes. No byte is dropped."""
     data, text_bounds = flat_bytes(texts)
     is_cut = np.append(find_cuts(data), True)
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
-    words = cut_bytes(data, cuts, pa.string()).dictionary_encode()
+    words = cut_bytes(data, cuts, kind).dictionary_encode()
     return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(cuts, text_bounds))
 
 

@@ -81,10 +81,12 @@ SELECT start, token FROM state WHERE done
 
 WHOLE_WORDS_SQL = "SELECT word, token FROM words JOIN vocabulary USING (bytes)"
 
+# The ordered aggregate `list(bytes ORDER BY place)`, in a form that takes half the time.
 DECODE_SQL = """
-SELECT row, unhex(string_agg(coalesce(digits, error('unknown token id ' || token)), '' ORDER BY place))
+SELECT list_select(list(coalesce(bytes, error('unknown token id ' || token))), list_grade_up(list(place))) AS parts
 FROM tokens LEFT JOIN vocabulary USING (token)
-GROUP BY row
+GROUP BY word
+ORDER BY word
 """
 
 
@@ -144,16 +146,18 @@ class Codec:
 
     def __init__(self, vocabulary: pa.Table, merges: pa.Table) -> None:
         self.db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
-        self.db.from_arrow(vocabulary).select("*, hex(bytes) AS digits").create("vocabulary")
+        self.db.from_arrow(vocabulary).create("vocabulary")
         self.db.from_arrow(merges).create("merges")
         single_bytes = "SELECT token FROM vocabulary WHERE octet_length(bytes) = 1 ORDER BY bytes"
         self.token_of_byte = self._run(single_bytes).fetchnumpy()["token"]
+        word_openers = "SELECT token FROM vocabulary WHERE bytes < 'A'::BLOB"
+        self.word_openers = self._run(word_openers).fetchnumpy()["token"]
         self.pattern = regex.compile(SPLIT_PATTERN)
 
-    def _run(self, sql: str, **tables: dict) -> duckdb.DuckDBPyConnection:
+    def _run(self, sql: str, **tables: dict) -> duckdb.DuckDBPyRelation:
         for name, columns in tables.items():
             self.db.register(name, pa.table(columns))
-        return self.db.execute(sql)
+        return self.db.sql(sql)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Texts to ids. What stands between two spaces is encoded once per batch."""
@@ -193,15 +197,26 @@ class Codec:
         return pa.ListArray.from_arrays(np.searchsorted(starts, bounds).astype(np.int32), token_at[starts])
 
     def decode(self, ids: pa.Array) -> pa.Array:
-        """Ids to bytes."""
-        decoded = []
-        for part in batches.slices(ids, 4 * _QUERY_BYTES):
-            data, bounds = batches.flat_bytes(part)
-            row = np.repeat(np.arange(len(part), dtype=np.int32), np.diff(bounds) // 4)
-            tokens = {"row": row, "place": np.arange(len(row), dtype=np.int32), "token": data.view("<i4")}
-            spelled = dict(self._run(DECODE_SQL, tokens=tokens).fetchall())
-            decoded += [spelled.get(number, b"") for number in range(len(part))]
-        return pa.array(decoded, pa.binary())
+        """Ids to bytes. The ids of a word are decoded once per batch."""
+        words = batches.split_words(ids, self._word_openings, pa.binary())
+        spelled = [pa.array([], pa.binary())]
+        spelled += map(self._decode_words, batches.slices(words.distinct, 4 * _QUERY_BYTES))
+        data, bounds = batches.flat_bytes(pa.concat_arrays(spelled).take(words.index))
+        return batches.cut_bytes(data, bounds[words.bounds], pa.binary())
+
+    def _word_openings(self, data: np.ndarray) -> np.ndarray:
+        """Mark the ids of tokens that open with a space, digit or punctuation. Any cut decodes alike."""
+        is_cut = np.zeros(len(data), bool)
+        is_cut[::4] = np.isin(data.view("<i4"), self.word_openers)
+        return is_cut
+
+    def _decode_words(self, words: pa.Array) -> pa.Array:
+        data, bounds = batches.flat_bytes(words)
+        word = np.repeat(np.arange(len(words), dtype=np.int32), np.diff(bounds) // 4)
+        tokens = {"word": word, "place": np.arange(len(word), dtype=np.int32), "token": data.view("<i4")}
+        parts = self._run(DECODE_SQL, tokens=tokens).to_arrow_table()["parts"].combine_chunks()
+        spelled, token_bounds = batches.flat_bytes(parts.values)
+        return batches.cut_bytes(spelled, token_bounds[parts.offsets.to_numpy()], pa.binary())
 
     def round_trip(self, texts: pa.Array) -> pa.Array:
         ids = self.encode(texts)
