@@ -12,9 +12,10 @@ from flyleaf.operators.templates import assign_templates
 from flyleaf.operators.training import frequent_terms
 from flyleaf.plans import corpus, dumps, runs, sections
 from flyleaf.plans.dumps_sql import DUMPED_LENGTHS_SQL
+from flyleaf.plans.sections_sql import FREQUENT_TERMS_SQL
 from flyleaf.sources.tables import BLOCK_PREDICTIONS, BOOK_FILES
 from tests import brute_force, made_up
-from tests.comparing import assert_rows, rows_of, run_sql
+from tests.comparing import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.made_up import frame
 
 ALL_TABLES = pytest.mark.parametrize("tables", ["larger_tables", "odd_tables", "empty_tables"])
@@ -156,6 +157,19 @@ def test_every_book_gets_a_row_for_each_end(spark, request, tables):
     assert_rows(sections.header_templates(spark, data_dir).select("path", "section"), wanted)
 
 
+@pytest.mark.parametrize("tables", ["sample_tables", "odd_tables", "empty_tables"])
+def test_frequent_terms_are_exact_while_the_vocabulary_fits_the_sketch(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    assert_matches_sql(sections.frequent_terms(spark, data_dir), FREQUENT_TERMS_SQL, data_dir)
+
+
+def test_no_frequent_term_of_the_corpus_is_missed(spark, larger_tables):
+    found = {row[:2]: row[2:] for row in rows_of(sections.frequent_terms(spark, larger_tables))}
+    for label, term, count, n_tokens in rows_of(run_sql(FREQUENT_TERMS_SQL, larger_tables)):
+        estimate, class_tokens = found[label, term]
+        assert class_tokens == n_tokens and count <= estimate < count + n_tokens / 5000
+
+
 def test_frequent_terms_keep_their_bounds_when_the_vocabulary_outgrows_the_sketch(spark):
     rng, one_in = random.Random(19), 100
     texts = [(row % 2, [f"term{int(1e6 ** rng.random())}" for _ in range(500)]) for row in range(396)]

@@ -48,7 +48,6 @@ STATEMENTS = {
     sections.marker_usage: sections_sql.MARKER_USAGE_SQL,
     sections.shelf_yield: sections_sql.SHELF_YIELD_SQL,
     sections.split_sections: sections_sql.SPLIT_SECTIONS_SQL,
-    sections.frequent_terms: sections_sql.FREQUENT_TERMS_SQL,
     corpus.merge_deliveries: corpus_sql.MERGE_DELIVERIES_SQL,
     corpus.doc_keys: corpus_sql.DOC_KEYS_SQL,
     corpus.doc_lengths: corpus_sql.DOC_LENGTHS_SQL,
