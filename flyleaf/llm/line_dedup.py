@@ -1,58 +1,52 @@
-"""Fuzzy line deduplication by SimHash. Built-in functions only.
+"""Fuzzy line deduplication by word edit similarity. Built-in functions only.
 
-See Manku, Jain and Das Sarma, "Detecting Near-Duplicates for Web Crawling" (2007).
+A few edits break only a few of a line's pairs of adjacent words, so similar lines share one of their
+rarest pairs. See Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning" (2006).
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from contextlib import ExitStack
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flyleaf.functions.text import lower_case
 from flyleaf.llm.documents import apply_findings, document_key, let
 from flyleaf.llm.linking import nodes_of, similar_groups, with_values
-from flyleaf.operators.scaling import broadcast_if_small, look_up, materialize
+from flyleaf.operators.scaling import broadcast_if_small, freeing_shuffles, keep, materialize, temporary_table
 
 _WORD = r"[\p{LD}\p{M}]+"
 
-_N_BLOCKS = 8
+# Word frequencies only order the pairs. Any order gives the same result, so rough counts will do.
+_N_SLOTS, _COUNTED_SHARE = 1 << 16, 0.03
 
-# Eight votes in the top nibble would overflow a signed integer.
-_WORDS_PER_ROW = 7
-_EACH_NIBBLE = 0x1111111111111111
-_BOTH_HALVES = 1 << 32 | 1
+# A line's sketch has one of 256 bits set for each of its words.
+_SKETCH = [f"bits_{part}" for part in range(4)]
+
+# Up to this size, listing a bucket's pairs is cheaper than carrying it through the linking.
+_SMALL_BUCKET = 16
 
 # Code points from here on are all valid, and there are 2**20 of them.
 _FIRST_SYMBOL, _N_SYMBOLS = 0x10000, 1 << 20
 _STRETCH_BYTES = 4 * 512
 
 
-def remove_repeated_lines(
-    docs: DataFrame, min_percent: int = 80, max_distance: int = 3, key_blocks: int = 4
-) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_percent: int = 80) -> DataFrame:
     """Keep, in the whole corpus, only the first occurrence of each group of similar lines.
 
     A line ends at a line feed, and is normalised to its lower-case runs of letters and digits. Two
-    lines link if the 64-bit SimHashes of their distinct words differ in at most ``max_distance`` bits
-    and their edit similarity, 1 - word edits / words of the longer, is at least ``min_percent``.
-    Links are followed through. Lines meet where ``key_blocks`` bytes of their fingerprints agree;
-    more of them give a larger corpus more and smaller buckets, and the same result.
+    lines link if their edit similarity, 1 - word edits / words of the longer, is at least
+    ``min_percent``. The search misses no such pair, and links are followed through.
 
     Replaces ``text`` and adds ``n_lines`` and ``n_lines_removed``. Lines without a letter or digit
     always stay. Every row stays, even if no line does. A null text stays null and has no lines.
     Rows equal in id and text are one document, and each gets its result.
     """
-    masks = pigeonhole_masks(max_distance, key_blocks)
+    if not 0 < min_percent <= 100:
+        raise ValueError("min_percent must be from 1 to 100")
     texts = docs.select(document_key().alias("doc"), "text")
-    lines = materialize(distinct_lines(texts))
-    postings = materialize(_shared_buckets(lines, masks))
-
-    def may_link(a: Column, b: Column) -> Column:
-        lengths = a["n_words"], b["n_words"]
-        close = F.bit_count(a["fingerprint"].bitwiseXOR(b["fingerprint"])) <= max_distance
-        return close & (100 * F.least(*lengths) >= min_percent * F.greatest(*lengths))
 
     def verify(pairs: DataFrame) -> DataFrame:
         a, b = F.col("a_value"), F.col("b_value")
@@ -60,46 +54,39 @@ def remove_repeated_lines(
         worded = with_values(pairs, materialize(_words_at(texts, nodes_of(pairs))))
         return worded.where(within_edits(a, b, allowed.cast("int"))).select("a", "b")
 
-    followers = similar_groups(postings, may_link, verify, n_tries=16).where("node != first")
-    keepers = lines.join(broadcast_if_small(materialize(followers.select("node"))), "node", "left_anti")
-    kept = keepers.groupBy("node.doc").agg(F.collect_list("node.line").alias("lines"))
-    return apply_findings(docs, materialize(kept), _rewrite)
-
-
-def distinct_lines(texts: DataFrame) -> DataFrame:
-    """Each normalised line of ``(doc, text)`` rows: ``node`` (its first place), ``n_words`` and ``fingerprint``.
-
-    Lines count as equal if they agree in those two and in a 64-bit digest of their words.
+    with freeing_shuffles(docs.sparkSession), ExitStack() as tables:
+        with temporary_table(_described_lines(texts, min_percent)) as lines:
+            distinct = lines.join(broadcast_if_small(materialize(_later_copies(lines))), "number", "left_anti")
+            nodes = tables.enter_context(temporary_table(distinct.select("node")))
+            with temporary_table(_shared_buckets(distinct)) as buckets:
+                postings = tables.enter_context(temporary_table(_postings(buckets, distinct, min_percent)))
+        groups = similar_groups(postings, partial(_may_link, min_percent), verify, n_tries=16)
+        followers = materialize(groups.where("node != first").select("node"))
+        keepers = nodes.join(broadcast_if_small(followers), "node", "left_anti")
+        kept = materialize(keepers.groupBy("node.doc").agg(F.collect_list("node.line").alias("lines")))
+    return apply_findings(docs, kept, _rewrite)
+
+
+def line_buckets(hashes: Column, weights: Column, min_percent: int) -> Column:
+    """Keys for a line's word hashes, such that any two lines of similarity ``min_percent`` share one.
+
+    Counting its two ends, a line of n words has n + 1 pairs. Changing or dropping a word breaks two and
+    inserting one breaks one, so a similar line lacks at most 2n (1 - similarity) of them. The lightest
+    pair that both have is therefore among that many and one more. Below 50 percent every pair can
+    break, and single words are used.
     """
-    lines = texts.select("doc.*", F.posexplode(F.split("text", "\n")).alias("line", "words"))
-    hashed = lines.withColumn("words", _normalised(F.col("words"))).select(
-        "id",
-        "version",
-        "line",
-        F.spark_partition_id().alias("task"),
-        F.size("words").cast("long").alias("n_words"),
-        F.xxhash64("words").alias("digest"),
-        F.array_distinct("words").alias("words"),
-    )
-    copies = _with_fingerprints(hashed).groupBy("digest", "n_words", "fingerprint")
-    return copies.agg(F.min(F.struct(F.struct("id", "version").alias("doc"), "line")).alias("node")).drop("digest")
 
+    def key(*words: Column) -> Column:
+        weight = sum(weights[word.bitwiseAND(_N_SLOTS - 1)] for word in words)
+        return F.shiftleft(weight, 44).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*words), 20))
 
-def pigeonhole_masks(max_distance: int, key_blocks: int) -> list[int]:
-    """Signed masks of ``key_blocks`` bytes, such that fingerprints within ``max_distance`` agree under one.
-
-    The differing bits spoil at most ``max_distance`` of the eight bytes. Masks are chosen greedily
-    until every such choice of bytes leaves one untouched: 14 masks of four bytes for three bits.
-    """
-    if max_distance < 0 or not 1 <= key_blocks <= _N_BLOCKS - max_distance:
-        raise ValueError(f"key_blocks must be from 1 to {_N_BLOCKS} - max_distance")
-    candidates = [set(blocks) for blocks in combinations(range(_N_BLOCKS), key_blocks)]
-    uncovered, masks = list(combinations(range(_N_BLOCKS), max_distance)), []
-    while uncovered:
-        key = max(candidates, key=lambda blocks: sum(map(blocks.isdisjoint, uncovered)))
-        uncovered = [spoiled for spoiled in uncovered if not key.isdisjoint(spoiled)]
-        masks.append(int.from_bytes([0xFF * (block in key) for block in range(_N_BLOCKS)], signed=True))
-    return masks
+    if min_percent >= 50:
+        end = F.array(F.lit(0).cast("long"))
+        width, keys = 2, F.zip_with(F.concat(end, hashes), F.concat(hashes, end), lambda a, b: key(a, b))
+    else:
+        width, keys = 1, F.transform(hashes, lambda word: key(word))
+    n_broken = (F.size(hashes).cast("long") * width * (100 - min_percent) / 100).cast("int")
+    return F.array_distinct(F.slice(F.sort_array(keys), 1, n_broken + 1))
 
 
 def word_edits(a: Column, b: Column, limit: Column) -> Column:
@@ -138,56 +125,87 @@ def _spelled(words: Column) -> Column:
     return F.unhex(F.concat_ws("", F.transform(words, symbol)))
 
 
-def _with_fingerprints(lines: DataFrame) -> DataFrame:
-    """Replace ``words`` by the ``fingerprint`` of the bits that most of their hashes have set.
+def _normalised(line: Column) -> Column:
+    return F.regexp_extract_all(lower_case(line), F.lit(_WORD), 0)
 
-    Counters are packed into integers. A few hashes are added up within a row, in nibbles. Then
-    32 sums per line count two bits each, in their halves. Last, a bias makes a count above half
-    carry into bit 30 of its half. ``lines`` names the task, so a much repeated row cannot overflow a sum.
-    """
-    place, slots = [name for name in lines.columns if name != "words"], range(_WORDS_PER_ROW)
-    hashes = [f"if({n} < n_votes, xxhash64(get(words, first + {n})), 0L) AS hash_{n}" for n in slots]
-    nibbles = [
-        " + ".join(f"(shiftright(hash_{n}, {shift}) & {_EACH_NIBBLE})" for n in slots) + f" AS nibbles_{shift}"
-        for shift in range(4)
-    ]
-    sums = [
-        f"sum(shiftright(nibbles_{bit % 4}, {bit - bit % 4}) & {15 * _BOTH_HALVES}) AS ones_{bit}" for bit in range(32)
+
+def _word_weights(texts: DataFrame) -> Column:
+    """For each slot of word hashes, about the logarithm of its frequency. Slot 0 also holds the ends of lines."""
+    words = texts.sample(_COUNTED_SHARE, seed=0).select(F.explode(_normalised(F.col("text"))).alias("word"))
+    counts = dict(words.groupBy(F.xxhash64("word").bitwiseAND(_N_SLOTS - 1)).count().collect())
+    counts[0] = max(counts.values(), default=1)
+    weights = ",".join(str((counts.get(slot, 0) ** 2).bit_length()) for slot in range(_N_SLOTS))
+    return F.split(F.lit(weights), ",").cast("array<long>")
+
+
+def _described_lines(texts: DataFrame, min_percent: int) -> DataFrame:
+    """Each line with a word: a ``number``, its place ``node``, ``n_words``, ``digest``, ``buckets`` and its sketch."""
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    hashes = F.transform(_normalised(F.col("text")), lambda word: F.xxhash64(word))
+    hashed = keep(lines.select("doc", "line", hashes.alias("hashes")), F.size("hashes") > 0)
+    bits = F.array_distinct(F.transform("hashes", lambda word: F.shiftrightunsigned(word, 56).cast("int")))
+    sketch = [
+        f"aggregate(bits, 0L, (seen, bit) -> if(shiftright(bit, 6) = {part}, seen | shiftleft(1L, bit), seen)) {name}"
+        for part, name in enumerate(_SKETCH)
     ]
-    bias = f"({2**30 - 1} - sum(n_votes) div 2) * {_BOTH_HALVES} AS bias"
-    majorities = (f"shiftleft(shiftright(ones_{bit} + bias, 30) & {_BOTH_HALVES}, {bit})" for bit in range(32))
-    return (
-        lines.where("size(words) > 0")
-        .selectExpr("*", f"explode(sequence(0, size(words) - 1, {_WORDS_PER_ROW})) AS first")
-        .selectExpr("*", f"least(size(words) - first, {_WORDS_PER_ROW}) AS n_votes")
-        .selectExpr(*place, "n_votes", *hashes)
-        .selectExpr(*place, "n_votes", *nibbles)
-        .groupBy(*place)
-        .agg(*map(F.expr, [bias, *sums]))
-        .selectExpr(*place, " | ".join(majorities) + " AS fingerprint")
+    return hashed.withColumn("bits", bits).select(
+        F.monotonically_increasing_id().alias("number"),
+        F.struct("doc", "line").alias("node"),
+        F.size("hashes").cast("long").alias("n_words"),
+        F.xxhash64("hashes").alias("digest"),
+        line_buckets(F.col("hashes"), _word_weights(texts), min_percent).alias("buckets"),
+        *map(F.expr, sketch),
     )
 
 
-def _normalised(line: Column) -> Column:
-    return F.regexp_extract_all(lower_case(line), F.lit(_WORD), 0)
+def _later_copies(lines: DataFrame) -> DataFrame:
+    """The ``number`` of each line that agrees with an earlier one in length and in a 64-bit digest of its words."""
+    firsts = lines.groupBy("digest", "n_words").agg(F.min(F.struct("node", "number"))["number"].alias("number"))
+    return lines.select("number").join(firsts, "number", "left_anti")
+
+
+def _may_link(min_percent: int, a: Column, b: Column) -> Column:
+    """Whether two lines can have enough words in common. A bit that only one sets is a word that the other lacks."""
+
+    def enough(own: Column, other: Column) -> Column:
+        n_lacking = sum(F.bit_count(own[name].bitwiseAND(F.bitwise_not(other[name]))) for name in _SKETCH)
+        return 100 * (own["n_words"] - n_lacking) >= min_percent * F.greatest(a["n_words"], b["n_words"])
 
+    return enough(a, b) & enough(b, a)
 
-def _shared_buckets(lines: DataFrame, masks: list[int]) -> DataFrame:
-    """The postings of the buckets that hold more than one line."""
-    masked = lines.withColumn("mask", F.explode(F.lit(masks)))
-    postings = masked.withColumn("bucket", F.col("fingerprint").bitwiseAND(F.col("mask")))
-    sizes = postings.groupBy("bucket").agg(F.count("*").alias("bucket_size"))
-    shared = look_up(postings, materialize(sizes.where("bucket_size > 1")), ["bucket"], "node")
-    item = F.struct("node", F.col("fingerprint").alias("rank"), "fingerprint", "n_words")
-    return shared.where("bucket_size > 1").select("bucket", "bucket_size", item.alias("item"))
+
+def _shared_buckets(lines: DataFrame) -> DataFrame:
+    """The ``members`` of each bucket with several lines. A large bucket has a row for each line's ``number``."""
+    entries = lines.select("number", "n_words", F.explode("buckets").alias("bucket"))
+    sized = entries.withColumn("bucket_size", F.count("*").over(Window.partitionBy("bucket")))
+    number = F.when(F.col("bucket_size") > _SMALL_BUCKET, F.col("number"))
+    rows = sized.where("bucket_size > 1").groupBy("bucket", "bucket_size", number.alias("number"))
+    return rows.agg(F.collect_list(F.struct("n_words", "number")).alias("members"))
+
+
+def _postings(buckets: DataFrame, lines: DataFrame, min_percent: int) -> DataFrame:
+    """The postings of the large buckets, and a bucket of two for each pair that may link in a small one."""
+    items = lines.select("number", F.struct("node", F.col(_SKETCH[0]).alias("rank"), "n_words", *_SKETCH).alias("item"))
+    pairs = buckets.withColumn("a", F.explode("members")).withColumn("b", F.explode("members"))
+    near_in_length = pairs.where(f"a < b AND 100 * a.n_words >= {min_percent} * b.n_words")
+    numbers = near_in_length.selectExpr("a.number AS a", "b.number AS b").distinct()
+    met = numbers.join(items.toDF("a", "x"), "a").join(items.toDF("b", "y"), "b")
+    small = met.where(_may_link(min_percent, F.col("x"), F.col("y"))).select(
+        F.xxhash64("a", "b").alias("bucket"), F.lit(2).alias("bucket_size"), F.explode(F.array("x", "y")).alias("item")
+    )
+    return buckets.join(items, "number").select(*small.columns).unionByName(small)
 
 
 def _words_at(texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Fetch the normalised words of some lines, as ``value``."""
+    """Fetch the normalised words of some lines, as the 32-bit hashes in ``value``."""
     wanted = nodes.groupBy("node.doc").agg(F.collect_list("node").alias("nodes"))
 
     def fetch(lines: Column) -> Column:
-        return F.transform("nodes", lambda n: F.struct(n.alias("node"), _normalised(lines[n["line"]]).alias("value")))
+        def with_words(node: Column) -> Column:
+            hashes = F.transform(_normalised(lines[node["line"]]), lambda word: F.hash(word))
+            return F.struct(node.alias("node"), hashes.alias("value"))
+
+        return F.transform("nodes", with_words)
 
     found = texts.join(broadcast_if_small(wanted), "doc")
     return found.select(F.inline(let(F.split("text", "\n"), fetch))).distinct()

@@ -52,6 +52,13 @@ def materialize_and_free(rows: DataFrame) -> DataFrame:
     return materialize(marked)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have each DataFrame made in a ``with`` block drop its shuffles as soon as it is stored or collected."""
+    with _setting(spark, _FREE_SHUFFLES_SETTING, "true"):
+        yield
+
+
 def materialize_by(rows: DataFrame, *keys: str) -> DataFrame:
     """``materialize``, dealt out and sorted by ``keys``, so that no later grouping on them moves the rows."""
     # A checkpoint remembers the layout of its rows only if its plan is not adaptive.

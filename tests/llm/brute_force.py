@@ -58,12 +58,7 @@ def edit_distance(a: Sequence, b: Sequence) -> int:
     return row[-1]
 
 
-def simhash(line: Sequence[str]) -> int:
-    hashes = [spark_hash(word) for word in set(line)]
-    return sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64))
-
-
-def without_repeated_lines(rows: Sequence[tuple], percent: int = 80, distance: int = 3) -> list[tuple]:
+def without_repeated_lines(rows: Sequence[tuple], percent: int = 80) -> list[tuple]:
     """``(doc_id, text, n_lines, n_lines_removed)`` for each row."""
 
     def normalised(line: str) -> tuple[str, ...]:
@@ -71,11 +66,12 @@ def without_repeated_lines(rows: Sequence[tuple], percent: int = 80, distance: i
 
     documents = {row: [] if row[1] is None else row[1].split("\n") for row in in_document_order(rows)}
     distinct = list(filter(None, dict.fromkeys(normalised(line) for own in documents.values() for line in own)))
-    prints = list(map(simhash, distinct))
+    bags = list(map(Counter, distinct))
 
     def linked(a: int, b: int) -> bool:
         longer = max(len(distinct[a]), len(distinct[b]))
-        close = (prints[a] ^ prints[b]).bit_count() <= distance
+        # Only words that both lines have can stay unedited.
+        close = 100 * (bags[a] & bags[b]).total() >= percent * longer
         return close and 100 * (longer - edit_distance(distinct[a], distinct[b])) >= percent * longer
 
     group, seen, results = dict(zip(distinct, first_linked(len(distinct), linked))), set(), {}

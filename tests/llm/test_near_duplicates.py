@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,13 +70,30 @@ def test_one_row_of_each_group_stays(spark):
     assert_rows(made_up.rows_beside_extras(kept, "doc_id", "text"), firsts)
 
 
-@pytest.mark.parametrize(("distance", "key_blocks", "n_masks"), [(0, 8, 1), (2, 4, 6), (3, 4, 14), (3, 5, 56)])
-def test_fingerprints_within_the_distance_share_a_mask(distance, key_blocks, n_masks):
-    masks = line_dedup.pigeonhole_masks(distance, key_blocks)
-    assert len(masks) == n_masks
-    for bits in combinations(range(64), distance):
-        difference = sum(1 << bit for bit in bits)
-        assert any(not difference & mask for mask in masks)
+@pytest.mark.parametrize("percent", [30, 50, 65, 80])
+def test_similar_lines_share_a_bucket(spark, percent):
+    lines = [line for n_words in range(1, 6) for line in product((1, 2, 3), repeat=n_words)]
+    table = spark.createDataFrame([(list(line),) for line in lines], "hashes array<long>")
+    weights = F.lit([3, 0, 1, 1]).cast("array<long>")
+    buckets = [set(own) for (own,) in table.select(line_dedup.line_buckets(table.hashes, weights, percent)).collect()]
+    for (a, a_buckets), (b, b_buckets) in combinations(zip(lines, buckets), 2):
+        if 100 * (len(b) - brute_force.edit_distance(a, b)) >= percent * len(b):
+            assert a_buckets & b_buckets
+
+
+def test_lines_at_the_threshold_go_and_lines_just_below_it_stay(spark):
+    rng, texts = random.Random(19), []
+    for n_words, extra_edits, replacement in product((5, 9, 10, 14, 20, 31, 50), (0, 1), (["other"], [])):
+        line = made_up.words(rng, n_words)
+        texts.append(" ".join(line))
+        for edit in reversed(range(n_words // 5 + extra_edits)):
+            line[3 * edit + 1 : 3 * edit + 2] = replacement
+        texts.append(" ".join(line))
+    rows = list(enumerate(texts))
+    wanted = brute_force.without_repeated_lines(rows)
+    assert [row[3] for row in wanted] == [0, 1, 0, 1, 0, 0, 0, 0] * 7
+    cleaned = line_dedup.remove_repeated_lines(made_up.corpus(spark, rows))
+    assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_lines_removed"), wanted)
 
 
 def test_word_edits_equal_the_plain_table(spark):
@@ -107,15 +124,15 @@ def test_near_copies_of_a_very_long_line_are_not_compared_as_a_whole(spark, monk
     assert_rows(cleaned.select("doc_id", "n_lines_removed"), [(1, 0), (2, 1)])
 
 
-@pytest.mark.parametrize(("key_blocks", "settings"), [(4, {}), (2, made_up.NO_BROADCAST)])
-def test_lines_kept_equal_those_of_all_pairs(spark, configured, monkeypatch, key_blocks, settings):
+@pytest.mark.parametrize(("seed", "settings"), [(6, {}), (4, made_up.NO_BROADCAST)])
+def test_lines_kept_equal_those_of_all_pairs(spark, configured, monkeypatch, seed, settings):
     monkeypatch.setattr(linking, "_TILE", 16)
     reordered = ["red green blue black white", "White, black; blue green red", "RED green blue black white!\n--\n"]
-    rows = families(key_blocks + 2, 90, "\n") + list(enumerate(reordered, 1000))
+    rows = families(seed, 90, "\n") + list(enumerate(reordered, 1000))
     wanted = brute_force.without_repeated_lines(rows)
     assert wanted[-2:] == [(1001, reordered[1], 1, 0), (1002, "--\n", 3, 1)]
-    only_exact = brute_force.without_repeated_lines(rows, percent=100, distance=0)
+    only_exact = brute_force.without_repeated_lines(rows, percent=100)
     assert sum(row[3] for row in wanted) > 50 + sum(row[3] for row in only_exact)
     with configured(settings):
-        cleaned = line_dedup.remove_repeated_lines(made_up.corpus(spark, rows), key_blocks=key_blocks)
+        cleaned = line_dedup.remove_repeated_lines(made_up.corpus(spark, rows))
         assert_rows(made_up.rows_beside_extras(cleaned, "doc_id", "text", "n_lines", "n_lines_removed"), wanted)
