@@ -45,10 +45,11 @@ def remove_repeats(docs: DataFrame, min_words: int = 50, window: int = 10) -> Da
 def find_repeats(docs: DataFrame, min_words: int = 50, window: int = 10) -> DataFrame:
     """The key ``doc`` of each document with repeats, and their ``spans``: word ``start`` and ``stop``, from 0.
 
-    A chunk is a repeat if its digest occurs earlier in its text or in an earlier document. A span is
-    a run of such chunks as long as a passage of ``min_words`` is sure to leave: 25 words with the
-    defaults. So every later copy of such a passage is found, up to a few words at its edges, however
-    it is spaced; the first copy stays whole, and so do phrases shorter than that run.
+    A run is a row of chunks as long as a passage of ``min_words`` is sure to leave: 25 words with the
+    defaults. It is a repeat if its digest, taken over all its words, occurs earlier in its text or in an
+    earlier document. Repeats that overlap or touch make a span. So every later copy of such a passage is
+    found, up to a few words at its edges, however it is spaced; the first copy stays whole, and so do
+    phrases shorter than a run, even next to a repeat or to each other.
 
     Rows equal in id and text are one document. Null and empty texts have no repeats.
     """
@@ -56,22 +57,24 @@ def find_repeats(docs: DataFrame, min_words: int = 50, window: int = 10) -> Data
     if window < 1 or min_run < 1:
         raise ValueError(f"a window of {window} words cannot find every passage of {min_words}")
 
-    chunk_type = "array<struct<digest long, start int, stop int>>"
-    chunked = docs.select(
+    run_type = "array<struct<digest long, number int, last_stop int, next_start int>>"
+    listed = docs.select(
         document_key().alias("doc"),
-        batches.map_texts(lambda: partial(_chunk_lists, window), chunk_type).alias("chunks"),
+        batches.map_texts(lambda: partial(_run_lists, window, min_run), run_type).alias("runs"),
     )
-    chunks = chunked.select("doc.*", F.inline("chunks"))
+    runs = listed.select("doc.*", F.inline("runs"))
 
-    # Only each digest's first place is kept, so a common chunk shrinks before it is shuffled.
-    # What repeats is then the gaps between a document's first places and its end mark.
-    digest = F.when(F.col("start") < F.col("stop"), F.col("digest")).otherwise(F.xxhash64("id", "version"))
-    firsts = chunks.groupBy(digest).agg(F.min(F.struct("id", "version", "start", "stop")).alias("first"))
-    gap_start = F.lag("stop", default=0).over(Window.partitionBy("id", "version").orderBy("start"))
-    gaps = firsts.select("first.*").select("id", "version", gap_start.alias("start"), F.col("start").alias("stop"))
-    runs = gaps.where(F.col("stop") - F.col("start") >= min_run).groupBy("id", "version")
-    spans = runs.agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
-    return spans.select(F.struct("id", "version").alias("doc"), "spans")
+    # Only each digest's first place is kept, so a common run shrinks before it is shuffled.
+    # What repeats is then the runs missing between a document's first places and its end mark.
+    digest = F.when(F.col("next_start") >= 0, F.col("digest")).otherwise(F.xxhash64("id", "version"))
+    place = F.struct("id", "version", "number", "last_stop", "next_start")
+    firsts = runs.groupBy(digest).agg(F.min(place).alias("first")).select("first.*")
+    in_text = Window.partitionBy("id", "version").orderBy("number")
+    gap = F.struct(F.lag("next_start", default=0).over(in_text).alias("start"), F.col("last_stop").alias("stop"))
+    n_missing = F.col("number") - F.lag("number", default=-1).over(in_text) - 1
+    gaps = firsts.withColumns({"gap": gap, "n_missing": n_missing}).where("n_missing > 0")
+    found = gaps.groupBy("id", "version").agg(F.sort_array(F.collect_list("gap")).alias("gaps"))
+    return found.select(F.struct("id", "version").alias("doc"), let(F.col("gaps"), _merged).alias("spans"))
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -82,8 +85,11 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def chunk(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word numbers that bound a text's chunks, and the digest of each chunk's words."""
+def chunk_runs(text: bytes, window: int, min_run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The word starts, stops and digests of the shortest runs of ``min_run`` words from and up to each chunk.
+
+    Together they cover every longer run. Both starts and stops come in ascending order.
+    """
     spaced = b" ".join([*text.split(), b""])
     data = np.frombuffer(spaced, np.uint8)
     word_ends = np.flatnonzero(data == batches.SPACE)
@@ -93,18 +99,38 @@ def chunk(text: bytes, window: int) -> tuple[np.ndarray, np.ndarray]:
         lowest = sliding_window_view(gear_hashes(data)[word_ends], window).argmin(axis=1)
         is_bound[lowest + np.arange(1, len(lowest) + 1)] = True
     bounds = np.flatnonzero(is_bound).astype(np.int32)
-    offsets = np.append(0, word_ends + 1)[bounds].tolist()
-    digests = [xxh3_64_intdigest(spaced[start:stop]) for start, stop in zip(offsets, offsets[1:])]
-    return bounds, np.array(digests, np.uint64).view(np.int64)
-
-
-def _chunk_lists(window: int, texts: pa.Array) -> pa.Array:
-    """Each text's chunks, and then an empty one that marks its end."""
-    chunked = [chunk(text, window) for text in batches.as_bytes(texts)]
-    starts = batches.lists_of([bounds for bounds, _ in chunked])
-    stops = np.concatenate([np.append(bounds[1:], bounds[-1]) for bounds, _ in chunked])
-    digests = np.concatenate([np.append(digests, 0) for _, digests in chunked])
-    return pa.ListArray.from_arrays(starts.offsets, batches.struct_of(digest=digests, start=starts.values, stop=stops))
+    heads, tails = bounds[bounds + min_run <= bounds[-1]], bounds[bounds >= min_run]
+    starts = np.append(heads, bounds[bounds.searchsorted(tails - min_run, "right") - 1])
+    stops = np.append(bounds[bounds.searchsorted(heads + min_run)], tails)
+    # No run lies strictly inside another, so the sum of its bounds identifies and orders it.
+    _, distinct = np.unique(starts + stops, return_index=True)
+    starts, stops, offsets = starts[distinct], stops[distinct], np.append(0, word_ends + 1)
+    ranges = zip(offsets[starts].tolist(), offsets[stops].tolist())
+    digests = [xxh3_64_intdigest(spaced[start:stop]) for start, stop in ranges]
+    return starts, stops, np.array(digests, np.uint64).view(np.int64)
+
+
+def _run_lists(window: int, min_run: int, texts: pa.Array) -> pa.Array:
+    """Each text's runs and then an end mark, with where the run before stops and the run after starts.
+
+    Only the end mark has a ``next_start`` of -1.
+    """
+    starts, stops, digests = zip(*(chunk_runs(text, window, min_run) for text in batches.as_bytes(texts)))
+    numbers = batches.lists_of([np.arange(len(own) + 1, dtype=np.int32) for own in starts])
+    runs = batches.struct_of(
+        digest=np.concatenate([np.append(own, 0) for own in digests]),
+        number=numbers.values,
+        last_stop=np.concatenate([np.append(0, own) for own in stops], dtype=np.int32),
+        next_start=np.concatenate([np.append(own, [0, -1])[1:] for own in starts], dtype=np.int32),
+    )
+    return pa.ListArray.from_arrays(numbers.offsets, runs)
+
+
+def _merged(spans: Column) -> Column:
+    """Join the spans that overlap or touch. Both their starts and their stops ascend."""
+    opening = F.filter(spans, lambda span, i: (i == 0) | (F.get(spans, i - 1)["stop"] < span["start"]))
+    closing = F.filter(spans, lambda span, i: (i == F.size(spans) - 1) | (span["stop"] < F.get(spans, i + 1)["start"]))
+    return F.zip_with(opening, closing, lambda a, b: F.struct(a["start"].alias("start"), b["stop"].alias("stop")))
 
 
 def _without(spans: Column) -> Column:

@@ -79,6 +79,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
         103: f"{made_up.prose(rng, 100)} {passage}",
         104: f"{other} {passage}",
         105: "4 8 15 16 23 42",
+        106: story.replace(" ", "\n", 100).replace("\n", " ", 99),
     }
     documents = made_up.odd_documents() + [(i, text, "en", "web", len(text)) for i, text in planted.items()]
     stages, write = [], corpus_pipeline.write_texts
@@ -96,7 +97,8 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
     known, lined, distinct, cut = (dict(rows_of(stage.select("doc_id", "text"))) for stage in stages[:4])
     assert {i: known.get(i) for i in planted} == planted | {105: None}
     assert (lined[100], lined[101]) == (planted[100], own) and 12 in known and 12 not in lined
-    assert 102 in lined and 102 not in distinct and stages[2].count() == stages[2].distinct().count()
+    assert lined[102] == planted[102].split("\n")[0] and lined[106] == planted[106]
+    assert 106 not in distinct and stages[2].count() == stages[2].distinct().count()
     assert cut[103] == planted[103] and cut[104].startswith(other) and len(cut[104].split()) <= 125
     assert_rows(stages[4].where("piece = 0").select("doc_id"), rows_of(stages[3].select("doc_id")))
     lengths = spark.read.parquet(str(tmp_path / "sequences")).selectExpr("sequence_id", "length(ids) div 4")

@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import groupby, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -26,12 +26,14 @@ def plain_chunks(words, window):
 def expected(rows):
     seen, results = set(), {}
     for doc_id, text in brute_force.in_document_order(rows):
-        words, repeated = brute_force.words(text), []
-        for start, stop in plain_chunks(words, 10):
-            repeated += [tuple(words[start:stop]) in seen] * (stop - start)
+        words = brute_force.words(text)
+        bounds, removed = [0, *(stop for _, stop in plain_chunks(words, 10))], [False] * len(words)
+        runs = {(a, next(b for b in bounds if b - a >= 25)) for a in bounds if len(words) - a >= 25}
+        runs |= {(next(a for a in reversed(bounds) if b - a >= 25), b) for b in bounds if b >= 25}
+        for start, stop in sorted(runs):
+            if tuple(words[start:stop]) in seen:
+                removed[start:stop] = [True] * (stop - start)
             seen.add(tuple(words[start:stop]))
-        runs = [list(run) for _, run in groupby(repeated)]
-        removed = [mark and len(run) >= 25 for run in runs for mark in run]
         marks = iter(removed)
         rest = text and re.sub(r"\S+\s*", lambda word: "" if next(marks) else word[0], text, flags=re.ASCII)
         results[doc_id, text] = (doc_id, rest, sum(removed))
@@ -41,8 +43,8 @@ def expected(rows):
 def test_an_insertion_changes_only_the_chunks_around_it():
     rng = random.Random(7)
     text = made_up.prose(rng, 2000).encode()
-    _, before = substring_dedup.chunk(text, 10)
-    _, after = substring_dedup.chunk(b"new words " + text[:5000] + b"x" + text[5000:], 10)
+    *_, before = substring_dedup.chunk_runs(text, 10, 1)
+    *_, after = substring_dedup.chunk_runs(b"new words " + text[:5000] + b"x" + text[5000:], 10, 1)
     assert len(np.setdiff1d(before, after)) <= 8
 
 
@@ -72,6 +74,19 @@ def test_every_later_copy_of_fifty_words_is_cut_and_nothing_else(spark):
             assert (text, spans) == (texts[doc_id], [])
 
 
+def test_chunks_seen_in_different_places_make_no_repeat(spark):
+    words = made_up.words(random.Random(20), 300)
+    scattered = [words[start:stop] for start, stop in plain_chunks(words, 10)]
+    texts = [" ".join(own) for own in [*scattered, words[100:160], words, words]]
+    cleaned = substring_dedup.remove_repeats(made_up.corpus(spark, list(enumerate(texts))))
+    spans = dict(made_up.rows_beside_extras(cleaned, "doc_id", "removed_spans"))
+    *untouched, around_excerpt, whole_copy = (spans[doc_id] for doc_id in range(len(texts)))
+    assert not any(untouched)
+    (span,) = around_excerpt
+    assert 100 <= span["start"] <= 116 and 151 <= span["stop"] <= 160
+    assert whole_copy == [{"start": 0, "stop": 300}]
+
+
 def test_a_window_too_wide_for_the_passages_is_refused(spark):
     with pytest.raises(ValueError, match="cannot find"):
         substring_dedup.find_repeats(made_up.corpus(spark, []), min_words=20, window=10)
