@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import re
 from collections import Counter
 from collections.abc import Callable, Sequence
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import regex
 import xxhash
@@ -58,6 +60,26 @@ def edit_distance(a: Sequence, b: Sequence) -> int:
     return row[-1]
 
 
+def simhash_blocks(line: Sequence[str]) -> list[int]:
+    """The blocks of a line's fingerprint, with every vote counted bit by bit."""
+    hashes = sorted({spark_hash(word) & ~7 | min(len(word.encode()) - 1, 7) for word in line})
+    n_arcs = next(12 << doublings for doublings in range(30) if len(hashes) <= 6 * 12 << doublings)
+
+    def arc(word: int) -> int:
+        return (word >> 32) * n_arcs >> 32
+
+    blocks = []
+    for start in (i for i in range(len(hashes)) if i == 0 or arc(hashes[i]) != arc(hashes[i - 1])):
+        voters = []
+        for word in (hashes[start:] + hashes[:start])[:15]:
+            if sum(voter & 7 for voter in voters) >= 18 and arc(word) != arc(voters[-1]):
+                break
+            voters.append(word)
+        bits = [2 * sum(voter >> bit & 1 for voter in voters) > len(voters) for bit in range(64)]
+        blocks.append(sum(value << bit for bit, value in enumerate(bits)) - (bits[-1] << 64))
+    return blocks
+
+
 def without_repeated_lines(rows: Sequence[tuple], percent: int = 80) -> list[tuple]:
     """``(doc_id, text, n_lines, n_lines_removed)`` for each row."""
 
@@ -94,3 +116,126 @@ def base_counts(text: str | None) -> tuple[int, ...]:
     covered = {start + step for start, window in enumerate(windows) if times[window] > 1 for step in range(3)}
     n_symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(own), sum(map(len, own)), n_symbols, len(lines) - len(set(lines)), len(covered)
+
+
+def sha256(*parts: str) -> str:
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def nulls_first(value: object) -> tuple:
+    return (False,) if value is None else (True, value.encode() if isinstance(value, str) else value)
+
+
+def leaf_digest(row: tuple) -> str:
+    doc_id, text, lang, source, n_chars = row
+    fields = (doc_id, source, lang, n_chars, text)
+    return sha256(*("-" if field is None else f"{len(str(field).encode())}:{field}" for field in fields))
+
+
+def merkle_tree(digests: list[str], arity: int) -> tuple[str, list[list[tuple]]]:
+    """The root, and for each leaf the siblings to the left and right on its way there."""
+    if len(digests) == 1:
+        return digests[0], [[]]
+    runs = [digests[start : start + arity] for start in range(0, len(digests), arity)]
+    root, above = merkle_tree([sha256(*run) for run in runs], arity)
+    return root, [[(run[:i], run[i + 1 :]), *rest] for run, rest in zip(runs, above) for i in range(len(run))]
+
+
+def merkle_proofs(rows: Sequence[tuple], arity: int = 3) -> list[tuple]:
+    """``(row, leaf, subroot, root, proof)`` for rows ``(doc_id, text, lang, source, n_chars)``, in leaf order."""
+    sources: dict[str | None, list] = {}
+    for row in sorted(rows, key=lambda row: (nulls_first(row[3]), nulls_first(row[0]), leaf_digest(row))):
+        sources.setdefault(row[3], []).append(row)
+    trees = [merkle_tree(list(map(leaf_digest, own)), arity) for own in sources.values()]
+    root, tops = merkle_tree([subroot for subroot, _ in trees], arity) if rows else (None, [])
+    return [
+        (row, leaf_digest(row), subroot, root, proof + top)
+        for own, (subroot, proofs), top in zip(sources.values(), trees, tops)
+        for row, proof in zip(own, proofs)
+    ]
+
+
+def folded(digest: str, proof: list[tuple]) -> str:
+    for left, right in proof:
+        digest = sha256(*left, digest, *right)
+    return digest
+
+
+def faults(rows: Sequence[tuple]) -> list[str | None]:
+    """The first fault of each row ``(role, text)``."""
+    found = []
+    for place, (role, text) in enumerate(rows):
+        if not words(text):
+            found.append("blank")
+        elif (role, text) in rows[:place]:
+            found.append("duplicate")
+        else:
+            found.append(None if words(text)[-1][-1] in ".!?" else "truncated")
+    return found
+
+
+def cheapest_repair(rows: Sequence[tuple]) -> tuple[int, str, list[tuple]]:
+    """Cost, audit and result of the best edits of rows ``(role, text)``.
+
+    The best script is kept for every string of initials that can still be completed, and up to
+    three rows are inserted in any one place.
+    """
+
+    def best_of(scripts: list[tuple]) -> list[tuple]:
+        by_initials = {}
+        for script in sorted(scripts, reverse=True):
+            by_initials["".join(role[:1] or "?" for role, _ in script[2])] = script
+        return [script for initials, script in by_initials.items() if re.fullmatch("s?(ua)*u?", initials)]
+
+    def with_insertions(scripts: list[tuple]) -> list[tuple]:
+        for _ in range(3):
+            scripts = extended(scripts, [(0, "", []), *((3, "I", [(role, "")]) for role in ("user", "assistant"))])
+        return scripts
+
+    def extended(scripts: list[tuple], edits: list[tuple]) -> list[tuple]:
+        return best_of([tuple(old + new for old, new in zip(script, edit)) for script in scripts for edit in edits])
+
+    scripts = with_insertions([(0, "", [])])
+    for (role, text), fault in zip(rows, faults(rows)):
+        edits, extra = [(4, "D", [])], 3 * (fault == "truncated")
+        if fault not in ("blank", "duplicate"):
+            edits += [(extra, "K", [(role, text)]), *((3 + extra, "R", [(new, text)]) for new in ("user", "assistant"))]
+        scripts = with_insertions(extended(scripts, edits))
+    return min(script for script in scripts if re.fullmatch("(s?(ua)+)?", "".join(role[0] for role, _ in script[2])))
+
+
+def conversation_report(turns: Sequence[tuple]) -> tuple:
+    """Gaps, the three faults, illegal neighbours, cost, audit and digest for rows ``(turn, role, text)``."""
+    spelled = [(turn, *(" " if value is None else value for value in rest)) for turn, *rest in turns]
+    rows = [row[1:] for row in sorted(spelled, key=lambda row: list(map(nulls_first, row)))]
+    numbers, found = {turn for turn, _, _ in turns if turn is not None}, faults(rows)
+    cost, audit, repaired = cheapest_repair(rows)
+    return (
+        max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0,
+        *map(found.count, ("blank", "duplicate", "truncated")),
+        sum(a[0][:1] + b[0][:1] not in ("su", "ua", "au") for a, b in pairwise(rows)),
+        cost,
+        audit,
+        sha256("\n".join(f"{role}:{text}" for role, text in repaired)),
+    )
+
+
+def vector_groups(rows: Sequence[tuple], min_cosine: float) -> list[tuple]:
+    """``(vec_id, n_links, component_id, kept)`` for rows ``(vec_id, embedding, label)``."""
+
+    def direction(vector: list | None) -> list[float] | None:
+        if vector and all(value is not None and math.isfinite(value) for value in vector) and any(vector):
+            return [value / math.hypot(*vector) for value in vector]
+        return None
+
+    def is_linked(a: int, b: int) -> bool:
+        x, y = directions[a], directions[b]
+        is_comparable = x and y and len(x) == len(y) and rows[a][2] is not None and rows[a][2] == rows[b][2]
+        return bool(is_comparable) and (x == y or math.sumprod(x, y) >= min_cosine)
+
+    rows = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0))
+    directions = [direction(vector) for _, vector, _ in rows]
+    links = {pair for pair in combinations(range(len(rows)), 2) if is_linked(*pair)}
+    n_links = Counter(end for link in links for end in link)
+    firsts = (rows[first][0] for first in first_linked(len(rows), lambda a, b: (a, b) in links))
+    return [(row[0], n_links[i], first, row[0] == first) for i, (row, first) in enumerate(zip(rows, firsts))]
