@@ -14,6 +14,7 @@ from flyleaf.operators.scaling import BROADCAST_SETTING
 from tests.made_up import arrow_table, frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 NO_BROADCAST = {BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -86,6 +87,21 @@ def odd_documents() -> list[tuple]:
     ]
 
 
+def odd_turns() -> list[tuple]:
+    """Shuffled chat turns with every fault, nulls in every column, tied turns, odd roles and a very long text."""
+    rng, rows = random.Random(2), []
+    for conv_id, n_rows in [(None, 6), (-1, 30), *((number, rng.randint(1, 9)) for number in range(80))]:
+        for turn in range(n_rows):
+            role = rng.choice([["user", "assistant"][turn % 2]] * 12 + ["user", "system", "agent", "User", "", None])
+            sentence = prose(rng, 3, "fr") + rng.choice([".", ".", "!", "?\r\n ", "", ".\u00a0"])
+            text = rng.choice([sentence] * 12 + ["Yes.", "Yes.", "", " \x0b\n", None])
+            row = (conv_id, rng.choice([turn] * 12 + [turn + 1, -5, 2**40, None]), role, text)
+            rows += [row] * rng.choice([1] * 9 + [2])
+    rows += [(100, None, "user", "la " * 400_000), (100, None, "user", "la " * 400_000), (101, 0, "system", "Alone.")]
+    rng.shuffle(rows)
+    return rows
+
+
 def write_corpus(folder: Path, documents: list[tuple]) -> str:
     labels = [(row[0], [0, 1, 1, None][number % 4], None) for number, row in enumerate(documents)]
     pq.write_table(arrow_table(DOCUMENTS, documents), folder / "documents.parquet")
