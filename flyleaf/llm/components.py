@@ -40,6 +40,12 @@ def connected_groups(links: DataFrame) -> DataFrame:
     return groups
 
 
+def with_least(members: DataFrame, column: str) -> DataFrame:
+    """Add to stored rows with a ``node`` and its ``group`` the ``least`` value that a column has in the group."""
+    least = materialize(members.groupBy("group").agg(F.min(column).alias("least")))
+    return look_up(members, least, ["group"], "node")
+
+
 def rename(
     rows: DataFrame, column: str, groups: DataFrame, salt_by: str, measured_bytes: int | None = None
 ) -> DataFrame:

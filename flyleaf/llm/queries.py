@@ -1,4 +1,4 @@
-"""Each corpus operator over the whole ``documents`` table of a folder."""
+"""Corpus operators over the whole tables of a folder."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flyleaf.llm import (
     byte_bpe,
+    embedding_dedup,
     exact_dedup,
     jaccard_join,
     language_id,
@@ -110,3 +111,8 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text without the long passages that occur earlier in the corpus, and where they stood."""
     cleaned = substring_dedup.remove_repeats(_texts(spark, data_dir))
     return cleaned.select("doc_id", "n_words_removed", "removed_spans", "text")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's partners and group, among those of its label, under a cosine of 0.93."""
+    return embedding_dedup.find_groups(read_table(spark, data_dir, "embeddings"))

@@ -31,3 +31,19 @@ WITH RECURSIVE worded AS (
 )
 SELECT doc_id, n_shingles, min(other) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+# For tables whose ids are unique and whose vectors have one length.
+NEAR_DUPLICATE_VECTORS_SQL = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding]) AND list_bool_or([x <> 0 FOR x IN embedding])
+), links AS MATERIALIZED (
+    SELECT x.vec_id AS a, y.vec_id AS b FROM usable x JOIN usable y USING (label)
+    WHERE a <> b AND list_cosine_similarity(x.vector, y.vector) >= 0.93
+), reached(vec_id, other) AS (
+    SELECT vec_id, vec_id FROM embeddings UNION SELECT vec_id, b FROM reached JOIN links ON a = other
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE a = vec_id) AS n_links, min(other) AS component_id,
+       vec_id = component_id AS kept
+FROM reached GROUP BY vec_id
+"""
