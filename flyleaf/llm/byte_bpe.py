@@ -50,9 +50,9 @@ WITH RECURSIVE state(word, start, stop, token, follower, done) AS (
 SELECT start, token FROM state WHERE done
 """
 
-# One merge per step would make a very long word cost the square of its length. In a trained
-# vocabulary a merge only creates pairs of higher rank, so all the steps that one rank would take,
-# from left to right, can be taken at once. Of overlapping pairs, every other one is contracted.
+# One merge per step would make a very long word cost the square of its length. So the steps that its
+# lowest rank would take from left to right are taken at once: of overlapping pairs every other one,
+# up to the first whose token forms a pair of still lower rank, since that pair has the next turn.
 CONTRACT_LOWEST_RANK_SQL = """
 WITH RECURSIVE state(word, start, token, done) AS (
     SELECT word, start, token, false FROM symbols
@@ -66,10 +66,21 @@ WITH RECURSIVE state(word, start, token, done) AS (
         ), best AS (
             SELECT word, min(rank) AS rank FROM ranked GROUP BY word
         ), overlapping AS (
-            SELECT place, place - row_number() OVER (ORDER BY place) AS run
+            SELECT word, rank, place, place - row_number() OVER (ORDER BY place) AS run
             FROM ranked SEMI JOIN best USING (word, rank)
+        ), due AS (
+            SELECT word, rank, place FROM overlapping QUALIFY (place - min(place) OVER (PARTITION BY run)) % 2 = 0
+        ), formed(word, place, own_rank, token, follower) AS (
+            SELECT word, d.place, d.rank, if(d.place - 2 IN (SELECT place FROM due), d.rank, token), d.rank
+            FROM due d JOIN ranked r USING (word) WHERE r.place = d.place - 1
+            UNION ALL
+            SELECT word, d.place, d.rank, d.rank, token
+            FROM due d JOIN ranked r USING (word) WHERE r.place = d.place + 2
+        ), stops AS (
+            SELECT word, min(place) AS stop FROM formed JOIN merges USING (token, follower)
+            WHERE rank < own_rank GROUP BY word
         ), chosen AS (
-            SELECT place FROM overlapping QUALIFY (place - min(place) OVER (PARTITION BY run)) % 2 = 0
+            SELECT place FROM due LEFT JOIN stops USING (word) WHERE place <= coalesce(stop, place)
         )
         SELECT word, start, if(place IN (FROM chosen), best.rank, token), best.rank IS NULL
         FROM ranked JOIN best USING (word)
@@ -95,7 +106,8 @@ def encode(docs: DataFrame, ranks_file: str | Path) -> DataFrame:
 
     ``ranks_file`` is a tiktoken rank file; only the launching machine reads it. Each match of
     ``SPLIT_PATTERN`` is encoded separately, and the strings of special tokens are ordinary text.
-    Null and empty texts give no ids. Each row is encoded on its own, without a shuffle.
+    Null and empty texts give no ids. Each row is encoded on its own, without a shuffle. A text costs
+    linear time, but a single long word takes a step for each rank in it: seconds for 100,000 letters.
     """
     kernel = _kernel(docs.sparkSession, ranks_file, Codec.encode)
     return docs.withColumn("ids", batches.map_texts(kernel, "binary", _BATCH_BYTES))
