@@ -7,6 +7,8 @@ therefore give the mask of all languages that contain an n-gram.
 from __future__ import annotations
 
 import sys
+import warnings
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,10 +21,9 @@ from pyspark.sql import functions as F
 
 from flyleaf.llm import batches
 from flyleaf.llm.documents import with_fields
-from flyleaf.operators.scaling import materialize
+from flyleaf.operators.scaling import look_up, materialize
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
 
 _LONGEST_GRAM = 4
 _SLOT_BITS = 21
@@ -61,34 +62,30 @@ def fit(
     many. Its filter gets the n-grams of 2 to 4 characters whose relative frequency in it is at least
     ``min_frequency``, which bounds their number, and at least ``min_lead`` times their greatest in
     any language, which keeps out what comes from quotations and wrong labels.
-    """
-    labelled = docs.where(F.col("lang").isNotNull() & (F.col("lang") != UNDETERMINED))
-    n_rows = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(n_rows) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-
-    def of_language(values: dict[str, int]):
-        pairs = (F.lit(part) for pair in values.items() for part in pair)
-        return F.create_map(*pairs).cast("map<string, long>")[F.col("lang")]
 
-    sample = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), of_language(n_rows)) < rows_per_language)
+    There may be any number of languages. Tasks build their filters, of 256 KiB each, whatever the corpus.
+    """
+    labelled = docs.where(F.col("lang") != UNDETERMINED).select("doc_id", "lang", "text")
+    n_rows = materialize(labelled.groupBy("lang").count())
+    counted = look_up(labelled, n_rows, ["lang"], "doc_id")
+    sample = counted.where(F.pmod(F.xxhash64("doc_id", "text"), F.col("count")) < rows_per_language)
     texts = sample.where("text IS NOT NULL").select("lang", F.make_valid_utf8("text").alias("text"))
     partial_counts = texts.mapInArrow(_count_grams, "lang string, gram long, n long")
     counts = materialize(partial_counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    totals = dict(counts.groupBy("lang").agg(F.sum("n")).collect())
 
-    frequencies = counts.withColumn("frequency", F.col("n") / of_language(totals))
+    totals = sorted(counts.groupBy("lang").agg(F.sum("n")).collect())
+    columns = {"number": range(len(totals)), "lang": [row[0] for row in totals], "total": [row[1] for row in totals]}
+    numbered = docs.sparkSession.createDataFrame(pa.table(columns), "number long, lang string, total long")
+    frequencies = look_up(counts, numbered, ["lang"], "gram").withColumn("frequency", F.col("n") / F.col("total"))
     frequent = frequencies.where(F.col("frequency") >= min_frequency)
     compared = frequent.withColumn("greatest", F.max("frequency").over(Window.partitionBy("gram")))
     typical = compared.where(F.col("frequency") >= min_lead * F.col("greatest"))
 
-    languages = tuple(sorted(totals))
-    slots = np.zeros((1 << _SLOT_BITS, len(languages) // 8 + 1), np.uint8)
-    for lang, grams in typical.groupBy("lang").agg(F.collect_list("gram")).collect():
-        byte, bit = divmod(languages.index(lang), 8)
-        for probe in _probes(np.array(grams, np.uint32)):
-            slots[probe, byte] |= 1 << bit
-    return LanguageFilters(languages, slots)
+    by_byte = typical.selectExpr("number div 8 AS byte", "number % 8 AS bit", "gram").groupBy("byte")
+    slots = np.zeros((1 << _SLOT_BITS, len(totals) // 8 + 1), np.uint8)
+    for byte, packed in by_byte.applyInArrow(_fill_slots, "byte long, packed binary").collect():
+        slots[:, byte] = np.frombuffer(zlib.decompress(packed), np.uint8)
+    return LanguageFilters(tuple(columns["lang"]), slots)
 
 
 def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
@@ -97,6 +94,7 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     A language's score is the share of the text's n-grams in its filter, corrected for the filter's
     false positives. The best score wins, and the alphabetically first language among equals. A text
     that is null or has no letter is ``und`` with score 0, and so is every text if nothing was learned.
+    Time and memory are linear in a text's length, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast((filters.languages, filters.slots))
 
@@ -108,7 +106,15 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.25) -> DataFrame:
-    """The rows, unchanged, whose text is in a learned language with a score of ``min_score`` or more."""
+    """The rows, unchanged, whose text is in a learned language with a score of ``min_score`` or more.
+
+    If no language was learned, no text can be judged. All that have a letter then stay, with a warning.
+    """
+    if not filters.languages:
+        lettered = docs.where(F.col("text").rlike(r"\p{L}"))
+        if not lettered.isEmpty():
+            warnings.warn("no language was learned, so no text is rejected for its language; label some rows in lang")
+        return lettered
     judged = identify(docs.select(F.struct("*").alias("row"), "text"), filters)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
 
@@ -145,6 +151,14 @@ def _count_grams(labelled: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 yield pa.record_batch(columns, ["lang", "gram", "n"])
 
 
+def _fill_slots(grams: pa.Table) -> pa.Table:
+    """One byte of every slot, which holds the filters of eight languages."""
+    column = np.zeros(1 << _SLOT_BITS, np.uint8)
+    for probe in _probes(grams["gram"].to_numpy().astype(np.uint32)):
+        np.bitwise_or.at(column, probe, (1 << grams["bit"].to_numpy()).astype(np.uint8))
+    return pa.table({"byte": grams["byte"][:1], "packed": [zlib.compress(column, 1)]})
+
+
 def _predict(filters: LanguageFilters, chance: np.ndarray, letter_table: np.ndarray, texts: pa.Array) -> pa.Array:
     languages, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
     for row, text in enumerate(texts.to_pylist()):
