@@ -31,6 +31,8 @@ _TOLERANCE = 1e-12
 _MERIT_LIMIT = 100
 _BINS_PER_MERIT = 256
 
+_SHARES = np.arange(1001) / 1000
+
 
 def classify(
     docs: DataFrame,
@@ -43,14 +45,16 @@ def classify(
 
     The ranking is learned from a hash sample of at most ``rows_per_class`` labelled documents of
     each class, in pairs that prefer label 1 to label 0. The cut is the ``drop_share`` quantile of
-    the merits of all documents, or by default the quantile that contradicts the fewest labels.
+    the merits of all documents. Unless it is given, that share is learned too: it is the number of
+    thousandths at whose quantile the fewest labels are contradicted.
 
     Returns one row per input row: ``doc_id``, ``merit``, ``score``, ``kept`` and ``cut_quantile``.
     The score is a logistic function of the merit, from 0 to 1, that equals ``pass_score`` at the cut.
 
     Equal texts get equal scores, and null and empty texts are scored like any other. Labels that
     are null, disagree or match no document are ignored. Without both classes all merits are 0,
-    and without a label 0 everything is kept. Other columns are ignored.
+    and without a label 0 everything is kept. Other columns are ignored. A text costs linear time,
+    and an empty table gives no rows.
     """
     votes = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id")
     agreed = votes.agg(F.avg("quality").alias("quality")).where("quality IN (0, 1)")
@@ -60,9 +64,12 @@ def classify(
     merit = batches.map_texts(lambda: partial(_merits, weights), "double")
     merits = materialize(docs.select("doc_id", merit.alias("merit")))
 
-    cutoff, quantile = _find_cut(merits.join(labels, "doc_id", "left"), drop_share)
+    n_below, n_good_below, n_bad_below = _counts_below_edges(merits.join(labels, "doc_id", "left"))
+    if drop_share is None:
+        drop_share = _learned_share(n_below, n_good_below, n_bad_below)
+    cutoff = float(_quantile_edges(n_below, drop_share)) / _BINS_PER_MERIT - _MERIT_LIMIT
     score = 1 / (1 + F.exp(cutoff - F.col("merit")) * (1 / pass_score - 1))
-    return merits.withColumns({"score": score, "kept": score >= pass_score, "cut_quantile": F.lit(quantile)})
+    return merits.withColumns({"score": score, "kept": score >= pass_score, "cut_quantile": F.lit(drop_share)})
 
 
 def features(text: bytes) -> np.ndarray:
@@ -132,21 +139,30 @@ def _preference_differences(winners: np.ndarray, losers: np.ndarray) -> np.ndarr
     return winners[turns % len(winners)] - losers[np.random.default_rng(0).permutation(turns) % len(losers)]
 
 
-def _find_cut(merits: DataFrame, drop_share: float | None) -> tuple[float, float]:
-    """The merit at the cut and the share of rows below it, from a histogram of all rows."""
+def _counts_below_edges(merits: DataFrame) -> np.ndarray:
+    """For each edge of the histogram of all merits: the rows below it, and those of them labelled 1 and 0."""
     limit = _MERIT_LIMIT * _BINS_PER_MERIT
     own_bin = F.greatest(F.least(F.floor(F.col("merit") * _BINS_PER_MERIT), F.lit(limit)), F.lit(-limit))
     by_label = [F.count_if(F.col("quality") == quality) for quality in (1, 0)]
     histogram = np.zeros((2 * limit + 2, 3), np.int64)
     for number, *counts in merits.groupBy(own_bin).agg(F.count("*"), *by_label).collect():
         histogram[number + limit + 1] = counts
+    return histogram.cumsum(axis=0).T
 
-    # Entry i counts the rows below the lower edge of bin i.
-    below, good_below, bad_below = histogram.cumsum(axis=0).T
-    if drop_share is None:
-        cost = good_below + bad_below[-1] - bad_below if bad_below[-1] else below
-    else:
-        cost = abs(below - drop_share * below[-1])
-    best = np.flatnonzero(cost == cost.min())
-    edge = int(best[len(best) // 2])
-    return (edge - limit) / _BINS_PER_MERIT, float(below[edge] / max(below[-1], 1))
+
+def _quantile_edges(n_below: np.ndarray, shares: np.ndarray | float) -> np.ndarray:
+    """The edge with most nearly each share of the rows below it. In a gap between merits, the middle one."""
+    possible, wanted = np.unique(n_below), shares * n_below[-1]
+    nearest = possible[np.searchsorted((possible[:-1] + possible[1:]) / 2, wanted)]
+    return (n_below.searchsorted(nearest, "left") + n_below.searchsorted(nearest, "right")) // 2
+
+
+def _learned_share(n_below: np.ndarray, n_good_below: np.ndarray, n_bad_below: np.ndarray) -> float:
+    """The share whose quantile contradicts the fewest labels, and then lies farthest from any labelled merit."""
+    if not n_bad_below[-1]:
+        return 0.0
+    edges, n_labelled = _quantile_edges(n_below, _SHARES), n_good_below + n_bad_below
+    errors = (n_good_below - n_bad_below)[edges]
+    gap_start, gap_stop = (n_labelled.searchsorted(n_labelled[edges], side) for side in ("left", "right"))
+    best = edges[np.lexsort((-np.minimum(edges - gap_start, gap_stop - edges), errors))[0]]
+    return float(np.median(_SHARES[edges == best]))

@@ -1,6 +1,9 @@
 """Language identification, quality rules and the learned quality ranking."""
 
 import random
+import re
+from collections import Counter
+from itertools import takewhile
 
 import numpy as np
 import pytest
@@ -62,6 +65,63 @@ def test_a_crowded_filter_does_not_win_by_its_false_positives(spark, filters):
     assert found.lang_pred == "fr" and found.score < 0.7
 
 
+def test_scores_are_the_shares_of_known_ngrams_that_plain_sets_give(spark):
+    def grams(text):
+        spaced = re.sub(" +", " ", "".join(c if c.isalpha() else " " for c in f" {text.lower()} "))
+        return [spaced[i : i + n] for n in (2, 3, 4) for i in range(len(spaced) - n + 1)]
+
+    rng, languages = random.Random(27), list(made_up.SYLLABLES)
+    rows = [(i, made_up.prose(rng, 40, lang), lang) for i, lang in enumerate(languages * 5)]
+    counts = [Counter(gram for _, text, own in rows if own == lang for gram in grams(text)) for lang in languages]
+    shares = [Counter({gram: n / own.total() for gram, n in own.items()}) for own in counts]
+    known = [{gram for gram in own if own[gram] >= 0.25 * max(other[gram] for other in shares)} for own in shares]
+
+    mixed = [", 7 ".join(made_up.prose(rng, rng.randint(1, 60), lang) for lang in languages) for _ in range(60)]
+    learned = language_id.fit(made_up.corpus(spark, rows, WITH_LANG))
+    for row in language_id.identify(made_up.corpus(spark, list(enumerate(mixed))), learned).collect():
+        scores = [np.mean([gram in own for gram in grams(row.text)]) for own in known]
+        assert [row.score, scores[languages.index(row.lang_pred)]] == pytest.approx([max(scores)] * 2, abs=0.002)
+
+
+def test_three_hundred_languages_are_told_apart(spark):
+    rng = random.Random(28)
+
+    def text(number):
+        return "".join(rng.choices([" ", *(chr(0x4E00 + 3 * number + nth) for nth in range(3))], k=200))
+
+    learned = language_id.fit(made_up.corpus(spark, [(i, text(i), f"l{i}") for i in range(300)], WITH_LANG))
+    found = language_id.identify(made_up.corpus(spark, [(i, text(i)) for i in range(300)]).coalesce(1), learned)
+    assert_rows(found.select("doc_id", "lang_pred"), [(i, f"l{i}") for i in range(300)])
+
+
+def test_an_unlabelled_corpus_keeps_its_texts_with_a_warning(spark):
+    docs = made_up.corpus(spark, [(0, "Some words", None), (1, "12 34", None), (2, None, None)], WITH_LANG)
+    with pytest.warns(UserWarning, match="no language was learned"):
+        kept = language_id.keep_identified(docs, language_id.fit(docs))
+    assert made_up.rows_beside_extras(kept, "doc_id") == [(0,)]
+
+
+def test_counts_of_kinds_of_words_and_lines(spark):
+    rng = random.Random(29)
+    pieces = ["the ", "The ", "THE ", "ÉTÉ, ", "A ", "aBC ", "ABc ", "12 ", "- ", "• ", "...", "… ", "\n", "\r\n"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(300)]
+    wanted = []
+    for doc_id, text in enumerate(texts):
+        words, lines = text.split(), [line for line in text.split("\n") if line.strip()]
+        openings = ["".join(takewhile(str.isalpha, word)) for word in words]
+        counts = [
+            sum(any(map(str.isalpha, word)) for word in words),
+            sum(len(opening) > 1 and opening.isupper() for opening in openings),
+            sum(word in ("the", "The", "A") for word in words),
+            len(lines),
+            sum(line.lstrip().startswith(("- ", "• ")) for line in lines),
+            sum((line[:-1] if line[-1].isspace() else line).endswith(("...", "…")) for line in lines),
+        ]
+        wanted.append((doc_id, *counts))
+    names = "doc_id n_lettered_words n_capital_words n_stop_words n_lines n_bullet_lines n_ellipsis_lines".split()
+    assert_rows(quality_rules.apply_rules(made_up.corpus(spark, list(enumerate(texts)))).select(names), wanted)
+
+
 def test_counts_of_odd_and_repetitive_texts(spark):
     rng = random.Random(13)
     repetitive = ["".join(rng.choices(["a ", "b ", "c\n", "# "], k=rng.randrange(80))) for _ in range(200)]
@@ -122,6 +182,21 @@ def test_unlabelled_junk_falls_below_the_cut(graded):
         assert row.kept == (row.doc_id % 4 > 0) == (0.3 <= row.score <= 1) and row.cut_quantile == 0.25
 
 
+def test_merits_and_cut_equal_plain_gradient_descent_and_a_sorted_list(spark):
+    rng = random.Random(30)
+    texts = [readable(rng, 60) + " $$" * rng.randrange(60) for _ in range(100)]
+    scored = quality_ranker.classify(
+        made_up.corpus(spark, list(enumerate(texts))), frame(spark, LABELS, [(0, 0), (1, 1), (2, 1)]), drop_share=0.3
+    )
+    features = np.array([quality_ranker.features(text.encode()) for text in texts])
+    differences, weights = features[1:3] - features[0], np.zeros(features.shape[1])
+    for _ in range(50_000):
+        weights += 4 * ((1 / (1 + np.exp(differences @ weights))) @ differences / 2 - 1e-4 * weights)
+    merits, kept = zip(*rows_of(scored.orderBy("doc_id").select("merit", "kept")))
+    assert merits == pytest.approx(features @ weights, abs=1e-3)
+    assert list(kept) == [merit >= sorted(merits)[30] for merit in merits]
+
+
 def test_a_given_share_of_all_documents_is_dropped(graded):
     rows = quality_ranker.classify(*graded, drop_share=0.6).orderBy("merit").collect()
     kept = [row.kept for row in rows]
