@@ -51,7 +51,8 @@ def find_repeats(docs: DataFrame, min_words: int = 50, window: int = 10) -> Data
     found, up to a few words at its edges, however it is spaced; the first copy stays whole, and so do
     phrases shorter than a run, even next to a repeat or to each other.
 
-    Rows equal in id and text are one document. Null and empty texts have no repeats.
+    Rows equal in id and text are one document. Null and empty texts have no repeats. A text costs
+    about linear time however long it is, and an empty table gives no rows.
     """
     min_run = min_words - _HASH_REACH - 2 * (window - 1)
     if window < 1 or min_run < 1:

@@ -74,6 +74,29 @@ def test_every_later_copy_of_fifty_words_is_cut_and_nothing_else(spark):
             assert (text, spans) == (texts[doc_id], [])
 
 
+def test_cuts_lie_between_the_repeats_that_a_search_of_all_windows_finds(spark):
+    rng = random.Random(31)
+    stock = made_up.words(rng, 600)
+
+    def excerpt():
+        start = rng.randrange(len(stock))
+        return stock[start : start + rng.randrange(120)] + made_up.words(rng, rng.randrange(20))
+
+    texts = [[word for _ in range(rng.randrange(5)) for word in excerpt()] for _ in range(60)]
+    cleaned = substring_dedup.remove_repeats(made_up.corpus(spark, list(enumerate(map(" ".join, texts)))))
+    spans, seen, n_long = dict(made_up.rows_beside_extras(cleaned, "doc_id", "removed_spans")), set(), 0
+    for doc_id, words in enumerate(texts):
+        repeats = {25: [], 50: []}
+        for width, start in ((width, start) for width in repeats for start in range(len(words) - width + 1)):
+            if (window := tuple(words[start : start + width])) in seen:
+                repeats[width].append(set(range(start, start + width)))
+            seen.add(window)
+        cut = {place for span in spans[doc_id] for place in range(span["start"], span["stop"])}
+        assert cut <= set().union(*repeats[25]) and all(len(cut & window) >= 25 for window in repeats[50])
+        n_long += len(repeats[50])
+    assert n_long > 500
+
+
 def test_chunks_seen_in_different_places_make_no_repeat(spark):
     words = made_up.words(random.Random(20), 300)
     scattered = [words[start:stop] for start, stop in plain_chunks(words, 10)]
