@@ -12,17 +12,21 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flyleaf.jobs.stages import run_stages
 from flyleaf.llm import jaccard_join, language_id, line_dedup, packing, substring_dedup
 from flyleaf.llm.documents import rewrite_texts
 from flyleaf.llm.queries import read_table, tokenizer_file
 from flyleaf.operators.scaling import spread
 from flyleaf.session import build_session
 from flyleaf.sources.folders import new_output, scratch_path
-from flyleaf.sources.tables import read_like, write_texts
+from flyleaf.sources.tables import write_texts
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled rows, and drop texts that are null, letterless or in none of them."""
+    """Learn the languages from the labelled rows, and drop texts that are null, letterless or in none of them.
+
+    If no row is labelled, only null and letterless texts go, and a warning says so.
+    """
     return language_id.keep_identified(spread(docs, "doc_id"), language_id.fit(docs))
 
 
@@ -57,25 +61,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's ``documents``. Each is written to the shared folder and read back."""
-    docs = read_table(spark, sf_dir)
-    folder = scratch_path(spark, "corpus-pipeline")
-    for name, stage in STAGES:
-        docs = stage(spark, docs, sf_dir)
-        write_texts(docs, f"{folder}/{name}")
-        docs = read_like(docs, f"{folder}/{name}")
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to a folder's ``documents``. Each is written to ``work_dir`` and read back.
+
+    A stopped run that is given the same ``work_dir`` goes on after its last finished stage. Without
+    one, a new folder in the shared folder is used.
+    """
+    steps = [(name, lambda docs, stage=stage: stage(spark, docs, sf_dir)) for name, stage in STAGES]
+    return run_stages(read_table(spark, sf_dir), steps, work_dir or scratch_path(spark, "corpus-pipeline"))
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = ArgumentParser(description="Turn a table of documents into packed training sequences.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="the new folder for the sequences")
+    parser.add_argument("--work-dir", help="a shared folder for the stages; name it again to resume a stopped run")
     args = parser.parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session("flyleaf corpus pipeline")
     with new_output(spark, args.output) as folder:
-        write_texts(packing.assemble(run(spark, args.data_dir)), folder)
+        write_texts(packing.assemble(run(spark, args.data_dir, args.work_dir)), folder)
 
 
 if __name__ == "__main__":
