@@ -6,8 +6,10 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from flyleaf.jobs import stages as stage_runner
 from flyleaf.llm import queries, queries_sql
 from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.llm import made_up
@@ -69,6 +71,31 @@ def test_held_out_accuracy(spark, larger_tables, query, table, truth, prediction
     assert sum(right) >= 0.97 * len(right) > 50
 
 
+@pytest.mark.parametrize(
+    ("query", "table", "label", "other", "fold"),
+    [
+        (queries.quality_scores, "labels", "quality", "1 - quality", "% 5 = 0"),
+        (queries.identified_languages, "documents", "lang", "reverse(lang)", "% 4 = 2"),
+    ],
+)
+def test_held_out_labels_change_no_score(spark, sample_tables, tmp_path, query, table, label, other, fold):
+    changed = F.expr(f"IF(crc32(string(doc_id)) {fold}, {other}, {label})")
+    for name in ("documents", "labels"):
+        rows = queries.read_table(spark, sample_tables, name)
+        (rows.withColumn(label, changed) if name == table else rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_rows(query(spark, tmp_path), rows_of(query(spark, sample_tables)))
+
+
+@pytest.mark.parametrize("name", [name for name, _ in corpus_pipeline.STAGES])
+def test_each_stage_leaves_clashing_columns_alone(spark, name):
+    docs = made_up.corpus(spark, made_up.odd_documents(), made_up.DOCUMENTS)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    if name == "packing":
+        assert result.where("piece = 0").count() == docs.count()
+    else:
+        assert result.dtypes == docs.dtypes and 10 < len(made_up.rows_beside_extras(result, "doc_id")) < docs.count()
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
     rng = random.Random(16)
     story, banner, passage, own, other = (made_up.prose(rng, n) for n in (200, 8, 90, 100, 100))
@@ -82,13 +109,13 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, monkeypatch):
         106: story.replace(" ", "\n", 100).replace("\n", " ", 99),
     }
     documents = made_up.odd_documents() + [(i, text, "en", "web", len(text)) for i, text in planted.items()]
-    stages, write = [], corpus_pipeline.write_texts
+    stages, write = [], stage_runner.write_texts
 
     def write_and_note(docs, folder):
         write(docs, folder)
-        stages.append(spark.read.parquet(str(folder)))
+        stages.append(spark.createDataFrame(spark.read.parquet(folder).toArrow()))
 
-    monkeypatch.setattr(corpus_pipeline, "write_texts", write_and_note)
+    monkeypatch.setattr(stage_runner, "write_texts", write_and_note)
     corpus_pipeline.main([made_up.write_corpus(tmp_path, documents), str(tmp_path / "sequences")])
 
     for stage in stages[:4]:
