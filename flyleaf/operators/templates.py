@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from flyleaf.functions.text import lower_case, terms
+from flyleaf.operators.frequent import frequent_candidates
 from flyleaf.operators.scaling import fan_out, keep, look_up, materialize
 from flyleaf.operators.sections import found_markers
 from flyleaf.settings import ARCHIVE, Archive
@@ -49,11 +50,13 @@ class TemplateSearch:
     member_from: float = 0.25
 
 
-def _common_runs(books: DataFrame, archive: Archive, length: int, min_support: int) -> DataFrame:
+def _common_runs(books: DataFrame, archive: Archive, length: int, n_books: int, min_support: int) -> DataFrame:
     """``(path, n_runs, pos, run, words)`` for each place in a book where a common run of words starts.
 
     Stories have their stock phrases too. Those are known by how often they stand farther from both
-    ends of a book than any header or footer reaches, and are left out.
+    ends of a book than any header or footer reaches, and are left out. So over nine tenths of a
+    common run's places lie near an end. A first pass finds the runs that may have that many there,
+    and only those are counted exactly; the runs that occur once, nearly all of a story, never move.
     """
     all_words = terms(lower_case("text"), min_length=1).alias("words")
     n_runs = F.greatest(F.array_size("words") - length + 1, F.lit(0))
@@ -67,13 +70,20 @@ def _common_runs(books: DataFrame, archive: Archive, length: int, min_support: i
 
     offset = F.col("pos") / F.col("n_runs") * F.col("n_chars")
     is_deep = (offset > archive.header_window) & (F.col("n_chars") - offset > archive.footer_window)
-    is_common = (F.count("*") >= min_support) & (F.min("book") != F.max("book"))
-    judged = places.groupBy("run").agg((is_common & (10 * F.count_if(is_deep) < F.count("*"))).alias("is_common"))
-    found = look_up(places, materialize(judged.where("is_common")), ["run"], salt_by="path")
+    near_an_end = places.where(~is_deep).select("book", F.col("run").alias("item"))
+    candidates = frequent_candidates(near_an_end, n_books, max(9 * min_support // 10 + 1, 2))
+    marked = look_up(places, candidates.selectExpr("item AS run", "true AS is_candidate"), ["run"], salt_by="path")
+
     words = F.array(*(F.col("window")[str(nth)] for nth in range(length)))
     # One word over and over is filler, not wording.
-    worthy = keep(found.where("is_common"), F.array_min(words) != F.array_max(words))
-    return worthy.select("path", "n_runs", "pos", "run", F.array_join(words, " ").alias("words"))
+    worthy = keep(marked.where("is_candidate"), F.array_min(words) != F.array_max(words))
+    described = [F.array_join(words, " ").alias("words"), "book", is_deep.alias("is_deep")]
+    found = materialize(worthy.select("path", "n_runs", "pos", "run", *described))
+
+    is_common = (F.count("*") >= min_support) & (F.min("book") != F.max("book"))
+    judged = found.groupBy("run").agg((is_common & (10 * F.count_if("is_deep") < F.count("*"))).alias("is_common"))
+    common = look_up(found, materialize(judged.where("is_common")), ["run"], salt_by="path").where("is_common")
+    return common.select("path", "n_runs", "pos", "run", "words")
 
 
 def _sections(runs: DataFrame, min_story: int) -> DataFrame:
@@ -182,8 +192,9 @@ def assign_templates(
     section, if any, and ``border`` the words with which the template most often meets the story.
     A large template whose books lack a marker calls for a new one, and its border is the candidate.
     """
-    min_support = max(search.min_books, math.ceil(search.min_share * books.count()))
-    runs = _common_runs(books, archive, search.words_per_run, min_support)
+    n_books = books.count()
+    min_support = max(search.min_books, math.ceil(search.min_share * n_books))
+    runs = _common_runs(books, archive, search.words_per_run, n_books, min_support)
     sections = materialize(_sections(runs, search.min_story))
 
     # Only some of a template's members agree in a whole band, so seeds need less support.
