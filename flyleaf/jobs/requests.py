@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flyleaf.functions.decisions import predict
-from flyleaf.functions.patterns import from_glob
 from flyleaf.functions.text import terms, whole_number
 from flyleaf.operators import confusion
+from flyleaf.operators.globs import GlobIndex
 from flyleaf.operators.lookup import SCORES, Lookup, log_likelihoods
-from flyleaf.operators.scaling import broadcast_if_small, look_up, materialize
+from flyleaf.operators.scaling import look_up, materialize
 from flyleaf.operators.sections import label_sections
 from flyleaf.operators.splits import split_books
 from flyleaf.operators.training import TermCounts
@@ -65,12 +65,10 @@ def tally_requests(
     is tested once.
     """
     by_pattern = requests.groupBy("input_glob").agg(F.collect_set("block_size").alias("block_sizes"))
-    patterns = materialize(
-        by_pattern.withColumns({"model": F.monotonically_increasing_id(), "regex": from_glob(F.col("input_glob"))})
-    )
+    patterns = materialize(by_pattern.withColumn("model", F.monotonically_increasing_id()))
     sides = split_books(books.select("path", "text"), archive, settings.holdout)
-    measured = broadcast_if_small(patterns)
-    train, test = (_tokens_per_model(side, measured, archive, settings) for side in sides)
+    index = GlobIndex.build(patterns, "input_glob", F.struct("model", "block_sizes"))
+    train, test = (_tokens_per_model(side, index, archive, settings) for side in sides)
 
     run = ["model", "block_size"]
     blocks = (
@@ -86,18 +84,12 @@ def tally_requests(
     return look_up(requests, named, ["input_glob", "block_size"], "request_id").fillna(0, confusion.CELLS)
 
 
-def _tokens_per_model(books: DataFrame, patterns: DataFrame, archive: Archive, settings: ModelSettings) -> DataFrame:
+def _tokens_per_model(books: DataFrame, index: GlobIndex, archive: Archive, settings: ModelSettings) -> DataFrame:
     """Cut and tokenise the books that any pattern matches, and list their tokens for each that does."""
-
-    def depth(column: str) -> Column:
-        return F.regexp_count(column, F.lit("/"))
-
-    # No wildcard stands for a slash, so a path is only held against the patterns of its own depth.
-    matches = (depth("path") == depth("input_glob")) & F.rlike("path", F.col("regex"))
-    sections = label_sections(books.join(patterns, matches, "left_semi"), archive)
-    tokenised = sections.select("path", "label", terms(F.col("text"), settings.min_length).alias("tokens"))
-    tokens = F.posexplode_outer("tokens").alias("pos", "term")
-    listed = tokenised.join(patterns, matches).select("path", "label", "model", "block_sizes", tokens)
+    sections = label_sections(index.matching(books), archive)
+    tokenised = sections.withColumn("tokens", terms(F.col("text"), settings.min_length))
+    per_model = tokenised.select("path", "label", "tokens", F.inline_outer("matches"))
+    listed = per_model.select("*", F.posexplode_outer("tokens").alias("pos", "term")).drop("tokens")
     return listed.where("term IS NOT NULL")
 
 

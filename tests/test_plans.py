@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from flyleaf.cli import QUERIES
 from flyleaf.operators import lengths, scoring, sections, training
+from flyleaf.operators.frequent import batch_repeats, frequent_candidates
+from flyleaf.operators.globs import GlobIndex
 from flyleaf.operators.lookup import log_likelihoods
 from flyleaf.operators.prediction_log import compare_runs
 from flyleaf.operators.scaling import BROADCAST_SETTING, ROW_OVERHEAD_BYTES, broadcast_if_small
@@ -16,6 +18,7 @@ from flyleaf.plans import corpus, runs
 from flyleaf.settings import SWEEP_SIZES
 from flyleaf.sources.folders import shared_folder
 from flyleaf.sources.tables import BLOCK_PREDICTIONS, BOOK_FILES, PASSAGES
+from tests.comparing import assert_rows, rows_of
 from tests.counting import counted
 from tests.made_up import frame
 
@@ -127,6 +130,35 @@ def test_the_widest_scoring_loops_can_be_compiled(spark, odd_tables, final_plan,
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LARGEST_COMPILED_METHOD
 
 
+def test_a_thousand_globs_for_other_folders_add_no_test_to_a_path(spark):
+    deep = "d/" * 12
+    paths = frame(spark, "path string", [("c/sea/a.txt",), ("c/sea/b.md",), ("c/top.txt",), (deep + "x",), ("",)])
+    globs = ["c/*/*.txt", "c/sea/?.*", "c/sea/a.txt", "c/*", "*/se?/b*", deep + "*", deep[:-2] + "e/*", "*"]
+    others = [f"c/shelf{number}/*" for number in range(1000)] + [f"c/sea/{number}.txt" for number in range(1000)]
+    few, many = (
+        GlobIndex.build(frame(spark, "glob string", [(glob,) for glob in own]), "glob", F.col("glob"))
+        for own in (globs, globs + others)
+    )
+    n_tests = [("c/sea/a.txt", 4), ("c/sea/b.md", 3), ("c/top.txt", 1), (deep + "x", 2), ("", 1)]
+    for index in (few, many):
+        assert_rows(index.with_candidates(paths).select("path", F.size("candidates")), n_tests)
+    matched = zip(n_tests, [(0, 1, 2), (1, 4), (3,), (5,), (7,)])
+    wanted = [(path, globs[number]) for (path, _), numbers in matched for number in numbers]
+    assert_rows(many.matching(paths).select("path", F.explode("matches")), wanted)
+
+
+@pytest.mark.parametrize("min_count", [2, 3, 8, 40])
+def test_items_that_occur_once_are_not_shuffled_and_no_frequent_one_is_lost(spark, configured, min_count):
+    # Each of 400 books has 100 items of its own. Item -k is in every kth book, as thinly spread as can be.
+    shared = "filter(sequence(-200, -1), k -> id % k = 0)"
+    books = spark.range(0, 400, 1, 16).selectExpr("id AS book", f"sequence(100 * id, 100 * id + 99) || {shared} AS own")
+    occurrences = books.selectExpr("book", "explode(own) AS item")
+    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": 250}):
+        found = {item for (item,) in rows_of(frequent_candidates(occurrences, 400, min_count))}
+        assert batch_repeats(occurrences, 40).where("item >= 0").isEmpty()
+    assert {-k for k in range(1, 201) if len(range(0, 400, k)) >= min_count} <= found and max(found) < 0
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
