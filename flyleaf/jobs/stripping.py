@@ -1,7 +1,7 @@
-"""Jobs that write the stories or the sections of a corpus.
+"""Jobs that write the stories or the sections of a corpus, or the markers at which to cut it.
 
-Each cuts the corpus once, and writes into a new folder that appears only when it is complete, so
-running a stopped job again leaves every file in the output exactly once.
+Each writes into a new folder that appears only when it is complete, so running a stopped job
+again leaves every file in the output exactly once.
 """
 
 from __future__ import annotations
@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flyleaf.operators.boundaries import model_boundaries
+from flyleaf.operators.boundaries import body_margins, model_boundaries
+from flyleaf.operators.marker_search import MarkerSearch, learn_markers
+from flyleaf.operators.paragraphs import fit_story_model, readable_stories
 from flyleaf.operators.sections import OK, cut_books, explode_sections, label_sections, strip_books
 from flyleaf.operators.splits import labelled, split_by_list, with_doc_key
 from flyleaf.operators.training import fit
 from flyleaf.settings import ARCHIVE, MODEL, Archive, ModelSettings
 from flyleaf.sources.folders import Location, new_output, staging_folder
+from flyleaf.sources.row_files import file_name, write_files
 from flyleaf.sources.tables import read_like, write_texts
 
 QUARANTINE = "quarantine"
@@ -72,3 +75,41 @@ def strip_with_model(
         bodies = model_boundaries(books, fit(labelled(passages), settings), archive, settings)
         write_texts(bodies, folder)
     return read_like(bodies, output)
+
+
+def export_stories(
+    books: DataFrame, output: str, archive: Archive = ARCHIVE, settings: ModelSettings = MODEL
+) -> DataFrame:
+    """Save the story of every book, as it was written, as a UTF-8 file; return the rows of ``readable_stories``.
+
+    The files lie under ``stories``. The table ``index`` has a row for every book, with its cuts and,
+    unless its story is empty or null, the ``file``, its ``n_bytes`` and its ``sha256``.
+    """
+    with new_output(books.sparkSession, output) as folder:
+        stories = readable_stories(books, fit_story_model(books, archive, settings), settings)
+        content = F.nullif("story", F.lit(""))
+        named = stories.withColumns({"content": content, "file": F.concat(F.lit("stories/"), file_name(F.col("path")))})
+        write_files(named.where("story_from < story_to"), folder)
+        named.selectExpr(
+            "* EXCEPT (story, content, file)",
+            "IF(story_from < story_to, file, NULL) AS file",
+            "bigint(octet_length(content)) AS n_bytes",
+            "sha2(content, 256) AS sha256",
+        ).write.parquet(str(folder / "index"))
+    return stories
+
+
+def propose_markers(
+    books: DataFrame,
+    passages: DataFrame,
+    output: str,
+    archive: Archive = ARCHIVE,
+    settings: ModelSettings = MODEL,
+    search: MarkerSearch = MarkerSearch(),
+) -> DataFrame:
+    """Write and return the phrases that best reproduce the cuts of a model of all labelled passages."""
+    with new_output(books.sparkSession, output) as folder:
+        margins = body_margins(books, fit(labelled(passages), settings), archive, settings)
+        picks = learn_markers(margins, archive, search)
+        picks.coalesce(1).sortWithinPartitions(F.desc("side"), "place").write.json(str(folder))
+    return picks

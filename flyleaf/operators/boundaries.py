@@ -48,6 +48,14 @@ def _bytes_before_token(text: str, number: str, settings: ModelSettings) -> str:
     return f"octet_length(regexp_extract({text}, format_string({pattern}, {number}), 0))"
 
 
+def _with_likeliest_cuts(books: DataFrame, model: TermCounts, archive: Archive, settings: ModelSettings) -> DataFrame:
+    """The cuts and the raw ``text`` of each book of usable length."""
+    gated = within_band(books, archive.band).withColumn("text", lower_case("text"))
+    cuts = materialize(_cut(_shards(gated, settings), model, settings).select(F.inline("cuts")))
+    candidates = books.where(could_have_words(F.col("text"), archive.band.low))
+    return candidates.join(broadcast_if_small(cuts), "path").select(*cuts.columns, "text")
+
+
 def model_boundaries(
     books: DataFrame, model: TermCounts, archive: Archive = ARCHIVE, settings: ModelSettings = MODEL
 ) -> DataFrame:
@@ -55,16 +63,27 @@ def model_boundaries(
 
     ``body_from`` and ``body_to`` count tokens, and ``loglik`` is the book's score when cut there.
     """
-    gated = within_band(books, archive.band).withColumn("text", lower_case("text"))
-    cuts = materialize(_cut(_shards(gated, settings), model, settings).select(F.inline("cuts")))
-    candidates = books.where(could_have_words(F.col("text"), archive.band.low))
     start = _bytes_before_token("text", "body_from", settings)
     end = f"octet_length(text) - {_bytes_before_token('reverse(text)', 'n_tokens - body_to', settings)}"
     body = normalize(F.expr(f"IF(body_from < body_to, {markers.cut('text', start, end)}, '')"))
-    return (
-        candidates.join(broadcast_if_small(cuts), "path")
-        .withColumn("text", lower_case("text"))
-        .select(*cuts.columns, body.alias("body"))
+    lowered = _with_likeliest_cuts(books, model, archive, settings).withColumn("text", lower_case("text"))
+    return lowered.withColumn("body", body).drop("text")
+
+
+def body_margins(
+    books: DataFrame, model: TermCounts, archive: Archive = ARCHIVE, settings: ModelSettings = MODEL
+) -> DataFrame:
+    """The books in which ``model_boundaries`` finds a body: their normalised ``text`` and its characters around it."""
+
+    def chars_before_token(text: str, number: str) -> str:
+        return markers.char_offset(text, _bytes_before_token(text, number, settings))
+
+    with_body = _with_likeliest_cuts(books, model, archive, settings).where("body_from < body_to")
+    return with_body.withColumn("text", normalize(F.col("text"))).selectExpr(
+        "path",
+        "text",
+        f"{chars_before_token('text', 'body_from')} AS chars_before",
+        f"{chars_before_token('reverse(text)', 'n_tokens - body_to')} AS chars_after",
     )
 
 

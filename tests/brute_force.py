@@ -120,3 +120,46 @@ def best_cuts(model: Model, own: list[str]) -> tuple[int, int, float]:
         for i in range(j + 1)
     )
     return -minus_start, end, math.log(product.numerator) - math.log(product.denominator)
+
+
+def learned_markers(books: Iterable[tuple[str, int, int]], archive: Archive, tolerance: int = 50) -> list[tuple]:
+    """The greedy picks for normalised texts with the start and end of their bodies, from all their phrases."""
+    verdicts: dict[str, list[dict[str, bool]]] = {"header": [], "footer": []}
+    for text, body_start, body_end in books:
+        words = [found.span() for found in re.finditer("[^ ]+", text)]
+        spans = [(start, end) for i, (start, _) in enumerate(words) for _, end in words[i : i + 4]]
+        opening = [(a, b) for a, b in spans if a <= archive.header_window]
+        closing = [(a, b) for a, b in reversed(spans) if len(text) - b <= archive.footer_window]
+        verdicts["header"].append({text[a:b]: abs(b - body_start) <= tolerance for a, b in opening})
+        verdicts["footer"].append({text[a:b]: abs(a - body_end) <= tolerance for a, b in closing})
+
+    picks = []
+    for side, uncut in verdicts.items():
+        for place in range(1, len(uncut) + 1):
+            tally = Counter(verdict for book in uncut for verdict in book.items())
+            ranked = ((tally[own, False] - tally[own, True], -own.count(" "), own) for own, _ in tally)
+            loss, _, phrase = min(ranked, default=(0, 0, ""))
+            if -loss < 2 or -100 * loss < len(verdicts[side]):
+                break
+            uncut = [book for book in uncut if phrase not in book]
+            picks.append((side, place, phrase, tally[phrase, True], tally[phrase, False], len(uncut)))
+    return picks
+
+
+def paragraphs(text: str) -> list[str]:
+    pieces, n_line_ends = [""], 0
+    for unit in re.findall(r"\r\n|.", text, re.DOTALL):
+        is_line_end = unit in ("\r\n", "\r", "\n")
+        if n_line_ends >= 2 and not is_line_end:
+            pieces.append("")
+        pieces[-1] += unit
+        n_line_ends = n_line_ends + 1 if is_line_end else 0
+    return pieces if text else []
+
+
+def readable_story(boilerplate: Counter, story: Counter, text: str) -> tuple[int, int, int, str]:
+    """The number of paragraphs, the likeliest start and end of the story among all pairs, and its text."""
+    pieces = paragraphs(text)
+    odds = [Fraction(likelihood(story, tokens(piece))) / likelihood(boilerplate, tokens(piece)) for piece in pieces]
+    _, minus_start, end = max((math.prod(odds[i:j]), -i, j) for j in range(len(pieces) + 1) for i in range(j + 1))
+    return len(pieces), -minus_start, end, "".join(pieces[-minus_start:end])
