@@ -1,17 +1,25 @@
-"""The life of a saved model: fit it, keep it current, and apply it to new books."""
+"""The life of a saved model: fit it, keep it current, test it for release, apply it, and watch it age."""
 
 from __future__ import annotations
 
+from itertools import batched
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flyleaf.functions.text import lower_case
+from flyleaf.functions.decisions import predict
+from flyleaf.functions.text import lower_case, terms
+from flyleaf.operators import confusion
+from flyleaf.operators.drift import weekly_drift
+from flyleaf.operators.lookup import log_likelihoods
 from flyleaf.operators.scaling import materialize
-from flyleaf.operators.scoring import classify_blocks, stretches
-from flyleaf.operators.training import add_counts, count_book_terms
-from flyleaf.settings import ARCHIVE, LABELS, MODEL, STRETCH_BLOCK_SIZE, Archive, ModelSettings
+from flyleaf.operators.scoring import classify_blocks, score_blocks, stretches
+from flyleaf.operators.splits import labelled
+from flyleaf.operators.training import TermCounts, add_counts, count_book_terms, count_columns
+from flyleaf.settings import ARCHIVE, BLOCK_SIZE, LABELS, MODEL, STRETCH_BLOCK_SIZE, Archive, ModelSettings
 from flyleaf.sources.book_store import CorpusStore
 from flyleaf.sources.folders import new_output
-from flyleaf.sources.model_store import ModelStore, SavedModel
+from flyleaf.sources.model_store import Contestant, ModelStore, SavedModel
 from flyleaf.sources.tables import read_like
 
 
@@ -39,25 +47,78 @@ def refresh_model(corpus: CorpusStore, model_dir: str) -> DataFrame:
     """
     store = ModelStore(corpus.spark, model_dir)
     old, version = store.load(), corpus.version()
-    if old.corpus_version is None:
-        raise ValueError(f"the model in {model_dir} was not fitted to a stored corpus")
+    both = _counts_before_and_after(corpus, old, version)
+    new = old if version == old.corpus_version else store.save(_after(both), old.settings, old.archive, version)
+
+    cells = ", ".join(f"{c}, old_{c}, cnt_{c}, {new.counts.share(c)}" for c in LABELS)
+    rows = both.selectExpr("term", f"stack({len(LABELS)}, {cells}) AS (label, old_cnt, new_cnt, new_prob)")
+    return rows.where("old_cnt != new_cnt").select("label", "term", "old_cnt", "new_cnt", "new_prob")
+
 
+def _counts_before_and_after(corpus: CorpusStore, old: SavedModel, version: int) -> DataFrame:
+    """Store each term's counts at a version of the corpus, ``cnt_0`` to ``cnt_2``, and then ``old_0`` to ``old_2``."""
+    if old.corpus_version is None:
+        raise ValueError("the saved model was not fitted to a stored corpus")
     changed_books = corpus.changes(old.corpus_version, version)
     difference = count_book_terms(changed_books, old.archive, old.settings, weight="sign")
-    both = materialize(
+    return materialize(
         add_counts(
             old.counts.table.selectExpr("*", *(f"cnt_{c} AS old_{c}" for c in LABELS)),
             difference.selectExpr("*", *(f"0L AS old_{c}" for c in LABELS)),
         )
     )
-    new = old
-    if version != old.corpus_version:
-        remaining = both.where(" OR ".join(f"cnt_{c} > 0" for c in LABELS)).select(*difference.columns)
-        new = store.save(remaining, old.settings, old.archive, version)
 
-    cells = ", ".join(f"{c}, old_{c}, cnt_{c}, {new.counts.share(c)}" for c in LABELS)
-    rows = both.selectExpr("term", f"stack({len(LABELS)}, {cells}) AS (label, old_cnt, new_cnt, new_prob)")
-    return rows.where("old_cnt != new_cnt").select("label", "term", "old_cnt", "new_cnt", "new_prob")
+
+def _after(both: DataFrame) -> DataFrame:
+    return both.where(" OR ".join(f"cnt_{c} > 0" for c in LABELS)).select("term", *count_columns(both))
+
+
+def release_model(corpus: CorpusStore, passages: DataFrame, model_dir: str, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Refresh the model in service, but replace it only if the new one is no worse on the labelled passages.
+
+    Returns the confusion matrices of the ``old`` and the ``new`` model, each with its ``balanced_accuracy``
+    and whether it is now ``in_service``. Accuracies are compared as exact fractions, and without any
+    block to test the old model stays. Both models are kept with their results, in the same single
+    commit that decides between them, so a stopped run changes nothing.
+    """
+    store = ModelStore(corpus.spark, model_dir)
+    old, version = store.load(), corpus.version()
+    both = _counts_before_and_after(corpus, old, version)
+    models = {"new": store.add_candidate(_after(both), old.settings, old.archive, version), "old": old}
+
+    side_by_side = TermCounts.measure(both.toDF("term", *(f"cnt_{i}" for i in range(len(models) * len(LABELS)))))
+    tallies = materialize(_test_models(labelled(passages), side_by_side, old.settings, block_size))
+    cells = {name: row.asDict() for name, row in zip(models, tallies.orderBy("model").drop("model").collect())}
+    scores = {name: confusion.balanced_accuracy(own) for name, own in cells.items()}
+    winner = "new" if scores["new"] is not None and scores["new"] >= scores["old"] else "old"
+
+    accuracies = {name: None if score is None else float(score) for name, score in scores.items()}
+    results = {name: dict(cells[name], block_size=block_size, balanced_accuracy=accuracies[name]) for name in models}
+    store.record_trial({name: Contestant(models[name], results[name]) for name in models}, winner)
+
+    own = {"model": F.lit(list(models)), "balanced_accuracy": F.lit(list(accuracies.values())).cast("array<double>")}
+    named = confusion.matrix_rows(tallies).withColumns({name: values[F.col("model")] for name, values in own.items()})
+    return named.withColumn("in_service", F.col("model") == winner)
+
+
+def _test_models(examples: DataFrame, models: TermCounts, settings: ModelSettings, block_size: int) -> DataFrame:
+    """A tally for each ``model`` of a table that holds several. The examples are tokenised and looked up once."""
+    texts = examples.selectExpr("passage_id", "label AS actual", "text")
+    lookup = log_likelihoods(models, settings.floor)
+    scored = score_blocks(texts, terms(F.col("text"), settings.min_length), lookup, [block_size])
+    predictions = [predict(scores, block_size) for scores in batched(lookup.per_token, len(LABELS))]
+    predicted = scored.select("actual", F.posexplode(F.array(*predictions)).alias("model", "predicted"))
+    return confusion.tally_grid(predicted, model=range(len(predictions)))
+
+
+def monitor_deliveries(deliveries: DataFrame, model_dir: str, output: str) -> DataFrame:
+    """Write and return the ``weekly_drift`` of deliveries from the model in service, under its own settings."""
+    spark = deliveries.sparkSession
+    with new_output(spark, output) as folder:
+        model = ModelStore(spark, model_dir).load()
+        weeks = weekly_drift(deliveries, model.counts, model.archive, model.settings)
+        weeks.write.parquet(str(folder))
+    return read_like(weeks, output)
 
 
 def score_deliveries(

@@ -7,7 +7,8 @@ of single rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from fractions import Fraction
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -92,6 +93,13 @@ def metrics(tallies: DataFrame) -> DataFrame:
     return ratios.withColumn("value", rounded_ratio("n_correct", "n_blocks"))
 
 
+def balanced_accuracy(cells: Mapping[str, int]) -> Fraction | None:
+    """The exact mean recall of the classes that have blocks in one tally; null if none has."""
+    sizes = {actual: sum(cells[cell(actual, predicted)] for predicted in LABELS) for actual in LABELS}
+    recalls = [Fraction(cells[cell(label, label)], size) for label, size in sizes.items() if size]
+    return sum(recalls) / len(recalls) if recalls else None
+
+
 def _mean_of_defined(ratios: Sequence[str]) -> str:
     total = " + ".join(f"zeroifnull({ratio})" for ratio in ratios)
     defined = " + ".join(f"int({ratio} IS NOT NULL)" for ratio in ratios)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,9 @@ from flyleaf.sources.versions import Manifest, Versions
 
 _SCHEMA = ", ".join(["term string", *(f"cnt_{label} bigint" for label in LABELS)])
 
+# The entries of a manifest that describe one model.
+_MODEL_ENTRIES = ("counts", "totals", "n_terms", "term_bytes", "settings", "archive", "corpus_version")
+
 
 @dataclass(frozen=True)
 class SavedModel:
@@ -22,10 +27,18 @@ class SavedModel:
     settings: ModelSettings
     archive: Archive
     corpus_version: int | None
+    entries: Manifest
+
+
+class Contestant(NamedTuple):
+    """A model that was tested, and its result: anything that JSON can hold."""
+
+    model: SavedModel
+    result: Any
 
 
 class ModelStore:
-    """A folder of model versions. Saving never touches the earlier ones."""
+    """A folder of model versions, of which one is in service. Saving never touches the earlier ones."""
 
     def __init__(self, spark: SparkSession, root: str | Location) -> None:
         self._versions = Versions(spark, root)
@@ -46,30 +59,41 @@ class ModelStore:
             manifest["n_terms"],
             manifest["term_bytes"],
         )
-        return SavedModel(counts, ModelSettings(**settings), Archive(**archive), manifest["corpus_version"])
+        entries = {name: manifest[name] for name in _MODEL_ENTRIES}
+        return SavedModel(counts, ModelSettings(**settings), Archive(**archive), manifest["corpus_version"], entries)
 
     def exists(self) -> bool:
         return self._versions.latest() is not None
 
     def load(self) -> SavedModel:
-        """The newest completely saved model."""
+        """The model in service: the last that was completely saved or won a trial."""
         return self._open(self._versions.require_latest())
 
-    def save(
+    def add_candidate(
         self, counts: DataFrame, settings: ModelSettings, archive: Archive, corpus_version: int | None = None
     ) -> SavedModel:
-        """Save counts ``(term, cnt_0, cnt_1, cnt_2)`` as the newest model, and read it back."""
-        previous, folder = self._versions.latest(), self._versions.new_folder()
+        """Write counts ``(term, cnt_0, cnt_1, cnt_2)`` and read them back, without putting them into service."""
+        folder = self._versions.new_folder()
         counts.write.parquet(self._versions.path(folder))
         measured = TermCounts.measure(self._read_counts(folder))
-        manifest = self._versions.commit(
-            previous,
-            counts=folder,
-            totals=measured.totals,
-            n_terms=measured.n_terms,
-            term_bytes=measured.term_bytes,
-            settings=asdict(settings),
-            archive=asdict(archive),
-            corpus_version=corpus_version,
-        )
-        return self._open(manifest)
+        sizes = measured.totals, measured.n_terms, measured.term_bytes
+        described = folder, *sizes, asdict(settings), asdict(archive), corpus_version
+        return self._open(dict(zip(_MODEL_ENTRIES, described, strict=True)))
+
+    def save(
+        self, counts: DataFrame, settings: ModelSettings, archive: Archive, corpus_version: int | None = None
+    ) -> SavedModel:
+        """``add_candidate``, and put it into service untested."""
+        previous, model = self._versions.latest(), self.add_candidate(counts, settings, archive, corpus_version)
+        self._versions.commit(previous, **model.entries)
+        return model
+
+    def record_trial(self, contestants: Mapping[str, Contestant], winner: str) -> None:
+        """Keep some models with their settings and results, and put the winner into service, in one commit."""
+        trial = {name: {**model.entries, "result": result} for name, (model, result) in contestants.items()}
+        self._versions.commit(self._versions.latest(), **contestants[winner].model.entries, trial=trial)
+
+    def last_trial(self) -> dict[str, Contestant]:
+        """The models of the latest trial, the refused ones too; none if there has been no trial."""
+        trial = self._versions.require_latest().get("trial", {})
+        return {name: Contestant(self._open(entries), entries["result"]) for name, entries in trial.items()}
