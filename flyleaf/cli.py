@@ -53,6 +53,7 @@ def _archive(args: Namespace) -> Archive:
     return Archive(
         name=args.archive_name.lower(),
         path_prefix=args.path_prefix,
+        header_phrases=tuple(args.header_phrases),
         header_window=args.header_window,
         footer_window=args.footer_window,
         band=LengthBand(args.min_words, args.max_words),
@@ -96,6 +97,17 @@ def strip_with_model(spark: SparkSession, args: Namespace) -> None:
     stripping.strip_with_model(books, labelled, args.output, _archive(args), _settings(args))
 
 
+def export_stories(spark: SparkSession, args: Namespace) -> None:
+    """Save the story of every book as a text file, with its case, punctuation and line breaks."""
+    stripping.export_stories(_books(spark, args), args.output, _archive(args), _settings(args))
+
+
+def learn_markers(spark: SparkSession, args: Namespace) -> None:
+    """Rank the phrases that end headers and open footers where a model of hand-labelled passages cuts."""
+    books, labelled = _books(spark, args), tables.PASSAGES.read(spark, args.passages)
+    stripping.propose_markers(books, labelled, args.output, _archive(args), _settings(args)).show(truncate=False)
+
+
 def label(spark: SparkSession, args: Namespace) -> None:
     """Write the header, body and footer of all usable books as labelled examples."""
     stripping.write_sections(_books(spark, args), args.output, _archive(args))
@@ -146,6 +158,16 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
         models.train_and_save(stored.read(version), args.model, _archive(args), _settings(args), version)
 
 
+def release(spark: SparkSession, args: Namespace) -> None:
+    """Refresh a saved model, and put it into service only if it is no worse on hand-labelled passages."""
+    models.release_model(CorpusStore(spark, args.corpus), tables.PASSAGES.read(spark, args.passages), args.model).show()
+
+
+def drift(spark: SparkSession, args: Namespace) -> None:
+    """Write, week by week, how well delivered books fit the markers and a saved model."""
+    models.monitor_deliveries(tables.BOOK_DELIVERIES.read(spark, args.deliveries), args.model, args.output)
+
+
 def run_reports(spark: SparkSession, args: Namespace) -> None:
     """Write the confusion reports of every run in a prediction log."""
     log = tables.BLOCK_PREDICTIONS.read(spark, args.table)
@@ -225,6 +247,7 @@ _ARGUMENTS = {
     "--files-per-batch": dict(type=positive_integer, help="the most files in one batch"),
     "--archive-name": dict(default=ARCHIVE.name, help="the archive's name in its markers"),
     "--path-prefix": dict(default=ARCHIVE.path_prefix, help="the part of a path left out of keys"),
+    "--header-phrases": dict(nargs="+", default=ARCHIVE.header_phrases, help="the markers of headers, best first"),
     "--header-window": dict(type=int, default=ARCHIVE.header_window, help="in characters"),
     "--footer-window": dict(type=int, default=ARCHIVE.footer_window, help="in characters"),
     "--min-words": dict(type=int, default=ARCHIVE.band.low, help="the shortest usable book"),
@@ -234,7 +257,7 @@ _ARGUMENTS = {
     "--seed": dict(type=int, default=MODEL.holdout.seed, help="decides which books are held out"),
     "--test-fraction": dict(type=float, default=MODEL.holdout.fraction, help="the share held out"),
 }
-_ARCHIVE = "--archive-name --path-prefix --header-window --footer-window --min-words --max-words"
+_ARCHIVE = "--archive-name --path-prefix --header-phrases --header-window --footer-window --min-words --max-words"
 _MODEL = "--min-length --floor --seed --test-fraction"
 _STREAM = "inbox state --every --files-per-batch"
 
@@ -244,6 +267,8 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     run_requests: f"requests input output --format {_ARCHIVE} {_MODEL}",
     strip: f"input output --format {_ARCHIVE}",
     strip_with_model: f"input passages output --format {_ARCHIVE} {_MODEL}",
+    export_stories: f"input output --format {_ARCHIVE} {_MODEL}",
+    learn_markers: f"input passages output --format {_ARCHIVE} {_MODEL}",
     label: f"input output --format {_ARCHIVE}",
     split: f"input test_keys output --format {_ARCHIVE}",
     train: f"input model --format {_ARCHIVE} {_MODEL}",
@@ -252,6 +277,8 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     merge: "deliveries corpus",
     compact: "corpus",
     refresh: f"corpus model {_ARCHIVE} {_MODEL}",
+    release: "corpus passages model",
+    drift: "deliveries model output",
     run_reports: "table output --max-files",
     report_metrics: "input output --format",
     length_profile: "input output --format",

@@ -57,13 +57,31 @@ def score_new_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.score_deliveries(deliveries, model_dir, scratch_path(spark, "stretches"))
 
 
-def refresh_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts that change when the saved model takes in the deliveries."""
+def _model_behind_its_corpus(spark: SparkSession, data_dir: str) -> tuple[CorpusStore, str]:
+    """A stored corpus that has taken in the deliveries, and the folder of a model saved before it did."""
     corpus = CorpusStore.link(spark, BOOK_FILES.path_in(data_dir), scratch_path(spark, "corpus"))
     model_dir = scratch_path(spark, "model")
     models.train_and_save(inputs.books(spark, data_dir), model_dir, corpus_version=corpus.version())
     corpus.merge(BOOK_DELIVERIES.load(spark, data_dir))
-    return models.refresh_model(corpus, model_dir)
+    return corpus, model_dir
+
+
+def refresh_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts that change when the saved model takes in the deliveries."""
+    return models.refresh_model(*_model_behind_its_corpus(spark, data_dir))
+
+
+def approve_refreshed_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the saved and the refreshed model do on the hand labels, and which of them goes into service."""
+    corpus, model_dir = _model_behind_its_corpus(spark, data_dir)
+    return models.release_model(corpus, inputs.passages(spark, data_dir), model_dir)
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, how well the delivered books fit the markers and the saved model, and which terms are rising."""
+    model_dir = scratch_path(spark, "model")
+    models.train_and_save(inputs.books(spark, data_dir), model_dir)
+    return models.monitor_deliveries(BOOK_DELIVERIES.load(spark, data_dir), model_dir, scratch_path(spark, "drift"))
 
 
 def chunk_class_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +105,14 @@ def marker_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def refine_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The marker cuts, improved without hand labels by alternately fitting and recutting."""
     return boundaries.refine_boundaries(inputs.books(spark, data_dir))
+
+
+def learn_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A ranked list of the phrases that end headers and open footers where the hand-labelled model cuts."""
+    books, passages = inputs.books(spark, data_dir), inputs.passages(spark, data_dir)
+    return stripping.propose_markers(books, passages, scratch_path(spark, "markers"))
+
+
+def export_readable_stories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The story of every book with its case, punctuation and line breaks, each also saved as a text file."""
+    return stripping.export_stories(inputs.books(spark, data_dir), scratch_path(spark, "stories"))

@@ -3,6 +3,8 @@
 from flyleaf.plans.corpus_sql import EQUAL_CHUNKS_SQL, LENGTH_GATE_CLASSIFY_SQL, MERGE_DELIVERIES_SQL
 from flyleaf.plans.shared_sql import (
     CLASSES,
+    N_WORDS,
+    NORMALIZED,
     PREDICTED,
     SIZES,
     VOTES,
@@ -115,3 +117,124 @@ chunks AS (
         SELECT path, chunk_idx, {per_class("sum(ln(prob_#)) AS loglik_#")} FROM scored GROUP BY ALL))
 SELECT chunk_idx::INT AS chunk_idx, (SELECT count(*) FROM gated) - count(predicted) AS n_blank, {VOTES}
 FROM range(245) positions(chunk_idx) LEFT JOIN chunks USING (chunk_idx) GROUP BY chunk_idx"""
+
+
+def _tested(name: str, source: str) -> str:
+    return f"""(
+WITH fitted AS (WITH {section_tokens(source)}, {model()} SELECT * FROM model),
+{passage_tokens()}, {probabilities("tokens", source="fitted")}, {blocks()}
+SELECT '{name}' AS model, actual, {VOTES} FROM {CLASSES} LEFT JOIN blocks USING (actual) GROUP BY actual)"""
+
+
+APPROVE_REFRESHED_MODEL_SQL = f"""
+WITH matrices AS ({_tested("old", "book_files")} UNION ALL {_tested("new", f"({MERGE_DELIVERIES_SQL})")}),
+judged AS MATERIALIZED (
+    SELECT *, avg([pred_0, pred_1, pred_2][actual + 1] / nullif(pred_0 + pred_1 + pred_2, 0))
+        OVER (PARTITION BY model) AS balanced_accuracy
+    FROM matrices)
+SELECT *, (model = 'new') = (
+    SELECT coalesce(max(balanced_accuracy) FILTER (model = 'new') >= max(balanced_accuracy) - 1e-14, false) FROM judged
+) AS in_service FROM judged"""
+
+_DELIVERED = """(SELECT DISTINCT delivery_id::VARCHAR AS path, date_trunc('week', received_at)::DATE AS week_start, text
+    FROM book_deliveries WHERE NOT withdrawn)"""
+
+DELIVERY_DRIFT_SQL = f"""
+WITH fitted AS MATERIALIZED ({TRAIN_AND_SAVE_MODEL_SQL}), {section_tokens(_DELIVERED)},
+weeks AS (
+    SELECT week_start, count(*) AS n_deliveries, count(*) FILTER (status = 'ok') AS n_ok,
+        count(*) FILTER (status = 'no_header') AS n_no_header
+    FROM cuts GROUP BY week_start),
+pooled AS (SELECT week_start, label, term, count(*) AS n FROM tokens JOIN cuts ON id = path GROUP BY ALL),
+counts AS (
+    SELECT week_start, label, term, coalesce(n, 0) AS n, coalesce(cnt, 0) AS cnt
+    FROM pooled FULL JOIN (FROM fitted, weeks) USING (week_start, label, term)),
+shares AS (
+    SELECT *, n / nullif(sum(n) OVER pool, 0) AS p, cnt / nullif(sum(cnt) OVER pool, 0) AS q,
+        n * greatest(sum(cnt) OVER pool, 1) - cnt * sum(n) OVER pool AS rise
+    FROM counts WINDOW pool AS (PARTITION BY week_start, label))
+SELECT week_start, label, n_deliveries, n_ok, n_no_header, coalesce(sum(n), 0)::BIGINT AS n_tokens,
+    coalesce(sum(n) FILTER (cnt = 0), 0)::BIGINT AS n_unseen,
+    sum(p * log2(if(p > 0, 2 * p / (p + q), 1)) + q * log2(if(q > 0, 2 * q / (p + q), 1))) / 2 AS divergence,
+    coalesce((list(term ORDER BY rise DESC, term) FILTER (rise > 0))[:10], []) AS rising
+FROM (FROM weeks, (SELECT actual AS label FROM {CLASSES})) LEFT JOIN shares USING (week_start, label) GROUP BY ALL"""
+
+READABLE_STORIES_SQL = rf"""
+WITH {section_tokens()},
+model AS (
+    SELECT label % 2 AS label, term, count(*) / sum(count(*)) OVER (PARTITION BY label % 2) AS prob
+    FROM tokens GROUP BY label % 2, term),
+pieces AS (
+    SELECT path, generate_subscripts(list, 1) AS nth, unnest(list) AS piece
+    FROM (SELECT path, regexp_extract_all(text, '[^\r\n]+|[\r\n]+') AS list FROM book_files)),
+numbered AS MATERIALIZED (
+    SELECT *, count(*) FILTER (regexp_full_match(piece, '[\r\n]{{2,}}') AND piece <> chr(13) || chr(10))
+        OVER (PARTITION BY path ORDER BY nth ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS paragraph
+    FROM pieces),
+{probabilities(f"(SELECT path, paragraph, unnest({tokens('piece')}) AS term FROM numbered)")},
+gains AS (
+    SELECT path, cut, sum(gain) AS gain FROM (
+        SELECT path, paragraph + 1 AS cut, ln(prob_1 / prob_0) AS gain FROM scored
+        UNION ALL SELECT path, paragraph + 1, 0 FROM numbered
+        UNION ALL SELECT path, 0, 0 FROM book_files WHERE text IS NOT NULL)
+    GROUP BY ALL),
+leads AS (SELECT path, cut, sum(gain) OVER (PARTITION BY path ORDER BY cut) AS so_far FROM gains),
+best AS (
+    SELECT path, a.cut AS story_from, b.cut AS story_to, max(b.cut) OVER book AS n_paragraphs
+    FROM leads a JOIN leads b USING (path) WHERE a.cut <= b.cut WINDOW book AS (PARTITION BY path)
+    QUALIFY b.so_far - a.so_far >= max(b.so_far - a.so_far) OVER book - 1e-7),
+chosen AS (FROM best QUALIFY row_number() OVER (PARTITION BY path ORDER BY story_from, story_to DESC) = 1),
+stories AS (
+    SELECT path, n_paragraphs, story_from, story_to, coalesce(
+        string_agg(piece, '' ORDER BY nth) FILTER (paragraph >= story_from AND paragraph < story_to), '') AS story
+    FROM chosen LEFT JOIN numbered USING (path) GROUP BY ALL)
+SELECT * FROM (SELECT path FROM book_files) LEFT JOIN stories USING (path)"""
+
+LEARN_MARKERS_SQL = f"""
+WITH RECURSIVE {passage_tokens()}, {model("true")},
+gated AS MATERIALIZED (SELECT path, {NORMALIZED} AS t FROM book_files WHERE {N_WORDS} BETWEEN 17500 AND 300000),
+book_tokens AS (
+    SELECT path, term, sum(length(term)) OVER (PARTITION BY path ORDER BY nth) AS stop FROM (
+        SELECT path, generate_subscripts(list, 1) AS nth, unnest(list) AS term
+        FROM (SELECT path, regexp_extract_all(t, '[a-z0-9]+|[^a-z0-9]+') AS list FROM gated))
+    QUALIFY regexp_full_match(term, '[a-z0-9]{{5,}}')),
+{probabilities("(FROM book_tokens UNION ALL SELECT path, '', 0 FROM gated)")},
+leads AS (
+    SELECT path, stop, lead(stop - length(term)) OVER book AS next_start,
+        sum(ln(prob_0 / prob_1)) OVER book AS as_start, sum(ln(prob_1 / prob_2)) OVER book AS as_end
+    FROM scored WINDOW book AS (PARTITION BY path ORDER BY stop)),
+peaks AS MATERIALIZED (SELECT *, max(as_end) OVER (PARTITION BY path ORDER BY stop DESC) AS peak FROM leads),
+starts AS (
+    SELECT path, first(next_start ORDER BY stop) AS body_start, first(peak ORDER BY stop) AS best_end
+    FROM (FROM peaks QUALIFY as_start + peak >= max(as_start + peak) OVER (PARTITION BY path) - 1e-7) GROUP BY path),
+bodies AS MATERIALIZED (
+    SELECT path, body_start, max(stop) AS body_end FROM starts JOIN peaks USING (path)
+    WHERE as_end >= best_end - 1e-7 GROUP BY ALL HAVING body_start < max(stop)),
+words AS (
+    SELECT path, word, n_chars, sum(length(word) + 1) OVER (PARTITION BY path ORDER BY nth) - length(word) - 1 AS start
+    FROM (SELECT path, n_chars, generate_subscripts(list, 1) AS nth, unnest(list) AS word
+        FROM (SELECT path, length(t) AS n_chars, string_split(t, ' ') AS list FROM gated JOIN bodies USING (path)))
+    QUALIFY word <> ''),
+phrases AS MATERIALIZED (
+    SELECT path, n_chars, start, unnest([array_to_string(run[:n], ' ') FOR n IN range(1, len(run) + 1)]) AS phrase
+    FROM (SELECT *, list(word) OVER (PARTITION BY path ORDER BY start ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS run
+        FROM words)),
+judged AS MATERIALIZED (
+    SELECT 'header' AS side, path, phrase, abs(max(start) + length(phrase) - body_start) <= 50 AS hit
+    FROM phrases JOIN bodies USING (path) WHERE start <= 40000 GROUP BY path, phrase, body_start
+    UNION ALL SELECT 'footer', path, phrase, abs(min(start) - body_end) <= 50
+    FROM phrases JOIN bodies USING (path) WHERE n_chars - start - length(phrase) <= 20000
+    GROUP BY path, phrase, body_end),
+picks(side, place, phrase, n_hits, n_misses, uncut) AS (
+    SELECT unnest(['header', 'footer']), 0, '', 0::BIGINT, 0::BIGINT, (SELECT list(path) FROM bodies)
+    UNION ALL (
+        WITH tallies AS (
+            SELECT side, phrase, count(*) FILTER (hit) AS hits, count(*) FILTER (NOT hit) AS misses, list(path) AS cut
+            FROM (SELECT side, unnest(uncut) AS path FROM picks) JOIN judged USING (side, path) GROUP BY ALL
+            HAVING hits - misses >= greatest(2, (SELECT count(*) / 100 FROM bodies))
+        ), leaders AS (
+            FROM tallies QUALIFY row_number() OVER (
+                PARTITION BY side ORDER BY misses - hits, len(string_split(phrase, ' ')) DESC, phrase) = 1)
+        SELECT side, place + 1, leaders.phrase, hits, misses, [own FOR own IN uncut IF NOT list_contains(cut, own)]
+        FROM picks JOIN leaders USING (side)))
+SELECT side, place, phrase, n_hits, n_misses, len(uncut) AS n_uncut FROM picks WHERE place > 0"""

@@ -52,9 +52,13 @@ def test_a_folder_of_books_is_evaluated_once(spark, tmp_path, capsys):
         ["run-requests run_requests book_files OUT"],
         ["strip book_files OUT"],
         ["strip-with-model book_files passages OUT"],
-        ["label book_files OUT"],
+        ["export-stories book_files OUT"],
+        ["learn-markers book_files passages OUT"],
+        ["label book_files OUT --header-phrases etext ebook"],
         ["split book_files holdout_keys OUT"],
         ["train book_files MODEL", "score book_deliveries MODEL OUT"],
+        ["train book_files MODEL", "drift book_deliveries MODEL OUT"],
+        ["import-corpus book_files CORPUS --link", "refresh CORPUS OUT", "release CORPUS passages OUT"],
         [
             "import-corpus book_files CORPUS --link",
             "refresh CORPUS OUT",

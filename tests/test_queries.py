@@ -36,6 +36,10 @@ STATEMENTS = {
     book_models.cross_validate: book_models_sql.CROSS_VALIDATE_SQL,
     book_models.chunk_class_profile: book_models_sql.CHUNK_CLASS_PROFILE_SQL,
     book_models.held_out_confusion: book_models_sql.HELD_OUT_CONFUSION_SQL,
+    book_models.learn_markers: book_models_sql.LEARN_MARKERS_SQL,
+    book_models.export_readable_stories: book_models_sql.READABLE_STORIES_SQL,
+    book_models.approve_refreshed_model: book_models_sql.APPROVE_REFRESHED_MODEL_SQL,
+    book_models.delivery_drift: book_models_sql.DELIVERY_DRIFT_SQL,
     sections.extract_body: sections_sql.EXTRACT_BODY_SQL,
     sections.extract_header: sections_sql.EXTRACT_HEADER_SQL,
     sections.extract_footer: sections_sql.EXTRACT_FOOTER_SQL,
@@ -106,10 +110,13 @@ STATEMENTS = {
 }
 
 JOINING_QUERIES = [
+    book_models.approve_refreshed_model,
     book_models.block_size_sweep,
     book_models.chunk_class_profile,
     book_models.cross_validate,
+    book_models.delivery_drift,
     book_models.refresh_model,
+    book_models.run_requested_evaluations,
     book_models.score_new_books,
     passages.block_posterior,
     passages.term_probability,
