@@ -5,7 +5,8 @@ in each fragment separately and then summed (Rong et al., "Fast and Scalable Dis
 Joins for Big Data Analytics", 2017). Three filters, none of which can lose a link, keep the pairs few:
 
 1. A set with too many n-grams that no other set has is dropped. The leading fragments suffice to show that.
-2. Sets meet only under their rarest n-grams, and only if enough n-grams follow (Xiao et al., 2008).
+2. Sets meet only under their rarest n-grams, and only if enough n-grams follow; in the smaller set even
+   more must (Xiao et al., 2008). So sets that all fall just short of each other never meet.
 3. A bitmap of each set bounds their difference from below (Sandes et al., "Bitmap Filter", 2020).
 """
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from flyleaf.llm import batches
+from flyleaf.llm.components import with_least
 from flyleaf.llm.documents import apply_findings, document_key, unused_name
 from flyleaf.llm.linking import nodes_of, similar_groups, with_values
 from flyleaf.operators.scaling import broadcast_if_small, look_up, materialize, materialize_and_free, temporary_table
@@ -47,7 +49,7 @@ def find_groups(docs: DataFrame, width: int = 5, min_percent: int = 80) -> DataF
 
     A null, empty or blank text has no shingles and no links. Rows that share an id are compared by
     their texts like any others. ``component_id`` is null only if no member has an id. Other columns
-    are ignored.
+    are ignored. A text of n words costs n log n steps, and an empty table gives no rows.
     """
     members = _members(docs, width, min_percent)
     return members.select("doc_id", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id"))
@@ -105,10 +107,11 @@ def _members(docs: DataFrame, width: int, min_percent: int) -> DataFrame:
         materialize_and_free(_prefix_postings(sets, min_percent)),
         partial(_may_link, min_percent),
         partial(_verify, sets, min_percent),
+        partial(_within_reach, min_percent),
         n_tries=2,
     )
-    shared = nodes.join(groups, "node", "left").where("n_rows > 1 OR first IS NOT NULL")
-    firsts = materialize(shared.select("digest", F.coalesce("first", "node").alias("first")))
+    shared = nodes.join(with_least(groups, "node"), "node", "left").where("n_rows > 1 OR least IS NOT NULL")
+    firsts = materialize(shared.select("digest", F.coalesce("least", "node").alias("first")))
     return look_up(rows, firsts, ["digest"], "doc").withColumn("first", F.coalesce("first", own))
 
 
@@ -172,7 +175,8 @@ def _prefix_postings(sets: DataFrame, min_percent: int) -> DataFrame:
     """Post each set under its rarest shared shingles: as many as any partner must have one of.
 
     Shingles that occur in exactly the same sets form one bucket, so a shared passage is posted once.
-    ``rest`` counts the set's shingles from a bucket on, and the most typical sets rank first.
+    ``rest`` counts the set's shingles from a bucket on, and the most typical sets rank first. A host
+    has enough of them left for a partner of its own size, as the smaller set of any linked pair has.
     """
     shared = _with_holders(sets).where("bucket_size > 1")
     buckets = shared.groupBy("number", "bucket_size", "bucket").count()
@@ -186,7 +190,15 @@ def _prefix_postings(sets: DataFrame, min_percent: int) -> DataFrame:
     ).join(sets.drop("fragments"), "number")
     item = F.struct("node", (-F.col("company") / F.col("size")).alias("rank"), "size", "rest", "bitmap")
     prefixes = placed.where(100 * F.col("rest") >= min_percent * F.col("size"))
-    return prefixes.select("bucket", "bucket_size", item.alias("item"))
+    is_host = _reaches(min_percent, F.col("rest"), 2 * F.col("size"))
+    return prefixes.select("bucket", "bucket_size", is_host.alias("is_host"), item.alias("item"))
+
+
+def _within_reach(min_percent: int, crowded: DataFrame) -> DataFrame:
+    """The members of crowded buckets that have enough shingles left for the smallest host."""
+    hosts = materialize(crowded.where("is_host").groupBy("bucket").agg(F.min("item.size").alias("smallest")))
+    members = look_up(crowded, hosts, ["bucket"], "item.node")
+    return members.where(_reaches(min_percent, F.col("item.rest"), F.col("item.size") + F.col("smallest")))
 
 
 def _reaches(min_percent: int, overlap: Column, total_size: Column) -> Column:

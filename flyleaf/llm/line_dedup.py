@@ -1,167 +1,130 @@
-"""Fuzzy line deduplication by word edit similarity. Built-in functions only.
-
-A few edits break only a few of a line's pairs of adjacent words, so similar lines share one of their
-rarest pairs. See Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins in Data Cleaning" (2006).
-"""
+"""Fuzzy line deduplication: SimHash blocks propose pairs, and word edit similarity decides. Built-in functions only."""
 
 from __future__ import annotations
 
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flyleaf.functions.text import lower_case
+from flyleaf.llm import line_keys
+from flyleaf.llm.components import with_least
 from flyleaf.llm.documents import apply_findings, document_key, let
+from flyleaf.llm.edit_distance import within_edits
 from flyleaf.llm.linking import nodes_of, similar_groups, with_values
-from flyleaf.operators.scaling import broadcast_if_small, freeing_shuffles, keep, materialize, temporary_table
+from flyleaf.operators.scaling import broadcast_if_small, freeing_shuffles, keep, look_up, materialize, temporary_table
 
 _WORD = r"[\p{LD}\p{M}]+"
 
-# Word frequencies only order the pairs. Any order gives the same result, so rough counts will do.
-_N_SLOTS, _COUNTED_SHARE = 1 << 16, 0.03
-
 # A line's sketch has one of 256 bits set for each of its words.
 _SKETCH = [f"bits_{part}" for part in range(4)]
 
-# Up to this size, listing a bucket's pairs is cheaper than carrying it through the linking.
-_SMALL_BUCKET = 16
+_SAMPLE_ONE_IN = 64
+_LENGTH_CLASSES_PER_DOUBLING = 3
 
-# Code points from here on are all valid, and there are 2**20 of them.
-_FIRST_SYMBOL, _N_SYMBOLS = 0x10000, 1 << 20
-_STRETCH_BYTES = 4 * 512
 
-
-def remove_repeated_lines(docs: DataFrame, min_percent: int = 80) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_percent: int = 80, exhaustive: bool = False) -> DataFrame:
     """Keep, in the whole corpus, only the first occurrence of each group of similar lines.
 
     A line ends at a line feed, and is normalised to its lower-case runs of letters and digits. Two
     lines link if their edit similarity, 1 - word edits / words of the longer, is at least
-    ``min_percent``. The search misses no such pair, and links are followed through.
+    ``min_percent``, and links are followed through. Equal lines are always found, and so are similar
+    ones that share a block of their SimHash. That misses a few, mostly of under ten words or right at
+    80 percent, and more at a lower threshold. An ``exhaustive`` search misses none, at a cost that
+    grows faster than the corpus.
 
     Replaces ``text`` and adds ``n_lines`` and ``n_lines_removed``. Lines without a letter or digit
     always stay. Every row stays, even if no line does. A null text stays null and has no lines.
-    Rows equal in id and text are one document, and each gets its result.
+    Rows equal in id and text are one document, and each gets its result. An empty table gives no rows.
+    Very long lines cost about linear time, unless a pair of them is close to the threshold.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
-    texts = docs.select(document_key().alias("doc"), "text")
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        a, b = F.col("a_value"), F.col("b_value")
-        allowed = F.greatest(F.size(a), F.size(b)).cast("long") * (100 - min_percent) / 100
-        worded = with_values(pairs, materialize(_words_at(texts, nodes_of(pairs))))
-        return worded.where(within_edits(a, b, allowed.cast("int"))).select("a", "b")
-
-    with freeing_shuffles(docs.sparkSession), ExitStack() as tables:
-        with temporary_table(_described_lines(texts, min_percent)) as lines:
-            distinct = lines.join(broadcast_if_small(materialize(_later_copies(lines))), "number", "left_anti")
-            nodes = tables.enter_context(temporary_table(distinct.select("node")))
-            with temporary_table(_shared_buckets(distinct)) as buckets:
-                postings = tables.enter_context(temporary_table(_postings(buckets, distinct, min_percent)))
-        groups = similar_groups(postings, partial(_may_link, min_percent), verify, n_tries=16)
-        followers = materialize(groups.where("node != first").select("node"))
-        keepers = nodes.join(broadcast_if_small(followers), "node", "left_anti")
-        kept = materialize(keepers.groupBy("node.doc").agg(F.collect_list("node.line").alias("lines")))
-    return apply_findings(docs, kept, _rewrite)
 
+    with freeing_shuffles(docs.sparkSession):
+        texts = docs.select(document_key().alias("doc"), "text")
+        lines = _worded_lines(texts)
+        keyed = line_keys.rare_pairs(lines, min_percent) if exhaustive else line_keys.simhash_blocks(lines)
+        with temporary_table(keyed.selectExpr("node", "bucket", "IF(nth = 0, place, NULL) AS place")) as entries:
+            firsts = materialize(entries.where("place IS NOT NULL").groupBy("node").agg(F.min("place").alias("place")))
+            shared = materialize(_shared_buckets(entries.drop("place")))
+
+        suspects = broadcast_if_small(materialize(shared.groupBy("node").agg(F.sum("bucket_size").alias("company"))))
+        with temporary_table(_described(texts, materialize(firsts.join(suspects, "node")))) as candidates:
+            groups = similar_groups(
+                materialize(shared.join(candidates.select("node", "item", F.lit(True).alias("is_host")), "node")),
+                partial(_may_link, min_percent),
+                partial(_verify, candidates, min_percent),
+                partial(_by_foreign_words, candidates, min_percent),
+                n_tries=2,
+            )
+            placed = materialize(groups.join(candidates.select("node", "place"), "node"))
 
-def line_buckets(hashes: Column, weights: Column, min_percent: int) -> Column:
-    """Keys for a line's word hashes, such that any two lines of similarity ``min_percent`` share one.
+        followers = materialize(with_least(placed, "place").where("place != least").select("node"))
+        keepers = firsts.join(broadcast_if_small(followers), "node", "left_anti")
+        kept = materialize(keepers.groupBy("place.doc").agg(F.collect_list("place.line").alias("lines")))
+    return apply_findings(docs, kept, _rewrite)
 
-    Counting its two ends, a line of n words has n + 1 pairs. Changing or dropping a word breaks two and
-    inserting one breaks one, so a similar line lacks at most 2n (1 - similarity) of them. The lightest
-    pair that both have is therefore among that many and one more. Below 50 percent every pair can
-    break, and single words are used.
-    """
 
-    def key(*words: Column) -> Column:
-        weight = sum(weights[word.bitwiseAND(_N_SLOTS - 1)] for word in words)
-        return F.shiftleft(weight, 44).bitwiseOR(F.shiftrightunsigned(F.xxhash64(*words), 20))
+def _normalised(line: Column) -> Column:
+    return F.regexp_extract_all(lower_case(line), F.lit(_WORD), 0)
 
-    if min_percent >= 50:
-        end = F.array(F.lit(0).cast("long"))
-        width, keys = 2, F.zip_with(F.concat(end, hashes), F.concat(hashes, end), lambda a, b: key(a, b))
-    else:
-        width, keys = 1, F.transform(hashes, lambda word: key(word))
-    n_broken = (F.size(hashes).cast("long") * width * (100 - min_percent) / 100).cast("int")
-    return F.array_distinct(F.slice(F.sort_array(keys), 1, n_broken + 1))
 
+def _word_code(word: Column) -> Column:
+    """A hash of a word that is never negative, and sorts the short and common words last."""
+    return F.shiftleft(F.greatest(8 - F.octet_length(word), F.lit(0)), 28) + F.shiftrightunsigned(F.hash(word), 4)
 
-def word_edits(a: Column, b: Column, limit: Column) -> Column:
-    """The edit distance between two arrays of words, or -1 if it is above ``limit``.
 
-    Each word is spelled as one character, by a 20-bit hash, so one edit in a million goes unseen.
-    """
-    return F.call_function("levenshtein", *(F.decode(_spelled(words), "UTF-32") for words in (a, b)), limit)
+def _worded_lines(texts: DataFrame) -> DataFrame:
+    """The ``place`` and ``words`` of each line that has any. Their 64-bit digest is the line's ``node``."""
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text"))
+    worded = lines.select(F.struct("doc", "line").alias("place"), _normalised(F.col("text")).alias("words"))
+    return keep(worded, F.size("words") > 0).withColumn("node", F.xxhash64("words"))
 
 
-def within_edits(a: Column, b: Column, limit: Column) -> Column:
-    """Whether ``word_edits`` is at most ``limit``, without its quadratic cost for long near copies.
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    """Each ``node`` that shares a ``bucket`` with another. Buckets with the same members become one.
 
-    Editing two lines stretch by stretch is one way to edit them, so that sum bounds their distance
-    from above, in linear time. Only where it exceeds the limit are they compared as a whole.
+    A sample names the buckets that would fill over a quarter of a task, of which there are at most four per task.
+    They are summed up by partial aggregates and broadcast. Only the rows of the others are gathered by bucket.
     """
+    n_tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sampled = entries.sample(1 / _SAMPLE_ONE_IN, seed=0).groupBy("bucket").count()
+    too_many = entries.count() / _SAMPLE_ONE_IN / (4 * n_tasks)
+    common = F.broadcast(materialize(sampled.where(F.col("count") > too_many).select("bucket")))
 
-    def by_stretches(both: Column) -> Column:
-        def add_edits(total: Column, start: Column) -> Column:
-            stretches = (F.decode(F.substring(both[side], start, _STRETCH_BYTES), "UTF-32") for side in (0, 1))
-            return total + F.levenshtein(*stretches)
-
-        return F.aggregate(F.sequence(F.lit(1), n_bytes, F.lit(_STRETCH_BYTES)), F.lit(0), add_edits)
-
-    n_bytes = 4 * F.greatest(F.size(a), F.size(b))
-    bound = F.when(n_bytes > _STRETCH_BYTES, let(F.array(_spelled(a), _spelled(b)), by_stretches))
-    return F.when(bound <= limit, True).otherwise(word_edits(a, b, limit) >= 0)
-
-
-def _spelled(words: Column) -> Column:
-    """One character for each word, in UTF-32."""
+    totals = {"bucket_size": F.count("*"), "low": F.min("node"), "high": F.max("node"), "mix": F.bit_xor("node")}
+    of_common, of_rare = (entries.join(common, "bucket", how) for how in ("left_semi", "left_anti"))
+    of_common = of_common.distinct()
+    summed = of_common.groupBy("bucket").agg(*(total.alias(name) for name, total in totals.items()))
+    gathered = of_rare.withColumns({name: total.over(Window.partitionBy("bucket")) for name, total in totals.items()})
+    members = gathered.unionByName(of_common.join(F.broadcast(summed), "bucket")).where("low < high")
+    return members.select(F.xxhash64(*totals).alias("bucket"), "bucket_size", "node").distinct()
 
-    def symbol(word: Column) -> Column:
-        return F.lpad(F.hex(_FIRST_SYMBOL + F.hash(word).bitwiseAND(_N_SYMBOLS - 1)), 8, "0")
 
-    return F.unhex(F.concat_ws("", F.transform(words, symbol)))
-
-
-def _normalised(line: Column) -> Column:
-    return F.regexp_extract_all(lower_case(line), F.lit(_WORD), 0)
+def _described(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Fetch some lines again: the codes of their words as ``value``, and the ``item`` that linking needs.
 
+    The line with the most company in its buckets is the most typical, and ranks first.
+    """
+    by_document = wanted.groupBy("place.doc").agg(F.expr("collect_list(struct(node, place.line, company)) AS own"))
 
-def _word_weights(texts: DataFrame) -> Column:
-    """For each slot of word hashes, about the logarithm of its frequency. Slot 0 also holds the ends of lines."""
-    words = texts.sample(_COUNTED_SHARE, seed=0).select(F.explode(_normalised(F.col("text"))).alias("word"))
-    counts = dict(words.groupBy(F.xxhash64("word").bitwiseAND(_N_SLOTS - 1)).count().collect())
-    counts[0] = max(counts.values(), default=1)
-    weights = ",".join(str((counts.get(slot, 0) ** 2).bit_length()) for slot in range(_N_SLOTS))
-    return F.split(F.lit(weights), ",").cast("array<long>")
+    def fetch(lines: Column) -> Column:
+        def with_words(own: Column) -> Column:
+            return own.withField("value", F.transform(_normalised(lines[own["line"]]), _word_code))
 
+        return F.transform("own", with_words)
 
-def _described_lines(texts: DataFrame, min_percent: int) -> DataFrame:
-    """Each line with a word: a ``number``, its place ``node``, ``n_words``, ``digest``, ``buckets`` and its sketch."""
-    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    hashes = F.transform(_normalised(F.col("text")), lambda word: F.xxhash64(word))
-    hashed = keep(lines.select("doc", "line", hashes.alias("hashes")), F.size("hashes") > 0)
-    bits = F.array_distinct(F.transform("hashes", lambda word: F.shiftrightunsigned(word, 56).cast("int")))
+    found = texts.join(broadcast_if_small(materialize(by_document)), "doc")
+    fetched = found.select("doc", F.inline(let(F.split("text", "\n"), fetch))).distinct()
     sketch = [
-        f"aggregate(bits, 0L, (seen, bit) -> if(shiftright(bit, 6) = {part}, seen | shiftleft(1L, bit), seen)) {name}"
+        f"aggregate(value, 0L, (seen, word) -> IF(word & 192 = {64 * part}, seen | shiftleft(1L, word), seen)) {name}"
         for part, name in enumerate(_SKETCH)
     ]
-    return hashed.withColumn("bits", bits).select(
-        F.monotonically_increasing_id().alias("number"),
-        F.struct("doc", "line").alias("node"),
-        F.size("hashes").cast("long").alias("n_words"),
-        F.xxhash64("hashes").alias("digest"),
-        line_buckets(F.col("hashes"), _word_weights(texts), min_percent).alias("buckets"),
-        *map(F.expr, sketch),
-    )
-
-
-def _later_copies(lines: DataFrame) -> DataFrame:
-    """The ``number`` of each line that agrees with an earlier one in length and in a 64-bit digest of its words."""
-    firsts = lines.groupBy("digest", "n_words").agg(F.min(F.struct("node", "number"))["number"].alias("number"))
-    return lines.select("number").join(firsts, "number", "left_anti")
+    sizes = [f"bigint(size(value)) AS {name}" for name in ("n_words", "rest")]
+    item = f"struct(node, -company AS rank, {', '.join(sizes + sketch)}) AS item"
+    return fetched.selectExpr("node", "struct(doc, line) AS place", "value", item)
 
 
 def _may_link(min_percent: int, a: Column, b: Column) -> Column:
@@ -169,46 +132,49 @@ def _may_link(min_percent: int, a: Column, b: Column) -> Column:
 
     def enough(own: Column, other: Column) -> Column:
         n_lacking = sum(F.bit_count(own[name].bitwiseAND(F.bitwise_not(other[name]))) for name in _SKETCH)
-        return 100 * (own["n_words"] - n_lacking) >= min_percent * F.greatest(a["n_words"], b["n_words"])
+        n_shared = F.least(own["n_words"] - n_lacking, own["rest"])
+        return 100 * n_shared >= min_percent * F.greatest(a["n_words"], b["n_words"])
 
     return enough(a, b) & enough(b, a)
 
 
-def _shared_buckets(lines: DataFrame) -> DataFrame:
-    """The ``members`` of each bucket with several lines. A large bucket has a row for each line's ``number``."""
-    entries = lines.select("number", "n_words", F.explode("buckets").alias("bucket"))
-    sized = entries.withColumn("bucket_size", F.count("*").over(Window.partitionBy("bucket")))
-    number = F.when(F.col("bucket_size") > _SMALL_BUCKET, F.col("number"))
-    rows = sized.where("bucket_size > 1").groupBy("bucket", "bucket_size", number.alias("number"))
-    return rows.agg(F.collect_list(F.struct("n_words", "number")).alias("members"))
-
-
-def _postings(buckets: DataFrame, lines: DataFrame, min_percent: int) -> DataFrame:
-    """The postings of the large buckets, and a bucket of two for each pair that may link in a small one."""
-    items = lines.select("number", F.struct("node", F.col(_SKETCH[0]).alias("rank"), "n_words", *_SKETCH).alias("item"))
-    pairs = buckets.withColumn("a", F.explode("members")).withColumn("b", F.explode("members"))
-    near_in_length = pairs.where(f"a < b AND 100 * a.n_words >= {min_percent} * b.n_words")
-    numbers = near_in_length.selectExpr("a.number AS a", "b.number AS b").distinct()
-    met = numbers.join(items.toDF("a", "x"), "a").join(items.toDF("b", "y"), "b")
-    small = met.where(_may_link(min_percent, F.col("x"), F.col("y"))).select(
-        F.xxhash64("a", "b").alias("bucket"), F.lit(2).alias("bucket_size"), F.explode(F.array("x", "y")).alias("item")
-    )
-    return buckets.join(items, "number").select(*small.columns).unionByName(small)
+def _with_words(candidates: DataFrame, pairs: DataFrame) -> DataFrame:
+    needed = candidates.select("node", "value").join(broadcast_if_small(nodes_of(pairs)), "node", "left_semi")
+    return with_values(pairs, needed)
 
 
-def _words_at(texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Fetch the normalised words of some lines, as the 32-bit hashes in ``value``."""
-    wanted = nodes.groupBy("node.doc").agg(F.collect_list("node").alias("nodes"))
+def _verify(candidates: DataFrame, min_percent: int, pairs: DataFrame) -> DataFrame:
+    a, b = F.col("a_value"), F.col("b_value")
+    allowed = F.greatest(F.size(a), F.size(b)).cast("long") * (100 - min_percent) / 100
+    return _with_words(candidates, pairs).where(within_edits(a, b, allowed.cast("int"))).select("a", "b")
 
-    def fetch(lines: Column) -> Column:
-        def with_words(node: Column) -> Column:
-            hashes = F.transform(_normalised(lines[node["line"]]), lambda word: F.hash(word))
-            return F.struct(node.alias("node"), hashes.alias("value"))
 
-        return F.transform("nodes", with_words)
+def _by_foreign_words(candidates: DataFrame, min_percent: int, crowded: DataFrame) -> DataFrame:
+    """Split crowded buckets by length, and by how their lines depart from a model, the most typical of them.
 
-    found = texts.join(broadcast_if_small(wanted), "doc")
-    return found.select(F.inline(let(F.split("text", "\n"), fetch))).distinct()
+    Take as keys the words of a line that the model lacks, longest first, and then one for all that it has.
+    From the first key that two similar lines share, the ``rest`` of both holds ``min_percent`` of the
+    longer. So a line is posted only under its first few keys, and similar lines stay together. It is a
+    host in its own class of lengths, and a guest in those of the longer lines that it can reach.
+    Buckets with the same model hold much the same lines, and are taken as one.
+    """
+    models = materialize(crowded.groupBy("bucket").agg(F.expr("min(struct(item.rank, item.node)).node AS b")))
+    modelled = look_up(crowded, models, ["bucket"], "item.node")
+    members = materialize(modelled.selectExpr("item.node AS a", "b", "group", "item").distinct())
+
+    keys = F.array_append(F.sort_array(F.array_except("a_value", "b_value")), -1)
+    first_keys = F.slice(keys, 1, F.expr(f"item.n_words * {100 - min_percent} div 100 + 1"))
+    keyed = _with_words(candidates, members).select("*", F.posexplode(first_keys).alias("nth", "key"))
+
+    length, reach = F.col("item.n_words"), F.expr(f"100 * (item.n_words - nth) div {min_percent}")
+    own_class, last_class = (F.floor(_LENGTH_CLASSES_PER_DOUBLING * F.log2(size)) for size in (length, reach))
+    posted = keyed.withColumn("class", F.explode(F.sequence(own_class, last_class)))
+    return posted.select(
+        F.xxhash64("b", "key", "class").alias("bucket"),
+        (F.col("class") == own_class).alias("is_host"),
+        "group",
+        F.col("item").withField("rest", length - F.col("nth")).alias("item"),
+    )
 
 
 def _rewrite(kept: Column) -> Column:

@@ -6,7 +6,9 @@ rules most pairs out, and a costly one decides. Built-in functions only.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,34 +16,52 @@ from pyspark.sql import functions as F
 from flyleaf.llm.components import connected_groups, links_between, rename
 from flyleaf.operators.scaling import broadcast_bytes, look_up, materialize, salt
 
-# A large bucket is worked on in tiles of about this many items a side.
+# A large bucket is worked on in tiles of about this many items a side, and is crowded beyond as many meetings.
 _TILE = 256
 
+# A further pass over a bucket pays only if its groups would take more meetings than this for each member.
+_MEETINGS_PER_MEMBER = 8
+
 Filter = Callable[[Column, Column], Column]
+Step = Callable[[DataFrame], DataFrame]
 
 
-def similar_groups(
-    postings: DataFrame, may_link: Filter, verify: Callable[[DataFrame], DataFrame], n_tries: int
-) -> DataFrame:
-    """For each ``node`` with a link, the ``first`` (smallest) node that links lead it to.
+def similar_groups(postings: DataFrame, may_link: Filter, verify: Step, split: Step, n_tries: int) -> DataFrame:
+    """For each ``node`` with a link, its ``group``: one of the nodes that links lead it to.
 
-    ``postings`` is a stored table of ``bucket``, ``bucket_size`` (an upper bound) and ``item``, a
-    struct with ``node``, ``rank`` and whatever the symmetric test ``may_link`` needs. Two nodes link
-    if they pass that test in a shared bucket and ``verify`` keeps them as a pair ``(a, b)``.
+    ``postings`` is a stored table of ``bucket``, ``bucket_size`` (an upper bound), ``is_host`` and
+    ``item``, a struct with ``node``, ``rank`` and whatever the symmetric test ``may_link`` needs. Two
+    nodes link if they pass that test in a bucket where at least one is a host, and ``verify`` keeps
+    them as a pair ``(a, b)``. No such link is lost in any of the steps:
 
-    First each node tries ``n_tries`` likely partners, which joins up most of any dense group in
-    linear work. Then all candidates that are still in different groups are tried, so the result is
-    exact whatever the first pass found.
+    1. Each node tries ``n_tries`` likely partners, which joins up most of any dense group.
+    2. Buckets that are still crowded go to ``split``. It gets their postings, each with its ``group``
+       so far, and posts them anew, so that those that can link still meet.
+    3. While the densest buckets hold more meetings than there are postings, they repeat the first
+       step, for as long as that halves their meetings.
+    4. All members of a bucket that are in different groups meet.
     """
-    rough = connected_groups(verify(materialize(_likely_pairs(postings, may_link, n_tries))))
-    rough_bytes = broadcast_bytes(rough)
-    grouped = rename(postings.withColumn("group", F.col("item.node")), "group", rough, "bucket", rough_bytes)
-    bridges = materialize(verify(materialize(_pairs_across_groups(grouped, may_link))))
-    merged = connected_groups(links_between(bridges, rough, rough_bytes))
-
-    groups = materialize(rename(rough, "group", merged, "node").unionByName(merged).distinct())
-    firsts = groups.groupBy("group").agg(F.min("node").alias("first"))
-    return look_up(groups, firsts, ["group"], "node", broadcast_bytes(groups)).select("node", "first")
+    alone = postings.withColumn("group", F.col("item.node"))
+    groups = connected_groups(verify(_likely_pairs(alone, may_link, n_tries)))
+    members = _contested(_regrouped(postings, groups))
+
+    is_crowded = F.col("meetings_per_member") * F.col("bucket_size") > _TILE
+    if members.where(is_crowded).count():
+        finer = _contested(materialize(split(members.where(is_crowded))))
+        n_postings, n_before = postings.count(), math.inf
+        for turn in count():
+            dense = finer.where(F.col("meetings_per_member") > _MEETINGS_PER_MEMBER)
+            n_meetings = dense.agg(F.sum(F.floor("meetings_per_member"))).first()[0] or 0
+            if not n_postings < n_meetings <= n_before / 2:
+                break
+            reshuffled = dense.withColumn("item", F.col("item").withField("rank", F.xxhash64("item.node", F.lit(turn))))
+            groups = _joined(groups, verify(_likely_pairs(reshuffled, may_link, n_tries)))
+            finer, n_before = _contested(_regrouped(finer, groups)), n_meetings
+        members = members.where(~is_crowded).unionByName(finer)
+
+    plausible = _meetings(members).where(may_link(F.col("x"), F.col("y")))
+    pairs = plausible.selectExpr("least(x.node, y.node) AS a", "greatest(x.node, y.node) AS b").distinct()
+    return _joined(groups, verify(materialize(pairs)))
 
 
 def nodes_of(pairs: DataFrame) -> DataFrame:
@@ -64,65 +84,95 @@ def with_values(pairs: DataFrame, values: DataFrame, *parts: str) -> DataFrame:
     return salted.join(copies("a"), ["a", "a_salt"]).join(copies("b"), ["b", "b_salt", *parts])
 
 
-def _n_tiles(n_items: str) -> Column:
-    return F.ceil(F.col(n_items) / _TILE)
+def _regrouped(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    return rename(postings.withColumn("group", F.col("item.node")), "group", groups, "bucket")
 
 
-def _own_tile(n_items: str) -> Column:
-    return F.pmod(F.xxhash64("item.node", "bucket"), _n_tiles(n_items))
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after further links between their nodes or new ones."""
+    merged = connected_groups(links_between(materialize(links), groups, broadcast_bytes(groups)))
+    return materialize(rename(groups, "group", merged, "node").unionByName(merged).distinct())
 
 
-def _all_tiles(n_items: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), _n_tiles(n_items) - 1))
+def _own_tile(n_items: Column) -> Column:
+    return F.pmod(F.xxhash64("item.node", "bucket"), F.ceil(n_items / _TILE))
 
 
-def _likely_pairs(postings: DataFrame, may_link: Filter, n_tries: int) -> DataFrame:
-    """Offer each item the leader of its tile and its predecessor there, and take the best-ranked offers.
+def _all_tiles(n_items: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.ceil(n_items / _TILE) - 1))
 
-    The leaders of a bucket's tiles are offered to each other in the same way.
-    """
 
-    def offer(items: DataFrame, *keys: Column | str) -> DataFrame:
-        ranked = Window.partitionBy(*keys).orderBy("item.rank", "item.node")
-        return items.withColumn("others", F.array(F.first("item").over(ranked), F.lag("item").over(ranked)))
+def _likely_pairs(members: DataFrame, may_link: Filter, n_tries: int) -> DataFrame:
+    """Offer each item the leader of its bucket and its predecessor in its tile, and store the best-ranked offers.
 
-    tiled = postings.withColumn("tile", _own_tile("bucket_size"))
-    large = tiled.where(F.col("bucket_size") > _TILE)
-    leaders = offer(large, "bucket", "tile").where("others[1] IS NULL")
-    neighbours = offer(tiled, "bucket", "tile").unionByName(offer(leaders, "bucket"))
+    A partial aggregate finds the leader of a large bucket, which then visits every tile.
+    """
+    size, order = F.col("bucket_size"), ["item.rank", "item.node"]
+    items = members.select("bucket", size, F.col("item").withField("group", F.col("group")).alias("item"))
+    leaders = items.where(size > _TILE).groupBy("bucket", size).agg(F.min_by("item", F.struct(*order)).alias("item"))
+    tiled = items.withColumn("tile", _own_tile(size)).unionByName(leaders.withColumn("tile", _all_tiles(size)))
+
+    ranked = Window.partitionBy("bucket", "tile").orderBy(*order)
+    neighbours = tiled.withColumn("others", F.array(F.first("item").over(ranked), F.lag("item").over(ranked)))
     offers = neighbours.select("item", F.explode("others").alias("other"))
-    plausible = offers.where((F.col("item.node") != F.col("other.node")) & may_link(F.col("item"), F.col("other")))
+    plausible = offers.where((F.col("item.group") != F.col("other.group")) & may_link(F.col("item"), F.col("other")))
     best = F.slice(F.sort_array(F.collect_set(F.struct("other.rank", "other.node"))), 1, n_tries)
     chosen = plausible.groupBy(F.col("item.node").alias("a")).agg(best.alias("best"))
-    return chosen.select("a", F.explode("best.node").alias("b"))
+    return materialize(chosen.select("a", F.explode("best.node").alias("b")))
+
 
+def _contested(members: DataFrame) -> DataFrame:
+    """Store the members of the buckets in which different groups meet, with the counts that size the tiles.
 
-def _pairs_across_groups(grouped: DataFrame, may_link: Filter) -> DataFrame:
-    """All plausible pairs from different groups. One of the two is outside its bucket's largest group."""
-    sizes = grouped.groupBy("bucket", "group").count().groupBy("bucket")
-    buckets = sizes.agg(
-        F.max(F.struct("count", "group"))["group"].alias("largest"),
-        F.sum("count").alias("n_all"),
-        (F.sum("count") - F.max("count")).alias("n_outside"),
+    Those outside a bucket's largest group are counted as ``n_outer_hosts`` and ``n_outer_guests``.
+    """
+    members = members.select("bucket", "is_host", "group", "item")
+    groups = members.groupBy("bucket", "group").agg(F.count("*").alias("size"), F.count_if("is_host").alias("n_hosts"))
+    totals = groups.groupBy("bucket").agg(
+        F.max(F.struct("size", "group", "n_hosts")).alias("top"),
+        F.sum("size").alias("bucket_size"),
+        F.sum("n_hosts").alias("n_hosts"),
     )
-    contested = materialize(buckets.where("n_outside > 0"))
-    members = materialize(look_up(grouped, contested, ["bucket"], "item.node").where("n_outside > 0"))
+    buckets = totals.selectExpr(
+        "bucket",
+        "bucket_size",
+        "top.group AS largest",
+        "top.n_hosts AS n_inner_hosts",
+        "n_hosts - n_inner_hosts AS n_outer_hosts",
+        "bucket_size - top.size - n_outer_hosts AS n_outer_guests",
+        "n_outer_hosts + n_outer_guests / bucket_size * n_inner_hosts AS meetings_per_member",
+    )
+    found = look_up(members, materialize(buckets.where("meetings_per_member > 0")), ["bucket"], "item.node")
+    return materialize(found.where("meetings_per_member > 0"))
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """The items ``x`` and ``y`` of each pair with a host from different groups of a bucket.
+
+    ``x`` is outside the largest group. If it is a host it meets everyone, and otherwise that group's hosts.
+    """
+    is_inner = F.col("group") == F.col("largest")
+    n_rows = F.when(F.col("x_is_host"), F.col("n_outer_hosts")).otherwise(F.col("n_outer_guests"))
+    n_columns = F.when(F.col("x_is_host"), F.col("bucket_size")).otherwise(F.col("n_inner_hosts"))
 
-    outsiders = members.where("group != largest").select(
+    outer = members.where(~is_inner).withColumn("x_is_host", F.col("is_host")).where(n_columns > 0)
+    rows = outer.select(
         "bucket",
-        _own_tile("n_outside").alias("tile_row"),
-        _all_tiles("n_all").alias("tile_column"),
-        F.struct("group", "item").alias("x"),
+        "x_is_host",
+        _own_tile(n_rows).alias("tile_row"),
+        _all_tiles(n_columns).alias("tile_column"),
+        F.col("group").alias("x_group"),
+        F.col("item").alias("x"),
     )
-    everyone = members.select(
+    kinds = F.when(is_inner & F.col("is_host") & (F.col("n_outer_guests") > 0), F.lit([True, False]))
+    columns = members.withColumn("x_is_host", F.explode(kinds.otherwise(F.lit([True])))).where(n_rows > 0).select(
         "bucket",
-        _all_tiles("n_outside").alias("tile_row"),
-        _own_tile("n_all").alias("tile_column"),
-        F.struct("group", "item").alias("y"),
-        (F.col("group") == F.col("largest")).alias("is_inside"),
+        "x_is_host",
+        _all_tiles(n_rows).alias("tile_row"),
+        _own_tile(n_columns).alias("tile_column"),
+        F.col("group").alias("y_group"),
+        F.col("item").alias("y"),
+        (F.col("is_host") & ~is_inner).alias("is_mutual"),
     )
-    met = outsiders.join(everyone, ["bucket", "tile_row", "tile_column"])
-    once = F.col("is_inside") | (F.col("x.group") < F.col("y.group"))
-    plausible = met.where(once & may_link(F.col("x.item"), F.col("y.item")))
-    nodes = "x.item.node", "y.item.node"
-    return plausible.select(F.least(*nodes).alias("a"), F.greatest(*nodes).alias("b")).distinct()
+    met = rows.join(columns, ["bucket", "x_is_host", "tile_row", "tile_column"])
+    return met.where("IF(is_mutual, x_group < y_group, x_group != y_group)").select("x", "y")

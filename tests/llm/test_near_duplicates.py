@@ -7,7 +7,8 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
-from flyleaf.llm import components, jaccard_join, line_dedup, linking
+from flyleaf.llm import components, edit_distance, jaccard_join, line_dedup, line_keys, linking
+from flyleaf.llm.queries import read_table
 from tests.comparing import assert_rows, rows_of
 from tests.llm import brute_force, made_up
 from tests.made_up import frame
@@ -37,18 +38,86 @@ def test_components_of_a_long_chain_a_star_and_pairs(spark):
     assert all(group in nodes for group, nodes in groups.items())
 
 
-def test_a_dense_bucket_is_joined_up_with_a_linear_number_of_pairs(spark):
+def one_bucket(spark, n_items, is_host="true"):
     item = "struct(id AS node, id AS rank) AS item"
-    postings = spark.range(2000).selectExpr("0L AS bucket", "2000 AS bucket_size", item)
+    return spark.range(n_items).selectExpr("0L AS bucket", f"{n_items} AS bucket_size", f"{is_host} AS is_host", item)
+
+
+def linked_groups(postings, condition):
+    """Each node with the least of its group, and how many pairs were verified."""
     n_verified = []
 
     def verify(pairs):
         n_verified.append(pairs.count())
-        return pairs
+        return pairs.where(condition)
+
+    groups = linking.similar_groups(postings, lambda a, b: F.lit(True), verify, lambda crowded: crowded, n_tries=2)
+    return components.with_least(groups, "node").select("node", "least"), sum(n_verified)
+
+
+@pytest.fixture
+def n_meetings(monkeypatch):
+    """For each linking, how many pairs its last step forms, before any of them is filtered."""
+    counts, meetings = [], linking._meetings
+
+    def meet_and_count(members):
+        counts.append(meetings(members).count())
+        return meetings(members)
+
+    monkeypatch.setattr(linking, "_meetings", meet_and_count)
+    return counts
 
-    groups = linking.similar_groups(postings, lambda a, b: F.lit(True), verify, n_tries=2)
+
+def test_a_dense_bucket_is_joined_up_with_a_linear_number_of_pairs(spark):
+    groups, n_verified = linked_groups(one_bucket(spark, 2000), "true")
     assert_rows(groups, [(node, 0) for node in range(2000)])
-    assert sum(n_verified) <= 2 * 2000
+    assert n_verified <= 2 * 2000
+
+
+def test_a_dense_bucket_with_an_unrelated_leader_is_joined_up_by_further_passes(spark):
+    groups, n_verified = linked_groups(one_bucket(spark, 2000), "a * b > 0 AND (a + b) % 3 > 0")
+    assert_rows(groups, [(node, 1) for node in range(1, 2000)])
+    assert n_verified <= 20 * 2000
+
+
+def test_each_pair_with_a_host_from_different_groups_meets_once(spark, monkeypatch):
+    monkeypatch.setattr(linking, "_TILE", 4)
+    members = one_bucket(spark, 60, "id % 3 = 0").withColumn("group", F.expr("least(item.node div 4, 9)"))
+    met = linking._meetings(linking._contested(members)).selectExpr("least(x.node, y.node)", "greatest(x.node, y.node)")
+    apart = [(a, b) for a, b in combinations(range(60), 2) if min(a // 4, 9) != min(b // 4, 9)]
+    assert_rows(met, [(a, b) for a, b in apart if a * b % 3 == 0])
+
+
+def test_templated_pages_that_fall_just_short_do_not_meet(spark, n_meetings):
+    rng = random.Random(21)
+    template = made_up.prose(rng, 300)
+    short_of_it = [f"{template} {made_up.prose(rng, 60)}" for _ in range(400)]
+    close_enough = [f"{template} {made_up.prose(rng, 25)}" for _ in range(100)]
+    found = jaccard_join.find_groups(made_up.corpus(spark, list(enumerate(short_of_it + close_enough))))
+    assert_rows(found.select("doc_id", "component_id"), [(i, min(i, 400)) for i in range(500)])
+    assert n_meetings[0] < 500
+
+
+def assert_only_close_copies_go(spark, endings):
+    """A template with each of some endings falls just short of similar, beside as many close copies of it."""
+    rng, n_lines = random.Random(22), len(endings)
+    template = made_up.prose(rng, 45)
+    lines = [f"{template} {ending}" for ending in endings] + [made_up.edited(rng, template, 2) for _ in endings]
+    cleaned = line_dedup.remove_repeated_lines(made_up.corpus(spark, list(enumerate(lines))))
+    assert_rows(cleaned.select("doc_id", "n_lines_removed"), [(i, int(i > n_lines)) for i in range(2 * n_lines)])
+
+
+def test_four_times_the_lines_with_words_of_their_own_cause_at_most_four_times_the_meetings(spark, n_meetings):
+    for n_lines in (200, 800):
+        assert_only_close_copies_go(spark, [" ".join(f"own{i}x{nth}" for nth in range(18)) for i in range(n_lines)])
+    assert n_meetings[1] <= 4 * max(n_meetings[0], 200)
+
+
+def test_templated_lines_from_a_small_vocabulary_meet_only_where_they_share_a_word(spark, n_meetings):
+    rng = random.Random(32)
+    endings = [made_up.words(rng, 18, "fr") for _ in range(800)]
+    assert_only_close_copies_go(spark, list(map(" ".join, endings)))
+    assert n_meetings[0] < 800**2 / 20
 
 
 @pytest.mark.parametrize(("width", "percent", "settings"), [(5, 80, {}), (3, 65, made_up.NO_BROADCAST)])
@@ -75,7 +144,7 @@ def test_similar_lines_share_a_bucket(spark, percent):
     lines = [line for n_words in range(1, 6) for line in product((1, 2, 3), repeat=n_words)]
     table = spark.createDataFrame([(list(line),) for line in lines], "hashes array<long>")
     weights = F.lit([3, 0, 1, 1]).cast("array<long>")
-    buckets = [set(own) for (own,) in table.select(line_dedup.line_buckets(table.hashes, weights, percent)).collect()]
+    buckets = [set(own) for (own,) in table.select(line_keys.line_buckets(table.hashes, weights, percent)).collect()]
     for (a, a_buckets), (b, b_buckets) in combinations(zip(lines, buckets), 2):
         if 100 * (len(b) - brute_force.edit_distance(a, b)) >= percent * len(b):
             assert a_buckets & b_buckets
@@ -92,7 +161,7 @@ def test_lines_at_the_threshold_go_and_lines_just_below_it_stay(spark):
     rows = list(enumerate(texts))
     wanted = brute_force.without_repeated_lines(rows)
     assert [row[3] for row in wanted] == [0, 1, 0, 1, 0, 0, 0, 0] * 7
-    cleaned = line_dedup.remove_repeated_lines(made_up.corpus(spark, rows))
+    cleaned = line_dedup.remove_repeated_lines(made_up.corpus(spark, rows), exhaustive=True)
     assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_lines_removed"), wanted)
 
 
@@ -101,31 +170,69 @@ def test_word_edits_equal_the_plain_table(spark):
     pairs = [[rng.choices(["a", "b", "日本", "😀"], k=rng.randrange(12)) for _ in "ab"] for _ in range(200)]
     table = spark.createDataFrame(pairs, "a array<string>, b array<string>")
     distances = [brute_force.edit_distance(*pair) for pair in pairs]
-    found = rows_of(table.select(line_dedup.word_edits(F.col("a"), F.col("b"), F.lit(5))))
+    found = rows_of(table.select(edit_distance.word_edits(F.col("a"), F.col("b"), F.lit(5))))
     assert found == [(distance if distance <= 5 else -1,) for distance in distances]
 
 
 def test_comparing_by_stretches_never_changes_a_verdict(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "_STRETCH_BYTES", 4 * 5)
+    monkeypatch.setattr(edit_distance, "_STRETCH_WORDS", 5)
     rng = random.Random(17)
     lines = [made_up.prose(rng, rng.randint(12, 40)) for _ in range(300)]
     pairs = [[line.split(), made_up.edited(rng, line, rng.randrange(10)).split()] for line in lines]
+    pairs += [[own, own[:2] + own[6:] + own[2:6]] for own, _ in pairs[:50]]
+    pairs += [[rng.choices("ab", k=rng.randrange(14)) for _ in "ab"] for _ in range(200)]
     pairs += [[[], []], [[], ["a"] * 6], [["a"] * 6, ["a"] * 2]]
     table = spark.createDataFrame(pairs, "a array<string>, b array<string>")
-    found = rows_of(table.select(line_dedup.within_edits(F.col("a"), F.col("b"), F.lit(4))))
+    found = rows_of(table.select(edit_distance.within_edits(F.col("a"), F.col("b"), F.lit(4))))
     assert found == [(brute_force.edit_distance(*pair) <= 4,) for pair in pairs]
 
 
 def test_near_copies_of_a_very_long_line_are_not_compared_as_a_whole(spark, monkeypatch):
-    monkeypatch.setattr(line_dedup, "word_edits", lambda a, b, limit: F.lit(-1))
+    monkeypatch.setattr(edit_distance, "word_edits", lambda a, b, limit: F.lit(-1))
     rng = random.Random(18)
     line = made_up.prose(rng, 200_000)
     cleaned = line_dedup.remove_repeated_lines(made_up.corpus(spark, [(1, line), (2, made_up.edited(rng, line, 9))]))
     assert_rows(cleaned.select("doc_id", "n_lines_removed"), [(1, 0), (2, 1)])
 
 
+def test_shifted_moved_and_half_new_long_lines_are_not_compared_as_wholes(spark, monkeypatch):
+    monkeypatch.setattr(edit_distance, "word_edits", lambda a, b, limit: F.raise_error("as a whole").cast("int"))
+    rng = random.Random(23)
+    line, new = made_up.words(rng, 200_000), made_up.words(rng, 100_000)
+    versions = [
+        (line, 0),
+        (new[:60] + line, 1),
+        (line[:70_000] + new[:9000] + line[70_000:150_000] + line[160_000:], 1),
+        (line[8000:] + line[:8000], 1),
+        (new + line[:100_000], 0),
+    ]
+    docs = made_up.corpus(spark, [(i, " ".join(own)) for i, (own, _) in enumerate(versions)])
+    cleaned = line_dedup.remove_repeated_lines(docs).select("doc_id", "n_lines_removed")
+    assert_rows(cleaned, [(i, n_removed) for i, (_, n_removed) in enumerate(versions)])
+
+
+def test_blocks_are_the_majority_votes_of_their_words(spark):
+    rng = random.Random(24)
+    lines = [made_up.words(rng, n, lang) for n in (1, 2, 3, 5, 8, 20, 72, 73, 400) for lang in made_up.SYLLABLES]
+    lines += [["a"], ["la"] * 9, list("abcdefghijklmnopqrstuvwxyz")]
+    table = spark.createDataFrame(list(enumerate(lines)), "line int, words array<string>")
+    wanted = [(i, *block) for i, line in enumerate(lines) for block in enumerate(brute_force.simhash_blocks(line))]
+    assert_rows(line_keys.simhash_blocks(table), wanted)
+
+
+def test_simhash_removes_only_similar_lines_and_nine_in_ten_of_them(spark, larger_tables):
+    def kept_lines(**search):
+        cleaned = line_dedup.remove_repeated_lines(read_table(spark, larger_tables), **search)
+        return set(rows_of(cleaned.select("doc_id", F.explode(F.split("text", "\n")))))
+
+    distinct, found, all_found = kept_lines(min_percent=100), kept_lines(), kept_lines(exhaustive=True)
+    assert all_found <= found <= distinct
+    assert len(distinct - found) >= 0.9 * len(distinct - all_found) > 200
+
+
+@pytest.mark.parametrize("exhaustive", [False, True])
 @pytest.mark.parametrize(("seed", "settings"), [(6, {}), (4, made_up.NO_BROADCAST)])
-def test_lines_kept_equal_those_of_all_pairs(spark, configured, monkeypatch, seed, settings):
+def test_lines_kept_equal_those_of_all_pairs(spark, configured, monkeypatch, seed, settings, exhaustive):
     monkeypatch.setattr(linking, "_TILE", 16)
     reordered = ["red green blue black white", "White, black; blue green red", "RED green blue black white!\n--\n"]
     rows = families(seed, 90, "\n") + list(enumerate(reordered, 1000))
@@ -134,5 +241,5 @@ def test_lines_kept_equal_those_of_all_pairs(spark, configured, monkeypatch, see
     only_exact = brute_force.without_repeated_lines(rows, percent=100)
     assert sum(row[3] for row in wanted) > 50 + sum(row[3] for row in only_exact)
     with configured(settings):
-        cleaned = line_dedup.remove_repeated_lines(made_up.corpus(spark, rows))
+        cleaned = line_dedup.remove_repeated_lines(made_up.corpus(spark, rows), exhaustive=exhaustive)
         assert_rows(made_up.rows_beside_extras(cleaned, "doc_id", "text", "n_lines", "n_lines_removed"), wanted)
