@@ -223,7 +223,7 @@ def test_blocks_are_the_majority_votes_of_their_words(spark):
 def test_simhash_removes_only_similar_lines_and_nine_in_ten_of_them(spark, larger_tables):
     def kept_lines(**search):
         cleaned = line_dedup.remove_repeated_lines(read_table(spark, larger_tables), **search)
-        return set(rows_of(cleaned.select("doc_id", F.explode(F.split("text", "\n")))))
+        return set(rows_of(cleaned.select("doc_id", F.explode(F.array_remove(F.split("text", "\n"), "")))))
 
     distinct, found, all_found = kept_lines(min_percent=100), kept_lines(), kept_lines(exhaustive=True)
     assert all_found <= found <= distinct
