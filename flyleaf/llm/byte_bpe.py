@@ -107,7 +107,7 @@ def encode(docs: DataFrame, ranks_file: str | Path) -> DataFrame:
     ``ranks_file`` is a tiktoken rank file; only the launching machine reads it. Each match of
     ``SPLIT_PATTERN`` is encoded separately, and the strings of special tokens are ordinary text.
     Null and empty texts give no ids. Each row is encoded on its own, without a shuffle. A text costs
-    linear time, but a single long word takes a step for each rank in it: seconds for 100,000 letters.
+    linear time, but a single long word takes a step for each rank in it: some 20 s for 100,000 letters.
     """
     kernel = _kernel(docs.sparkSession, ranks_file, Codec.encode)
     return docs.withColumn("ids", batches.map_texts(kernel, "binary", _BATCH_BYTES))
