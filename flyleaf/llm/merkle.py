@@ -125,6 +125,30 @@ def audit(docs: DataFrame, received: Mapping[str, str], arity: int = 3, fields:
     return folded.withColumn("verified", F.col("folded_root") == F.col("root")).drop("payload")
 
 
+def verify_copy(docs: DataFrame, proofs: DataFrame, root: str | None, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Check a whole copy of a corpus against the ``proofs`` of a written manifest and a trusted ``root``.
+
+    One row per ``doc_id`` on either side, null being one id. It has ``n_listed`` rows in the manifest and
+    ``n_found`` in the copy, and ``n_verified`` of those are paired with a proof that leads to the root.
+    Its ``status`` is ``missing``, ``added``, ``intact`` if all three are equal, and else ``changed``.
+
+    A forged proof verifies nothing. A row that was taken out of the proofs too goes unnoticed here, and
+    shows only in the root of a new ``build``. The originals are not needed, and no text is shuffled.
+    """
+    is_proven = fold(F.col("leaf"), F.col("proof")) == F.lit(root)
+    listed = proofs.select("doc_id", "leaf", F.lit(False).alias("is_copy"), is_proven.alias("is_proven"))
+    found = docs.select("doc_id", leaf_digest(fields), F.lit(True), F.lit(False))
+    leaves = listed.union(found).groupBy("doc_id", "leaf").agg(
+        F.expr("count_if(NOT is_copy) AS n_listed"),
+        F.expr("count_if(is_copy) AS n_found"),
+        F.expr("least(count_if(is_copy), count_if(is_proven)) AS n_verified"),
+    )
+    status = """CASE WHEN n_found = 0 THEN 'missing' WHEN n_listed = 0 THEN 'added'
+        WHEN n_verified = greatest(n_listed, n_found) THEN 'intact' ELSE 'changed' END AS status"""
+    totals = (F.sum(name).alias(name) for name in ("n_listed", "n_found", "n_verified"))
+    return leaves.groupBy("doc_id").agg(*totals).selectExpr("*", status)
+
+
 def proof_digest(proof: Column) -> Column:
     """The digest of a proof's siblings, step by step and from left to right."""
     return _digest(F.transform(proof, lambda step: F.concat_ws("", step["left"], step["right"])))

@@ -75,6 +75,35 @@ def test_a_written_manifest_proves_a_document_without_the_others(spark, tmp_path
     assert_rows(nodes.where("level > 1").select("level", "low", "high"), intervals)
 
 
+def test_a_copy_is_verified_row_by_row_and_a_forged_proof_does_not_help(spark, tmp_path):
+    def corpus(texts):
+        return made_up.corpus(spark, [(i, text, "en", "a", 1) for i, text in texts], made_up.DOCUMENTS)
+
+    unchanged = [(None, None), (1, "long " * 100_000), (2, "twice"), (2, "twice")]
+    manifest = merkle.build(corpus([*unchanged, (3, None), (4, "lost"), (5, "once"), (6, "true")]))
+    manifest.write(str(tmp_path / "manifest"))
+    proofs = spark.read.parquet(str(tmp_path / "manifest" / "proofs"))
+
+    # The copy and one proof are altered on purpose.
+    copy = corpus([*unchanged, (3, ""), (5, "once"), (5, "once"), (6, "false"), (7, "new")])
+    forged_leaf = brute_force.leaf_digest((6, "false", "en", "a", 1))
+    forged = proofs.withColumn("leaf", F.when(F.col("doc_id") == 6, forged_leaf).otherwise(F.col("leaf")))
+    wanted = [
+        (None, 1, 1, 1, "intact"),
+        (1, 1, 1, 1, "intact"),
+        (2, 2, 2, 2, "intact"),
+        (3, 1, 1, 0, "changed"),
+        (4, 1, 0, 0, "missing"),
+        (5, 1, 2, 1, "changed"),
+        (6, 1, 1, 0, "changed"),
+        (7, 0, 1, 0, "added"),
+    ]
+    assert_rows(merkle.verify_copy(copy.selectExpr("*", "1 AS leaf", "2 AS status"), forged, manifest.root()), wanted)
+    assert_rows(merkle.verify_copy(corpus([]), proofs, manifest.root()).select("status"), [("missing",)] * 7)
+    assert_rows(merkle.verify_copy(corpus([]), proofs.limit(0), None), [])
+    assert merkle.verify_copy(copy, proofs, "another root").where("n_verified > 0").isEmpty()
+
+
 def test_a_tree_must_branch(spark):
     with pytest.raises(ValueError, match="arity"):
         merkle.build(made_up.corpus(spark, [], made_up.DOCUMENTS), arity=1)
