@@ -7,6 +7,7 @@ import inspect
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -49,17 +50,19 @@ def positive_integer(text: str) -> int:
     return int(text)
 
 
-def _archive(args: Namespace) -> Archive:
+def _cutting(args: Namespace) -> Archive:
     return Archive(
-        name=args.archive_name.lower(),
         path_prefix=args.path_prefix,
-        header_phrases=tuple(args.header_phrases),
         header_window=args.header_window,
         footer_window=args.footer_window,
         band=LengthBand(args.min_words, args.max_words),
     )
 
 
+def _archive(args: Namespace) -> Archive:
+    return replace(_cutting(args), name=args.archive_name.lower(), header_phrases=tuple(args.header_phrases))
+
+
 def _settings(args: Namespace) -> ModelSettings:
     return ModelSettings(args.min_length, args.floor, Holdout(args.seed, args.test_fraction))
 
@@ -108,6 +111,18 @@ def learn_markers(spark: SparkSession, args: Namespace) -> None:
     stripping.propose_markers(books, labelled, args.output, _archive(args), _settings(args)).show(truncate=False)
 
 
+def validate_markers(spark: SparkSession, args: Namespace) -> None:
+    """Learn markers from most books, and compare them with the hand-picked ones on the others."""
+    books, labelled = _books(spark, args), tables.PASSAGES.read(spark, args.passages)
+    stripping.validate_markers(books, labelled, args.output, _archive(args), _settings(args)).show()
+
+
+def strip_with_markers(spark: SparkSession, args: Namespace) -> None:
+    """Write the stories of all usable books, cut at a list of learned markers."""
+    learned = stripping.read_markers(spark, args.markers)
+    stripping.strip_at_markers(_books(spark, args), learned, args.output, _cutting(args))
+
+
 def label(spark: SparkSession, args: Namespace) -> None:
     """Write the header, body and footer of all usable books as labelled examples."""
     stripping.write_sections(_books(spark, args), args.output, _archive(args))
@@ -228,6 +243,7 @@ _ARGUMENTS = {
     "block_size": dict(type=positive_integer, help="tokens per block"),
     "requests": dict(help="a Parquet table of run requests"),
     "passages": dict(help="a Parquet table of hand-labelled passages"),
+    "markers": dict(help="the folder that learn-markers wrote"),
     "test_keys": dict(help="a Parquet table of book keys"),
     "deliveries": dict(help="a Parquet table of deliveries"),
     "table": dict(help="the Parquet table to read"),
@@ -257,7 +273,8 @@ _ARGUMENTS = {
     "--seed": dict(type=int, default=MODEL.holdout.seed, help="decides which books are held out"),
     "--test-fraction": dict(type=float, default=MODEL.holdout.fraction, help="the share held out"),
 }
-_ARCHIVE = "--archive-name --path-prefix --header-phrases --header-window --footer-window --min-words --max-words"
+_CUTTING = "--path-prefix --header-window --footer-window --min-words --max-words"
+_ARCHIVE = f"--archive-name --header-phrases {_CUTTING}"
 _MODEL = "--min-length --floor --seed --test-fraction"
 _STREAM = "inbox state --every --files-per-batch"
 
@@ -269,6 +286,8 @@ _COMMANDS: dict[Callable[[SparkSession, Namespace], None], str] = {
     strip_with_model: f"input passages output --format {_ARCHIVE} {_MODEL}",
     export_stories: f"input output --format {_ARCHIVE} {_MODEL}",
     learn_markers: f"input passages output --format {_ARCHIVE} {_MODEL}",
+    validate_markers: f"input passages output --format {_ARCHIVE} {_MODEL}",
+    strip_with_markers: f"input markers output --format {_CUTTING}",
     label: f"input output --format {_ARCHIVE}",
     split: f"input test_keys output --format {_ARCHIVE}",
     train: f"input model --format {_ARCHIVE} {_MODEL}",

@@ -6,14 +6,16 @@ again leaves every file in the output exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flyleaf.operators import learned_cuts
 from flyleaf.operators.boundaries import body_margins, model_boundaries
+from flyleaf.operators.learned_cuts import LearnedMarkers
 from flyleaf.operators.marker_search import MarkerSearch, learn_markers
 from flyleaf.operators.paragraphs import fit_story_model, readable_stories
 from flyleaf.operators.sections import OK, cut_books, explode_sections, label_sections, strip_books
-from flyleaf.operators.splits import labelled, split_by_list, with_doc_key
+from flyleaf.operators.splits import labelled, split_books, split_by_list, with_doc_key
 from flyleaf.operators.training import fit
 from flyleaf.settings import ARCHIVE, MODEL, Archive, ModelSettings
 from flyleaf.sources.folders import Location, new_output, staging_folder
@@ -111,5 +113,43 @@ def propose_markers(
     with new_output(books.sparkSession, output) as folder:
         margins = body_margins(books, fit(labelled(passages), settings), archive, settings)
         picks = learn_markers(margins, archive, search)
-        picks.coalesce(1).sortWithinPartitions(F.desc("side"), "place").write.json(str(folder))
+        _write_markers(picks, folder)
     return picks
+
+
+def _write_markers(picks: DataFrame, folder: Location) -> None:
+    picks.coalesce(1).sortWithinPartitions(F.desc("side"), "place").write.json(str(folder))
+
+
+def read_markers(spark: SparkSession, folder: str) -> LearnedMarkers:
+    """The markers that ``propose_markers`` wrote, with any edits made to the file since."""
+    return LearnedMarkers.of_picks(spark.read.json(folder, "side string, place int, phrase string"))
+
+
+def validate_markers(
+    books: DataFrame,
+    passages: DataFrame,
+    output: str,
+    archive: Archive = ARCHIVE,
+    settings: ModelSettings = MODEL,
+    search: MarkerSearch = MarkerSearch(),
+) -> DataFrame:
+    """Learn ``markers`` from the training books, and write and return their ``comparison`` on the held-out ones.
+
+    The cuts of a model of all labelled passages stand for the truth on both sides.
+    """
+    with new_output(books.sparkSession, output) as folder:
+        model = fit(labelled(passages), settings)
+        train, test = split_books(books, archive, settings.holdout)
+        picks = learn_markers(body_margins(train, model, archive, settings), archive, search)
+        _write_markers(picks, folder / "markers")
+        held_out = body_margins(test, model, archive, settings)
+        comparison = learned_cuts.compare_markers(held_out, LearnedMarkers.of_picks(picks), archive, search)
+        comparison.write.parquet(str(folder / "comparison"))
+    return read_like(comparison, Location(books.sparkSession, output) / "comparison")
+
+
+def strip_at_markers(books: DataFrame, learned: LearnedMarkers, output: str, archive: Archive = ARCHIVE) -> DataFrame:
+    """``strip_corpus`` at learned markers. Each row also names the two markers that decided."""
+    stripped = learned_cuts.strip_books(with_doc_key(books.select("path", "text"), archive), learned, archive)
+    return DataFrame.unionByName(*_write_with_quarantine(stripped, output, "bodies"))

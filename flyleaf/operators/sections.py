@@ -25,6 +25,7 @@ OK = "ok"
 HEADER_TEXT = cut("text", 0, "header_end")
 BODY_TEXT = cut("text", "body_start", "body_end")
 FOOTER_TEXT = cut("text", "footer_start", "octet_length(text)")
+USABLE_BODY = f"IF(status = '{OK}', {BODY_TEXT}, NULL)"
 
 
 def locate_header(books: DataFrame, ranked: Sequence[HeaderMarker], window: int) -> DataFrame:
@@ -144,33 +145,44 @@ def punctuated_footer_cuts(books: DataFrame, archive: Archive = ARCHIVE) -> Data
     return located.selectExpr("path", *_char_offsets("body_end", "footer_start"))
 
 
-def cut_books(books: DataFrame, archive: Archive = ARCHIVE) -> DataFrame:
-    """Give every raw book a ``status``, and locate the sections in its normalised ``text``.
-
-    The status is the first that holds of ``no_text``, ``too_short``, ``too_long``, ``no_header``
-    and ``empty_body``, or else ``ok``, so one bad file never fails a job. Books outside the
-    length band are not normalised and come back with a null text.
-    """
-    text, status = F.col("text"), F.col("status")
+def gate_books(books: DataFrame, archive: Archive = ARCHIVE) -> DataFrame:
+    """Normalise the ``text`` of the books of usable length. The others lose it, and get the reason as ``status``."""
+    text = F.col("text")
     by_length = (
         F.when(text.isNull(), "no_text")
         .when(too_short(text, archive.band), "too_short")
         .when(too_long(text, archive.band), "too_long")
     )
-    gated = books.withColumn("status", by_length)
-    headed = _with_header(gated.withColumn("text", F.when(status.isNull(), normalize(text))), archive)
-    located = locate_footer(headed, markers.footer_markers(archive), "body_start")
+    return books.withColumn("status", by_length).withColumn("text", F.when(F.col("status").isNull(), normalize(text)))
+
+
+def locate_sections(books: DataFrame, archive: Archive = ARCHIVE) -> DataFrame:
+    """Add the columns of ``locate_header`` and ``locate_footer`` for the archive's markers in a normalised ``text``."""
+    return locate_footer(_with_header(books, archive), markers.footer_markers(archive), "body_start")
+
+
+def with_final_status(located: DataFrame, header_end: str = "header_end") -> DataFrame:
+    """Give the books that passed ``gate_books`` the ``status`` that their cuts earn."""
     by_markers = F.expr(
-        "CASE WHEN header_end IS NULL THEN 'no_header'"
+        f"CASE WHEN {header_end} IS NULL THEN 'no_header'"
         f" WHEN body_end <= body_start THEN 'empty_body' ELSE '{OK}' END"
     )
-    return located.withColumn("status", F.coalesce(status, by_markers))
+    return located.withColumn("status", F.coalesce("status", by_markers))
+
+
+def cut_books(books: DataFrame, archive: Archive = ARCHIVE) -> DataFrame:
+    """Give every raw book a ``status``, and locate the sections in its normalised ``text``.
+
+    The status is the first that holds of ``no_text``, ``too_short``, ``too_long``, ``no_header``
+    and ``empty_body``, or else ``ok``, so one bad file never fails a job. Books outside the
+    length band are not normalised and come back with a null text.
+    """
+    return with_final_status(locate_sections(gate_books(books, archive), archive))
 
 
 def strip_books(books: DataFrame, archive: Archive = ARCHIVE) -> DataFrame:
     """Replace the raw ``text`` of each book by its ``status`` and its ``body``."""
-    body = f"IF(status = '{OK}', {BODY_TEXT}, NULL) AS body"
-    return cut_books(books, archive).selectExpr(*key_columns(books), "status", body)
+    return cut_books(books, archive).selectExpr(*key_columns(books), "status", f"{USABLE_BODY} AS body")
 
 
 def explode_sections(located: DataFrame, *columns: str, keep_rejected: bool = False) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flyleaf.jobs import evaluation, models, requests, stripping
 from flyleaf.operators import boundaries, confusion, diagnostics, experiments, lengths, splits, training
+from flyleaf.operators.learned_cuts import LearnedMarkers
 from flyleaf.plans import inputs
 from flyleaf.sources.book_store import CorpusStore
 from flyleaf.sources.folders import scratch_path
@@ -113,6 +114,18 @@ def learn_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     return stripping.propose_markers(books, passages, scratch_path(spark, "markers"))
 
 
+def validate_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How markers learned from the training books cut the held-out ones, beside the hand-picked markers."""
+    books, passages = inputs.books(spark, data_dir), inputs.passages(spark, data_dir)
+    return stripping.validate_markers(books, passages, scratch_path(spark, "marker-validation"))
+
+
+def strip_with_learned_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The story of every usable book, cut at both ends by the phrases of ``learn_markers``."""
+    learned = LearnedMarkers.of_picks(learn_markers(spark, data_dir))
+    return stripping.strip_at_markers(inputs.books(spark, data_dir), learned, scratch_path(spark, "bodies"))
+
+
 def export_readable_stories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The story of every book with its case, punctuation and line breaks, each also saved as a text file."""
     return stripping.export_stories(inputs.books(spark, data_dir), scratch_path(spark, "stories"))

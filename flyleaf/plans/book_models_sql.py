@@ -3,12 +3,16 @@
 from flyleaf.plans.corpus_sql import EQUAL_CHUNKS_SQL, LENGTH_GATE_CLASSIFY_SQL, MERGE_DELIVERIES_SQL
 from flyleaf.plans.shared_sql import (
     CLASSES,
+    DOC_KEY,
     N_WORDS,
     NORMALIZED,
     PREDICTED,
     SIZES,
     VOTES,
     blocks,
+    cuts,
+    from_closing,
+    held_out,
     metrics,
     model,
     passage_tokens,
@@ -190,7 +194,10 @@ stories AS (
     FROM chosen LEFT JOIN numbered USING (path) GROUP BY ALL)
 SELECT * FROM (SELECT path FROM book_files) LEFT JOIN stories USING (path)"""
 
-LEARN_MARKERS_SQL = f"""
+
+def _marker_picks(learns: str = "true") -> str:
+    """The model's ``bodies``, the ``picks`` of the books that meet a condition, and the ``learned_cuts`` of all."""
+    return f"""
 WITH RECURSIVE {passage_tokens()}, {model("true")},
 gated AS MATERIALIZED (SELECT path, {NORMALIZED} AS t FROM book_files WHERE {N_WORDS} BETWEEN 17500 AND 300000),
 book_tokens AS (
@@ -213,7 +220,7 @@ bodies AS MATERIALIZED (
 words AS (
     SELECT path, word, n_chars, sum(length(word) + 1) OVER (PARTITION BY path ORDER BY nth) - length(word) - 1 AS start
     FROM (SELECT path, n_chars, generate_subscripts(list, 1) AS nth, unnest(list) AS word
-        FROM (SELECT path, length(t) AS n_chars, string_split(t, ' ') AS list FROM gated JOIN bodies USING (path)))
+        FROM (SELECT path, length(t) AS n_chars, string_split(t, ' ') AS list FROM gated))
     QUALIFY word <> ''),
 phrases AS MATERIALIZED (
     SELECT path, n_chars, start, unnest([array_to_string(run[:n], ' ') FOR n IN range(1, len(run) + 1)]) AS phrase
@@ -225,16 +232,54 @@ judged AS MATERIALIZED (
     UNION ALL SELECT 'footer', path, phrase, abs(min(start) - body_end) <= 50
     FROM phrases JOIN bodies USING (path) WHERE n_chars - start - length(phrase) <= 20000
     GROUP BY path, phrase, body_end),
+learners AS MATERIALIZED (FROM bodies WHERE {learns}),
 picks(side, place, phrase, n_hits, n_misses, uncut) AS (
-    SELECT unnest(['header', 'footer']), 0, '', 0::BIGINT, 0::BIGINT, (SELECT list(path) FROM bodies)
+    SELECT unnest(['header', 'footer']), 0, '', 0::BIGINT, 0::BIGINT, (SELECT list(path) FROM learners)
     UNION ALL (
         WITH tallies AS (
             SELECT side, phrase, count(*) FILTER (hit) AS hits, count(*) FILTER (NOT hit) AS misses, list(path) AS cut
             FROM (SELECT side, unnest(uncut) AS path FROM picks) JOIN judged USING (side, path) GROUP BY ALL
-            HAVING hits - misses >= greatest(2, (SELECT count(*) / 100 FROM bodies))
+            HAVING hits - misses >= greatest(2, (SELECT count(*) / 100 FROM learners))
         ), leaders AS (
             FROM tallies QUALIFY row_number() OVER (
                 PARTITION BY side ORDER BY misses - hits, len(string_split(phrase, ' ')) DESC, phrase) = 1)
         SELECT side, place + 1, leaders.phrase, hits, misses, [own FOR own IN uncut IF NOT list_contains(cut, own)]
-        FROM picks JOIN leaders USING (side)))
+        FROM picks JOIN leaders USING (side))),
+learned_cuts AS MATERIALIZED (
+    SELECT path, side, phrase, if(side = 'header', start + length(phrase), n_chars - start)::BIGINT AS removed
+    FROM phrases JOIN (SELECT side, place, phrase FROM picks) USING (phrase)
+    WHERE if(side = 'header', start <= 40000, n_chars - start - length(phrase) <= 20000)
+    QUALIFY row_number() OVER (PARTITION BY path, side ORDER BY place, removed DESC) = 1)"""
+
+
+LEARN_MARKERS_SQL = f"""{_marker_picks()}
 SELECT side, place, phrase, n_hits, n_misses, len(uncut) AS n_uncut FROM picks WHERE place > 0"""
+
+VALIDATE_MARKERS_SQL = f"""{_marker_picks(f"NOT {held_out(DOC_KEY)}")}, {cuts()},
+removals AS (
+    SELECT 'learned' AS markers, side, path, removed FROM learned_cuts
+    UNION ALL SELECT 'hand_picked', 'header', path, body_start FROM cuts
+    UNION ALL SELECT 'hand_picked', 'footer', path, nullif({from_closing("coalesce(rest, t)")}, 0) FROM cuts),
+tested AS (
+    SELECT path, unnest(['header', 'footer']) AS side, unnest([body_start, length(t) - body_end]) AS margin,
+        body_end - body_start AS body_chars
+    FROM bodies JOIN gated USING (path) ANTI JOIN learners USING (path))
+SELECT markers, side, count(*) FILTER (abs(removed - margin) <= 50) AS n_hits,
+    count(*) FILTER (abs(removed - margin) > 50) AS n_misses, count(margin) - count(removed) AS n_uncut,
+    coalesce(sum(least(removed - margin, body_chars)) FILTER (removed > margin), 0)::BIGINT AS story_lost,
+    coalesce(sum(margin - least(coalesce(removed, 0), margin)), 0)::BIGINT AS boilerplate_kept
+FROM (FROM (VALUES ('learned'), ('hand_picked')) kinds(markers), (VALUES ('header'), ('footer')) sides(side))
+LEFT JOIN tested USING (side) LEFT JOIN removals USING (markers, side, path) GROUP BY ALL"""
+
+STRIP_WITH_LEARNED_MARKERS_SQL = f"""{_marker_picks()},
+stories AS (
+    SELECT path, opening.phrase AS header_marker, closing.phrase AS footer_marker,
+        substr(left(t, length(t) - coalesce(closing.removed, 0)), opening.removed + 1) AS story
+    FROM gated LEFT JOIN (FROM learned_cuts WHERE side = 'header') opening USING (path)
+    LEFT JOIN (FROM learned_cuts WHERE side = 'footer') closing USING (path))
+SELECT path, {DOC_KEY} AS doc_key,
+    CASE WHEN text IS NULL THEN 'no_text' WHEN {N_WORDS} < 17500 THEN 'too_short'
+        WHEN {N_WORDS} > 300000 THEN 'too_long' WHEN story IS NULL THEN 'no_header'
+        WHEN story = '' THEN 'empty_body' ELSE 'ok' END AS status,
+    header_marker, footer_marker, nullif(story, '') AS body
+FROM book_files LEFT JOIN stories USING (path)"""

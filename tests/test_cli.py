@@ -54,6 +54,8 @@ def test_a_folder_of_books_is_evaluated_once(spark, tmp_path, capsys):
         ["strip-with-model book_files passages OUT"],
         ["export-stories book_files OUT"],
         ["learn-markers book_files passages OUT"],
+        ["validate-markers book_files passages OUT"],
+        ["learn-markers book_files passages MODEL", "strip-with-markers book_files MODEL OUT"],
         ["label book_files OUT --header-phrases etext ebook"],
         ["split book_files holdout_keys OUT"],
         ["train book_files MODEL", "score book_deliveries MODEL OUT"],

@@ -37,6 +37,8 @@ STATEMENTS = {
     book_models.chunk_class_profile: book_models_sql.CHUNK_CLASS_PROFILE_SQL,
     book_models.held_out_confusion: book_models_sql.HELD_OUT_CONFUSION_SQL,
     book_models.learn_markers: book_models_sql.LEARN_MARKERS_SQL,
+    book_models.validate_markers: book_models_sql.VALIDATE_MARKERS_SQL,
+    book_models.strip_with_learned_markers: book_models_sql.STRIP_WITH_LEARNED_MARKERS_SQL,
     book_models.export_readable_stories: book_models_sql.READABLE_STORIES_SQL,
     book_models.approve_refreshed_model: book_models_sql.APPROVE_REFRESHED_MODEL_SQL,
     book_models.delivery_drift: book_models_sql.DELIVERY_DRIFT_SQL,
