@@ -1,7 +1,7 @@
 """The keys under which similar lines find each other. Built-in functions only.
 
 Both functions take lines with a non-empty array ``words``, and replace that column by a row for each
-of the line's keys: ``nth``, from 0, and ``bucket``.
+of the line's keys: ``bucket``, and an ascending number ``nth`` that is 0 for the first.
 """
 
 from __future__ import annotations
@@ -39,13 +39,14 @@ def simhash_blocks(lines: DataFrame) -> DataFrame:
     # The low bits of a word's hash hold its weight.
     weighed = f"xxhash64(word) & ~{_MAX_WEIGHT} | least(octet_length(word) - 1, {_MAX_WEIGHT})"
     doublings = f"greatest(int(ceil(log2(size(hashes) / {_MIN_ARCS * _WORDS_PER_ARC}))), 0)"
-    opens_arc = f"i = 0 OR {arc('hashes[i]')} != {arc('hashes[i - 1]')}"
+    # Lambdas are interpreted, so the words that open an arc are picked as rows, in generated code.
     blocks = (
         lines.selectExpr(*others, f"sort_array(array_distinct(transform(words, word -> {weighed}))) AS hashes")
         .selectExpr("*", f"shiftleft({_MIN_ARCS}L, {doublings}) AS n_arcs", "size(hashes) AS n_words")
-        .selectExpr("*", f"filter(sequence(0, n_words - 1), i -> {opens_arc}) AS starts", "hashes || hashes AS circle")
-        .selectExpr("*", "posexplode_outer(starts) AS (nth, start)")
-        .selectExpr("*", f"slice(circle, start + 1, {_MAX_VOTERS}) AS seated")
+        .selectExpr("*", f"hashes || slice(hashes, 1, {_MAX_VOTERS}) AS circle")
+        .selectExpr("*", "posexplode_outer(hashes) AS (nth, opener)")
+        .where(f"nth = 0 OR {arc('opener')} != {arc('get(circle, nth - 1)')}")
+        .selectExpr("*", f"slice(circle, nth + 1, {_MAX_VOTERS}) AS seated")
         .selectExpr("*", *(f"zeroifnull(get(seated, {k})) AS word_{k}" for k in seats))
         .selectExpr("*", *(f"{arc(f'word_{k}')} AS arc_{k}" for k in seats))
     )

@@ -60,8 +60,8 @@ def edit_distance(a: Sequence, b: Sequence) -> int:
     return row[-1]
 
 
-def simhash_blocks(line: Sequence[str]) -> list[int]:
-    """The blocks of a line's fingerprint, with every vote counted bit by bit."""
+def simhash_blocks(line: Sequence[str]) -> list[tuple[int, int]]:
+    """Each block of a line's fingerprint after the place of its first voter, with every vote counted bit by bit."""
     hashes = sorted({spark_hash(word) & ~7 | min(len(word.encode()) - 1, 7) for word in line})
     n_arcs = next(12 << doublings for doublings in range(30) if len(hashes) <= 6 * 12 << doublings)
 
@@ -76,7 +76,7 @@ def simhash_blocks(line: Sequence[str]) -> list[int]:
                 break
             voters.append(word)
         bits = [2 * sum(voter >> bit & 1 for voter in voters) > len(voters) for bit in range(64)]
-        blocks.append(sum(value << bit for bit, value in enumerate(bits)) - (bits[-1] << 64))
+        blocks.append((start, sum(value << bit for bit, value in enumerate(bits)) - (bits[-1] << 64)))
     return blocks
 
 

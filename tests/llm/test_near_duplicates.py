@@ -216,7 +216,7 @@ def test_blocks_are_the_majority_votes_of_their_words(spark):
     lines = [made_up.words(rng, n, lang) for n in (1, 2, 3, 5, 8, 20, 72, 73, 400) for lang in made_up.SYLLABLES]
     lines += [["a"], ["la"] * 9, list("abcdefghijklmnopqrstuvwxyz")]
     table = spark.createDataFrame(list(enumerate(lines)), "line int, words array<string>")
-    wanted = [(i, *block) for i, line in enumerate(lines) for block in enumerate(brute_force.simhash_blocks(line))]
+    wanted = [(i, *block) for i, line in enumerate(lines) for block in brute_force.simhash_blocks(line)]
     assert_rows(line_keys.simhash_blocks(table), wanted)
 
 
