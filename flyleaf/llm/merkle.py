@@ -26,6 +26,7 @@ from flyleaf.sources.tables import write_texts
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 _NODES_PER_TASK = 1 << 15
+_DIGEST_LENGTH = 64
 _PROOF_TYPE = "array<struct<left array<string>, right array<string>>>"
 
 
@@ -132,8 +133,8 @@ def verify_copy(docs: DataFrame, proofs: DataFrame, root: str | None, fields: Se
     ``n_found`` in the copy, and ``n_verified`` of those are paired with a proof that leads to the root.
     Its ``status`` is ``missing``, ``added``, ``intact`` if all three are equal, and else ``changed``.
 
-    A forged proof verifies nothing. A row that was taken out of the proofs too goes unnoticed here, and
-    shows only in the root of a new ``build``. The originals are not needed, and no text is shuffled.
+    A forged proof verifies nothing. Rows that were taken out of the proofs too are found by
+    ``withheld_subtrees``. The originals are not needed, and no text is shuffled.
     """
     is_proven = fold(F.col("leaf"), F.col("proof")) == F.lit(root)
     listed = proofs.select("doc_id", "leaf", F.lit(False).alias("is_copy"), is_proven.alias("is_proven"))
@@ -149,6 +150,40 @@ def verify_copy(docs: DataFrame, proofs: DataFrame, root: str | None, fields: Se
     return leaves.groupBy("doc_id").agg(*totals).selectExpr("*", status)
 
 
+def withheld_subtrees(proofs: DataFrame, root: str | None) -> DataFrame:
+    """The largest parts of the tree under a trusted ``root`` that no valid row of ``proofs`` comes from.
+
+    Each has its ``digest`` and its ``path``: the places, from 0, of the children that lead to it from
+    the root. The proofs that remain name it as a sibling, so it cannot be hidden. A copy is complete if
+    there is none, and ``verify_copy`` finds every id intact.
+
+    Forged, null and repeated proofs add nothing, and of two equal rows each needs its own. Without a
+    valid proof the root itself is withheld; a null root has no tree. Other columns are ignored.
+    """
+
+    def spelled(step: Column) -> Column:
+        # A digest fixes only the text of its children, so they are counted in characters and not in entries.
+        return F.struct(*(F.concat_ws("", step[side]).alias(side) for side in ("left", "right")))
+
+    trusted = F.lit(root).cast("string")
+    proven = proofs.where(fold(F.col("leaf"), F.col("proof")) == trusted)
+    descents = proven.select(F.transform(F.reverse("proof"), spelled).alias("steps")).withColumn(
+        "places", F.expr(f"transform(steps, step -> int(length(step.left) div {_DIGEST_LENGTH}))")
+    )
+    visits = descents.select("places", F.posexplode("steps").alias("depth", "step")).selectExpr(
+        "slice(places, 1, depth) AS parent",
+        "places[depth] AS place",
+        f"step.left || space({_DIGEST_LENGTH}) || step.right AS children",
+    )
+    parents = visits.groupBy("parent").agg(F.collect_set("place").alias("visited"), F.max("children").alias("children"))
+    unvisited = f"explode(array_except(sequence(0, int(length(children) div {_DIGEST_LENGTH}) - 1), visited))"
+    parts = parents.withColumn("place", F.expr(unvisited)).selectExpr(
+        "parent || array(place) AS path", f"substr(children, place * {_DIGEST_LENGTH} + 1, {_DIGEST_LENGTH}) AS digest"
+    )
+    unproven = proven.limit(1).groupBy().count().where((F.col("count") == 0) & trusted.isNotNull())
+    return parts.union(unproven.select(F.array().cast("array<int>"), trusted))
+
+
 def proof_digest(proof: Column) -> Column:
     """The digest of a proof's siblings, step by step and from left to right."""
     return _digest(F.transform(proof, lambda step: F.concat_ws("", step["left"], step["right"])))

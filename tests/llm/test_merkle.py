@@ -104,6 +104,30 @@ def test_a_copy_is_verified_row_by_row_and_a_forged_proof_does_not_help(spark, t
     assert merkle.verify_copy(copy, proofs, "another root").where("n_verified > 0").isEmpty()
 
 
+def test_rows_that_were_taken_out_with_their_proofs_show_as_withheld_subtrees(spark):
+    rows = [(i, f"text {i}", "en", "a", 1) for i in range(9)] + [(None, None, None, "b", None)] * 2
+    leaves = list(map(brute_force.leaf_digest, rows))
+    manifest = merkle.build(made_up.corpus(spark, rows, made_up.DOCUMENTS))
+    proofs, root = manifest.proofs().selectExpr("*", "1 AS steps", "2 AS place").cache(), manifest.root()
+
+    def withheld(remaining, trusted=root):
+        return sorted((list(path), digest) for path, digest in merkle.withheld_subtrees(remaining, trusted).collect())
+
+    assert withheld(proofs.union(proofs)) == []
+    thinned = proofs.where("rank NOT IN (1, 3, 4, 5, 10)")
+    wanted = [([0, 0, 1], leaves[1]), ([0, 1], brute_force.sha256(*leaves[3:6])), ([1, 1], leaves[10])]
+    assert withheld(thinned) == wanted
+
+    # These proofs are altered on purpose: siblings are glued together, and the gaps are filled with forgeries.
+    glue = ", ".join(f"array(concat_ws('', step.{side})) AS {side}" for side in ("left", "right"))
+    glued = thinned.withColumn("proof", F.expr(f"transform(proof, step -> struct({glue}))"))
+    forged = proofs.withColumn("leaf", F.when(F.col("rank") > 3, F.sha2("leaf", 256)))
+    assert withheld(glued.union(forged)) == wanted
+    assert withheld(forged) == withheld(proofs.limit(0)) == [([], root)]
+    assert withheld(proofs.limit(0), None) == []
+    proofs.unpersist()
+
+
 def test_a_tree_must_branch(spark):
     with pytest.raises(ValueError, match="arity"):
         merkle.build(made_up.corpus(spark, [], made_up.DOCUMENTS), arity=1)
