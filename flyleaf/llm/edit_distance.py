@@ -22,19 +22,26 @@ def word_edits(a: Column, b: Column, limit: Column) -> Column:
 
 
 def within_edits(a: Column, b: Column, limit: Column) -> Column:
-    """Whether ``word_edits`` is at most ``limit``, without its quadratic cost for most long lines.
+    """Whether ``word_edits`` is at most ``limit``, without its quadratic cost for most pairs.
 
-    Their distance is first bounded from below and from above, both in about linear time. They are
-    compared as a whole only if the limit lies between the two bounds.
+    Lines that differ only in replaced words, as those of one template do, are settled in one pass. The
+    distance of other long lines is bounded from below and from above, both in about linear time, and
+    they are compared as a whole only if the limit lies between the two bounds.
     """
     is_long = F.greatest(F.size(a), F.size(b)) > _STRETCH_WORDS
     return (
-        F.when(is_long & (_fewest_edits(a, b) > limit), False)
+        F.when(_edits_in_place(a, b) <= limit, True)
+        .when(is_long & (_fewest_edits(a, b) > limit), False)
         .when(is_long & (_anchored_edits(a, b) <= limit), True)
         .otherwise(word_edits(a, b, limit) >= 0)
     )
 
 
+def _edits_in_place(a: Column, b: Column) -> Column:
+    """An upper bound: the places at which the lines differ, or which only the longer has."""
+    return F.size(F.array_remove(F.zip_with(a, b, lambda own, other: own.eqNullSafe(other)), True))
+
+
 def _spelled(words: Column) -> Column:
     """One character for each word, in UTF-32."""
     symbols = F.transform(words, lambda word: F.hex(_FIRST_SYMBOL + F.pmod(F.hash(word), F.lit(_N_SYMBOLS))))

@@ -187,6 +187,14 @@ def test_comparing_by_stretches_never_changes_a_verdict(spark, monkeypatch):
     assert found == [(brute_force.edit_distance(*pair) <= 4,) for pair in pairs]
 
 
+def test_replaced_and_appended_words_are_settled_without_the_edit_table(spark, monkeypatch):
+    monkeypatch.setattr(edit_distance, "word_edits", lambda a, b, limit: F.lit(-1))
+    versions = {"abcdef": True, "aXcdeY": True, "abcdefXY": True, "Xbcde": True, "XbcdeYZ": False, "Xabcdef": False}
+    table = spark.createDataFrame([(list("abcdef"), list(own)) for own in versions], "a array<string>, b array<string>")
+    verdicts = (edit_distance.within_edits(F.col(a), F.col(b), F.lit(2)) for a, b in ("ab", "ba"))
+    assert rows_of(table.select(*verdicts)) == [(is_settled, is_settled) for is_settled in versions.values()]
+
+
 def test_near_copies_of_a_very_long_line_are_not_compared_as_a_whole(spark, monkeypatch):
     monkeypatch.setattr(edit_distance, "word_edits", lambda a, b, limit: F.lit(-1))
     rng = random.Random(18)
