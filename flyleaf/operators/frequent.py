@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,25 +12,31 @@ from pyspark.sql import functions as F
 
 from flyleaf.operators.scaling import materialize
 
+Expand = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-def frequent_candidates(occurrences: DataFrame, n_books: int, min_count: int) -> DataFrame:
+
+def frequent_candidates(
+    occurrences: DataFrame, n_books: int, min_count: int, expand: Expand | None = None
+) -> DataFrame:
     """Store every ``item`` that occurs ``min_count`` times or more, along with a few that fall short.
 
     ``occurrences`` has the integers ``book`` and ``item``, with the rows of a book together. Tasks count
     the items of a batch of books at a time and pass on only the repeats, all occurrences but the first. So
     an item loses at most one per batch, and there are fewer batches than ``min_count``. If that is a share
     of the books, neither a batch nor the number of candidates grows with the corpus.
+
+    With ``expand``, the tasks make those two columns from rows of any kind, so they never pass through the JVM.
     """
     if min_count < 2:
         raise ValueError("min_count must be at least 2")
     books_per_batch = math.ceil(n_books / max(min_count // 4, 1))
-    repeats = batch_repeats(occurrences.coalesce(min_count // 2), books_per_batch)
+    repeats = batch_repeats(occurrences.coalesce(min_count // 2), books_per_batch, expand)
     totals = materialize(repeats.groupBy("item").agg(F.sum("n_repeats").alias("n_repeats")))
     n_batches = totals.where("item IS NULL").agg(F.sum("n_repeats")).first()[0] or 0
     return materialize(totals.where(f"item IS NOT NULL AND n_repeats >= {min_count - n_batches}").select("item"))
 
 
-def batch_repeats(occurrences: DataFrame, books_per_batch: int) -> DataFrame:
+def batch_repeats(occurrences: DataFrame, books_per_batch: int, expand: Expand | None = None) -> DataFrame:
     """Each batch's repeated items with their ``n_repeats``, and one row with a null item that counts the batch."""
 
     def repeats(held: list[np.ndarray]) -> pa.RecordBatch:
@@ -40,7 +46,7 @@ def batch_repeats(occurrences: DataFrame, books_per_batch: int) -> DataFrame:
 
     def count(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, books = [], set()
-        for chunk in chunks:
+        for chunk in expand(chunks) if expand else chunks:
             held.append(chunk["item"].to_numpy().copy())
             books.update(chunk["book"].unique().to_pylist())
             # The last book may go on in the next chunk, and counts for the next batch.
@@ -50,4 +56,5 @@ def batch_repeats(occurrences: DataFrame, books_per_batch: int) -> DataFrame:
         if held:
             yield repeats(held)
 
-    return occurrences.select("book", "item").mapInArrow(count, "item long, n_repeats long")
+    rows = occurrences if expand else occurrences.select("book", "item")
+    return rows.mapInArrow(count, "item long, n_repeats long")

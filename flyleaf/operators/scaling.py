@@ -15,6 +15,8 @@ from flyleaf.sources.tables import read_like, write_texts
 BROADCAST_SETTING = "spark.flyleaf.maxBroadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 128 << 20
 _FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SMALL_ARROW_BYTES = 2 << 20
 
 # What a row of a broadcast hash table takes besides its values.
 ROW_OVERHEAD_BYTES = 64
@@ -59,6 +61,16 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def small_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the jobs that run in a ``with`` block hand rows to Python about 2 MB at a time.
+
+    Both the JVM and Python hold copies of a batch, all outside the heap, and by default it has up to 64 MB.
+    """
+    with _setting(spark, _ARROW_BYTES_SETTING, str(_SMALL_ARROW_BYTES)):
+        yield
+
+
 def materialize_by(rows: DataFrame, *keys: str) -> DataFrame:
     """``materialize``, dealt out and sorted by ``keys``, so that no later grouping on them moves the rows."""
     # A checkpoint remembers the layout of its rows only if its plan is not adaptive.

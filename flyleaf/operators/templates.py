@@ -16,12 +16,13 @@ from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from flyleaf.functions.text import lower_case, terms
+from flyleaf.operators import run_scan
 from flyleaf.operators.frequent import frequent_candidates
-from flyleaf.operators.scaling import fan_out, keep, look_up, materialize
+from flyleaf.operators.scaling import broadcast_if_small, fan_out, keep, materialize, small_arrow_batches
 from flyleaf.operators.sections import found_markers
 from flyleaf.settings import ARCHIVE, Archive
 
@@ -50,78 +51,56 @@ class TemplateSearch:
     member_from: float = 0.25
 
 
+def _shared(runs: DataFrame) -> Broadcast:
+    """Hand the integer columns of a table of frequent runs to the tasks, as arrays.
+
+    Each such run has a fixed share of the places near the books' ends, so their number does not grow with the books.
+    """
+    return runs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in runs.toArrow().columns])
+
+
 def _common_runs(books: DataFrame, archive: Archive, length: int, n_books: int, min_support: int) -> DataFrame:
-    """``(path, n_runs, pos, run, words)`` for each place in a book where a common run of words starts.
+    """``(key, run, words)`` for each common run of words. Tasks know it by its ``key``, signatures by its hash ``run``.
 
     Stories have their stock phrases too. Those are known by how often they stand farther from both
     ends of a book than any header or footer reaches, and are left out. So over nine tenths of a
     common run's places lie near an end. A first pass finds the runs that may have that many there,
     and only those are counted exactly; the runs that occur once, nearly all of a story, never move.
     """
-    all_words = terms(lower_case("text"), min_length=1).alias("words")
-    n_runs = F.greatest(F.array_size("words") - length + 1, F.lit(0))
-    windows = F.arrays_zip(*(F.slice("words", first + 1, n_runs) for first in range(length)))
-    places = (
-        books.select("path", F.xxhash64("path").alias("book"), F.length("text").alias("n_chars"), all_words)
-        .withColumn("n_runs", n_runs)
-        .select("path", "book", "n_chars", "n_runs", F.posexplode(windows).alias("pos", "window"))
-        .withColumn("run", F.xxhash64("window"))
+    texts = books.selectExpr("xxhash64(path) AS book", "length(text) AS n_chars", "binary(text) AS text")
+    windows, min_count = (archive.header_window, archive.footer_window), max(9 * min_support // 10 + 1, 2)
+    candidates = _shared(
+        frequent_candidates(texts, n_books, min_count, lambda rows: run_scan.near_an_end(rows, length, windows))
+    )
+    counts = texts.mapInArrow(
+        lambda rows: run_scan.count(rows, length, windows, *candidates.value), run_scan.COUNT_SCHEMA
     )
 
-    offset = F.col("pos") / F.col("n_runs") * F.col("n_chars")
-    is_deep = (offset > archive.header_window) & (F.col("n_chars") - offset > archive.footer_window)
-    near_an_end = places.where(~is_deep).select("book", F.col("run").alias("item"))
-    candidates = frequent_candidates(near_an_end, n_books, max(9 * min_support // 10 + 1, 2))
-    marked = look_up(places, candidates.selectExpr("item AS run", "true AS is_candidate"), ["run"], salt_by="path")
-
-    words = F.array(*(F.col("window")[str(nth)] for nth in range(length)))
+    n_places, words = F.sum("n_places"), F.split("words", " ")
+    is_common = (n_places >= min_support) & (F.min("least_book") != F.max("greatest_book"))
+    judged = counts.groupBy("key", "words").agg((is_common & (10 * F.sum("n_deep") < n_places)).alias("is_common"))
     # One word over and over is filler, not wording.
-    worthy = keep(marked.where("is_candidate"), F.array_min(words) != F.array_max(words))
-    described = [F.array_join(words, " ").alias("words"), "book", is_deep.alias("is_deep")]
-    found = materialize(worthy.select("path", "n_runs", "pos", "run", *described))
-
-    is_common = (F.count("*") >= min_support) & (F.min("book") != F.max("book"))
-    judged = found.groupBy("run").agg((is_common & (10 * F.count_if("is_deep") < F.count("*"))).alias("is_common"))
-    common = look_up(found, materialize(judged.where("is_common")), ["run"], salt_by="path").where("is_common")
-    return common.select("path", "n_runs", "pos", "run", "words")
+    common = judged.where(F.col("is_common") & (F.array_min(words) != F.array_max(words)))
+    return materialize(common.select("key", F.xxhash64(words).alias("run"), "words"))
 
 
-def _sections(runs: DataFrame, min_story: int) -> DataFrame:
+def _sections(books: DataFrame, common: DataFrame, length: int, min_story: int) -> DataFrame:
     """``(path, section, signature, border)``, where ``border`` is the run next to the story.
 
     The longest stretch without a common run divides a book; one without a story is all header. From
     each end inwards a common run scores 2 and any other run -1. A section reaches to the best score
-    before the first fall that only a story can explain.
+    before the first fall that only a story can explain. The places of a book's common runs travel as one row.
     """
-    book, in_order = Window.partitionBy("path"), Window.partitionBy("path").orderBy("pos")
-    pos, n_runs = F.col("pos"), F.col("n_runs")
-
-    def gap(size: Column, divide: Column) -> Column:
-        return F.struct(size.alias("size"), divide.alias("divide"))
-
-    before = gap(pos - F.lag("pos", default=0).over(in_order), pos)
-    after = gap(F.coalesce(F.lead("pos").over(in_order), n_runs) - pos, pos + 1)
-    gaps = fan_out(runs, "path").withColumn("gap", F.greatest(before, after))
-    longest = F.max("gap").over(book)
-    in_header = (pos < longest["divide"]) | (longest["size"] < min_story)
-    sided = gaps.withColumns(
-        {
-            "section": F.when(in_header, "header").otherwise("footer"),
-            "depth": F.when(in_header, pos + 1).otherwise(n_runs - pos),
-        }
-    )
+    runs, texts = _shared(common.select("key", "run")), books.selectExpr("path", "binary(text) AS text")
+    located = texts.mapInArrow(lambda rows: run_scan.locate(rows, length, *runs.value), run_scan.PLACE_SCHEMA)
+    places = fan_out(located, "path").groupBy("path").agg(F.collect_list("places").alias("places"))
+    found = places.mapInArrow(lambda rows: run_scan.sections(rows, min_story), run_scan.SECTION_SCHEMA)
 
-    side = Window.partitionBy("path", "section")
-    inwards = side.orderBy("depth")
-    scored = sided.withColumn("score", 3 * F.row_number().over(inwards) - F.col("depth"))
-    fallen = scored.withColumn("fall", F.max("score").over(inwards) - F.col("score"))
-    unbroken = fallen.withColumn("fall", F.max("fall").over(inwards)).where(F.col("fall") < 3 * min_story)
-    reached = unbroken.withColumn("best", F.max(F.struct("score", "depth")).over(side))
-    inside = reached.where(f"depth <= best.depth AND best.score > {-min_story}")
     slots = ", ".join(f"min(xxhash64(run, {slot}))" for slot in range(_SLOTS))
-    return inside.groupBy("path", "section").agg(
-        F.expr(f"array({slots}) AS signature"), F.max_by("words", "depth").alias("border")
-    )
+    inside = found.select("path", "section", "border", F.explode("runs").alias("run"))
+    signed = inside.groupBy("path", "section", "border").agg(F.expr(f"array({slots}) AS signature"))
+    borders = broadcast_if_small(common.select(F.col("run").alias("border"), "words"))
+    return fan_out(signed.join(borders, "border"), "path").selectExpr("path", "section", "signature", "words AS border")
 
 
 def _seeds(sections: DataFrame, min_support: int) -> list[Row]:
@@ -194,8 +173,9 @@ def assign_templates(
     """
     n_books = books.count()
     min_support = max(search.min_books, math.ceil(search.min_share * n_books))
-    runs = _common_runs(books, archive, search.words_per_run, n_books, min_support)
-    sections = materialize(_sections(runs, search.min_story))
+    with small_arrow_batches(books.sparkSession):
+        common = _common_runs(books, archive, search.words_per_run, n_books, min_support)
+        sections = materialize(_sections(books, common, search.words_per_run, search.min_story))
 
     # Only some of a template's members agree in a whole band, so seeds need less support.
     templates = _choose(_seeds(sections, max(2, min_support // 4)), 0, search.same_from)

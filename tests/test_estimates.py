@@ -8,6 +8,7 @@ import pytest
 
 from flyleaf.operators import resampling
 from flyleaf.operators.bootstrap import accuracy_interval
+from flyleaf.operators.scaling import materialize
 from flyleaf.operators.templates import assign_templates
 from flyleaf.operators.training import frequent_terms
 from flyleaf.plans import corpus, dumps, runs, sections
@@ -149,6 +150,22 @@ def test_every_template_with_enough_books_is_found(spark):
     assert_templates(rows_of(assign_templates(frame(spark, "path string, text string", books))), truth)
 
 
+def test_the_places_of_common_runs_are_not_stored_one_by_one(spark, monkeypatch):
+    rng, sizes = random.Random(8), []
+    header = random_words(rng, 300)
+    books = [(str(number), f"{header} {random_words(rng, 80)}") for number in range(100)]
+
+    def measured(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr("flyleaf.operators.templates.materialize", measured)
+    truth = {(path, "header"): 0 for path, _ in books} | {(path, "footer"): None for path, _ in books}
+    assert_templates(rows_of(assign_templates(frame(spark, "path string, text string", books))), truth)
+    assert max(sizes) <= 300
+
+
 @pytest.mark.parametrize("tables", ["odd_tables", "empty_tables"])
 def test_every_book_gets_a_row_for_each_end(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
