@@ -16,20 +16,22 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flyleaf.llm import batches
 from flyleaf.llm.documents import unused_name, with_fields
-from flyleaf.operators.scaling import broadcast_if_small, fan_out, materialize
+from flyleaf.operators.scaling import broadcast_if_small, fan_out, materialize, small_arrow_batches
 from flyleaf.settings import require_positive
 
 CAPACITY = 1024
 END_ID = 2
 
-# A larger batch has fewer distinct words per byte, but takes about eight times its size in memory.
-_BATCH_BYTES = 20 << 20
+# A batch takes about eight times its size in memory. The words that a task remembers take only their own.
+_BATCH_BYTES = 1 << 20
+_KNOWN_BYTES = 12 << 20
 
 _ID_BYTES = 4
 _ID_LISTS = pa.list_(pa.int32())
@@ -82,7 +84,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_size: int = 1 << 17)
         return _places(rows, capacity)
 
     number = unused_name(pieces)
-    numbered = materialize(pieces.withColumn(number, F.monotonically_increasing_id()))
+    with small_arrow_batches(pieces.sparkSession):
+        numbered = materialize(pieces.withColumn(number, F.monotonically_increasing_id()))
     n_shards = max(1, math.ceil(numbered.count() / shard_size))
     shard = F.pmod(F.xxhash64(number), F.lit(n_shards)).alias("shard")
     shards = fan_out(numbered.select(shard, F.col(number).alias("row"), "length"), "shard").groupBy("shard")
@@ -189,20 +192,39 @@ def _read_tokenizer(tokenizer_file: str | Path) -> str:
 
 
 class _Encoder:
-    """Gives the library each distinct word of a batch once."""
+    """Gives the library each distinct word once, and starts afresh when the known words outgrow their space."""
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.merge = self.tokenizer.model.tokenize
+        self._forget()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         words = batches.split_words(texts, batches.word_openings)
-        encoded = [pa.array([], _ID_LISTS)]
-        for part in batches.slices(words.distinct, 1 << 16):
+        ids = self._ids_of(words.distinct)
+        if self.known.nbytes + self.known_ids.nbytes > _KNOWN_BYTES:
+            self._forget()
+        return words.packed_ids(ids)
+
+    def _forget(self) -> None:
+        self.known, self.known_ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+
+    def _ids_of(self, distinct: pa.Array) -> pa.ListArray:
+        # Seeking the known words among the batch's, not the reverse, keeps the hash table small.
+        met = pc.index_in(self.known, distinct)
+        places = np.full(len(distinct), -1)
+        places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid()).to_numpy()
+        is_new = places < 0
+        new = distinct.filter(is_new)
+        places[is_new] = len(self.known) + np.arange(len(new))
+
+        encoded = [self.known_ids]
+        for part in batches.slices(new, 1 << 16):
             encoded.append(pa.array(map(self._encode_word, part.to_numpy(zero_copy_only=False)), _ID_LISTS))
-        return words.packed_ids(pa.concat_arrays(encoded))
+        self.known, self.known_ids = pa.concat_arrays([self.known, new]), pa.concat_arrays(encoded)
+        return self.known_ids.take(places)
 
     def _encode_word(self, word: str) -> list[int]:
         """Splitting takes most of the library's time, and a word of plain letters needs none."""

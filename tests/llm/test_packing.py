@@ -1,14 +1,17 @@
 """Cutting into pieces, best-two-fit, and the sequences that result."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 from itertools import accumulate, combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from flyleaf.llm import packing
+from flyleaf.llm import batches, packing
 from flyleaf.llm.queries import tokenizer_file
 from tests.comparing import assert_rows, rows_of
 from tests.llm import made_up
@@ -68,6 +71,40 @@ def test_pieces_hold_the_library_ids_and_only_a_first_one_is_short(spark):
     assert_rows(packing.cut_pieces(made_up.corpus(spark, rows), file, capacity=64), wanted)
 
 
+def test_encoding_a_long_stretch_of_texts_takes_little_memory():
+    encoder = packing._Encoder(packing._read_tokenizer(tokenizer_file("byte_bpe_50k.json")))
+    texts = pa.array(["the cat sat on a mat, " * 200] * 5000)
+    tracemalloc.start()
+    try:
+        n_texts = sum(len(encoder.encode(part)) for part in batches.slices(texts, packing._BATCH_BYTES))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_texts == len(texts) and peak < 16 << 20
+
+
+@pytest.mark.parametrize("space", [0, 3000, 1 << 20])
+def test_ids_do_not_depend_on_which_words_are_remembered(monkeypatch, space):
+    monkeypatch.setattr(packing, "_KNOWN_BYTES", space)
+    rng, file = random.Random(6), tokenizer_file("byte_bpe_50k.json")
+    encoder, library = packing._Encoder(packing._read_tokenizer(file)), Tokenizer.from_file(str(file))
+    for _ in range(60):
+        texts = ["".join(rng.choices("  abcé.1", k=rng.choice([0, 80]))) for _ in range(2)]
+        wanted = [np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+        assert encoder.encode(pa.array(texts)).to_pylist() == wanted
+        assert encoder.known.nbytes + encoder.known_ids.nbytes <= max(space, 8)
+
+
+def test_the_texts_behind_packed_pieces_reach_python_in_small_batches(spark):
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts))
+
+    seen = F.arrow_udf(batch_bytes, "long")(F.expr("repeat(string(id % 10), 4000)"))
+    packed = packing.pack(spark.range(0, 5000, 1, 1).select(seen.alias("seen"), F.lit(1).alias("length")))
+    n_rows, largest = packed.agg(F.count("*"), F.max("seen")).first()
+    assert n_rows == 5000 and largest < 4 << 20
+
+
 def test_a_tokenizer_that_changes_the_text_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         packing.cut_pieces(made_up.corpus(spark, []), tokenizer_file("word_bpe_49k.json"))
