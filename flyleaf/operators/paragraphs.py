@@ -7,10 +7,9 @@ import sys
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flyleaf.functions.text import lower_case, terms
 from flyleaf.operators.lookup import log_likelihoods
-from flyleaf.operators.scaling import broadcast_if_small, materialize
-from flyleaf.operators.scoring import score_texts
+from flyleaf.operators.scaling import broadcast_if_small, fan_out, materialize
+from flyleaf.operators.scoring import score_raw_texts
 from flyleaf.operators.sections import label_sections
 from flyleaf.operators.training import TermCounts, fit
 from flyleaf.settings import ARCHIVE, BODY, MODEL, Archive, ModelSettings
@@ -37,40 +36,53 @@ def readable_stories(books: DataFrame, model: TermCounts, settings: ModelSetting
     tokens stays whole. No character is changed, and no book is too short, too long or unmarked.
     A null text gives nulls.
     """
-    cuts = materialize(_likeliest_stretches(_paragraph_scores(books, model, settings)))
+    # A digest is shorter than a path, so the cuts of more books fit a broadcast.
+    texts = books.select("path", F.unhex(F.sha2("path", 256)).alias("book"), F.make_valid_utf8("text").alias("text"))
+    cuts = materialize(_likeliest_stretches(_paragraph_scores(texts, model, settings)))
+    by_bytes = F.expr("string(substring(binary(text), bytes_from + 1, bytes_to - bytes_from))")
     first, n_kept = F.col("story_from") + 1, F.col("story_to") - F.col("story_from")
-    story = F.array_join(F.slice(paragraphs(F.col("text")), first, n_kept), "")
-    return books.join(broadcast_if_small(cuts), "path", "left").select(*cuts.columns, story.alias("story"))
+    story = F.coalesce(by_bytes, F.array_join(F.slice(paragraphs(F.col("text")), first, n_kept), ""))
+    joined = texts.join(broadcast_if_small(cuts), "book", "left")
+    return joined.select("path", "n_paragraphs", "story_from", "story_to", story.alias("story"))
 
 
-def _paragraph_scores(books: DataFrame, model: TermCounts, settings: ModelSettings) -> DataFrame:
-    """For each possible ``cut`` of a book, from 0, the log-likelihoods of the paragraph before it."""
-    pieces = F.array_prepend(paragraphs(F.col("text")), "")
-    texts = books.select("path", F.posexplode(pieces).alias("cut", "text"))
-    return score_texts(texts, terms(lower_case("text"), settings.min_length), log_likelihoods(model, settings.floor))
+def _paragraph_scores(texts: DataFrame, model: TermCounts, settings: ModelSettings) -> DataFrame:
+    """For each possible ``cut`` of a book, from 0, the log-likelihoods and the size of the paragraph before it.
+
+    Rows that share a path count as one book, whose paragraphs have no one size.
+    """
+    pieces = texts.select("book", F.posexplode(F.array_prepend(paragraphs(F.col("text")), "")).alias("cut", "text"))
+    sized = pieces.withColumn("n_bytes", F.octet_length("text"))
+    scores = score_raw_texts(sized, settings.min_length, log_likelihoods(model, settings.floor))
+    sums = [F.sum(name).alias(name) for name in ("n_tokens", "loglik_0", "loglik_1", "n_bytes")]
+    return fan_out(scores, "book").groupBy("book", "cut").agg(*sums, F.count("*").alias("n_rows"))
 
 
 def _likeliest_stretches(scores: DataFrame) -> DataFrame:
-    """Where the running sum of the story's lead over the boilerplate rises most.
+    """Where the running sum of the story's lead over the boilerplate rises most, in paragraphs and in bytes.
 
     Rises that differ by less than their rounding error are equal. A window holds the cuts of a
     single book, which was one row to begin with.
     """
-    book, cut, lead, peak = Window.partitionBy("path"), F.col("cut"), F.col("lead"), F.col("peak")
+    book, cut, lead, peak = Window.partitionBy("book"), F.col("cut"), F.col("lead"), F.col("peak")
     n_additions = F.max("n_tokens").over(book) + F.count("*").over(book) + 4
     magnitude = -F.sum(F.col("loglik_0") + F.col("loglik_1")).over(book)
     summed = scores.select(
-        "path",
+        "book",
         cut.cast("long").alias("cut"),
+        F.when(F.max("n_rows").over(book) == 1, F.sum("n_bytes").over(book.orderBy(cut))).alias("offset"),
         F.sum(F.col("loglik_1") - F.col("loglik_0")).over(book.orderBy(cut)).alias("lead"),
         (2 * sys.float_info.epsilon * n_additions * magnitude).alias("error"),
     )
     peaked = summed.withColumn("peak", F.max(lead).over(book.orderBy(cut.desc())))
     is_best = peak - lead >= F.max(peak - lead).over(book) - F.col("error")
-    start = F.min(F.when(F.col("is_best"), F.struct(cut, peak))).over(book)
+    start = F.min(F.when(F.col("is_best"), F.struct(cut, peak, "offset"))).over(book)
     started = peaked.withColumn("is_best", is_best).withColumn("start", start)
-    return started.groupBy("path").agg(
+    is_end = lead >= F.col("start.peak") - F.col("error")
+    return started.groupBy("book").agg(
         F.max(cut).alias("n_paragraphs"),
         F.min("start.cut").alias("story_from"),
-        F.max(F.when(lead >= F.col("start.peak") - F.col("error"), cut)).alias("story_to"),
+        F.max(F.when(is_end, cut)).alias("story_to"),
+        F.min("start.offset").alias("bytes_from"),
+        F.max(F.when(is_end, F.col("offset"))).alias("bytes_to"),
     )

@@ -4,7 +4,7 @@ Tokens are laid out in strips: rows of a few neighbouring tokens, one per column
 fits one strip is scored by a few hash lookups within its row, with no aggregation and no shuffle.
 A longer block is the sum of its strips.
 
-All operators take lower-case texts whose other columns identify each row.
+Unless they say otherwise, the operators take lower-case texts whose other columns identify each row.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from flyleaf.functions.decisions import posteriors, predict
 from flyleaf.functions.text import terms
+from flyleaf.operators import token_scan
 from flyleaf.operators.lookup import SCORES, Lookup, log_likelihoods
-from flyleaf.operators.scaling import materialize
+from flyleaf.operators.scaling import fan_out, materialize, small_arrow_batches
 from flyleaf.operators.tokens import key_columns
 from flyleaf.operators.training import TermCounts
 from flyleaf.settings import BLOCK_SIZE, LABELS, MODEL, ModelSettings, require_positive
@@ -102,6 +103,26 @@ def score_texts(texts: DataFrame, tokens: Column, lookup: Lookup) -> DataFrame:
     return lookup.add_to(rows).groupBy(*keys).agg(F.count("term").alias("n_tokens"), *sum_values(lookup))
 
 
+def score_raw_texts(texts: DataFrame, min_length: int, lookup: Lookup) -> DataFrame:
+    """``score_texts`` for texts in any case that are as large as the corpus. Each row stays, also if it repeats.
+
+    No token becomes a row. Texts are stored in shards, as indexes into a shard vocabulary, and only
+    those vocabularies are joined to the lookup, whether or not that fits a broadcast.
+    """
+    fields = ", ".join([*(f"`{name}` {kind}" for name, kind in texts.drop("text").dtypes), "n_tokens long"])
+    encoded = texts.withColumn("text", F.col("text").cast("binary")).mapInArrow(
+        lambda rows: token_scan.encode_shards(rows, min_length),
+        f"rows array<struct<{fields}>>, codes binary, vocabulary array<string>",
+    )
+    with small_arrow_batches(texts.sparkSession):
+        shards = materialize(encoded.withColumn("shard", F.monotonically_increasing_id()))
+    weighed = lookup.add_to(shards.selectExpr("shard AS owner", "posexplode(vocabulary) AS (code, term)"))
+    sides = shards.selectExpr("shard AS owner", "rows", "codes"), weighed.drop("term")
+    own, vocabularies = (fan_out(side, "owner").groupBy("owner") for side in sides)
+    schema = ", ".join([fields, *(f"{name} double" for name in lookup.per_token)])
+    return own.cogroup(vocabularies).applyInArrow(token_scan.sum_shard, schema)
+
+
 def classify_blocks(
     texts: DataFrame,
     model: TermCounts,

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flyleaf.functions.text import terms
-from flyleaf.operators.scaling import materialize, salt, top_per_group
+from flyleaf.operators import token_scan
+from flyleaf.operators.scaling import materialize, salt, small_arrow_batches, top_per_group
 from flyleaf.operators.sections import label_sections
 from flyleaf.operators.splits import split_books
 from flyleaf.operators.tokens import key_columns
@@ -83,8 +84,16 @@ def add_counts(*tables: DataFrame) -> DataFrame:
 def fit(
     examples: DataFrame, settings: ModelSettings = MODEL, conditions: Sequence[str] = BY_LABEL
 ) -> TermCounts:
-    """Fit word distributions to lower-case examples ``(label, text)``."""
-    return TermCounts.store(count_terms(examples, terms(F.col("text"), settings.min_length), conditions))
+    """Fit word distributions to lower-case examples ``(label, text)``.
+
+    The counts are those of ``count_terms``, but tasks take them shard by shard, without a row per token.
+    """
+    marks, min_length = {f"cnt_{i}": F.expr(met) for i, met in enumerate(conditions)}, settings.min_length
+    marked = examples.select(F.col("text").cast("binary"), *(met.alias(name) for name, met in marks.items()))
+    schema = ", ".join(["term string", *(f"{name} long" for name in marks)])
+    by_shard = marked.mapInArrow(lambda rows: token_scan.count_shards(rows, min_length), schema)
+    with small_arrow_batches(examples.sparkSession):
+        return TermCounts.store(add_counts(by_shard))
 
 
 def count_book_terms(
