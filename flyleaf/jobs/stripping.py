@@ -91,13 +91,13 @@ def export_stories(
         stories = readable_stories(books, fit_story_model(books, archive, settings), settings)
         content = F.nullif("story", F.lit(""))
         named = stories.withColumns({"content": content, "file": F.concat(F.lit("stories/"), file_name(F.col("path")))})
-        write_files(named.where("story_from < story_to"), folder)
-        named.selectExpr(
-            "* EXCEPT (story, content, file)",
+        described = named.selectExpr(
+            "* EXCEPT (story, file)",
             "IF(story_from < story_to, file, NULL) AS file",
             "bigint(octet_length(content)) AS n_bytes",
             "sha2(content, 256) AS sha256",
-        ).write.parquet(str(folder / "index"))
+        )
+        write_files(described, folder, index="index")
     return stories
 
 

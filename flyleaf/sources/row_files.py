@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flyleaf.sources.folders import Location, staging_folder
@@ -33,11 +33,14 @@ def file_name(path: Column, suffix: str = ".txt") -> Column:
     return F.format_string("%s/%s-%s%s", folder, name, stem, F.lit(suffix))
 
 
-def write_files(rows: DataFrame, folder: str | Location) -> int:
+def write_files(rows: DataFrame, folder: str | Location, index: str | None = None) -> int:
     """Write each ``content``, as UTF-8 if it is text, under its unique relative name ``file``. Returns their number.
 
     A task writes a file out of sight and then moves it into place. So a file that can be seen is
     whole, and a task that is repeated, even beside its first attempt, only replaces files by their equals.
+
+    Nothing is written for a null ``file``. With ``index``, the same pass lists all rows, without their
+    ``content``, in a Parquet table of that name inside the folder.
     """
     target = Location(rows.sparkSession, folder).absolute()
     with staging_folder(target) as stage:
@@ -48,6 +51,8 @@ def write_files(rows: DataFrame, folder: str | Location) -> int:
             file_system.create_dir(drafts)
             for batch in batches:
                 for name, content in zip(batch["file"].to_pylist(), batch["content"]):
+                    if name is None:
+                        continue
                     if {"", ".", ".."} & set(name.split("/")):
                         raise ValueError(f"{name!r} does not name a file inside the folder")
                     draft, final = f"{drafts}/{uuid.uuid4().hex}", f"{root}/{name}"
@@ -55,7 +60,7 @@ def write_files(rows: DataFrame, folder: str | Location) -> int:
                         file.write(content.as_buffer())
                     file_system.create_dir(final.rpartition("/")[0])
                     file_system.move(draft, final)
-                yield pa.record_batch({"n_files": [batch.num_rows]})
+                yield batch.drop_columns("content")
 
         def open_file_system(place: str) -> tuple[fs.FileSystem, str]:
             # Hadoop does not escape its paths, so only scheme and host can be read as a URI.
@@ -63,5 +68,9 @@ def write_files(rows: DataFrame, folder: str | Location) -> int:
             file_system, top = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{host}/")
             return file_system, top.rstrip("/") + path
 
-        written = rows.select("file", F.col("content").cast("binary")).mapInArrow(write, "n_files long")
-        return written.agg(F.sum("n_files")).first()[0] or 0
+        listed, seen = rows.drop("content") if index else rows.select("file"), Observation()
+        written = rows.select(*listed.columns, F.col("content").cast("binary")).mapInArrow(write, listed.schema)
+        if not index:
+            return written.agg(F.count("file")).first()[0]
+        written.observe(seen, F.count("file").alias("n_files")).write.parquet(str(target / index))
+        return seen.get["n_files"]
