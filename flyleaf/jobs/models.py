@@ -88,7 +88,8 @@ def release_model(corpus: CorpusStore, passages: DataFrame, model_dir: str, bloc
 
     side_by_side = TermCounts.measure(both.toDF("term", *(f"cnt_{i}" for i in range(len(models) * len(LABELS)))))
     tallies = materialize(_test_models(labelled(passages), side_by_side, old.settings, block_size))
-    cells = {name: row.asDict() for name, row in zip(models, tallies.orderBy("model").drop("model").collect())}
+    by_model = {row.model: row for row in tallies.collect()}
+    cells = {name: {cell: by_model[nth][cell] for cell in confusion.CELLS} for nth, name in enumerate(models)}
     scores = {name: confusion.balanced_accuracy(own) for name, own in cells.items()}
     winner = "new" if scores["new"] is not None and scores["new"] >= scores["old"] else "old"
 

@@ -8,6 +8,8 @@ what ``distinct`` would. No run, book or section is ever a shuffle key for unred
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ RUN = ("run_id", "block_size")
 SECTION = (*RUN, "book_id", "actual")
 MASKS = tuple(f"mask_{label}" for label in LABELS)
 
+_PLACE = ("block_size", "book_id", "actual", "word")
 _SCORED = f"({' | '.join(MASKS)})"
 _CORRECT = of_class("actual", "mask")
 _EACH_BIT = "explode(sequence(0, 63)) AS bit"
@@ -100,26 +103,71 @@ def errors_by_position(log: DataFrame) -> DataFrame:
 
 
 def compare_runs(log: DataFrame) -> DataFrame:
-    """Pair each run with the next one that scored the same block, and count who was right."""
-    place = ["block_size", "book_id", "actual", "word"]
-    cases = " ".join(f"WHEN getbit({mask}, bit) = 1 THEN {c}" for c, mask in zip(LABELS, MASKS))
+    """Pair each run with the next one that scored the same block, and count who was right.
+
+    Runs are compared a word at a time. A block gets a row of its own only where just one of two
+    successive runs scored it.
+    """
     n_levels = n_paged_levels(log, "run_id")
-    blocks = (
-        fan_out(pack(log), *place, *page_keys("run_id", n_levels))
+    successive = _successive_runs(pack(log), n_levels)
+    pairs = _pairs_in_both(successive).unionByName(_pairs_across_gaps(successive, n_levels))
+    outcomes = {
+        "both_right": "a = actual AND b = actual",
+        "only_a_right": "a = actual AND b != actual",
+        "only_b_right": "a != actual AND b = actual",
+        "both_wrong": "a != actual AND b != actual",
+        "n_changed": "a != b",
+    }
+    sums = [F.expr(f"sum(IF({met}, n_blocks, 0)) AS {name}") for name, met in outcomes.items()]
+    return pairs.groupBy("run_a", "run_b", "block_size").agg(*sums)
+
+
+def _successive_runs(packed: DataFrame, n_levels: int) -> DataFrame:
+    """Each two successive runs of a word: ``run_a`` with its masks ``a_0``, ... and ``run_b`` with ``b_0``, ..."""
+    # Should copies of a row disagree, the lowest class counts.
+    masks = F.expr("struct(mask_0, mask_1 & ~mask_0 AS mask_1, mask_2 & ~(mask_0 | mask_1) AS mask_2)")
+    words = fan_out(packed, *_PLACE, *page_keys("run_id", n_levels)).withColumn("masks", masks)
+    return neighbours(words, _PLACE, "run_id", "masks", n_levels).selectExpr(
+        *_PLACE,
+        "earlier.run_id AS run_a",
+        "later.run_id AS run_b",
+        *(f"earlier.masks.mask_{c} AS a_{c}" for c in LABELS),
+        *(f"later.masks.mask_{c} AS b_{c}" for c in LABELS),
+    )
+
+
+def _pairs_in_both(successive: DataFrame) -> DataFrame:
+    """The ``n_blocks`` of a word that one run predicted ``a`` and the next ``b``."""
+    cells = [f"{a}, {b}, bit_count(a_{a} & b_{b})" for a, b in product(LABELS, LABELS)]
+    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (a, b, n_blocks)"
+    return successive.selectExpr("run_a", "run_b", "block_size", "actual", stacked).where("n_blocks > 0")
+
+
+def _pairs_across_gaps(successive: DataFrame, n_levels: int) -> DataFrame:
+    """The same columns for each block that the runs of its word between ``run_a`` and ``run_b`` left out.
+
+    A gap starts where only the earlier of two successive runs has the block, and ends where only the
+    later has it. Starts and ends alternate, so each start is paired with the edge that follows it.
+    """
+    in_a, in_b = (" | ".join(f"{side}_{c}" for c in LABELS) for side in "ab")
+    cases = " ".join(f"WHEN getbit(a_{c} | b_{c}, bit) = 1 THEN {c}" for c in LABELS)
+    edge = f"struct(getbit({in_a}, bit) = 1 AS starts_gap, run_a, CASE {cases} END AS predicted)"
+    edges = (
+        successive.withColumn("in_one", F.expr(f"({in_a}) ^ ({in_b})"))
+        .where("in_one != 0")
         .selectExpr("*", _EACH_BIT)
-        .withColumn("predicted", F.expr(f"CASE {cases} END"))
-        .where("predicted IS NOT NULL")
+        .where("getbit(in_one, bit) = 1")
+        .withColumn("edge", F.expr(edge))
     )
-    outcomes = [
-        "count_if(a = actual AND b = actual) AS both_right",
-        "count_if(a = actual AND b != actual) AS only_a_right",
-        "count_if(a != actual AND b = actual) AS only_b_right",
-        "count_if(a != actual AND b != actual) AS both_wrong",
-        "count_if(a != b) AS n_changed",
-    ]
-    return (
-        neighbours(blocks, [*place, "bit"], "run_id", "predicted", n_levels)
-        .selectExpr("*", "earlier.predicted AS a", "later.predicted AS b")
-        .groupBy(F.expr("earlier.run_id AS run_a"), F.expr("later.run_id AS run_b"), "block_size")
-        .agg(*map(F.expr, outcomes))
+    # Dealt out anew, so that no task holds the sorted words and the sorted edges at once.
+    dealt = fan_out(edges, *_PLACE, "bit", *page_keys("run_b", n_levels))
+    gaps = neighbours(dealt, [*_PLACE, "bit"], "run_b", "edge", n_levels).where("earlier.edge.starts_gap")
+    return gaps.selectExpr(
+        "earlier.edge.run_a",
+        "later.run_b",
+        "block_size",
+        "actual",
+        "earlier.edge.predicted AS a",
+        "later.edge.predicted AS b",
+        "1 AS n_blocks",
     )

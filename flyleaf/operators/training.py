@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flyleaf.functions.text import terms
@@ -41,11 +41,19 @@ class TermCounts:
     term_bytes: int
 
     @classmethod
-    def measure(cls, stored: DataFrame) -> TermCounts:
-        """Describe a table of counts that is already stored."""
-        sums = [f"coalesce(sum({name}), 0)" for name in ["octet_length(term)", *count_columns(stored)]]
-        n_terms, term_bytes, *totals = stored.selectExpr("count(*)", *sums).collect()[0]
-        return cls(stored, tuple(totals), n_terms, term_bytes)
+    def measure(cls, table: DataFrame, write: Callable[[DataFrame], DataFrame] | None = None) -> TermCounts:
+        """Describe a table of counts that is already stored, or else in the pass in which ``write`` stores it.
+
+        ``write`` returns the stored table.
+        """
+        sums = [f"coalesce(sum({name}), 0)" for name in ["octet_length(term)", *count_columns(table)]]
+        if write:
+            seen, sizes = Observation(), ["count(*)", *sums]
+            table = write(table.observe(seen, *(F.expr(size).alias(size) for size in sizes)))
+            n_terms, term_bytes, *totals = (seen.get[size] for size in sizes)
+        else:
+            n_terms, term_bytes, *totals = table.selectExpr("count(*)", *sums).collect()[0]
+        return cls(table, tuple(totals), n_terms, term_bytes)
 
     @classmethod
     def store(cls, table: DataFrame) -> TermCounts:

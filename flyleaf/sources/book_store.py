@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flyleaf.operators.scaling import broadcast_bytes, broadcast_if_small
+from flyleaf.operators.scaling import broadcast_budget, broadcast_bytes, broadcast_if_small
 from flyleaf.operators.sections import strip_books
 from flyleaf.settings import ARCHIVE, Archive
 from flyleaf.sources.folders import Location
@@ -171,8 +171,13 @@ class CorpusStore(BookStore):
 
     def changes(self, since: int, until: int) -> DataFrame:
         """``(path, text, sign)``: -1 for the texts that left between two versions, 1 for new ones."""
-        changed = self._latest_rows(self._versions.at(until)).where(f"version > {since}")
-        paths = broadcast_if_small(changed.select("path"))
+        manifest = self._versions.at(until)
+        # Only a later version replaces a row, so all the changes of a single step stand.
+        rows = self._read_changes(manifest["changes"]) if until == since + 1 else self._latest_rows(manifest)
+        changed = rows.where(f"version > {since}")
+        # Up to the first compaction, ``key_bytes`` covers every changed path.
+        is_small = manifest["base"] and manifest["key_bytes"] <= broadcast_budget(self.spark)
+        paths = broadcast_if_small(changed.select("path"), manifest["key_bytes"] if is_small else None)
         gone = self.read(since).join(paths, "path", "left_semi").selectExpr("path", "text", "-1 AS sign")
         return gone.unionByName(changed.where("NOT withdrawn").selectExpr("path", "text", "1 AS sign"))
 

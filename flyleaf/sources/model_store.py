@@ -46,6 +46,10 @@ class ModelStore:
     def _read_counts(self, folder: str) -> DataFrame:
         return self._versions.spark.read.schema(_SCHEMA).parquet(self._versions.path(folder))
 
+    def _write_counts(self, counts: DataFrame, folder: str) -> DataFrame:
+        counts.write.parquet(self._versions.path(folder))
+        return self._read_counts(folder)
+
     def _open(self, manifest: Manifest) -> SavedModel:
         settings = {**manifest["settings"], "holdout": Holdout(**manifest["settings"]["holdout"])}
         archive = {
@@ -74,8 +78,7 @@ class ModelStore:
     ) -> SavedModel:
         """Write counts ``(term, cnt_0, cnt_1, cnt_2)`` and read them back, without putting them into service."""
         folder = self._versions.new_folder()
-        counts.write.parquet(self._versions.path(folder))
-        measured = TermCounts.measure(self._read_counts(folder))
+        measured = TermCounts.measure(counts, lambda table: self._write_counts(table, folder))
         sizes = measured.totals, measured.n_terms, measured.term_bytes
         described = folder, *sizes, asdict(settings), asdict(archive), corpus_version
         return self._open(dict(zip(_MODEL_ENTRIES, described, strict=True)))

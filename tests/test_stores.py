@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 
 from flyleaf.jobs import models
+from flyleaf.operators import scaling
 from flyleaf.settings import Holdout, ModelSettings
 from flyleaf.sources.book_store import CorpusStore
 from flyleaf.sources.model_store import ModelStore
@@ -14,6 +15,7 @@ from flyleaf.sources.tables import BOOK_DELIVERIES, BOOK_FILES
 from flyleaf.sources.versions import Versions
 from tests import made_up
 from tests.comparing import assert_rows, rows_of
+from tests.counting import counted
 from tests.made_up import SHORT_BOOKS, START, frame
 from tests.stopping import stopped_at
 
@@ -70,6 +72,32 @@ def test_a_stopped_merge_leaves_the_earlier_corpus(corpus):
     assert_rows(corpus.read(version=1), before)
 
 
+def test_the_changes_of_one_merge_are_neither_measured_again_nor_joined_to_themselves(corpus, monkeypatch, capsys):
+    merge(corpus, DELIVERIES)
+    monkeypatch.setattr(scaling, "broadcast_bytes", lambda table: pytest.fail("the keys were read again"))
+    corpus.changes(1, 2).explain()
+    plan = capsys.readouterr().out
+    assert "LeftSemi" in plan and "LeftAnti" not in plan
+
+
+def test_changes_over_one_and_several_steps_with_nulls_repeats_and_a_compaction(spark, tmp_path):
+    def deliver(number, path, text, withdrawn=False):
+        return number, path, None, START + timedelta(number), START, withdrawn, text
+
+    books = frame(spark, BOOK_FILES, [("a", None, START, "first"), ("b", None, START, None)])
+    corpus = CorpusStore.create(books, str(tmp_path / "corpus"))
+    merge(corpus, [deliver(1, "a", "second"), deliver(2, "b", None, True), deliver(3, None, "")] * 2)
+    merge(corpus, [deliver(4, "a", None)])
+    corpus.compact()
+
+    gone = [("a", "first", -1), ("b", None, -1)]
+    assert_rows(corpus.changes(1, 2), [*gone, ("a", "second", 1), (None, "", 1)])
+    assert_rows(corpus.changes(2, 3), [("a", "second", -1), ("a", None, 1)])
+    assert_rows(corpus.changes(3, 4), [])
+    for until in (3, 4):
+        assert_rows(corpus.changes(1, until), [*gone, ("a", None, 1), (None, "", 1)])
+
+
 def test_a_corpus_is_not_started_twice(spark, corpus, tmp_path):
     with pytest.raises(FileExistsError):
         CorpusStore.link(spark, "elsewhere", str(tmp_path / "corpus"))
@@ -104,6 +132,19 @@ def test_a_model_keeps_its_settings_and_survives_a_stopped_save(spark, tmp_path)
     assert_rows(models.score_deliveries(delivery, str(tmp_path), str(tmp_path / "out")), [(1, 0, 2, 1)])
 
 
+@pytest.mark.parametrize(
+    ("rows", "sizes"),
+    [([], ((0, 0, 0), 0, 0)), ([("é", 1, 2, None), ("é", 1, 0, None), (None, 5, 0, None)], ((7, 2, 0), 3, 4))],
+)
+def test_a_model_is_measured_without_reading_it_back(spark, tmp_path, monkeypatch, rows, sizes):
+    read, (term, n_read) = ModelStore._read_counts, counted(spark, "term")
+    monkeypatch.setattr(ModelStore, "_read_counts", lambda *args: read(*args).withColumn("term", term))
+    counts = frame(spark, "term string, cnt_0 bigint, cnt_1 bigint, cnt_2 bigint", rows)
+    saved = ModelStore(spark, str(tmp_path)).save(counts, ModelSettings(), SHORT_BOOKS).counts
+    assert (saved.totals, saved.n_terms, saved.term_bytes) == sizes and n_read.value == 0
+    assert_rows(saved.table, rows)
+
+
 def test_repeated_and_stopped_refreshes_end_at_a_fresh_fit(spark, corpus, tmp_path):
     model_dir = str(tmp_path / "model")
     models.train_and_save(corpus.read(), model_dir, SHORT_BOOKS, corpus_version=corpus.version())
