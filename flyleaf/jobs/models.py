@@ -47,7 +47,7 @@ def refresh_model(corpus: CorpusStore, model_dir: str) -> DataFrame:
     """
     store = ModelStore(corpus.spark, model_dir)
     old, version = store.load(), corpus.version()
-    both = _counts_before_and_after(corpus, old, version)
+    both = materialize(_counts_before_and_after(corpus, old, version))
     new = old if version == old.corpus_version else store.save(_after(both), old.settings, old.archive, version)
 
     cells = ", ".join(f"{c}, old_{c}, cnt_{c}, {new.counts.share(c)}" for c in LABELS)
@@ -56,16 +56,14 @@ def refresh_model(corpus: CorpusStore, model_dir: str) -> DataFrame:
 
 
 def _counts_before_and_after(corpus: CorpusStore, old: SavedModel, version: int) -> DataFrame:
-    """Store each term's counts at a version of the corpus, ``cnt_0`` to ``cnt_2``, and then ``old_0`` to ``old_2``."""
+    """Each term's counts at a version of the corpus, ``cnt_0`` to ``cnt_2``, and then ``old_0`` to ``old_2``."""
     if old.corpus_version is None:
         raise ValueError("the saved model was not fitted to a stored corpus")
     changed_books = corpus.changes(old.corpus_version, version)
     difference = count_book_terms(changed_books, old.archive, old.settings, weight="sign")
-    return materialize(
-        add_counts(
-            old.counts.table.selectExpr("*", *(f"cnt_{c} AS old_{c}" for c in LABELS)),
-            difference.selectExpr("*", *(f"0L AS old_{c}" for c in LABELS)),
-        )
+    return add_counts(
+        old.counts.table.selectExpr("*", *(f"cnt_{c} AS old_{c}" for c in LABELS)),
+        difference.selectExpr("*", *(f"0L AS old_{c}" for c in LABELS)),
     )
 
 
@@ -84,9 +82,10 @@ def release_model(corpus: CorpusStore, passages: DataFrame, model_dir: str, bloc
     store = ModelStore(corpus.spark, model_dir)
     old, version = store.load(), corpus.version()
     both = _counts_before_and_after(corpus, old, version)
-    models = {"new": store.add_candidate(_after(both), old.settings, old.archive, version), "old": old}
+    side_by_side = TermCounts.measure(both.toDF("term", *(f"cnt_{i}" for i in range(2 * len(LABELS)))), materialize)
+    refreshed = _after(side_by_side.table.toDF(*both.columns))
+    models = {"new": store.add_candidate(refreshed, old.settings, old.archive, version), "old": old}
 
-    side_by_side = TermCounts.measure(both.toDF("term", *(f"cnt_{i}" for i in range(len(models) * len(LABELS)))))
     tallies = materialize(_test_models(labelled(passages), side_by_side, old.settings, block_size))
     by_model = {row.model: row for row in tallies.collect()}
     cells = {name: {cell: by_model[nth][cell] for cell in confusion.CELLS} for nth, name in enumerate(models)}

@@ -6,6 +6,7 @@ import pytest
 
 from flyleaf.jobs import models
 from flyleaf.operators.confusion import CELLS, balanced_accuracy
+from flyleaf.operators.training import TermCounts
 from flyleaf.settings import Archive, Holdout, LengthBand, ModelSettings
 from flyleaf.sources.book_store import CorpusStore
 from flyleaf.sources.model_store import ModelStore
@@ -36,6 +37,31 @@ def service(spark, tmp_path):
     return corpus, model_dir
 
 
+# The deliveries are made up for the test: repeated and null texts, and a withdrawal that empties the corpus.
+@pytest.mark.parametrize(
+    "deliveries",
+    [
+        [delivery(1, book("note", "storm", "refund"))] * 2 + [delivery(2, None)],
+        [(1, "first", None, START, START, True, None)],
+    ],
+)
+def test_a_release_measures_counts_in_the_pass_that_stores_them(spark, monkeypatch, service, deliveries):
+    corpus, model_dir = service
+    corpus.merge(frame(spark, BOOK_DELIVERIES, deliveries))
+    measure, measured = TermCounts.measure, []
+
+    def while_storing(table, write=None):
+        assert write, "the counts were read again"
+        measured.append(measure(table, write))
+        return measured[-1]
+
+    monkeypatch.setattr(TermCounts, "measure", while_storing)
+    verdicts = models.release_model(corpus, frame(spark, PASSAGES, []), model_dir)
+    assert set(rows_of(verdicts.select("model", "in_service"))) == {("old", True), ("new", False)}
+    assert len(measured) == 2
+    assert all(counts == measure(counts.table) for counts in measured)
+
+
 def test_only_a_model_that_is_no_worse_goes_into_service(spark, tmp_path, service):
     corpus, model_dir = service
     store = ModelStore(spark, model_dir)
